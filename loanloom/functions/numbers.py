@@ -13,6 +13,11 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def recency() -> Column:
+    """A loan's ``rn`` as a double, whose sums cannot overflow."""
+    return F.col("rn").cast("double")
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities. Spark orders NaN above infinity, so one test covers both."""
     return F.abs(value) < math.inf

@@ -43,7 +43,16 @@ def sum_of(terms: Iterable[str]) -> str:
     return f"({sum_of(listed[:middle])} + {sum_of(listed[middle:])})"
 
 
-def name_at(names: Sequence[str], position: str) -> Column:
+def unfused(expression: str) -> str:
+    """The same value, computed outside Spark's fused code, which leaves out any projection with a lambda.
+
+    An expression over many columns then compiles into several small methods rather than one that is
+    too large for the JVM, and the operators after it stay fused.
+    """
+    return f"IF(exists(array(true), always -> always), {expression}, NULL)"
+
+
+def name_at(names: Sequence[str], position: Column | str) -> Column:
     """The entry of ``names`` that the integer column ``position`` points at, counting from 0."""
     return F.get(F.expr(array_of(map(literal, names), "string")), position)
 

@@ -32,7 +32,7 @@ class HistoryLayout:
         sequence: the loan's number within its client; higher is more recent.
         flags: attributes whose 0 and 1 are swapped, so that 1 comes to mean overdue.
         dropped: columns that a delivery must have but that carry no signal.
-        ignored: bookkeeping columns that a delivery may have.
+        ignored: bookkeeping and label columns, which the library's own jobs may have added.
         payment_marker: the part of a name that marks a monthly payment status.
     """
 
@@ -40,7 +40,7 @@ class HistoryLayout:
     sequence: str = "rn"
     flags: tuple[str, ...] = OVERDUE_FLAGS
     dropped: tuple[str, ...] = ("pre_loans_total_overdue",)
-    ignored: tuple[str, ...] = ("shard", "delivery", "update_id")
+    ignored: tuple[str, ...] = ("shard", "delivery", "update_id", "side", "flag")
     payment_marker: str = "enc_paym"
 
     def check(self, history: DataFrame, source: str = "the loan history") -> None:
@@ -67,6 +67,10 @@ class HistoryLayout:
         )
         return invert_flags(loans.where(F.col("id").isNotNull()), self.flags)
 
+    def clients(self, history: DataFrame) -> DataFrame:
+        """The distinct clients, as ``id``."""
+        return history.selectExpr(f"bigint({quoted(self.key)}) AS id").where(F.col("id").isNotNull()).distinct()
+
     def to_json(self) -> str:
         """The layout as text, to be saved with a table or model."""
         return json.dumps(asdict(self))

@@ -101,7 +101,9 @@ def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationM
     return classifier.fit(balance(examples))
 
 
-def continue_trees(model: GBTClassificationModel, examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
+def continue_trees(
+    model: GBTClassificationModel, examples: DataFrame, settings: TreeSettings
+) -> GBTClassificationModel:
     """Grow a fitted model to ``settings.rounds`` rounds without fitting its trees again.
 
     ``GBTClassifier`` cannot start from a model, so this takes the step that it would have taken

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.models.boosting import TreeSettings, fit_trees, with_score
-from loanloom.models.validation import run_trial
+from loanloom.models.validation import best_trial, run_trial
 from loanloom.operators.metrics import roc_auc
 from loanloom.operators.running import with_rank
 from loanloom.operators.sampling import holdout_sides, random_order
@@ -56,26 +56,32 @@ def shuffle_each_feature(examples: DataFrame, width: int, seed: int) -> DataFram
 def backward_selection(
     examples: DataFrame, names: Sequence[str], settings: TreeSettings, tolerance: float = AUC_TOLERANCE
 ) -> DataFrame:
-    """Drop the weakest features and retrain, while held-out AUC stays within ``tolerance`` of its best.
+    """Drop the weakest features and retrain, for as long as the held-out AUC holds.
 
-    A step drops the features that no tree used, and at least the half with the least gain. Gives
-    one row per ``step`` with its ``feature_count``, ``holdout_auc``, whether the AUC ``holds``, and
-    the comma-separated ``features``, strongest first. ``chosen`` marks the last step that holds.
+    A step drops the features that no tree used, and at least the half with the least gain. The AUC
+    holds while it reaches ``required_auc``: the best so far less ``tolerance``, or less one standard
+    error where the held-out rows are too few to measure so small a loss.
+
+    Gives one row per ``step`` with its ``feature_count``, ``holdout_auc`` and comma-separated
+    ``features``, strongest first. ``chosen`` marks the last step that ``holds``.
     """
-    steps = []
-    kept, best_auc = list(range(len(names))), 0.0
+    steps, trials = [], []
+    kept = list(range(len(names)))
     while kept:
         slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=kept)
         trial = run_trial(slicer.transform(examples.withColumnRenamed("features", "all_features")), settings)
+        trials.append(trial)
+        best = best_trial(trials)
+        required = None if best.auc is None else best.auc - max(tolerance, best.std_error or 0.0)
+        holds = required is None or trial.auc >= required
+
         gains = dict(zip(kept, trial.model.featureImportances.toArray()))
-        ranking = sorted(kept, key=lambda position: -gains[position])
-        holds = trial.auc is None or trial.auc >= best_auc - tolerance
-        steps.append((len(steps), len(kept), trial.auc, holds, ",".join(names[position] for position in ranking)))
-        if trial.auc is None or not holds:
+        ranking = sorted(kept, key=gains.get, reverse=True)
+        steps.append((len(steps), len(kept), trial.auc, required, holds, ",".join(names[at] for at in ranking)))
+        if required is None or not holds:
             break
-        best_auc = max(best_auc, trial.auc)
-        kept = sorted(position for position in ranking[: len(kept) // 2] if gains[position] > 0)
+        kept = sorted(at for at in ranking[: len(kept) // 2] if gains[at] > 0)
 
-    chosen = max(step for step, _, _, holds, _ in steps if holds)
-    schema = "step int, feature_count int, holdout_auc double, holds boolean, features string"
+    chosen = len(steps) - (1 if holds else 2)
+    schema = "step int, feature_count int, holdout_auc double, required_auc double, holds boolean, features string"
     return small_table(examples.sparkSession, steps, schema).withColumn("chosen", F.col("step") == chosen)

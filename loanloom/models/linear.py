@@ -2,51 +2,104 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import json
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import array_of, finite_or_zero
+from loanloom.errors import TrainingError
+from loanloom.functions.numbers import sigmoid
+from loanloom.functions.sql import array_of, finite_or_zero, sum_of
 from loanloom.models.boosting import balance
-from loanloom.models.stages import vector_stages
 from loanloom.operators.columns import explode_cells, feature_columns, require_numeric
-from loanloom.operators.labels import class_counts, labelled_rows
+from loanloom.operators.labels import labelled_rows
+from loanloom.sources.scratch import checkpointed
 
 DEFAULT_PENALTY = 13.0
-MAX_ITERATIONS = 1_000
-TOLERANCE = 1e-15
-
-
-def fit_linear(table: DataFrame, penalty: float = DEFAULT_PENALTY) -> tuple[PipelineModel, dict]:
-    """Fit a logistic regression on the standardised features of a model table, to convergence.
-
-    It minimises the class-weighted sum of log losses plus ``penalty / 2`` times the squared
-    coefficients. Returns the model and a readable record of its terms.
-    """
-    rows, names = labelled_rows(table), feature_columns(table)
-    require_numeric(table, names, "the model table")
-    cleaned = [finite_or_zero(name) for name in names]
-    cells = explode_cells(rows, [], array_of(cleaned, "double"), "cell")
-    moments = sorted(cells.groupBy("position").agg(F.avg("cell"), F.stddev_pop("cell")).collect())
-    stages = vector_stages(
-        [f"({cleaned[at]} - {mean!r}D) / {deviation!r}D" if deviation else "0D" for at, mean, deviation in moments]
-        or cleaned
-    )
-    examples = balance(PipelineModel(stages).transform(rows))
+SEARCH_TOLERANCE = 1e-8
+# Newton's method doubles its correct digits with each step, so after one this small it is exact.
+FINAL_STEP = 1e-6
+MAX_NEWTON_STEPS = 20
+
+
+class LinearScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A logistic model over the standardised columns of a model table. It adds ``probability``."""
+
+    formula_json = Param(Params._dummy(), "formula_json", "the intercept and the terms")
+
+    def formula(self) -> dict:
+        """The ``intercept``, and ``terms`` with each ``feature``'s ``mean``, ``deviation`` and ``coefficient``."""
+        return json.loads(self.getOrDefault(self.formula_json))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        formula = self.formula()
+        products = (f"{term['coefficient']!r}D * {_standardised(term)}" for term in formula["terms"])
+        log_odds = F.expr(sum_of(products)) + formula["intercept"]
+        return dataset.withColumn("probability", array_to_vector(F.array(sigmoid(-log_odds), sigmoid(log_odds))))
+
+
+def fit_linear(table: DataFrame, penalty: float = DEFAULT_PENALTY) -> LinearScorer:
+    """Minimise the class-weighted sum of log losses plus ``penalty / 2`` times the squared coefficients."""
+    rows = labelled_rows(table)
+    terms = _moments(rows, feature_columns(table))
+    features = array_to_vector(F.expr(array_of(map(_standardised, terms), "double")))
+    examples = checkpointed(balance(rows.withColumn("features", features)))
 
     # MLlib averages the weighted losses instead of summing them, so the penalty is scaled to match.
-    total_weight = 2 * max(class_counts(rows).values())
-    classifier = LogisticRegression(
+    rough = LogisticRegression(
         labelCol="flag",
         weightCol="class_weight",
-        regParam=penalty / total_weight,
+        regParam=penalty / examples.agg(F.sum("class_weight")).first()[0],
         standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+        tol=SEARCH_TOLERANCE,
     ).fit(examples)
-    terms = [
-        {"feature": names[at], "mean": mean, "deviation": deviation, "coefficient": float(classifier.coefficients[at])}
-        for at, mean, deviation in moments
-    ]
-    return PipelineModel([*stages, classifier]), {"intercept": classifier.intercept, "penalty": penalty, "terms": terms}
+    intercept, *coefficients = _converge(examples, np.r_[rough.intercept, rough.coefficients.toArray()], penalty)
+    fitted = [term | {"coefficient": coefficient} for term, coefficient in zip(terms, coefficients, strict=True)]
+    return LinearScorer()._set(formula_json=json.dumps({"intercept": intercept, "terms": fitted}))
+
+
+def _moments(rows: DataFrame, names: Sequence[str]) -> list[dict]:
+    require_numeric(rows, names, "the model table")
+    cells = explode_cells(rows, [], array_of(map(finite_or_zero, names), "double"), "cell")
+    moments = cells.groupBy("position").agg(F.avg("cell"), F.stddev_pop("cell")).collect()
+    return [{"feature": names[at], "mean": mean, "deviation": deviation} for at, mean, deviation in sorted(moments)]
+
+
+def _standardised(term: dict) -> str:
+    """SQL for a feature in standard deviations from its mean. A constant feature is 0."""
+    if not term["deviation"]:
+        return "0D"
+    return f"(({finite_or_zero(term['feature'])} - {term['mean']!r}D) / {term['deviation']!r}D)"
+
+
+def _converge(examples: DataFrame, solution: np.ndarray, penalty: float) -> list[float]:
+    """Finish with Newton steps. MLlib's search compares losses, and those cease to differ digits too early."""
+    size = len(solution)
+    ridge = np.diag([0.0] + [penalty] * (size - 1))
+    points = examples.withColumn("x", F.array_prepend(vector_to_array(F.col("features")), 1.0))
+    weight, chance = F.col("class_weight") * F.col("value"), F.col("chance")
+    for _ in range(MAX_NEWTON_STEPS):
+        log_odds = F.expr(sum_of(f"{value!r}D * x[{at}]" for at, value in enumerate(solution.tolist())))
+        sums = (
+            points.withColumn("chance", sigmoid(log_odds))
+            .select("*", F.posexplode_outer("x").alias("position", "value"))
+            .withColumn("curvature", weight * chance * (1 - chance))
+            .groupBy("position")
+            .agg(
+                F.sum(weight * (chance - F.col("flag"))),
+                F.expr(array_of((f"sum(curvature * x[{at}])" for at in range(size)), "double")),
+            )
+        )
+        _, gradient, hessian = zip(*sorted(sums.collect()))
+        step = np.linalg.lstsq(hessian + ridge, gradient + ridge @ solution)[0]
+        solution = solution - step
+        if np.abs(step).max() <= FINAL_STEP:
+            return solution.tolist()
+    raise TrainingError("the linear model did not converge; a larger penalty will help")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -76,21 +74,19 @@ class BalancedTrees(Estimator):
         return fit_trees(labelled_rows(dataset), self.settings)
 
 
-def vector_stages(expressions: Sequence[str]) -> list[Transformer]:
-    """Built-in stages that assemble SQL expressions into ``features``, so any Spark job can load them."""
-    names = [f"_feature_{position}" for position in range(len(expressions))]
-    selected = ", ".join(f"{expression} AS {name}" for expression, name in zip(expressions, names))
-    return [
-        SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
-        VectorAssembler(inputCols=names, outputCol="features"),
-    ]
-
-
 def table_stages(table: DataFrame) -> list[Transformer]:
-    """Stages that assemble every feature column of a model table, with null, NaN and infinity as 0."""
+    """Stages that assemble every feature column of a model table, with null, NaN and infinity as 0.
+
+    Both are built into Spark, so a table model can be loaded where this library is not installed.
+    """
     names = feature_columns(table)
     require_numeric(table, names, "the model table")
-    return vector_stages([finite_or_zero(name) for name in names])
+    cleaned = {f"_feature_{position}": finite_or_zero(name) for position, name in enumerate(names)}
+    selected = ", ".join(f"{expression} AS {alias}" for alias, expression in cleaned.items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
+        VectorAssembler(inputCols=list(cleaned), outputCol="features"),
+    ]
 
 
 def table_examples(table: DataFrame) -> DataFrame:

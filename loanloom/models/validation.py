@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom.models.boosting import TreeSettings, fit_trees, with_score
 from loanloom.operators.columns import union_by_name
-from loanloom.operators.metrics import roc_auc
+from loanloom.operators.metrics import auc_interval
 from loanloom.operators.sampling import holdout_sides, with_folds
 from loanloom.session import concurrently
 from loanloom.sources.scratch import materialize
@@ -24,13 +24,15 @@ class Trial:
     settings: TreeSettings
     model: GBTClassificationModel
     auc: float | None
+    std_error: float | None
 
 
 def run_trial(examples: DataFrame, settings: TreeSettings) -> Trial:
     """Train on the rows that are not ``held_out`` and measure the AUC on the others."""
     training, holdout = holdout_sides(examples)
     model = fit_trees(training, settings)
-    return Trial(settings, model, roc_auc(with_score(model, holdout)).first().auc)
+    measured = auc_interval(with_score(model, holdout), keys=[], min_class_cases=1).first()
+    return Trial(settings, model, measured.auc, measured.std_error)
 
 
 def compare_settings(examples: DataFrame, candidates: Sequence[TreeSettings]) -> list[Trial]:

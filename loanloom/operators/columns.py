@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from loanloom.errors import SchemaError
-from loanloom.functions.sql import array_of, name_at, quoted
+from loanloom.functions.sql import array_of, name_at, quoted, unfused
 
 KEY_AND_LABEL = ("id", "flag")
 FLOATING_TYPES = ("float", "double")
-# Spark generates fused code only for operators with at most this many columns.
-MAX_FUSED_COLUMNS = 100
 
 
 def require_columns(table: DataFrame, names: Collection[str], source: str = "the table") -> None:
@@ -110,11 +108,8 @@ def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
 
 def explode_cells(table: DataFrame, keep: Sequence[str], cells: str, value: str) -> DataFrame:
     """One row for each element of the SQL array ``cells``: ``keep``, ``position`` and ``value``."""
-    if len(table.columns) > MAX_FUSED_COLUMNS:
-        # Gather the cells in a step of their own, which the optimiser cannot merge away. What
-        # follows then has a narrow input and runs as fused code.
-        table, cells = table.selectExpr(*keep, f"explode_outer(array({cells})) AS _cells"), "_cells"
-    exploded = table.selectExpr(*keep, f"posexplode_outer({cells}) AS (position, {value})")
+    gathered = table.selectExpr(*keep, f"{unfused(cells)} AS _cells")
+    exploded = gathered.selectExpr(*keep, f"posexplode_outer(_cells) AS (position, {value})")
     return exploded.where(F.col("position").isNotNull())
 
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.numbers import ratio_or_zero
+from loanloom.functions.numbers import ratio_or_zero, recency
 from loanloom.functions.sql import column
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
 from loanloom.operators.columns import rewrite
@@ -21,11 +21,6 @@ from loanloom.operators.running import running_totals
 from loanloom.operators.skew import join_lookup
 
 
-def recency() -> Column:
-    """``rn`` as a double, whose sums cannot overflow."""
-    return F.col("rn").cast("double")
-
-
 def ordered_attributes(loans: DataFrame) -> list[str]:
     """The attributes that are ordered bins, so that their mean says something."""
     return [name for name in loans.columns if name.endswith("_bin")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.columns import KEY_AND_LABEL, cast_key_label, require_columns
@@ -74,9 +74,11 @@ def label_coverage(history: DataFrame, labels: DataFrame) -> DataFrame:
 def class_balance(labels: DataFrame) -> DataFrame:
     """Each non-null flag's ``label_rows``, ``share`` and balanced ``class_weight``."""
     rows = F.col("label_rows")
-    all_classes = Window.partitionBy()
-    return _count_classes(labels).withColumns(
-        {"share": rows / F.sum(rows).over(all_classes), "class_weight": F.max(rows).over(all_classes) / rows}
+    classes = _count_classes(labels).agg(
+        F.collect_list(F.struct("flag", rows)).alias("classes"), F.sum(rows).alias("all"), F.max(rows).alias("largest")
+    )
+    return classes.select(F.inline("classes"), "all", "largest").select(
+        "flag", rows, (rows / F.col("all")).alias("share"), (F.col("largest") / rows).alias("class_weight")
     )
 
 
@@ -102,7 +104,7 @@ def class_weight(counts: Mapping[int, int]) -> Column:
 
 
 def parse_label_lines(lines: DataFrame) -> DataFrame:
-    """Judge the raw lines of label files, leaving out each file's header. No line can fail the job.
+    """Parse the raw lines of label files, leaving out each file's header. No line can fail the job.
 
     Adds ``status``: ``blank``, ``field_count``, ``bad_id``, ``bad_flag`` or ``ok``. Only ``ok``
     lines get an ``id`` and a ``flag``. A field may be padded, and enclosed in double quotes.

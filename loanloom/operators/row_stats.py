@@ -19,22 +19,20 @@ def with_row_stats(table: DataFrame, names: Sequence[str]) -> DataFrame:
     The sums are written out term by term, because Spark compiles those but interprets its array
     lambdas. Missing cells sort to the end as infinity, which keeps the sort on primitive values.
     """
-    cells = [f"double({quoted(name)})" for name in names]
-    count = sum_of(f"int({cell} IS NOT NULL)" for cell in cells)
-    total = sum_of(f"coalesce({cell}, 0D)" for cell in cells)
-    padded = array_of((f"coalesce({cell}, double('Infinity'))" for cell in cells), "double")
-    squares = sum_of(f"coalesce(pow({cell} - row_mean, 2), 0D)" for cell in cells)
+    padded = array_of((f"coalesce(double({quoted(name)}), double('Infinity'))" for name in names), "double")
+    count = sum_of(f"int({quoted(name)} IS NOT NULL)" for name in names)
+    total = sum_of(f"IF(row_values > {at}, _sorted[{at}], 0D)" for at in range(len(names)))
+    squares = sum_of(f"IF(row_values > {at}, pow(_sorted[{at}] - row_mean, 2), 0D)" for at in range(len(names)))
     middle_pair = "get(_sorted, shiftright(row_values - 1, 1)) + get(_sorted, shiftright(row_values, 1))"
     return (
         nan_to_null(table)
         .selectExpr("*", f"{count} AS row_values", f"sort_array({padded}) AS _sorted")
         .selectExpr("*", f"try_divide({total}, row_values) AS row_mean")
         .selectExpr(
-            "*",
+            "* EXCEPT (_sorted)",
             f"({middle_pair}) / 2 AS row_median",
             f"""CASE WHEN row_values < 2 THEN NULL
                      WHEN get(_sorted, 0) = get(_sorted, row_values - 1) THEN 0D
                      ELSE sqrt({squares} / (row_values - 1)) END AS row_std""",
         )
-        .drop("_sorted")
     )

@@ -16,7 +16,7 @@ from loanloom.operators.metrics import auc_of_levels
 from loanloom.operators.shares import category_shares
 from loanloom.operators.totals import client_totals
 from loanloom.operators.vocabulary import fit_vocabulary
-from loanloom.sources.scratch import materialize, small_table
+from loanloom.sources.scratch import checkpointed, materialize, small_table
 
 TERM = ["attribute", "code"]
 PAIR_SCHEMA = "feature_a string, feature_b string, correlation double"
@@ -25,7 +25,7 @@ PAIR_SCHEMA = "feature_a string, feature_b string, correlation double"
 def _labelled_shares(history: DataFrame, labels: DataFrame, layout: HistoryLayout) -> tuple[DataFrame, int, int]:
     """The shares of the labelled clients with history, and how many of those defaulted and repaid."""
     loans, outcomes = layout.loans(history), client_labels(labels)
-    counts = class_counts(outcomes.join(loans.select("id").distinct(), "id"))
+    counts = class_counts(outcomes.join(layout.clients(history), "id"))
     return category_shares(loans, layout.attributes(history), outcomes), counts.get(1, 0), counts.get(0, 0)
 
 
@@ -70,7 +70,7 @@ def correlated_shares(history: DataFrame, threshold: float = 0.7, layout: Histor
     """
     spark = history.sparkSession
     vocabulary = fit_vocabulary(layout.loans(history))
-    shares = materialize(client_totals(history, vocabulary, layout).select(share_array().alias("shares")))
+    shares = checkpointed(client_totals(history, vocabulary, layout).select(share_array().alias("shares")))
     if len(vocabulary) < 2 or shares.count() < 2:
         return small_table(spark, [], PAIR_SCHEMA)
 

@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.numbers import ratio_or_zero
+from loanloom.functions.numbers import ratio_or_zero, recency
 from loanloom.functions.sql import name_at
 from loanloom.operators.codes import explode_codes
-from loanloom.operators.history import recency
 from loanloom.operators.skew import join_lookup, split_by_key
 from loanloom.sources.scratch import materialize
 

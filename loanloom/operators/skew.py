@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import column
-from loanloom.session import task_count
+from loanloom.session import shuffle_partitions, task_count
 
 HOT_KEY_SETTING = "spark.loanloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -38,7 +39,7 @@ class KeyCensus:
     rows: int
     hot_keys: dict[object, int]
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """True for the rows of hot keys. Null keys go with them, as no join needs those gathered."""
         values = [value for value in self.hot_keys if value is not None]
@@ -61,18 +62,29 @@ class SplitTable:
     ordinary: DataFrame
     hot: DataFrame | None
 
+    def shuffled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled by key, into as many tasks as the whole table calls for.
+
+        These are never fewer than an ordinary shuffle has, because a join reshuffles its coarser side.
+        """
+        spark, key = rows.sparkSession, column(self.census.key)
+        tasks = task_count(spark, self.census.rows, *ROWS_PER_TASK)
+        if tasks < spark.sparkContext.defaultParallelism:
+            return rows.repartition(key)
+        return rows.repartition(max(tasks, shuffle_partitions(spark)), key)
+
     def colocate(self) -> SplitTable:
         """Shuffle the ordinary rows by key, once, for all the joins and groupings that follow."""
-        tasks = task_count(self.ordinary.sparkSession, self.census.rows, *ROWS_PER_TASK)
-        return replace(self, ordinary=self.ordinary.repartition(tasks, column(self.census.key)))
+        return replace(self, ordinary=self.shuffled(self.ordinary))
 
     def join(self, lookup: DataFrame, how: str = "inner") -> SplitTable:
         """Join a table that has one row per key, so that at most ``MAX_HOT_KEYS`` rows are broadcast."""
         key = self.census.key
         if self.hot is None:
             return replace(self, ordinary=self.ordinary.join(lookup, key, how))
-        hot = self.hot.join(F.broadcast(lookup.where(self.census.is_hot)), key, how)
-        return replace(self, ordinary=self.ordinary.join(lookup, key, how), hot=hot)
+        is_hot = self.census.is_hot
+        ordinary = self.ordinary.join(lookup.where(~is_hot), key, how)
+        return replace(self, ordinary=ordinary, hot=self.hot.join(F.broadcast(lookup.where(is_hot)), key, how))
 
     def aggregate(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a per-key summary to both parts. Its first grouping must combine on the map side."""
@@ -92,6 +104,16 @@ def split_by_key(table: DataFrame, key: str) -> SplitTable:
     return SplitTable(census, table.where(~census.is_hot), table.where(census.is_hot))
 
 
+def one_row_per_key(table: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Reduce each key to one row by several groupings, with one shuffle that later joins can reuse.
+
+    The first grouping of ``summarise`` must combine on the map side.
+    """
+    split = split_by_key(table, key).colocate()
+    summary = summarise(split.ordinary)
+    return summary if split.hot is None else summary.unionByName(split.shuffled(summarise(split.hot)))
+
+
 def join_lookup(table: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``lookup``, which has one row per key, to a table in which a key may be hot."""
     return split_by_key(table, key).join(lookup, how).rows()

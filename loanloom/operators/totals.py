@@ -18,27 +18,20 @@ Sums of ``rn`` are doubles: they are exact up to 2**53 and cannot overflow on a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import array_of, quoted, sum_of
+from loanloom.functions.numbers import recency
+from loanloom.functions.sql import array_of, quoted, sum_of, unfused
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
 from loanloom.operators.encoding import WORD_BITS, packed_indicators_sql
 from loanloom.operators.row_stats import with_row_stats
-from loanloom.operators.skew import split_by_key
+from loanloom.operators.skew import one_row_per_key
 from loanloom.operators.vocabulary import Vocabulary
 
-ADDITIVE_TOTALS = {
-    "loan_rows": "count(*)",
-    "rn_sum": "sum(recency)",
-    "rn_square_sum": "sum(recency * recency)",
-    "filled_cells": "sum(filled_cells)",
-    "mean_sum": "sum(row_mean)",
-    "median_sum": "sum(row_median)",
-    "std_sum": "sum(row_std)",
-    "mean_rows": "count(row_mean)",
-    "std_rows": "count(row_std)",
-}
 TERM_TOTALS = ("term_rn_sums", "term_rows")
 
 
@@ -50,45 +43,49 @@ def client_totals(history: DataFrame, vocabulary: Vocabulary, layout: HistoryLay
     """
     loans = layout.loans(history)
     known = [name for name in vocabulary.attributes if name in loans.columns]
-    packed = with_row_stats(loans, [name for name in layout.payments(loans) if name in known]).selectExpr(
-        "id",
-        "rn",
-        "row_mean",
-        "row_median",
-        "row_std",
-        f"{sum_of(f'int({quoted(name)} IS NOT NULL)' for name in known)} AS filled_cells",
-        f"{packed_indicators_sql(loans, vocabulary)} AS words",
+    own = _own_totals(loans, known, [name for name in layout.payments(loans) if name in known])
+    packed = loans.selectExpr("id", "rn", f"{unfused(packed_indicators_sql(loans, vocabulary))} AS words")
+    terms = one_row_per_key(packed, "id", partial(_term_totals, slots=len(vocabulary)))
+    # Hashing the narrow side spares the wide one a sort.
+    return own.hint("shuffle_hash").join(terms, "id")
+
+
+def _own_totals(loans: DataFrame, attributes: Sequence[str], payments: Sequence[str]) -> DataFrame:
+    filled_cells = F.expr(sum_of(f"int({quoted(name)} IS NOT NULL)" for name in attributes))
+    return (
+        with_row_stats(loans.withColumn("_filled_cells", filled_cells), payments)
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("loan_rows"),
+            F.max("rn").alias("rn_max"),
+            F.sum(recency()).alias("rn_sum"),
+            F.sum(recency() * recency()).alias("rn_square_sum"),
+            F.sum("_filled_cells").alias("filled_cells"),
+            *(F.sum(f"row_{statistic}").alias(f"{statistic}_sum") for statistic in ("mean", "median", "std")),
+            *(F.count(f"row_{statistic}").alias(f"{statistic}_rows") for statistic in ("mean", "std")),
+        )
     )
-    return split_by_key(packed, "id").colocate().aggregate(lambda part: _sum_packed(part, len(vocabulary)))
 
 
-def _sum_packed(packed: DataFrame, slots: int) -> DataFrame:
+def _term_totals(packed: DataFrame, slots: int) -> DataFrame:
     """Sum the bits word by word, then line up each client's words again."""
     bits = [f"(shiftright(word, {bit}) & 1)" for bit in range(WORD_BITS)]
-    words = packed.selectExpr("*", "coalesce(double(rn), 0D) AS recency", "posexplode_outer(words) AS (word_no, bits)")
     by_word = (
-        words.withColumn("word", F.coalesce("bits", F.lit(0)))
+        packed.selectExpr("id", "coalesce(double(rn), 0D) AS recency", "posexplode_outer(words) AS (word_no, word)")
+        .fillna({"word": 0})
         .groupBy("id", "word_no")
         .agg(
-            F.max("rn").alias("rn_max"),
-            *(F.expr(total).alias(name) for name, total in ADDITIVE_TOTALS.items()),
             F.expr(array_of((f"sum({bit} * recency)" for bit in bits), "double")).alias("term_rn_sums"),
             F.expr(array_of((f"sum({bit})" for bit in bits), "bigint")).alias("term_rows"),
         )
     )
-    # Every word of a client has seen all its loans, so any of them holds the client's own totals.
-    own = ["rn_max", *ADDITIVE_TOTALS]
-    by_client = by_word.groupBy("id").agg(
-        *(F.max(name).alias(name) for name in own),
-        F.sort_array(F.collect_list(F.struct("word_no", *TERM_TOTALS))).alias("words"),
-    )
-    return by_client.select(
-        "id", *own, *(F.slice(F.flatten(f"words.{name}"), 1, slots).alias(name) for name in TERM_TOTALS)
-    )
+    words = F.sort_array(F.collect_list(F.struct("word_no", *TERM_TOTALS)))
+    by_client = by_word.groupBy("id").agg(words.alias("words"))
+    return by_client.select("id", *(F.slice(F.flatten(f"words.{name}"), 1, slots).alias(name) for name in TERM_TOTALS))
 
 
-def add_totals(newer: DataFrame, stored: DataFrame, loans: DataFrame) -> DataFrame:
-    """``newer``, the totals of ``loans``, with what ``stored`` holds for the same clients added.
+def add_totals(newer: DataFrame, stored: DataFrame) -> DataFrame:
+    """The totals of the clients in ``newer``, with what ``stored`` holds for them added.
 
     Further columns of ``newer`` are added up too. Arrays stored under a smaller vocabulary count
     as 0 in the slots they lack.
@@ -102,8 +99,6 @@ def add_totals(newer: DataFrame, stored: DataFrame, loans: DataFrame) -> DataFra
             return F.coalesce(F.zip_with(new, old, lambda own, earlier: own + F.coalesce(earlier, F.lit(0))), new)
         return F.coalesce(new + old, new, old)
 
-    # Narrow ids pick out the stored rows that are needed, and only those are shuffled. Rows of totals
-    # are far larger than their files suggest, so they are never left to be broadcast.
-    needed = stored.join(loans.select("id").distinct(), "id", "left_semi")
-    both = newer.alias("newer").join(needed.alias("stored").hint("merge"), "id", "left")
+    # Rows of totals are far larger than their files suggest, so they are never left to be broadcast.
+    both = newer.alias("newer").join(stored.alias("stored").hint("merge"), "id", "left")
     return both.select("id", *(added(name).alias(name) for name in newer.columns if name != "id"))

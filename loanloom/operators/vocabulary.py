@@ -79,15 +79,15 @@ class Vocabulary:
 
     def extended(self, newer: Vocabulary) -> Vocabulary:
         """Add the terms and counts of further loans. Known terms keep their slots, so stored arrays stay valid."""
-        if newer.code_type != self.code_type:
-            raise VocabularyError(f"codes of type {newer.code_type} cannot extend codes of type {self.code_type}")
+        as_text = "string" in (self.code_type, newer.code_type)
         counts: Counter = Counter()
         for attribute, code, loan_rows in self.terms + newer.terms:
-            counts[attribute, code] += loan_rows
+            counts[attribute, str(code) if as_text else code] += loan_rows
         return replace(
             self,
             attributes=tuple(dict.fromkeys(self.attributes + newer.attributes)),
             text_attributes=tuple(dict.fromkeys(self.text_attributes + newer.text_attributes)),
+            code_type="string" if as_text else "bigint",
             terms=tuple(Term(*pair, loan_rows) for pair, loan_rows in counts.items()),
         )
 

@@ -127,7 +127,9 @@ JOIN ({auc_of("dense", "attribute, code", "loan_rows")}) by_count USING (attribu
 
 CORRELATED_SHARES = f"""
 WITH {_FEATURES},
-wanted AS (SELECT id, unnest((SELECT list(DISTINCT feature) FROM features WHERE suffix(feature, '_x'))) AS feature FROM clients),
+wanted AS (
+    SELECT id, unnest((SELECT list(DISTINCT feature) FROM features WHERE suffix(feature, '_x'))) AS feature FROM clients
+),
 dense AS (SELECT id, feature, coalesce(feature_value, 0) AS share FROM wanted LEFT JOIN features USING (id, feature)),
 centred AS (
     SELECT feature, list(deviation ORDER BY id) AS deviations
@@ -141,7 +143,8 @@ FROM centred a JOIN centred b ON a.feature < b.feature WHERE abs(correlation) >=
 TRAINING_MATRIX = r"""
 WITH labelled AS (SELECT *, count(*) OVER (PARTITION BY flag) AS class_rows FROM application_facts WHERE flag IN (0, 1))
 SELECT id,
-       if(isfinite(COLUMNS(* EXCLUDE (id, flag, class_rows))), COLUMNS(* EXCLUDE (id, flag, class_rows)), 0)::DOUBLE AS "\0",
+       if(isfinite(COLUMNS(* EXCLUDE (id, flag, class_rows))),
+          COLUMNS(* EXCLUDE (id, flag, class_rows)), 0)::DOUBLE AS "\0",
        flag, max(class_rows) OVER () / class_rows AS class_weight
 FROM labelled
 """

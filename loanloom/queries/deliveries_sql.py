@@ -3,14 +3,14 @@
 from loanloom.layout import OVERDUE_FLAGS
 from loanloom.queries.shared_sql import CLIENT_LABELS, MERGED_HISTORY
 
-_JUDGED_LINES = """
+_PARSED_LINES = """
 split_lines AS (
     SELECT *, ' ' || chr(9) || chr(13) AS padding,
            [if(length(f) >= 2 AND f[1] = '"' AND f[-1] = '"', f[2:-2], f)
             FOR f IN [trim(raw, padding) FOR raw IN string_split(line_text, ',')]] AS fields
     FROM label_lines WHERE line_no <> 1
 ),
-judged AS (
+parsed AS (
     SELECT line_id, file_name, delivered_at,
            CASE WHEN trim(line_text, padding) = '' THEN 'blank'
                 WHEN len(fields) <> 2 THEN 'field_count'
@@ -22,12 +22,12 @@ judged AS (
     FROM split_lines
 )"""
 
-JUDGED_LABEL_LINES = f"WITH {_JUDGED_LINES} SELECT line_id, file_name, status, id, flag FROM judged"
+PARSED_LABEL_LINES = f"WITH {_PARSED_LINES} SELECT line_id, file_name, status, id, flag FROM parsed"
 
 MERGED_LABELS = f"""
-WITH {CLIENT_LABELS}, {_JUDGED_LINES},
+WITH {CLIENT_LABELS}, {_PARSED_LINES},
 newest AS (
-    FROM judged WHERE status = 'ok'
+    FROM parsed WHERE status = 'ok'
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_at DESC, line_id DESC) = 1
 )
 SELECT id, coalesce(newest.flag, earlier.flag) AS flag, earlier.flag AS old_flag, line_id,
@@ -63,7 +63,8 @@ LABEL_COVERAGE = """
 WITH per_client AS (
     SELECT id, count(*) FILTER (is_loan) AS loans, count(*) FILTER (NOT is_loan) AS labels,
            count(*) FILTER (flag IN (0, 1)) AS usable, count(DISTINCT flag) FILTER (flag IN (0, 1)) AS outcomes
-    FROM (SELECT id, true AS is_loan, NULL AS flag FROM loan_history UNION ALL SELECT id, false, flag FROM default_labels)
+    FROM (SELECT id, true AS is_loan, NULL AS flag FROM loan_history
+          UNION ALL SELECT id, false, flag FROM default_labels)
     WHERE id IS NOT NULL GROUP BY id
 )
 SELECT CASE WHEN loans = 0 THEN 'no_history' WHEN usable = 0 THEN 'unlabelled' WHEN outcomes = 2 THEN 'conflicting'

@@ -127,6 +127,7 @@ stops AS (
     FROM waiting GROUP BY run_id
 )
 SELECT run_id, stop_round, stopped_early, max(round_no) FILTER (improves AND round_no <= stop_round) AS best_round,
-       max(auc) FILTER (round_no <= stop_round) AS best_auc, bool_or(improves AND round_no > stop_round) AS missed_better
+       max(auc) FILTER (round_no <= stop_round) AS best_auc,
+       bool_or(improves AND round_no > stop_round) AS missed_better
 FROM marked JOIN stops USING (run_id) GROUP BY ALL
 """

@@ -7,7 +7,6 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import array_of, literal
 from loanloom.layout import STANDARD_LAYOUT
 from loanloom.operators import history, shares
 from loanloom.operators.columns import nonzero_features
@@ -51,8 +50,8 @@ def one_hot_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     matrix = jobs.encode_loans(spark, [tables.path("loan_history")], tables.scratch("indicators"))
     names = matrix.notes["indicators"]
-    named = F.expr(f"transform(slots, slot -> get({array_of(map(literal, names), 'string')}, slot))")
-    return matrix.read().select("id", "rn", F.array_join(named, ",").alias("indicators"), F.lit(len(names)).alias("width"))
+    named = F.array_join(F.transform("slots", lambda slot: name_at(names, slot)), ",")
+    return matrix.read().select("id", "rn", named.alias("indicators"), F.lit(len(names)).alias("width"))
 
 
 def client_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def append_shards_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     shards, folder = tables.shards(), tables.scratch("features")
 
     def stop_at_middle_shard(notes: Record) -> None:
-        if shards[len(shards) // 2] in notes["shards"]:
+        if len(notes["shards"]) > len(shards) // 2:
             raise InterruptedError
 
     with suppress(InterruptedError):

@@ -2,7 +2,9 @@
 
 from loanloom.layout import OVERDUE_FLAGS
 
-SWAPPED_FLAGS = ", ".join(f"CASE {flag} WHEN 0 THEN 1 WHEN 1 THEN 0 ELSE {flag} END AS {flag}" for flag in OVERDUE_FLAGS)
+SWAPPED_FLAGS = ", ".join(
+    f"CASE {flag} WHEN 0 THEN 1 WHEN 1 THEN 0 ELSE {flag} END AS {flag}" for flag in OVERDUE_FLAGS
+)
 NOT_ATTRIBUTES = "('id', 'rn', 'shard', 'pre_loans_total_overdue', 'channel', 'update_id', 'received_at', 'row_no')"
 ORDERED_ATTRIBUTES = [
     f"{name}_bin" for name in ("opened", "term", "limit", "balance", "next_due", "rate", "usage", "worst_overdue")

@@ -16,7 +16,8 @@ PAYMENT_COLUMNS = "SELECT id, rn, COLUMNS('enc_paym') FROM loan_history"
 INVERTED_FLAGS = f"SELECT id, rn, {SWAPPED_FLAGS} FROM loan_history"
 
 FILLED_MODEL_TABLE = r"""
-SELECT id, CASE WHEN NOT isnan(COLUMNS(* EXCLUDE (id, flag))) THEN COLUMNS(* EXCLUDE (id, flag)) ELSE 0 END AS "\0", flag
+SELECT id, CASE WHEN NOT isnan(COLUMNS(* EXCLUDE (id, flag))) THEN COLUMNS(* EXCLUDE (id, flag)) ELSE 0 END AS "\0",
+       flag
 FROM application_facts
 """
 

@@ -22,7 +22,7 @@ from loanloom.queries.deliveries import merged_label_table
 from loanloom.queries.tables import Tables
 from loanloom.session import concurrently
 from loanloom.sources.saved_models import ModelCard, load_model, save_model
-from loanloom.sources.scratch import materialize, small_table
+from loanloom.sources.scratch import small_table
 from loanloom.sources.stored import read_table
 
 FACTS = "application_facts"
@@ -140,7 +140,8 @@ def tune_tree_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the model table, ranked by the held-out AUC lost when each is shuffled."""
     facts = Tables(spark, data_dir).read(FACTS)
-    return importance.permutation_importance(with_holdout(table_examples(facts)), feature_columns(facts), TABLE_SETTINGS)
+    examples = with_holdout(table_examples(facts))
+    return importance.permutation_importance(examples, feature_columns(facts), TABLE_SETTINGS)
 
 
 def backward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Jobs that repeat a plan for every shard or batch keep its compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 SESSION_DEFAULTS = {
-    # The JVM interprets methods above 8,000 bytes instead of compiling them. Code fused over forty
-    # columns passes that size and runs eight times slower, so Spark is told to split it instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Code fused over forty columns is one huge method, which the JVM takes many seconds to compile,
+    # or never does. Above this size Spark runs the operators separately, up to eight times faster.
+    "spark.sql.codegen.hugeMethodLimit": "2500",
+    # Deriving constraints takes time quadratic in a projection's width: seconds for a feature table.
+    "spark.sql.constraintPropagation.enabled": "false",
     # The streams never drop late rows, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,7 +36,7 @@ MAX_CONCURRENT_JOBS = 8
 
 def start_session(name: str = "loanloom") -> SparkSession:
     """Start or join a session. The master and the resources are left to ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
     apply_defaults(spark)
     return spark
 
@@ -41,6 +48,11 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(setting, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that an ordinary shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     """Choose how many tasks share ``work`` units, aiming at ``least`` to ``most`` units in each.
 
@@ -48,7 +60,7 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     on small rows. Such stages ask here instead.
     """
     cores = spark.sparkContext.defaultParallelism
-    ceiling = max(MAX_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ceiling = max(MAX_TASKS_PER_CORE * cores, shuffle_partitions(spark))
     to_fill_cores = min(cores, math.ceil(work / least))
     to_fit_memory = min(ceiling, math.ceil(work / most))
     return max(1, to_fill_cores, to_fit_memory)

@@ -33,26 +33,25 @@ class FeatureStore:
         self.table = StoredTable(spark, folder, ["id"], before_commit)
         self.layout = layout
 
-    def totals(self) -> DataFrame:
-        """The stored client totals, with ``deliveries``: how many additions a client's row is made of."""
-        return self.table.read()
+    def totals(self, clients: DataFrame | None = None) -> DataFrame:
+        """The totals of all or some clients, with ``deliveries``: how many additions each row is made of."""
+        return self.table.read(clients)
 
     def features(self, clients: DataFrame | None = None) -> DataFrame:
-        """The wide feature table, equal to one built from all the loans at once; or its rows for some ids."""
-        totals = self.totals() if clients is None else self.totals().join(clients, "id", "left_semi")
-        return wide_features(totals, self._vocabulary(), self.layout)
+        """The wide features of all or some clients, equal to those built from all the loans at once."""
+        return wide_features(self.totals(clients), self._vocabulary(), self.layout)
 
     def add_loans(self, history: DataFrame, notes: Record | None = None) -> None:
         """Add further loans to their clients' rows, in one commit that also carries ``notes``."""
         vocabulary = self._extended_by(history)
         totals = self._totals_of(history, vocabulary)
         if self.table.exists:
-            totals = add_totals(totals, self.totals(), self.layout.loans(history))
+            totals = add_totals(totals, self.totals(self.layout.clients(history)))
         self.table.upsert(totals, notes={**(notes or {}), "vocabulary": vocabulary.to_json()})
 
     def replace_clients(self, clients: DataFrame, history: DataFrame) -> None:
         """Rebuild the ``clients`` (distinct ids) from ``history``, all their loans. One without any is deleted."""
-        held = self.totals().join(clients, "id", "left_semi").select(F.posexplode("term_rows").alias("slot", "rows"))
+        held = self.totals(clients).select(F.posexplode("term_rows").alias("slot", "rows"))
         vocabulary = self._extended_by(history).reduced(dict(held.groupBy("slot").sum("rows").collect()))
         self.table.upsert(self._totals_of(history, vocabulary), clients, {"vocabulary": vocabulary.to_json()})
 

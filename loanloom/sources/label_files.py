@@ -24,7 +24,7 @@ def write_labels(labels: DataFrame, path: str) -> str:
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read label files of any quality as raw lines, for ``parse_label_lines`` to judge.
+    """Read label files of any quality as raw lines, for ``parse_label_lines`` to sort out.
 
     Gives ``line_id``, ``file_name``, ``delivered_at`` (the file's modification time in UTC),
     ``line_no`` and ``line_text``. A ``line_id`` is a hash of the file's path plus the line number:

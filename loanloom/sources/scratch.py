@@ -51,6 +51,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def checkpointed(table: DataFrame) -> DataFrame:
+    """Like ``materialize``, but stored row by row, which is much faster for rows of long arrays."""
+    checkpoint_folder(table.sparkSession)
+    return table.checkpoint()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few summary rows. Passing them through Arrow needs no Python worker."""
     struct = StructType.fromDDL(schema)

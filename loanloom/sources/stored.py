@@ -7,16 +7,17 @@ change removes a file that a reader might be using. A table has one writer at a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loanloom.errors import StorageError
 from loanloom.sources.files import Journal, Record, list_names, unique_name
 
 MAX_LAYERS = 16
+LAYER = StructField("_layer", IntegerType())
 
 
 class StoredTable:
@@ -60,20 +61,25 @@ class StoredTable:
             raise StorageError(f"{self.folder} has upserts on top of its base; compact it first")
         return self._path(base["rows"])
 
-    def read(self) -> DataFrame:
-        """The current rows: those of each layer whose key no later layer replaces or deletes."""
-        layers, schema = self._state["layers"], self._schema
-        key_schema = StructType([schema[key] for key in self._keys])
-        current = []
-        for number, layer in enumerate(layers, start=1):
-            rows = self.spark.read.schema(schema).parquet(self._path(layer["rows"]))
-            later = [self._path(name) for upsert in layers[number:] for name in upsert.values()]
-            if later:
-                # The keys stay unaggregated, so that adaptive execution can split a skewed join.
-                rows = rows.join(self.spark.read.schema(key_schema).parquet(*later), self._keys, "left_anti")
-            current.append(rows)
-        table = reduce(DataFrame.unionByName, current)
-        return table if table.columns == schema.names else table.to(schema)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: those of each layer whose key no later layer replaces or deletes.
+
+        With ``keys``, a table of distinct keys, the other rows are discarded before anything else.
+        """
+        base, *upserts = self._state["layers"]
+        schema = self._schema
+        rows = self._scan([base["rows"]], schema)
+        if upserts:
+            upserted = self._scan([layer["rows"] for layer in upserts], [*schema, LAYER])
+            rows = rows.withColumn(LAYER.name, F.lit(0)).unionByName(upserted)
+        if keys is not None:
+            rows = rows.join(keys, self._keys, "left_semi")
+        if upserts:
+            # These keys stay unaggregated, so that adaptive execution can split a skewed join.
+            changes = self._scan([name for layer in upserts for name in layer.values()], [*self._key_schema, LAYER])
+            same_key = [rows[key] == changes[key] for key in self._keys]
+            rows = rows.join(changes, [*same_key, rows[LAYER.name] < changes[LAYER.name]], "left_anti")
+        return rows if rows.columns == schema.names else rows.to(schema)
 
     def replace(self, rows: DataFrame, notes: Record | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table, and ``notes`` all its notes."""
@@ -92,11 +98,12 @@ class StoredTable:
             return
         if len(self._state["layers"]) >= MAX_LAYERS:
             self.compact()
-        schema = self._schema
-        layer = {"rows": self._write(rows.to(schema))}
+        layers = self._state["layers"]
+        number = {LAYER.name: F.lit(len(layers))}
+        layer = {"rows": self._write(rows.to(self._schema).withColumns(number))}
         if deleted is not None:
-            layer["deleted"] = self._write(deleted.to(StructType([schema[key] for key in self._keys])))
-        self._commit([*self._state["layers"], layer], schema, self.notes | (notes or {}))
+            layer["deleted"] = self._write(deleted.to(self._key_schema).withColumns(number))
+        self._commit([*layers, layer], self._schema, self.notes | (notes or {}))
 
     def compact(self) -> None:
         """Fold the upserts into a new base, which makes reading a plain scan again."""
@@ -118,6 +125,13 @@ class StoredTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._state["schema"])
 
+    @property
+    def _key_schema(self) -> StructType:
+        return StructType([field for field in self._schema if field.name in self._keys])
+
+    def _scan(self, names: Iterable[str], fields: Iterable[StructField]) -> DataFrame:
+        return self.spark.read.schema(StructType(list(fields))).parquet(*map(self._path, names))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

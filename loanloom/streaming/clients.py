@@ -42,7 +42,7 @@ def maintain_scores(history: DataFrame, output: str, saved: SavedModel, interval
     def rescore(batch: DataFrame, notes: Record) -> None:
         totals = bundle.encoder.transform(batch)
         if table.exists:
-            totals = add_totals(totals, table.read(), layout.loans(batch))
+            totals = add_totals(totals, table.read(layout.clients(batch)))
         scores = with_model_identity(bundle.score_totals(totals), saved)
         table.upsert(scores, notes={**notes, "vocabulary": vocabulary})
 

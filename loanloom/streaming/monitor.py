@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.scores import case_loss, is_probability, period_start
+from loanloom.operators.columns import columns_except
 from loanloom.operators.labels import client_labels
 from loanloom.operators.skew import join_lookup
 from loanloom.sources.files import Record
@@ -29,9 +30,7 @@ def monitor_models(scores: DataFrame, output: str, labels: DataFrame, interval:
     def add_batch(batch: DataFrame, notes: Record) -> None:
         weeks = _weekly_sums(join_lookup(batch, outcomes, "id", "left"))
         if table.exists:
-            both = weeks.alias("batch").join(table.read().alias("stored"), WEEK_KEY, "left")
-            sums = [name for name in weeks.columns if name not in WEEK_KEY]
-            weeks = both.select(*WEEK_KEY, *((F.col(f"batch.{n}") + F.zeroifnull(f"stored.{n}")).alias(n) for n in sums))
+            weeks = _add_stored(weeks, table.read())
         means = {
             "mean_score": F.try_divide("score_sum", F.col("scorings") - F.col("invalid_scores")),
             "log_loss": F.try_divide("loss_sum", "cases"),
@@ -41,6 +40,12 @@ def monitor_models(scores: DataFrame, output: str, labels: DataFrame, interval:
     return start_commits(scores, table, add_batch, interval)
 
 
+def _add_stored(weeks: DataFrame, stored: DataFrame) -> DataFrame:
+    both = weeks.alias("batch").join(stored.alias("stored"), WEEK_KEY, "left")
+    sums = {name: F.col(f"batch.{name}") + F.zeroifnull(f"stored.{name}") for name in columns_except(weeks, WEEK_KEY)}
+    return both.select(*WEEK_KEY, *(total.alias(name) for name, total in sums.items()))
+
+
 def _weekly_sums(scores: DataFrame) -> DataFrame:
     score, flag = F.col("score"), F.col("flag")
     valid = is_probability(score)

@@ -14,8 +14,8 @@ from loanloom.sources.scratch import scratch_path
 from loanloom.sources.stored import StoredTable
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, max_bytes: str | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere under ``inbox``, at most ``max_bytes`` (``"64g"``) a batch."""
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
+    """Stream the Parquet files that arrive anywhere under ``inbox``, at most ``max_bytes`` of them in a batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(inbox)
 

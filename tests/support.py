@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.session import apply_defaults
+from loanloom.session import STARTUP_SETTINGS, apply_defaults
+from loanloom.sources.scratch import small_table
 
 
 def local_session() -> SparkSession:
@@ -22,9 +23,10 @@ def local_session() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        # Tests are over before the JVM's optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -67,8 +69,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = {name: table[name] for name in table.column_names if not pa.types.is_floating(table[name].type)}
-    rough = {name: table[name].cast(pa.float32()) for name in table.column_names if name not in exact}
+    sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
+    exact = {field.name: table[field.name] for field in sortable if not pa.types.is_floating(field.type)}
+    rough = {field.name: table[field.name].cast(pa.float32()) for field in sortable if field.name not in exact}
     keys = pa.table(exact | rough)
     return table.take(pc.sort_indices(keys, [(pc.field(at), "ascending") for at in range(keys.num_columns)]))
 
@@ -99,3 +102,8 @@ def balanced_loss(flags: object, scores: object) -> float:
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text."""
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def make(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """A table of the given rows."""
+    return small_table(spark, rows, schema)
