@@ -24,7 +24,7 @@ from loanloom.operators.sampling import DEFAULT_SEED
 from loanloom.operators.skew import take_census
 from loanloom.session import task_count
 from loanloom.sources.files import unique_name
-from loanloom.sources.scratch import checkpoint_folder
+from loanloom.sources.scratch import cached, checkpoint_folder
 
 EXAMPLES_PER_TASK = (15_000, 250_000)
 _GBT_MODEL = "org.apache.spark.ml.classification.GBTClassificationModel"
@@ -112,8 +112,7 @@ def continue_trees(
     trees, weights = model.trees, model.treeWeights
     sign = 2 * F.col("flag") - 1
     gradient = 4 * sign / (1 + F.exp(2 * sign * F.col("margin")))
-    rows = balance(examples).persist()
-    try:
+    with cached(balance(examples)) as rows:
         for number in range(len(trees), settings.rounds):
             learner = RandomForestRegressor(
                 labelCol="gradient", numTrees=1, bootstrap=False, seed=settings.seed + number, **settings.tree_params()
@@ -121,8 +120,6 @@ def continue_trees(
             trees += learner.fit(with_margin(model, rows).withColumn("gradient", gradient)).trees
             weights += [settings.learning_rate]
             model = _ensemble(trees, weights)
-    finally:
-        rows.unpersist()
     return model
 
 

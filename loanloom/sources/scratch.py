@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from loanloom.errors import StorageError
 from loanloom.sources.files import make_temporary_folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_own_folders: dict[str, str] = {}
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -30,14 +31,12 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return folder
 
 
-@functools.lru_cache(maxsize=16)
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return make_temporary_folder(spark, parent)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the checkpoint folder. What is put there lasts until the application ends."""
-    return f"{_session_folder(spark, checkpoint_folder(spark))}/{unique_name(label)}"
+    parent = checkpoint_folder(spark)
+    if parent not in _own_folders:
+        _own_folders[parent] = make_temporary_folder(spark, parent)
+    return f"{_own_folders[parent]}/{unique_name(label)}"
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -57,6 +56,16 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        table.persist().count()
+        yield table
+    finally:
+        table.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few summary rows. Passing them through Arrow needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -40,7 +40,7 @@ class StoredTable:
         self.spark = spark
         self.folder = folder
         self._journal = Journal(spark, f"{folder}/_commits")
-        self._keys = list(keys) or (self._state["keys"] if self.exists else [])
+        self.keys = list(keys) or (self._state["keys"] if self.exists else [])
         self._before_commit = before_commit
 
     @property
@@ -73,11 +73,11 @@ class StoredTable:
             upserted = self._scan([layer["rows"] for layer in upserts], [*schema, LAYER])
             rows = rows.withColumn(LAYER.name, F.lit(0)).unionByName(upserted)
         if keys is not None:
-            rows = rows.join(keys, self._keys, "left_semi")
+            rows = rows.join(keys, self.keys, "left_semi")
         if upserts:
             # These keys stay unaggregated, so that adaptive execution can split a skewed join.
             changes = self._scan([name for layer in upserts for name in layer.values()], [*self._key_schema, LAYER])
-            same_key = [rows[key] == changes[key] for key in self._keys]
+            same_key = [rows[key] == changes[key] for key in self.keys]
             rows = rows.join(changes, [*same_key, rows[LAYER.name] < changes[LAYER.name]], "left_anti")
         return rows if rows.columns == schema.names else rows.to(schema)
 
@@ -91,7 +91,7 @@ class StoredTable:
         Only the change is written, so the cost follows its size and not the table's. A null key
         matches nothing. ``notes`` are added to the earlier ones.
         """
-        if not self._keys:
+        if not self.keys:
             raise StorageError(f"{self.folder} was opened without the keys to upsert by")
         if not self.exists:
             self.replace(rows, notes)
@@ -127,7 +127,7 @@ class StoredTable:
 
     @property
     def _key_schema(self) -> StructType:
-        return StructType([field for field in self._schema if field.name in self._keys])
+        return StructType([field for field in self._schema if field.name in self.keys])
 
     def _scan(self, names: Iterable[str], fields: Iterable[StructField]) -> DataFrame:
         return self.spark.read.schema(StructType(list(fields))).parquet(*map(self._path, names))
@@ -144,7 +144,7 @@ class StoredTable:
         if self._before_commit:
             self._before_commit(notes)
         self._journal.append(
-            {"layers": layers, "keys": self._keys, "notes": notes, "schema": schema.toNullable().jsonValue()}
+            {"layers": layers, "keys": self.keys, "notes": notes, "schema": schema.toNullable().jsonValue()}
         )
 
 

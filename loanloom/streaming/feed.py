@@ -17,9 +17,10 @@ from loanloom.operators.columns import invert_flags
 from loanloom.operators.feed import LOAN_KEY, is_withdrawal, names_a_loan, winning_updates
 from loanloom.operators.vocabulary import Vocabulary
 from loanloom.sources.stored import StoredTable
-from loanloom.streaming.runner import start_upserts
+from loanloom.streaming.runner import first_deliveries, start_merges
 
 LATE_AFTER = "INTERVAL 24 HOURS"
+TERM = ["attribute", "code"]
 
 
 def maintain_current_loans(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -27,27 +28,35 @@ def maintain_current_loans(feed: DataFrame, output: str, interval: str | None =
 
     A withdrawn loan keeps its row, so that an older update arriving later cannot revive it.
     """
-    winners = winning_updates(feed.dropDuplicates(["update_id"]), F.count("*").alias("updates"))
-    table = StoredTable(feed.sparkSession, output, LOAN_KEY)
-    return start_upserts(winners.withColumn("withdrawn", is_withdrawal()), table, interval)
+    updates = first_deliveries(feed.where(names_a_loan()), ["update_id"])
+    return start_merges(
+        updates.withColumns({"withdrawn": is_withdrawal(), "updates": F.lit(1)}),
+        StoredTable(feed.sparkSession, output, LOAN_KEY),
+        lambda rows: winning_updates(rows, summed=["updates"]),
+        interval,
+    )
 
 
 def maintain_daily_quality(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Count the updates of each ``report_day``, with the late, keyless, withdrawn and seriously overdue ones."""
     kinds = {
+        "updates": F.lit(True),
         "late_updates": F.col("received_at") > F.col("reported_at") + F.expr(LATE_AFTER),
         "keyless_updates": ~names_a_loan(),
         "withdrawals": is_withdrawal(),
         "overdue90_updates": (F.col("is_zero_loans90") == 0) & ~is_withdrawal(),
     }
-    day = F.coalesce("reported_at", "received_at").cast("date")
-    days = (
-        feed.select("update_id", day.alias("report_day"), *(kind.alias(name) for name, kind in kinds.items()))
-        .dropDuplicates(["update_id"])
-        .groupBy("report_day")
-        .agg(F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in kinds))
+    marked = feed.select(
+        "update_id",
+        F.coalesce("reported_at", "received_at").cast("date").alias("report_day"),
+        *(F.when(kind, 1).otherwise(0).alias(name) for name, kind in kinds.items()),
+    )
+    return start_merges(
+        first_deliveries(marked, ["update_id"]),
+        StoredTable(feed.sparkSession, output, ["report_day"]),
+        lambda rows: rows.groupBy("report_day").agg(*(F.sum(name).alias(name) for name in kinds)),
+        interval,
     )
-    return start_upserts(days, StoredTable(feed.sparkSession, output, ["report_day"]), interval)
 
 
 def watch_unseen_codes(
@@ -59,22 +68,26 @@ def watch_unseen_codes(
 ) -> StreamingQuery:
     """Keep the values that the feed has and the vocabulary lacks, with how often and when they came.
 
-    Known values are dropped before any shuffle, so only the rare unseen ones take up state.
+    Known values are dropped before any shuffle, so only the rare unseen ones take up state. The
+    vocabulary that is broadcast for this has a checked size.
     """
-    spark, term = feed.sparkSession, ["attribute", "code"]
     attributes = [name for name in vocabulary.attributes if name in feed.columns]
     reports = invert_flags(feed.where(F.col("id").isNotNull() & ~is_withdrawal()), layout.flags)
-    findings = (
+    unseen = (
         explode_codes(reports, attributes, ["update_id", "received_at"], vocabulary.code_type)
         .where(F.col("code").isNotNull())
         .withColumn("attribute", name_at(attributes, "position"))
-        .join(F.broadcast(vocabulary.to_table(spark).select(*term)), term, "left_anti")
-        .dropDuplicates(["update_id", "attribute"])
-        .groupBy(*term)
-        .agg(
-            F.count("*").alias("updates"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-        )
+        .join(F.broadcast(vocabulary.to_table(feed.sparkSession).select(*TERM)), TERM, "left_anti")
+    )
+    sightings = first_deliveries(unseen, ["update_id", *TERM]).withColumns(
+        {"updates": F.lit(1), "first_received_at": F.col("received_at"), "last_received_at": F.col("received_at")}
     )
-    return start_upserts(findings, StoredTable(spark, output, term), interval)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*TERM).agg(
+            F.sum("updates").alias("updates"),
+            F.min("first_received_at").alias("first_received_at"),
+            F.max("last_received_at").alias("last_received_at"),
+        )
+
+    return start_merges(sightings, StoredTable(feed.sparkSession, output, TERM), combine, interval)

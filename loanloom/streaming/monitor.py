@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.scores import case_loss, is_probability, period_start
-from loanloom.operators.columns import columns_except
 from loanloom.operators.labels import client_labels
 from loanloom.operators.skew import join_lookup
 from loanloom.sources.files import Record
 from loanloom.sources.scratch import materialize
 from loanloom.sources.stored import StoredTable
-from loanloom.streaming.runner import start_commits
+from loanloom.streaming.runner import merge_into, start_commits
 
 WEEK_KEY = ["model_id", "week_start"]
+SUMS = ["scorings", "invalid_scores", "score_sum", "cases", "defaults", "loss_sum"]
 
 
 def monitor_models(scores: DataFrame, output: str, labels: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -28,33 +28,31 @@ def monitor_models(scores: DataFrame, output: str, labels: DataFrame, interval:
     table = StoredTable(scores.sparkSession, output, WEEK_KEY)
 
     def add_batch(batch: DataFrame, notes: Record) -> None:
-        weeks = _weekly_sums(join_lookup(batch, outcomes, "id", "left"))
-        if table.exists:
-            weeks = _add_stored(weeks, table.read())
-        means = {
-            "mean_score": F.try_divide("score_sum", F.col("scorings") - F.col("invalid_scores")),
-            "log_loss": F.try_divide("loss_sum", "cases"),
-        }
-        table.upsert(weeks.withColumns(means), notes=notes)
+        merge_into(table, _tallies(join_lookup(batch, outcomes, "id", "left")), _sum_by_week, notes)
 
     return start_commits(scores, table, add_batch, interval)
 
 
-def _add_stored(weeks: DataFrame, stored: DataFrame) -> DataFrame:
-    both = weeks.alias("batch").join(stored.alias("stored"), WEEK_KEY, "left")
-    sums = {name: F.col(f"batch.{name}") + F.zeroifnull(f"stored.{name}") for name in columns_except(weeks, WEEK_KEY)}
-    return both.select(*WEEK_KEY, *(total.alias(name) for name, total in sums.items()))
-
-
-def _weekly_sums(scores: DataFrame) -> DataFrame:
+def _tallies(scores: DataFrame) -> DataFrame:
+    """What each scoring adds to the ``SUMS`` of its week."""
     score, flag = F.col("score"), F.col("flag")
     valid = is_probability(score)
     is_case = valid & flag.isNotNull()
-    return scores.groupBy("model_id", period_start(F.col("scored_at"), "week").alias("week_start")).agg(
-        F.count("*").alias("scorings"),
-        F.count_if(~valid).alias("invalid_scores"),
-        F.sum(F.when(valid, score).otherwise(0.0)).alias("score_sum"),
-        F.count_if(is_case).alias("cases"),
-        F.count_if(is_case & (flag == 1)).alias("defaults"),
-        F.sum(F.when(is_case, case_loss(flag, score)).otherwise(0.0)).alias("loss_sum"),
+    return scores.select(
+        "model_id",
+        period_start(F.col("scored_at"), "week").alias("week_start"),
+        F.lit(1).alias("scorings"),
+        (~valid).cast("int").alias("invalid_scores"),
+        F.when(valid, score).otherwise(0.0).alias("score_sum"),
+        is_case.cast("int").alias("cases"),
+        (is_case & (flag == 1)).cast("int").alias("defaults"),
+        F.when(is_case, case_loss(flag, score)).otherwise(0.0).alias("loss_sum"),
     )
+
+
+def _sum_by_week(tallies: DataFrame) -> DataFrame:
+    means = {
+        "mean_score": F.try_divide("score_sum", F.col("scorings") - F.col("invalid_scores")),
+        "log_loss": F.try_divide("loss_sum", "cases"),
+    }
+    return tallies.groupBy(*WEEK_KEY).agg(*(F.sum(name).alias(name) for name in SUMS)).withColumns(means)

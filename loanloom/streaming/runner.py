@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loanloom.functions.sql import column
+from loanloom.operators.columns import columns_except
 from loanloom.sources.deliveries import write_shards
 from loanloom.sources.files import Record, move
-from loanloom.sources.scratch import scratch_path
+from loanloom.sources.scratch import cached, scratch_path
 from loanloom.sources.stored import StoredTable
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under ``inbox``, at most ``max_bytes`` of them in a batch."""
@@ -42,9 +47,40 @@ def start_commits(
     return timed.foreachBatch(commit_once).start()
 
 
-def start_upserts(changes: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:
-    """Upsert the rows that each micro-batch changes in a streaming aggregation."""
-    return start_commits(changes, table, lambda batch, notes: table.upsert(batch, notes=notes), interval)
+def merge_into(table: StoredTable, rows: DataFrame, combine: Combine, notes: Record) -> None:
+    """Fold new rows into the stored rows of the same keys.
+
+    ``combine`` reduces rows to one per key, and must accept its own output as input.
+    """
+    with cached(combine(rows)) as changes:
+        if table.exists:
+            table.upsert(combine(changes.unionByName(table.read(changes.select(*table.keys)))), notes=notes)
+        else:
+            table.replace(changes, notes)
+
+
+def start_merges(stream: DataFrame, table: StoredTable, combine: Combine, interval: str | None) -> StreamingQuery:
+    """Apply ``merge_into`` to each micro-batch, exactly once."""
+    return start_commits(stream, table, lambda batch, notes: merge_into(table, batch, combine, notes), interval)
+
+
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, in the batch that first brings it. Rows with equal ``keys`` must be copies.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them on the
+    map side, and a row is new as long as it has been seen at only one batch time.
+    """
+    batch_time = F.col("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(
+            *(F.first(column(name)).alias(name) for name in columns_except(stream, keys)),
+            (F.min(batch_time) == F.max(batch_time)).alias("_is_new"),
+        )
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 def deliver_in_batches(table: DataFrame, inbox: str, batch: Column) -> Iterator[str]:
