@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.scores import is_probability, period_start, stability_term
 from loanloom.operators.codes import common_code_type, count_codes
 from loanloom.operators.columns import columns_except
+from loanloom.sources.scratch import small_table
 
 SCORE_BINS = 10
 
@@ -33,11 +34,13 @@ def code_drift(training: DataFrame, recent: DataFrame) -> DataFrame:
     comparable = rows_before > 0 and rows_after > 0
     index = F.sum(stability_term(before / rows_before, after / rows_after)) if comparable else F.lit(None)
     unseen = F.col("code").isNotNull() & (before == 0)
-    return codes.groupBy("attribute").agg(
+    drift = codes.groupBy("attribute").agg(
         index.cast("double").alias("stability_index"),
         F.count_if(unseen).alias("unseen_codes"),
         F.sum(F.when(unseen, after).otherwise(0)).alias("unseen_rows"),
     )
+    attributes = small_table(training.sparkSession, zip(shared), "attribute string")
+    return attributes.join(drift, "attribute", "left").fillna({"unseen_codes": 0, "unseen_rows": 0})
 
 
 def score_stability(scores: DataFrame) -> DataFrame:

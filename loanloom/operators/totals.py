@@ -21,10 +21,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.numbers import recency
 from loanloom.functions.sql import array_of, quoted, sum_of, unfused
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
 from loanloom.operators.encoding import WORD_BITS, packed_indicators_sql
@@ -32,6 +31,18 @@ from loanloom.operators.row_stats import with_row_stats
 from loanloom.operators.skew import one_row_per_key
 from loanloom.operators.vocabulary import Vocabulary
 
+OWN_TOTALS = {
+    "loan_rows": "count(*)",
+    "rn_max": "max(rn)",
+    "rn_sum": "sum(double(rn))",
+    "rn_square_sum": "sum(double(rn) * rn)",
+    "filled_cells": "sum(_filled_cells)",
+    "mean_sum": "sum(row_mean)",
+    "median_sum": "sum(row_median)",
+    "std_sum": "sum(row_std)",
+    "mean_rows": "count(row_mean)",
+    "std_rows": "count(row_std)",
+}
 TERM_TOTALS = ("term_rn_sums", "term_rows")
 
 
@@ -47,24 +58,13 @@ def client_totals(history: DataFrame, vocabulary: Vocabulary, layout: HistoryLay
     packed = loans.selectExpr("id", "rn", f"{unfused(packed_indicators_sql(loans, vocabulary))} AS words")
     terms = one_row_per_key(packed, "id", partial(_term_totals, slots=len(vocabulary)))
     # Hashing the narrow side spares the wide one a sort.
-    return own.hint("shuffle_hash").join(terms, "id")
+    return terms.join(own.hint("shuffle_hash"), "id")
 
 
 def _own_totals(loans: DataFrame, attributes: Sequence[str], payments: Sequence[str]) -> DataFrame:
     filled_cells = F.expr(sum_of(f"int({quoted(name)} IS NOT NULL)" for name in attributes))
-    return (
-        with_row_stats(loans.withColumn("_filled_cells", filled_cells), payments)
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("loan_rows"),
-            F.max("rn").alias("rn_max"),
-            F.sum(recency()).alias("rn_sum"),
-            F.sum(recency() * recency()).alias("rn_square_sum"),
-            F.sum("_filled_cells").alias("filled_cells"),
-            *(F.sum(f"row_{statistic}").alias(f"{statistic}_sum") for statistic in ("mean", "median", "std")),
-            *(F.count(f"row_{statistic}").alias(f"{statistic}_rows") for statistic in ("mean", "std")),
-        )
-    )
+    rows = with_row_stats(loans.withColumn("_filled_cells", filled_cells), payments)
+    return rows.groupBy("id").agg(*(F.expr(f"{total} AS {name}") for name, total in OWN_TOTALS.items()))
 
 
 def _term_totals(packed: DataFrame, slots: int) -> DataFrame:
@@ -91,14 +91,14 @@ def add_totals(newer: DataFrame, stored: DataFrame) -> DataFrame:
     as 0 in the slots they lack.
     """
 
-    def added(name: str) -> Column:
-        new, old = F.col(f"newer.{name}"), F.col(f"stored.{name}")
+    def added(name: str) -> str:
+        new, old = f"newer.{name}", f"stored.{name}"
         if name == "rn_max":
-            return F.greatest(new, old)
+            return f"greatest({new}, {old})"
         if name in TERM_TOTALS:
-            return F.coalesce(F.zip_with(new, old, lambda own, earlier: own + F.coalesce(earlier, F.lit(0))), new)
-        return F.coalesce(new + old, new, old)
+            return f"coalesce(zip_with({new}, {old}, (own, earlier) -> own + coalesce(earlier, 0)), {new})"
+        return f"coalesce({new} + {old}, {new}, {old})"
 
     # Rows of totals are far larger than their files suggest, so they are never left to be broadcast.
     both = newer.alias("newer").join(stored.alias("stored").hint("merge"), "id", "left")
-    return both.select("id", *(added(name).alias(name) for name in newer.columns if name != "id"))
+    return both.selectExpr("id", *(f"{added(name)} AS {name}" for name in newer.columns if name != "id"))

@@ -15,6 +15,10 @@ Result = TypeVar("Result")
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A stream checkpoints every batch, and would otherwise keep all of those files.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that repeat a plan for every shard or batch keep its compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -68,6 +72,9 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs side by side, and return their results in the order of ``items``."""
+    items = list(items)
+    if len(items) == 1:
+        return [job(items[0])]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
 from loanloom.operators.features import wide_features
 from loanloom.operators.totals import add_totals, client_totals
 from loanloom.operators.vocabulary import Vocabulary, fit_vocabulary
+from loanloom.session import concurrently
 from loanloom.sources.files import Record
+from loanloom.sources.scratch import checkpointed
 from loanloom.sources.stored import StoredTable
 
 
@@ -41,26 +44,37 @@ class FeatureStore:
         """The wide features of all or some clients, equal to those built from all the loans at once."""
         return wide_features(self.totals(clients), self._vocabulary(), self.layout)
 
-    def add_loans(self, history: DataFrame, notes: Record | None = None) -> None:
+    def add_loans(self, history: DataFrame, notes: Record) -> None:
         """Add further loans to their clients' rows, in one commit that also carries ``notes``."""
-        vocabulary = self._extended_by(history)
-        totals = self._totals_of(history, vocabulary)
-        if self.table.exists:
-            totals = add_totals(totals, self.totals(self.layout.clients(history)))
-        self.table.upsert(totals, notes={**(notes or {}), "vocabulary": vocabulary.to_json()})
+        vocabulary = self._extended_by([history])[0]
+        self._add_totals(self._totals_of(history, vocabulary), self.layout.clients(history), vocabulary, notes)
+
+    def add_in_turn(self, histories: Sequence[DataFrame], notes: Sequence[Record]) -> None:
+        """``add_loans`` for several deliveries, which are summed up side by side and committed one by one."""
+        vocabularies = self._extended_by(histories)
+        deliveries = zip(histories, vocabularies)
+        summed = concurrently(self.table.spark, lambda delivery: checkpointed(self._totals_of(*delivery)), deliveries)
+        for totals, vocabulary, note in zip(summed, vocabularies, notes, strict=True):
+            self._add_totals(totals, totals.select("id"), vocabulary, note)
 
     def replace_clients(self, clients: DataFrame, history: DataFrame) -> None:
         """Rebuild the ``clients`` (distinct ids) from ``history``, all their loans. One without any is deleted."""
         held = self.totals(clients).select(F.posexplode("term_rows").alias("slot", "rows"))
-        vocabulary = self._extended_by(history).reduced(dict(held.groupBy("slot").sum("rows").collect()))
+        vocabulary = self._extended_by([history])[0].reduced(dict(held.groupBy("slot").sum("rows").collect()))
         self.table.upsert(self._totals_of(history, vocabulary), clients, {"vocabulary": vocabulary.to_json()})
 
     def _vocabulary(self) -> Vocabulary:
         return Vocabulary.from_json(self.table.notes["vocabulary"])
 
-    def _extended_by(self, history: DataFrame) -> Vocabulary:
-        found = fit_vocabulary(self.layout.loans(history))
-        return self._vocabulary().extended(found) if self.table.exists else found
+    def _extended_by(self, histories: Sequence[DataFrame]) -> list[Vocabulary]:
+        """The vocabulary as it will stand after each of the deliveries."""
+        found = concurrently(self.table.spark, lambda history: fit_vocabulary(self.layout.loans(history)), histories)
+        stored = [self._vocabulary()] if self.table.exists else []
+        return list(accumulate(stored + found, Vocabulary.extended))[len(stored) :]
+
+    def _add_totals(self, totals: DataFrame, clients: DataFrame, vocabulary: Vocabulary, notes: Record) -> None:
+        rows = add_totals(totals, self.totals(clients)) if self.table.exists else totals
+        self.table.upsert(rows, notes={**notes, "vocabulary": vocabulary.to_json()})
 
     def _totals_of(self, history: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return client_totals(history, vocabulary, self.layout).withColumn("deliveries", F.lit(1).cast("bigint"))

@@ -16,6 +16,7 @@ from loanloom.operators.codes import explode_codes
 from loanloom.operators.columns import invert_flags
 from loanloom.operators.feed import LOAN_KEY, is_withdrawal, names_a_loan, winning_updates
 from loanloom.operators.vocabulary import Vocabulary
+from loanloom.sources.scratch import small_table
 from loanloom.sources.stored import StoredTable
 from loanloom.streaming.runner import first_deliveries, start_merges
 
@@ -73,11 +74,14 @@ def watch_unseen_codes(
     """
     attributes = [name for name in vocabulary.attributes if name in feed.columns]
     reports = invert_flags(feed.where(F.col("id").isNotNull() & ~is_withdrawal()), layout.flags)
+    positions = {name: position for position, name in enumerate(attributes)}
+    known = [(positions.get(term.attribute), term.code) for term in vocabulary.terms]
+    known_cells = small_table(feed.sparkSession, known, f"position int, code {vocabulary.code_type}")
     unseen = (
         explode_codes(reports, attributes, ["update_id", "received_at"], vocabulary.code_type)
         .where(F.col("code").isNotNull())
-        .withColumn("attribute", name_at(attributes, "position"))
-        .join(F.broadcast(vocabulary.to_table(feed.sparkSession).select(*TERM)), TERM, "left_anti")
+        .join(F.broadcast(known_cells), ["position", "code"], "left_anti")
+        .select("update_id", name_at(attributes, "position").alias("attribute"), "code", "received_at")
     )
     sightings = first_deliveries(unseen, ["update_id", *TERM]).withColumns(
         {"updates": F.lit(1), "first_received_at": F.col("received_at"), "last_received_at": F.col("received_at")}

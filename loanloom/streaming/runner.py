@@ -13,7 +13,7 @@ from loanloom.functions.sql import column
 from loanloom.operators.columns import columns_except
 from loanloom.sources.deliveries import write_shards
 from loanloom.sources.files import Record, move
-from loanloom.sources.scratch import cached, scratch_path
+from loanloom.sources.scratch import checkpointed, scratch_path
 from loanloom.sources.stored import StoredTable
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -52,11 +52,10 @@ def merge_into(table: StoredTable, rows: DataFrame, combine: Combine, notes: Rec
 
     ``combine`` reduces rows to one per key, and must accept its own output as input.
     """
-    with cached(combine(rows)) as changes:
-        if table.exists:
-            table.upsert(combine(changes.unionByName(table.read(changes.select(*table.keys)))), notes=notes)
-        else:
-            table.replace(changes, notes)
+    changes = checkpointed(combine(rows))
+    if table.exists:
+        changes = combine(changes.unionByName(table.read(changes.select(*table.keys))))
+    table.upsert(changes, notes=notes)
 
 
 def start_merges(stream: DataFrame, table: StoredTable, combine: Combine, interval: str | None) -> StreamingQuery:
