@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         values = _values_for(job, options)
         _report(job(start_session(), **values))
-    except LoanloomError as error:
+    except (LoanloomError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -14,12 +14,16 @@ def is_probability(score: Column) -> Column:
     return score.isNotNull() & score.between(0.0, 1.0)
 
 
-def case_loss(flag: Column, score: Column) -> Column:
-    """The log loss of one outcome, kept finite where the score ruled that outcome out."""
-    chance = F.when(flag == 1, score).otherwise(1 - score)
+def surprise(chance: Column) -> Column:
+    """The log loss of an outcome that was given this chance, kept finite where it was ruled out."""
     return -F.log(F.greatest(chance, F.lit(MIN_PROBABILITY)))
 
 
+def case_loss(flag: Column, score: Column) -> Column:
+    """The log loss of one scored case."""
+    return surprise(F.when(flag == 1, score).otherwise(1 - score))
+
+
 def stability_term(expected: Column, observed: Column) -> Column:
     """One bin's part of the population stability index, from its share in two populations."""
     before, after = (F.greatest(share, F.lit(MIN_SHARE)) for share in (expected, observed))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.scores import case_loss, is_probability
+from loanloom.functions.scores import case_loss, is_probability, surprise
 from loanloom.operators.labels import client_labels
 from loanloom.operators.running import running_totals
 from loanloom.operators.skew import join_lookup
@@ -81,11 +81,12 @@ def log_loss(cases: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def auc_and_loss(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``auc`` and ``balanced_log_loss`` from a single pass over the cases."""
 
-    def mean_loss(outcome: str, flag: int) -> Column:
-        return F.try_divide(F.sum(F.col(outcome) * case_loss(F.lit(flag), F.col("score"))), F.sum(outcome))
+    def mean_loss(outcome: str, chance: Column) -> Column:
+        return F.try_divide(F.sum(F.col(outcome) * surprise(chance)), F.sum(outcome))
 
+    score = F.col("score")
     ranked = running_totals(score_levels(cases, keys), keys, "score", ["repaid"])
-    return ranked.groupBy(*keys).agg(_auc(), _balanced(mean_loss("defaults", 1), mean_loss("repaid", 0)))
+    return ranked.groupBy(*keys).agg(_auc(), _balanced(mean_loss("defaults", score), mean_loss("repaid", 1 - score)))
 
 
 def approx_roc_auc(cases: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from loanloom.errors import StorageError
 from loanloom.sources.files import Journal, Record, list_names, unique_name
 
+# The row numbers that pandas writes beside the data. They must not be mistaken for a feature.
+PANDAS_INDEX = "__index_level_0__"
 MAX_LAYERS = 16
 LAYER = StructField("_layer", IntegerType())
 
@@ -89,7 +91,7 @@ class StoredTable:
         """Remove the keys in ``deleted``, then put ``rows`` in place of all rows with their keys.
 
         Only the change is written, so the cost follows its size and not the table's. A null key
-        matches nothing. ``notes`` are added to the earlier ones.
+        matches nothing, and a new column is null in earlier rows. ``notes`` are added to the earlier ones.
         """
         if not self.keys:
             raise StorageError(f"{self.folder} was opened without the keys to upsert by")
@@ -100,10 +102,12 @@ class StoredTable:
             self.compact()
         layers = self._state["layers"]
         number = {LAYER.name: F.lit(len(layers))}
-        layer = {"rows": self._write(rows.to(self._schema).withColumns(number))}
+        known = self._schema
+        schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
+        layer = {"rows": self._write(rows.to(schema).withColumns(number))}
         if deleted is not None:
             layer["deleted"] = self._write(deleted.to(self._key_schema).withColumns(number))
-        self._commit([*layers, layer], self._schema, self.notes | (notes or {}))
+        self._commit([*layers, layer], schema, self.notes | (notes or {}))
 
     def compact(self) -> None:
         """Fold the upserts into a new base, which makes reading a plain scan again."""
@@ -160,4 +164,4 @@ def write_table(
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table, or a plain Parquet file or folder."""
     table = StoredTable(spark, path)
-    return table.read() if table.exists else spark.read.parquet(path)
+    return table.read() if table.exists else spark.read.parquet(path).drop(PANDAS_INDEX)

@@ -1,12 +1,16 @@
 """The session and the folders of tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from loanloom.operators.skew import HOT_KEY_SETTING
 from tests.odd_tables import write_odd_tables
-from tests.support import local_session, setting
+from tests.support import local_session, run_query, setting
+
+FEW_ROWS = 25
+QUERIES_AT_ONCE = 4
 
 
 @pytest.fixture(scope="session")
@@ -34,8 +38,8 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Makes keys hot from 25 rows on, so that small tables take the routes meant for skew."""
-    with setting(spark, HOT_KEY_SETTING, 25):
+    """Makes keys hot from a few rows on, so that small tables take the routes meant for skew."""
+    with setting(spark, HOT_KEY_SETTING, FEW_ROWS):
         yield
 
 
@@ -43,3 +47,24 @@ def hot_keys(spark):
 def folder(tmp_path):
     """Gives an unused path for a name."""
     return lambda name: str(tmp_path / name)
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """Starts the module's marked queries side by side, since one alone leaves most cores idle."""
+    skewed = spark.newSession()
+    skewed.conf.set(HOT_KEY_SETTING, FEW_ROWS)
+    pool, runs = ThreadPoolExecutor(QUERIES_AT_ONCE), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            query, tables = test.get_closest_marker("query").args
+            session = skewed if tables == "odd_dir" else spark
+            runs[test] = pool.submit(run_query, query, session, request.getfixturevalue(tables))
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_queries):
+    """The finished run of the query in the test's ``query`` mark. On the odd tables, keys are hot from few rows."""
+    return started_queries[request.node].result()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,25 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
         spark.conf.unset(name) if earlier is None else spark.conf.set(name, earlier)
 
 
+@dataclass(frozen=True)
+class QueryRun:
+    """A query's result and final plan, and the folder that it read."""
+
+    rows: pa.Table
+    plan: str
+    data_dir: str
+
+    def sql(self, statement: str) -> pa.Table:
+        """Run a statement in DuckDB over the same tables."""
+        return run_sql(self.data_dir, statement)
+
+
+def run_query(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> QueryRun:
+    """Run a query to its last row."""
+    result = query(spark, data_dir)
+    return QueryRun(result.toArrow(), plan_of(result), data_dir)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table in the folder."""
     with duckdb.connect() as connection:

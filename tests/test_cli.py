@@ -56,3 +56,5 @@ def test_a_mistake_gives_a_message_and_no_traceback(odd_dir, folder, capsys):
     history = f"{odd_dir}/loan_history.parquet"
     assert run("save-vocabulary", shards=history, output=folder("out"), layout='{"key": "client"}') == 1
     assert "lacks required columns: client" in capsys.readouterr().err
+    assert run("narrow-table", table=folder("missing"), output=folder("out")) == 1
+    assert "Path does not exist" in capsys.readouterr().err

@@ -12,6 +12,7 @@ from loanloom.operators.history import scale_by_weight, weighted_means
 from loanloom.operators.totals import add_totals, client_totals
 from loanloom.operators.vocabulary import fit_vocabulary
 from loanloom.session import SESSION_DEFAULTS
+from loanloom.sources.deliveries import read_shards
 from tests.support import assert_same_rows, make, plan_of, rows_of, to_pandas
 
 LAYOUT = HistoryLayout(flags=("is_zero_loans5",), dropped=())
@@ -96,6 +97,15 @@ def test_other_column_names_can_take_the_roles(history):
     assert rows_of(wide.select("id", "clean_1_y", "month_median")) == [(1, 1, 1 / 3), (2, 0, 1), (3, 1, 2)]
 
 
+def test_shards_written_by_pandas_give_the_same_features(spark, history, folder):
+    frame = to_pandas(history)
+    frame.iloc[[2, 0, 1]].to_parquet(folder("first.pq"))
+    frame.iloc[[5, 3, 4]].to_parquet(folder("second.pq"))
+    shards = read_shards(spark, [folder("first.pq"), folder("second.pq")], LAYOUT)
+    assert dict(shards.dtypes)["enc_paym_1"] == "double"
+    assert_same_rows(client_features(shards, layout=LAYOUT), client_features(history, layout=LAYOUT))
+
+
 def test_totals_of_two_deliveries_add_up(history, vocabulary):
     earlier, later = (client_totals(history.where(part), vocabulary, LAYOUT) for part in ("rn = 1", "rn > 1"))
     assert_same_rows(add_totals(later, earlier), client_totals(history.where("id <> 2"), vocabulary, LAYOUT))

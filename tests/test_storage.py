@@ -47,6 +47,13 @@ def test_upserts_insert_replace_and_delete(spark, folder):
     assert reopened.notes == {"kept": 1, "added": 2}
 
 
+def test_an_upsert_may_bring_a_new_column(spark, folder):
+    table = StoredTable(spark, folder("t"), ["key"])
+    table.upsert(make(spark, SCHEMA, ("a", 1)))
+    table.upsert(make(spark, "key int, extra double", (2, 0.5)))
+    assert rows_of(table.read()) == [(None, 2, 0.5), ("a", 1, None)]
+
+
 def test_piled_up_upserts_are_compacted(spark, folder, monkeypatch):
     monkeypatch.setattr(stored, "MAX_LAYERS", 2)
     table = StoredTable(spark, folder("t"), ["key"])

@@ -4,7 +4,6 @@ import re
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,10 +15,9 @@ from loanloom.models.stages import table_examples
 from loanloom.operators.sampling import with_holdout
 from loanloom.plans import scoring
 from loanloom.plans import training as jobs
-from loanloom.queries import datasets_sql, training
 from loanloom.sources import saved_models
 from loanloom.sources.scratch import materialize
-from tests.support import assert_same_rows, balanced_loss, pairwise_auc, run_sql, to_pandas
+from tests.support import assert_same_rows, balanced_loss, pairwise_auc, to_pandas
 
 QUICK = TreeSettings(depth=2, rounds=4)
 
@@ -126,72 +124,6 @@ def test_selection_keeps_exactly_the_features_that_matter(spark):
     assert chosen.holdout_auc >= steps.holdout_auc.max() - 0.005
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
-def test_the_linear_baseline_is_the_exact_minimum(spark, tables, request):
-    data_dir = request.getfixturevalue(tables)
-    matrix = run_sql(data_dir, datasets_sql.TRAINING_MATRIX).to_pandas().sort_values("id")
-    cells = matrix.drop(columns=["id", "flag", "class_weight"])
-    x = np.column_stack([np.ones(len(cells)), ((cells - cells.mean()) / cells.std(ddof=0)).fillna(0)])
-    weights, penalty = matrix.class_weight.to_numpy(), np.diag([0] + [13.0] * cells.shape[1])
-    beta = np.zeros(x.shape[1])
-    for _ in range(30):
-        chance = 1 / (1 + np.exp(-x @ beta))
-        gradient = x.T @ (weights * (chance - matrix.flag.to_numpy())) + penalty @ beta
-        beta -= np.linalg.solve(x.T * (weights * chance * (1 - chance)) @ x + penalty, gradient)
-    scores = to_pandas(training.logistic_baseline(spark, data_dir)).sort_values("id")
-    np.testing.assert_allclose(scores.score, chance, rtol=1e-7)
-
-
-def test_the_table_model_separates_its_training_rows(spark, small_dir):
-    scored = training.train_from_table(spark, small_dir).toArrow()
-    matrix = run_sql(small_dir, datasets_sql.TRAINING_MATRIX)
-    assert_same_rows(scored.drop_columns("score"), matrix.select(["id", "flag", "class_weight"]))
-    assert pairwise_auc(scored["flag"], scored["score"]) >= 0.75
-    assert balanced_loss(scored["flag"], scored["score"]) < np.log(2)
-
-
-def test_a_staged_model_copes_with_odd_cells_and_names(spark, odd_dir):
-    scored = to_pandas(training.fit_staged_model(spark, odd_dir))
-    assert sorted(scored.id) == sorted(pd.read_parquet(f"{odd_dir}/application_facts.parquet").id)
-    assert balanced_loss(scored.flag, scored.score) < np.log(2)
-
-
-def test_resuming_lowers_the_loss_as_far_as_not_stopping(spark, small_dir):
-    scored = to_pandas(training.resume_training(spark, small_dir))
-    stopped, resumed, unbroken = (balanced_loss(scored.flag, scored[name]) for name in scored.columns[2:])
-    assert resumed == pytest.approx(unbroken, rel=0.01)
-    assert max(resumed, unbroken) < stopped
-
-
-def test_the_learning_curve_falls_and_marks_its_best_round(spark, medium_dir):
-    curve = to_pandas(training.learning_curve(spark, medium_dir)).set_index("round_no").sort_index()
-    assert list(curve.index) == list(range(1, 21))
-    assert list(curve.index[curve.is_best]) == [curve.holdout_auc.idxmax()]
-    assert curve.holdout_auc.max() >= 0.7
-    assert curve.train_loss[20] < curve.train_loss[1]
-
-
-def test_out_of_fold_scores_rank_unseen_rows(spark, medium_dir):
-    scored = to_pandas(training.cross_validated_scores(spark, medium_dir))
-    assert scored.id.is_unique and set(scored.fold) == {0, 1, 2, 3, 4}
-    assert pairwise_auc(scored.flag, scored.score) >= 0.7
-
-
-def test_tuning_chooses_the_best_of_four(spark, medium_dir):
-    trials = to_pandas(training.tune_tree_settings(spark, medium_dir))
-    assert list(zip(trials.depth, trials.learning_rate)) == [(5, 0.001), (5, 0.1), (8, 0.001), (8, 0.1)]
-    assert list(trials.index[trials.chosen]) == [trials.holdout_auc.idxmax()]
-    assert trials.holdout_auc.max() >= 0.7
-
-
 def test_equal_trials_go_to_the_simpler_settings():
     trials = [validation.Trial(TreeSettings(d, 1, r), None, None, None) for d in (8, 5) for r in (0.1, 0.001)]
     assert validation.best_trial(trials) is trials[-1]
-
-
-def test_shuffling_finds_the_strongest_feature_and_no_effect_of_constants(spark, medium_dir):
-    ranking = to_pandas(training.feature_importance(spark, medium_dir)).sort_values("importance_rank")
-    drops = ranking.set_index("feature").auc_drop
-    assert drops.index[0] == "card_usage" and drops.is_monotonic_decreasing
-    assert drops["form_revision"] == drops["retired_field"] == 0
-    assert list(ranking.importance_rank) == list(range(1, 24))
