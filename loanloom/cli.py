@@ -38,6 +38,7 @@ JOBS = (
     features.encode_loans,
     features.append_shards,
     features.refresh_features,
+    datasets.compact_table,
     datasets.narrow_table,
     datasets.sample_table,
     datasets.split_history,

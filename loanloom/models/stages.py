@@ -89,6 +89,7 @@ def table_stages(table: DataFrame) -> list[Transformer]:
     ]
 
 
-def table_examples(table: DataFrame) -> DataFrame:
-    """The labelled rows of a model table as ``id``, ``flag`` and ``features``."""
-    return PipelineModel(table_stages(table)).transform(labelled_rows(table)).select("id", "flag", "features")
+def table_examples(table: DataFrame, stages: list[Transformer] | None = None) -> DataFrame:
+    """The labelled rows of a model table as ``id``, ``flag`` and ``features``, by its own or by given stages."""
+    assemble = PipelineModel(stages or table_stages(table))
+    return assemble.transform(labelled_rows(table)).select("id", "flag", "features")

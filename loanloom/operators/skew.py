@@ -22,8 +22,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Beyond this many hot keys, each further key holds less than a ten-thousandth of the rows, which
 # the ordinary route takes in its stride.
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_ROWS = 100_000
-ROWS_PER_TASK = (10_000, 200_000)
+MAX_BROADCAST_ROWS = 1_000_000
+# The fewest rows that are worth a task, and the most whose groups should share one.
+ROWS_PER_TASK = (5_000, 200_000)
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -17,6 +17,13 @@ from loanloom.sources.scratch import materialize
 from loanloom.sources.stored import StoredTable, read_table, write_table
 
 
+def compact_table(spark: SparkSession, table: str) -> str:
+    """Fold any upserts of a stored table into one plain Parquet folder, and return that folder for other tools."""
+    stored = StoredTable(spark, table)
+    stored.compact()
+    return stored.location
+
+
 def narrow_table(spark: SparkSession, table: str, output: str) -> StoredTable:
     """Rewrite a model table with the narrowest column types that its values allow."""
     return write_table(narrow_types(read_table(spark, table)), output)

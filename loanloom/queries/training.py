@@ -107,7 +107,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     table, models = tables.path(FACTS), tables.scratch("models")
 
     def broken_run() -> dict[str, str]:
-        stopped = jobs.train_from_table(spark, table, models, TWENTY_ROUNDS.rounds // 2, TWENTY_ROUNDS)
+        stopped = jobs.train_from_table(spark, table, models, stop_after=10, settings=TWENTY_ROUNDS)
         return {"score_at_stop": stopped, "score_resumed": jobs.resume_training(spark, stopped, table, models)}
 
     def unbroken_run() -> dict[str, str]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loanloom.errors import StorageError
+from loanloom.operators.skew import broadcast_if_small
 from loanloom.sources.files import Journal, Record, list_names, unique_name
 
 # The row numbers that pandas writes beside the data. They must not be mistaken for a feature.
@@ -75,12 +76,12 @@ class StoredTable:
             upserted = self._scan([layer["rows"] for layer in upserts], [*schema, LAYER])
             rows = rows.withColumn(LAYER.name, F.lit(0)).unionByName(upserted)
         if keys is not None:
-            rows = rows.join(keys, self.keys, "left_semi")
+            rows = rows.join(broadcast_if_small(keys), self.keys, "left_semi")
         if upserts:
-            # These keys stay unaggregated, so that adaptive execution can split a skewed join.
+            # Too many to broadcast, these keys stay unaggregated so that Spark can split a skewed join.
             changes = self._scan([name for layer in upserts for name in layer.values()], [*self._key_schema, LAYER])
-            same_key = [rows[key] == changes[key] for key in self.keys]
-            rows = rows.join(changes, [*same_key, rows[LAYER.name] < changes[LAYER.name]], "left_anti")
+            is_later = [*(rows[key] == changes[key] for key in self.keys), rows[LAYER.name] < changes[LAYER.name]]
+            rows = rows.join(broadcast_if_small(changes), is_later, "left_anti")
         return rows if rows.columns == schema.names else rows.to(schema)
 
     def replace(self, rows: DataFrame, notes: Record | None = None, partition_by: Sequence[str] = ()) -> None:
@@ -111,7 +112,8 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold the upserts into a new base, which makes reading a plain scan again."""
-        self.replace(self.read(), self.notes)
+        if len(self._state["layers"]) > 1:
+            self.replace(self.read(), self.notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped jobs, for the owner's retention policy to clear."""

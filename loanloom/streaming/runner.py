@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loanloom.errors import StorageError
 from loanloom.functions.sql import column
 from loanloom.operators.columns import columns_except
 from loanloom.sources.deliveries import write_shards
@@ -18,10 +19,13 @@ from loanloom.sources.stored import StoredTable
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# By default Spark ignores a file that arrives with a modification time a week behind the newest.
+ANY_AGE = "36500d"
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under ``inbox``, at most ``max_bytes`` of them in a batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(inbox)
 
 
@@ -31,16 +35,19 @@ def start_commits(
     """Call ``commit`` with each micro-batch and the notes that it must store with its change to ``table``.
 
     The notes hold the batch number. A batch that Spark repeats after a stop is thereby recognised
-    and not applied twice. The stream's checkpoint lies in the table's folder, so the two cannot be
-    separated. Without an ``interval`` (``"5 minutes"``), the query ends once it has caught up.
+    and not applied twice. The stream's checkpoint lies in the table's folder, and the two must stay
+    in step. Without an ``interval`` (``"5 minutes"``), the query ends once it has caught up.
     """
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        if number > table.notes.get("batch", -1):
+        committed = table.notes.get("batch", -1)
+        if number == committed + 1:
             commit(batch, {"batch": number})
-        else:
+        elif number == committed:
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise StorageError(f"{table.folder} is at batch {committed}, but its stream is at batch {number}")
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.folder}/_stream")
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -1,8 +1,11 @@
 """The feature build: a worked example, its invariants and the shape of its plan."""
 
 import re
+from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanloom.errors import SchemaError
@@ -111,6 +114,15 @@ def test_totals_of_two_deliveries_add_up(history, vocabulary):
     assert_same_rows(add_totals(later, earlier), client_totals(history.where("id <> 2"), vocabulary, LAYOUT))
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(1, 10**12), st.integers(-20, 20)), min_size=20, max_size=60))
+def test_the_shares_of_an_attribute_sum_to_one_and_its_counts_to_the_loans(spark, loans):
+    history = make(spark, "id bigint, rn bigint, kind bigint", *loans)
+    table = to_pandas(client_features(history, layout=HistoryLayout(flags=(), dropped=()))).set_index("id")
+    assert table.filter(like="_x").sum(axis=1).to_numpy() == pytest.approx(1)
+    assert table.filter(like="_y").sum(axis=1).to_dict() == Counter(client for client, _, _ in loans)
+
+
 def test_scaled_rows_sum_to_the_weighted_means(history):
     loans = LAYOUT.loans(history)
     summed = scale_by_weight(loans, ["enc_paym_0"]).groupBy("id").agg(F.sum("enc_paym_0").alias("enc_paym_0"))

@@ -51,6 +51,7 @@ def test_applying_the_feed_twice_changes_nothing(spark, tables, folder):
     once = ingest.upsert_history(spark, tables.path("loan_feed"), table, folder("keyless")).read()
     twice = ingest.upsert_history(spark, tables.path("loan_feed"), table, folder("keyless")).read()
     assert_same_rows(twice, once)
+    assert_same_rows(spark.read.parquet(datasets.compact_table(spark, table)), once)
     assert_same_rows(read_table(spark, folder("keyless")), tables.read("loan_feed").where("id IS NULL OR rn IS NULL"))
 
 

@@ -1,6 +1,8 @@
 """A stream that dies in the middle of a batch loses no row and counts none twice."""
 
+import os
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +13,7 @@ from loanloom.queries import streams_sql
 from loanloom.queries.tables import Tables
 from loanloom.sources.feature_store import FeatureStore
 from loanloom.sources.files import Journal
-from loanloom.sources.stored import read_table
+from loanloom.sources.stored import read_table, write_table
 from loanloom.streaming import clients, feed, monitor
 from loanloom.streaming.runner import deliver_in_batches, read_inbox
 from tests.support import assert_same_rows, run_sql
@@ -61,3 +63,26 @@ def test_the_feature_store(spark, odd_dir, run_with_crash):
     output = run_with_crash(Tables(spark, odd_dir).read("loan_history"), clients.maintain_features)
     stored = nonzero_features(FeatureStore(spark, output).features())
     assert_same_rows(stored, run_sql(odd_dir, streams_sql.CLIENT_FEATURES))
+
+
+def count_days(updates, folder):
+    arrivals = read_inbox(updates.sparkSession, folder("inbox"), updates.schema)
+    feed.maintain_daily_quality(arrivals, folder("out")).awaitTermination()
+
+
+def test_a_file_with_an_old_date_is_not_ignored(spark, odd_dir, folder):
+    updates = Tables(spark, odd_dir).read("loan_feed")
+    deliveries = deliver_in_batches(updates, folder("inbox"), F.col("update_id") % 2)
+    for number, delivery in enumerate(deliveries):
+        for file in Path(delivery).iterdir() if number else ():
+            os.utime(file, (0, 86_400))
+        count_days(updates, folder)
+    assert_same_rows(read_table(spark, folder("out")), run_sql(odd_dir, streams_sql.FEED_DAILY_QUALITY))
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, odd_dir, folder):
+    updates = Tables(spark, odd_dir).read("loan_feed")
+    updates.write.parquet(folder("inbox"))
+    write_table(spark.range(1), folder("out"), {"batch": 5})
+    with pytest.raises(StreamingQueryException, match="is at batch 5"):
+        count_days(updates, folder)

@@ -12,7 +12,7 @@ from loanloom.errors import StorageError, TrainingError
 from loanloom.models import curves, importance, validation
 from loanloom.models.boosting import TreeSettings, first_rounds, fit_trees, with_score
 from loanloom.models.stages import table_examples
-from loanloom.operators.sampling import with_holdout
+from loanloom.operators.sampling import holdout_sides, with_holdout
 from loanloom.plans import scoring
 from loanloom.plans import training as jobs
 from loanloom.sources import saved_models
@@ -67,12 +67,14 @@ def test_the_curve_describes_the_model_cut_off_at_each_round(examples, trees, mo
 
 def test_a_long_run_stops_when_patience_runs_out(examples, monkeypatch):
     monkeypatch.setattr(curves, "FIRST_LEG_ROUNDS", 1)
-    model, curve = curves.fit_with_early_stopping(with_holdout(examples), replace(QUICK, rounds=100_000, patience=2))
+    endless = replace(QUICK, rounds=100_000, patience=2)
+    model, curve = curves.fit_with_early_stopping(*holdout_sides(with_holdout(examples)), endless)
     assert model.getNumTrees == np.argmax([point["auc"] for point in curve]) + 1 == len(curve) - 2
 
 
 def test_a_resumed_run_equals_an_unbroken_one_without_refitting(spark, facts, examples, trees, folder, monkeypatch):
-    stopped = jobs.train_from_table(spark, facts, folder("models"), 2, QUICK, saved_models.ModelCard("n", "a", 3))
+    card = saved_models.ModelCard("n", "a", 3)
+    stopped = jobs.train_from_table(spark, facts, folder("models"), stop_after=2, settings=QUICK, card=card)
     monkeypatch.delattr(GBTClassifier, "_create_model")
     resumed = jobs.resume_training(spark, stopped, facts, folder("models"))
     scores = scoring.score_table(spark, resumed, facts, folder("scores")).read().where("flag IS NOT NULL")
@@ -81,10 +83,19 @@ def test_a_resumed_run_equals_an_unbroken_one_without_refitting(spark, facts, ex
     metadata = saved_models.read_metadata(spark, resumed)
     assert re.search(r"/model_\d{12}_v3-", resumed)
     assert (metadata["name"], metadata["author"], metadata["model_name"]) == ("n", "a", "GBTClassificationModel")
-    assert [point["round_no"] for point in metadata["curve"]] == [1, 2, 3, 4]
+    assert [point["round_no"] for point in metadata["training_curve"]] == [1, 2, 3, 4]
     assert saved_models.read_metadata(spark, stopped)["rounds_fitted"] == 2
 
 
+def test_a_validation_table_in_any_column_order_picks_the_round_to_keep(spark, facts, medium_dir, folder):
+    other = spark.read.parquet(f"{medium_dir}/application_facts.parquet")
+    other.select(other.columns[::-1]).write.parquet(folder("validation"))
+    path = jobs.train_from_table(spark, facts, folder("models"), folder("validation"), settings=QUICK)
+    aucs = [point["auc"] for point in saved_models.read_metadata(spark, path)["holdout_curve"]]
+    scored = to_pandas(scoring.score_table(spark, path, folder("validation"), folder("scores")).read())
+    assert pairwise_auc(scored.flag, scored.score) == pytest.approx(max(aucs))
+
+
 def test_a_half_saved_model_is_not_listed_loaded_or_promoted(spark, facts, tmp_path, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
