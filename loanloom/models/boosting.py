@@ -90,6 +90,7 @@ def balance(examples: DataFrame) -> DataFrame:
 
 def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
     """Minimise the class-balanced log loss for ``settings.rounds`` rounds."""
+    # MLlib cuts the lineage of a long run only if it finds a checkpoint folder set.
     checkpoint_folder(examples.sparkSession)
     classifier = GBTClassifier(
         labelCol="flag",
@@ -98,7 +99,8 @@ def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationM
         seed=settings.seed,
         **settings.tree_params(),
     )
-    return classifier.fit(balance(examples))
+    with cached(balance(examples)) as rows:
+        return classifier.fit(rows)
 
 
 def continue_trees(

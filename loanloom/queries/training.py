@@ -22,7 +22,7 @@ from loanloom.queries.deliveries import merged_label_table
 from loanloom.queries.tables import Tables
 from loanloom.session import concurrently
 from loanloom.sources.saved_models import ModelCard, load_model, save_model
-from loanloom.sources.scratch import small_table
+from loanloom.sources.scratch import materialize, small_table
 from loanloom.sources.stored import read_table
 
 FACTS = "application_facts"
@@ -122,7 +122,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and AUC on the training and held-out rows of the model table, after each of 20 boosting rounds."""
-    examples = with_holdout(table_examples(Tables(spark, data_dir).read(FACTS)))
+    examples = with_holdout(materialize(table_examples(Tables(spark, data_dir).read(FACTS))))
     return curves.learning_curve(examples, TWENTY_ROUNDS)
 
 
