@@ -91,8 +91,8 @@ class StoredTable:
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, notes: Record | None = None) -> None:
         """Remove the keys in ``deleted``, then put ``rows`` in place of all rows with their keys.
 
-        Only the change is written, so the cost follows its size and not the table's. A null key
-        matches nothing, and a new column is null in earlier rows. ``notes`` are added to the earlier ones.
+        Only the change is written, until ``MAX_LAYERS`` have piled up and are compacted. A null key
+        matches nothing, and a new column is null in earlier rows. ``notes`` join the earlier ones.
         """
         if not self.keys:
             raise StorageError(f"{self.folder} was opened without the keys to upsert by")
