@@ -26,6 +26,7 @@ from loanloom.session import task_count
 from loanloom.sources.files import unique_name
 from loanloom.sources.scratch import cached, checkpoint_folder
 
+# The fewest examples that are worth a task, and the most that one should hold in memory.
 EXAMPLES_PER_TASK = (15_000, 250_000)
 _GBT_MODEL = "org.apache.spark.ml.classification.GBTClassificationModel"
 _TREE_MODEL = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"

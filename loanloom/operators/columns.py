@@ -109,6 +109,7 @@ def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
 def explode_cells(table: DataFrame, keep: Sequence[str], cells: str, value: str) -> DataFrame:
     """One row for each element of the SQL array ``cells``: ``keep``, ``position`` and ``value``."""
     gathered = table.selectExpr(*keep, f"{unfused(cells)} AS _cells")
+    # With the outer form, the optimiser adds no check for empty arrays that would build them twice.
     exploded = gathered.selectExpr(*keep, f"posexplode_outer(_cells) AS (position, {value})")
     return exploded.where(F.col("position").isNotNull())
 

@@ -18,7 +18,7 @@ from loanloom.operators.columns import rewrite
 from loanloom.operators.features import COUNT_SUFFIX, SHARE_SUFFIX
 from loanloom.operators.row_stats import with_row_stats
 from loanloom.operators.running import running_totals
-from loanloom.operators.skew import join_lookup
+from loanloom.operators.skew import join_lookup, one_row_per_key
 
 
 def ordered_attributes(loans: DataFrame) -> list[str]:
@@ -67,6 +67,10 @@ def weighted_means(loans: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def history_depth(loans: DataFrame) -> DataFrame:
     """Each client's history length and total weight, with the gaps and repeats in ``rn`` that distort them."""
+    return one_row_per_key(loans.select("id", "rn"), "id", _depth)
+
+
+def _depth(loans: DataFrame) -> DataFrame:
     numbers = loans.groupBy("id", "rn").agg(F.count("*").alias("copies"))
     highest = F.coalesce(F.max("rn"), F.lit(0))
     return numbers.groupBy("id").agg(

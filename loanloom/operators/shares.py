@@ -42,9 +42,8 @@ def text_shares(loans: DataFrame, attribute: str) -> DataFrame:
     ``name_clash`` marks a value that differs from another only in the case of the letters A to Z.
     Their ``indicator`` names could not stand side by side in a wide table.
     """
-    shares = materialize(category_shares(loans, [attribute]))
     folded = F.translate("code", string.ascii_uppercase, string.ascii_lowercase)
-    shares = shares.withColumn("folded", folded)
+    shares = materialize(category_shares(loans, [attribute])).withColumn("folded", folded)
     clashes = shares.groupBy("folded").agg((F.count_distinct("code") > 1).alias("name_clash"))
     return join_lookup(shares, clashes, "folded").select(
         "id",

@@ -70,6 +70,7 @@ def _own_totals(loans: DataFrame, attributes: Sequence[str], payments: Sequence[
 def _term_totals(packed: DataFrame, slots: int) -> DataFrame:
     """Sum the bits word by word, then line up each client's words again."""
     bits = [f"(shiftright(word, {bit}) & 1)" for bit in range(WORD_BITS)]
+    # Inputs that are known not to be null keep the generated sums free of branches.
     by_word = (
         packed.selectExpr("id", "coalesce(double(rn), 0D) AS recency", "posexplode_outer(words) AS (word_no, word)")
         .fillna({"word": 0})
