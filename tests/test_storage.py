@@ -133,12 +133,17 @@ def test_raw_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert {row.delivered_at for row in read} == {datetime(1970, 1, 2)}
 
 
-def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-    return SimpleNamespace(sparkContext=context, conf=settings)
+def session_like(spark, master, settings):
+    """Stands in for a session with another master, other settings and no checkpoint folder yet."""
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    assert checkpoint_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(spark):
+    assert checkpoint_folder(session_like(spark, "yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(StorageError, match=CHECKPOINT_SETTING):
-        checkpoint_folder(cluster_session({}))
+        checkpoint_folder(session_like(spark, "yarn", {}))
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(spark):
+    assert Path(checkpoint_folder(session_like(spark, "local[2]", {})).removeprefix("file://")).is_dir()
