@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.columns import KEY_AND_LABEL, cast_key_label, require_columns
-from loanloom.operators.skew import join_lookup
+from loanloom.operators.skew import split_by_key
 
 CLASSES = (0, 1)
 PADDING = " \t\r"
@@ -34,8 +34,7 @@ def client_labels(labels: DataFrame) -> DataFrame:
 
 def join_labels(clients: DataFrame, labels: DataFrame) -> DataFrame:
     """Pair a table of one row per client with every usable label row: unlabelled clients vanish."""
-    # Hashing the narrow labels spares the wide client rows a sort.
-    return join_lookup(usable_labels(labels).hint("shuffle_hash"), clients, "id")
+    return split_by_key(usable_labels(labels), "id").hashed().join(clients).rows()
 
 
 def label_coverage(history: DataFrame, labels: DataFrame) -> DataFrame:

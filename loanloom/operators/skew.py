@@ -78,6 +78,10 @@ class SplitTable:
         """Shuffle the ordinary rows by key, once, for all the joins and groupings that follow."""
         return replace(self, ordinary=self.shuffled(self.ordinary))
 
+    def hashed(self) -> SplitTable:
+        """Have the next join hash the ordinary rows, which spares a much wider lookup table its sort."""
+        return replace(self, ordinary=self.ordinary.hint("shuffle_hash"))
+
     def join(self, lookup: DataFrame, how: str = "inner") -> SplitTable:
         """Join a table that has one row per key, so that at most ``MAX_HOT_KEYS`` rows are broadcast."""
         key = self.census.key
