@@ -71,18 +71,23 @@ def read_record(spark: SparkSession, path: str) -> Record:
         stream.close()
 
 
-def write_record(spark: SparkSession, path: str, record: Record) -> None:
-    """Write a new JSON file, which appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file, which appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(bytearray(json.dumps(record).encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_record(spark: SparkSession, path: str, record: Record) -> None:
+    """Write a new JSON file, which appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(record).encode())
+
+
 class Journal:
     """Numbered records in a folder, of which the last one counts. Appending one is an atomic switch."""
 
