@@ -24,6 +24,14 @@ def require_columns(table: DataFrame, names: Collection[str], source: str = "the
         raise SchemaError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
+def forbid_columns(table: DataFrame, names: Collection[str], source: str = "the table") -> None:
+    """Fail, naming every column of the table that Spark could not tell from one of ``names``."""
+    taken = {name.lower() for name in names}
+    clashing = [name for name in table.columns if name.lower() in taken]
+    if clashing:
+        raise SchemaError(f"{source} has columns whose names clash with the job's own: {', '.join(clashing)}")
+
+
 def require_numeric(table: DataFrame, names: Collection[str], source: str = "the table") -> None:
     """Fail, naming every one of ``names`` that does not hold numbers."""
     numeric = set(numeric_columns(table))
@@ -136,3 +144,11 @@ def nonzero_features(table: DataFrame, with_types: bool = False) -> DataFrame:
     cells = feature_cells(table).where(F.col("cell") != 0)
     features = cells.withColumnsRenamed({"column_name": "feature", "cell": "feature_value"})
     return features if with_types else features.drop("stored_type")
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem

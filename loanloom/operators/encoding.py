@@ -18,7 +18,7 @@ from loanloom.operators.vocabulary import Term, Vocabulary
 
 # A word is summed with two aggregates for each bit. Wider words mean fewer rows to group, but
 # generated code that takes the JVM much longer to compile.
-WORD_BITS = 16
+WORD_BITS = 15
 
 
 def one_hot(loans: DataFrame, vocabulary: Vocabulary, keep_attributes: bool = False) -> DataFrame:

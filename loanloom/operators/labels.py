@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.columns import KEY_AND_LABEL, cast_key_label, require_columns
+from loanloom.operators.columns import KEY_AND_LABEL, cast_key_label, columns_except, forbid_columns, require_columns
 from loanloom.operators.skew import split_by_key
 
 CLASSES = (0, 1)
@@ -23,18 +24,23 @@ def labelled_rows(table: DataFrame) -> DataFrame:
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
-    """``id`` and ``flag`` of the label rows that have a client and a known outcome. Repeats stay."""
-    return labelled_rows(labels).where(F.col("id").isNotNull()).select(*KEY_AND_LABEL)
+    """The label rows that have a client and a known outcome. Repeats stay."""
+    return labelled_rows(labels).where(F.col("id").isNotNull())
 
 
 def client_labels(labels: DataFrame) -> DataFrame:
-    """One label per client. A client reported with both outcomes counts as defaulted."""
+    """One ``id`` and ``flag`` per client. A client reported with both outcomes counts as defaulted."""
     return usable_labels(labels).groupBy("id").agg(F.max("flag").alias("flag"))
 
 
 def join_labels(clients: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pair a table of one row per client with every usable label row: unlabelled clients vanish."""
-    return split_by_key(usable_labels(labels), "id").hashed().join(clients).rows()
+    """Pair a table of one row per client with all columns of every usable label row: unlabelled clients vanish.
+
+    Both sides grow with the clients, so they are sorted and merged, which can spill.
+    """
+    forbid_columns(labels, columns_except(clients, ["id"]), "the label table")
+    split = split_by_key(usable_labels(labels), "id")
+    return replace(split, ordinary=split.ordinary.hint("merge")).join(clients).rows()
 
 
 def label_coverage(history: DataFrame, labels: DataFrame) -> DataFrame:

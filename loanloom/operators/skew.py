@@ -7,7 +7,8 @@ the tasks that read them. Both routes are exact, so the split changes only the p
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import column
-from loanloom.session import shuffle_partitions, task_count
+from loanloom.operators.columns import unused_name
+from loanloom.session import shuffle_partitions, stored_bytes, task_count
 
 HOT_KEY_SETTING = "spark.loanloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -49,10 +51,12 @@ class KeyCensus:
 
 def take_census(table: DataFrame, key: str) -> KeyCensus:
     """Count the table's rows and those of each hot key, reading only the key."""
-    sizes = table.rollup(column(key)).agg(F.count("*").alias("_rows"), F.grouping_id().alias("_is_total"))
-    notable = sizes.where((F.col("_is_total") == 1) | (F.col("_rows") >= hot_key_rows(table.sparkSession)))
-    largest = notable.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(MAX_HOT_KEYS + 1).collect()
-    return KeyCensus(key, largest[0]["_rows"] if largest else 0, {row[0]: row["_rows"] for row in largest[1:]})
+    sizes = table.groupBy(column(key).alias("key")).count()
+    hot = F.when(F.col("count") >= hot_key_rows(table.sparkSession), F.struct("key")).alias("hot")
+    notable = sizes.select(hot, "count").rollup("hot").agg(F.sum("count").alias("rows"), F.grouping_id().alias("total"))
+    ranked = notable.where("total = 1 OR hot IS NOT NULL").orderBy(F.desc("total"), F.desc("rows"))
+    largest = ranked.limit(MAX_HOT_KEYS + 1).collect()
+    return KeyCensus(key, largest[0].rows if largest else 0, {row.hot.key: row.rows for row in largest[1:]})
 
 
 @dataclass(frozen=True)
@@ -78,10 +82,6 @@ class SplitTable:
         """Shuffle the ordinary rows by key, once, for all the joins and groupings that follow."""
         return replace(self, ordinary=self.shuffled(self.ordinary))
 
-    def hashed(self) -> SplitTable:
-        """Have the next join hash the ordinary rows, which spares a much wider lookup table its sort."""
-        return replace(self, ordinary=self.ordinary.hint("shuffle_hash"))
-
     def join(self, lookup: DataFrame, how: str = "inner") -> SplitTable:
         """Join a table that has one row per key, so that at most ``MAX_HOT_KEYS`` rows are broadcast."""
         key = self.census.key
@@ -127,3 +127,33 @@ def join_lookup(table: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a narrow table for broadcast if a count proves it small; else leave the join to a shuffle."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join in which any key may hold a large part of ``rows``.
+
+    ``lookup`` should be a stored table, whose size is known. Within the session's broadcast limit it
+    is broadcast. Beyond it, the keys are counted, in ``key_source`` if that is cheaper to read than
+    ``rows``. A hot key is then salted by the partition its rows come from, and its lookup rows are
+    repeated for each salt. The result is the same on every route.
+    """
+    keys, spark = list(keys), rows.sparkSession
+    if stored_bytes(lookup) <= spark._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(lookup), keys, how)
+    # Equal numbers of different widths hash differently, so both sides are hashed in the types that they meet in.
+    common = rows.select(*keys).union(lookup.select(*keys)).schema
+    digest = F.xxhash64(*(column(field.name).cast(field.dataType) for field in common))
+    counted = rows if key_source is None else key_source
+    hot_keys = take_census(counted.select(digest.alias("digest")), "digest").hot_keys
+    if not hot_keys:
+        return rows.join(lookup, keys, how)
+
+    most, rows_per_salt = shuffle_partitions(spark), hot_key_rows(spark)
+    entries = ", ".join(f"{key}L, {min(most, math.ceil(size / rows_per_salt))}" for key, size in hot_keys.items())
+    salts = F.when(digest.isin(list(hot_keys)), F.expr(f"map({entries})")[digest]).otherwise(1)
+    salt = unused_name("salt", rows, lookup)
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)

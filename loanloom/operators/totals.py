@@ -18,7 +18,6 @@ Sums of ``rn`` are doubles: they are exact up to 2**53 and cannot overflow on a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,8 +33,8 @@ from loanloom.operators.vocabulary import Vocabulary
 OWN_TOTALS = {
     "loan_rows": "count(*)",
     "rn_max": "max(rn)",
-    "rn_sum": "sum(double(rn))",
-    "rn_square_sum": "sum(double(rn) * rn)",
+    "rn_sum": "sum(recency)",
+    "rn_square_sum": "sum(recency * recency)",
     "filled_cells": "sum(_filled_cells)",
     "mean_sum": "sum(row_mean)",
     "median_sum": "sum(row_median)",
@@ -49,40 +48,41 @@ TERM_TOTALS = ("term_rn_sums", "term_rows")
 def client_totals(history: DataFrame, vocabulary: Vocabulary, layout: HistoryLayout = STANDARD_LAYOUT) -> DataFrame:
     """Sum up each client's loans.
 
-    A loan crosses the network once, as a few words of packed indicators, whatever the number of
-    attributes. The loans of a hot client do not cross it at all: only their partial sums do.
+    A loan crosses the network once, as its payment statistics and a few words of packed indicators.
+    The loans of a hot client do not cross it at all: only their partial sums do.
     """
     loans = layout.loans(history)
     known = [name for name in vocabulary.attributes if name in loans.columns]
-    own = _own_totals(loans, known, [name for name in layout.payments(loans) if name in known])
-    packed = loans.selectExpr("id", "rn", f"{unfused(packed_indicators_sql(loans, vocabulary))} AS words")
-    terms = one_row_per_key(packed, "id", partial(_term_totals, slots=len(vocabulary)))
-    # Hashing the narrow side spares the wide one a sort.
-    return terms.join(own.hint("shuffle_hash"), "id")
-
-
-def _own_totals(loans: DataFrame, attributes: Sequence[str], payments: Sequence[str]) -> DataFrame:
-    filled_cells = F.expr(sum_of(f"int({quoted(name)} IS NOT NULL)" for name in attributes))
-    rows = with_row_stats(loans.withColumn("_filled_cells", filled_cells), payments)
-    return rows.groupBy("id").agg(*(F.expr(f"{total} AS {name}") for name, total in OWN_TOTALS.items()))
+    packed = with_row_stats(loans, [name for name in layout.payments(loans) if name in known]).selectExpr(
+        "id",
+        "rn",
+        "row_mean",
+        "row_median",
+        "row_std",
+        f"{sum_of(f'int({quoted(name)} IS NOT NULL)' for name in known)} AS _filled_cells",
+        f"{unfused(packed_indicators_sql(loans, vocabulary))} AS words",
+    )
+    return one_row_per_key(packed, "id", partial(_sum_by_client, slots=len(vocabulary)))
 
 
-def _term_totals(packed: DataFrame, slots: int) -> DataFrame:
-    """Sum the bits word by word, then line up each client's words again."""
+def _sum_by_client(packed: DataFrame, slots: int) -> DataFrame:
+    """Sum the bits word by word, then line up each client's words again. Each word repeats the client's own totals."""
     bits = [f"(shiftright(word, {bit}) & 1)" for bit in range(WORD_BITS)]
     # Inputs that are known not to be null keep the generated sums free of branches.
     by_word = (
-        packed.selectExpr("id", "coalesce(double(rn), 0D) AS recency", "posexplode_outer(words) AS (word_no, word)")
+        packed.selectExpr("*", "coalesce(double(rn), 0D) AS recency", "posexplode_outer(words) AS (word_no, word)")
         .fillna({"word": 0})
         .groupBy("id", "word_no")
         .agg(
             F.expr(array_of((f"sum({bit} * recency)" for bit in bits), "double")).alias("term_rn_sums"),
             F.expr(array_of((f"sum({bit})" for bit in bits), "bigint")).alias("term_rows"),
+            *(F.expr(total).alias(name) for name, total in OWN_TOTALS.items()),
         )
     )
     words = F.sort_array(F.collect_list(F.struct("word_no", *TERM_TOTALS)))
-    by_client = by_word.groupBy("id").agg(words.alias("words"))
-    return by_client.select("id", *(F.slice(F.flatten(f"words.{name}"), 1, slots).alias(name) for name in TERM_TOTALS))
+    by_client = by_word.groupBy("id").agg(words.alias("words"), *(F.max(name).alias(name) for name in OWN_TOTALS))
+    arrays = (F.slice(F.flatten(f"words.{name}"), 1, slots).alias(name) for name in TERM_TOTALS)
+    return by_client.select("id", *arrays, *OWN_TOTALS)
 
 
 def add_totals(newer: DataFrame, stored: DataFrame) -> DataFrame:

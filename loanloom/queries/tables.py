@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.layout import STANDARD_LAYOUT
-from loanloom.session import apply_defaults
 from loanloom.sources.deliveries import write_shards
 from loanloom.sources.label_files import write_labels
 from loanloom.sources.scratch import scratch_path
@@ -16,7 +15,6 @@ class Tables:
     """The tables in ``data_dir``, each a Parquet file or folder called ``<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        apply_defaults(spark)
         self._spark = spark
         self._data_dir = data_dir
 

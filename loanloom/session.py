@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,7 +34,6 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-MAX_TASKS_PER_CORE = 16
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -57,17 +56,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size that the optimiser takes a table to have. For a scan it follows from the files; if unknown it is huge."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     """Choose how many tasks share ``work`` units, aiming at ``least`` to ``most`` units in each.
 
     Adaptive execution sizes tasks by shuffled bytes, which misjudges stages that do a lot of work
     on small rows. Such stages ask here instead.
     """
-    cores = spark.sparkContext.defaultParallelism
-    ceiling = max(MAX_TASKS_PER_CORE * cores, shuffle_partitions(spark))
-    to_fill_cores = min(cores, math.ceil(work / least))
-    to_fit_memory = min(ceiling, math.ceil(work / most))
-    return max(1, to_fill_cores, to_fit_memory)
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))
+    return max(1, to_fill_cores, math.ceil(work / most))
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

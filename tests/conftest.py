@@ -4,10 +4,13 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from loanloom.operators.skew import HOT_KEY_SETTING
+from loanloom.session import apply_defaults
 from tests.odd_tables import write_odd_tables
-from tests.support import local_session, run_query, setting
+from tests.support import PLANS, local_session, run_query, setting
 
 FEW_ROWS = 25
 QUERIES_AT_ONCE = 4
@@ -19,15 +22,23 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def data_root():
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
     """Sample tables with 400 clients."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
+def medium_dir(data_root):
     """Sample tables with 4,000 clients, enough to measure a model."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +54,16 @@ def hot_keys(spark):
         yield
 
 
+@pytest.fixture
+def plain_shuffles(spark):
+    """Stops Spark from hiding skew by broadcasting or merging tasks, as it cannot on large tables."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        yield
+
+
 @pytest.fixture
 def folder(tmp_path):
     """Gives an unused path for a name."""
@@ -50,9 +71,27 @@ def folder(tmp_path):
 
 
 @pytest.fixture(scope="module")
-def started_queries(request, spark):
+def recorded_plans():
+    """Lets ``run_query`` see the plan of every table that a query writes or checkpoints on its way."""
+
+    def recording(action, table_of):
+        def run(subject, *arguments, **options):
+            PLANS.get([]).append(plan_of(table_of(subject)))
+            return action(subject, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda table: table))
+        yield
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, recorded_plans):
     """Starts the module's marked queries side by side, since one alone leaves most cores idle."""
     skewed = spark.newSession()
+    apply_defaults(skewed)
     skewed.conf.set(HOT_KEY_SETTING, FEW_ROWS)
     pool, runs = ThreadPoolExecutor(QUERIES_AT_ONCE), {}
     for test in request.session.items:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,10 +14,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.session import STARTUP_SETTINGS, apply_defaults
 from loanloom.sources.scratch import small_table
 
+PLANS: ContextVar[list[str]] = ContextVar("plans")
+
 
 def local_session() -> SparkSession:
     """A small session. Its time zone is far from UTC, which must make no difference."""
@@ -49,7 +53,7 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class QueryRun:
-    """A query's result and final plan, and the folder that it read."""
+    """A query's result, the plans of its steps, and the folder that it read."""
 
     rows: pa.Table
     plan: str
@@ -62,8 +66,9 @@ class QueryRun:
 
 def run_query(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> QueryRun:
     """Run a query to its last row."""
+    PLANS.set([])
     result = query(spark, data_dir)
-    return QueryRun(result.toArrow(), plan_of(result), data_dir)
+    return QueryRun(result.toArrow(), "\n".join([*PLANS.get(), plan_of(result)]), data_dir)
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -124,6 +129,12 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task(table: DataFrame) -> int:
+    """The most rows that one task of the last stage gives."""
+    tasks = table.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
 def make(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     """A table of the given rows."""
     return small_table(spark, rows, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from loanloom.operators import skew
 from loanloom.operators.running import running_max, running_totals, with_rank
 from loanloom.session import task_count
-from tests.support import assert_same_rows, plan_of, rows_of, setting
+from tests.support import assert_same_rows, largest_task, plan_of, rows_of
 
 ROWS = 3_000
 pytestmark = pytest.mark.usefixtures("hot_keys")
@@ -20,21 +20,6 @@ def skewed(spark):
     return spark.range(0, ROWS, 1, 8).selectExpr(key, "id * id AS moment", "id % 7 - 3 AS amount")
 
 
-@pytest.fixture
-def plain_shuffles(spark):
-    """Stops Spark from hiding skew by broadcasting or merging tasks, as it cannot on large tables."""
-    with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-        setting(spark, "spark.sql.adaptive.enabled", False),
-    ):
-        yield
-
-
-def largest_task(table):
-    tasks = table.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    return max(tasks.value_counts().field("counts").to_pylist())
-
-
 def test_the_census_finds_the_hot_keys(skewed):
     census = skew.take_census(skewed, "key")
     assert (census.rows, census.hot_keys) == (ROWS, {0: 1500, None: 300})
@@ -54,6 +39,15 @@ def test_a_lookup_join_is_exact_and_balanced(spark, skewed, how):
     assert largest_task(joined) < ROWS / 8
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.usefixtures("plain_shuffles")
+def test_a_salted_join_is_exact_and_balanced_whatever_the_key_widths(spark, skewed, how):
+    lookup = spark.range(200).selectExpr("int(id) AS key", "id * 2 AS salt")
+    joined = skew.balanced_join(skewed, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
+    assert largest_task(joined) < ROWS / 3
+
+
 def test_keys_beyond_the_hot_list_take_the_ordinary_route(spark, skewed, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     lookup = spark.range(200).toDF("key")
@@ -96,4 +90,4 @@ def test_only_a_table_counted_small_is_broadcast(spark, skewed):
 
 def test_task_counts_follow_the_work(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert [task_count(spark, work, 10, 100) for work in (0, 50 * cores, 300 * cores)] == [1, cores, 3 * cores]
+    assert [task_count(spark, work, 10, 100) for work in (0, 50 * cores, 10**9)] == [1, cores, 10**7]
