@@ -17,9 +17,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.joins import balanced_join, row_key, without
+from loanloom.llm.joins import row_key, without
 from loanloom.llm.tasks import map_texts
 from loanloom.llm.words import NORMAL_FORM, Words
+from loanloom.operators.skew import balanced_join
 from loanloom.sources.scratch import materialize
 
 # The bitmap has 64 bits for each shingle, up to 2**28 in all. A fuller one lets more passages through.

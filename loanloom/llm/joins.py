@@ -1,15 +1,12 @@
-"""Bringing results back to the rows they belong to, however unevenly the keys are spread."""
+"""Bringing results back to the rows they belong to, whatever their ids and other columns."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.skew import hot_key_rows, take_census
-from loanloom.session import shuffle_partitions
+from loanloom.operators.columns import unused_name
+from loanloom.operators.skew import balanced_join
 
 
 def row_key(*inputs: Column | str) -> Column:
@@ -20,42 +17,6 @@ def row_key(*inputs: Column | str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *inputs).alias("content"))
 
 
-def unused_name(stem: str, *tables: DataFrame) -> str:
-    """A name for a working column that none of the tables has."""
-    taken = {name.lower() for table in tables for name in table.columns}
-    while stem.lower() in taken:
-        stem += "_"
-    return stem
-
-
-def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
-) -> DataFrame:
-    """An inner, left, semi or anti join in which any key may hold a large part of ``rows``.
-
-    ``lookup`` should be a stored table, whose size is known. Within the session's broadcast limit it
-    is broadcast. Beyond it, the keys are counted, in ``key_source`` if that is cheaper to read than
-    ``rows``. A hot key is then salted by the partition its rows come from, and its lookup rows are
-    repeated for each salt. The result is the same on every route.
-    """
-    keys, spark = list(keys), rows.sparkSession
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    digest = F.xxhash64(*keys)
-    counted = rows if key_source is None else key_source
-    hot_keys = take_census(counted.select(digest.alias("digest")), "digest").hot_keys
-    if not hot_keys:
-        return rows.join(lookup, keys, how)
-
-    most, rows_per_salt = shuffle_partitions(spark), hot_key_rows(spark)
-    entries = ", ".join(f"{key}L, {min(most, math.ceil(size / rows_per_salt))}" for key, size in hot_keys.items())
-    salts = F.when(digest.isin(list(hot_keys)), F.expr(f"map({entries})")[digest]).otherwise(1)
-    salt = unused_name("salt", rows, lookup)
-    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
-    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, salt], how).drop(salt)
-
-
 def annotate(documents: DataFrame, key: Column, notes: DataFrame) -> tuple[DataFrame, str]:
     """Add the second column of ``notes`` to the documents whose ``key`` equals its first; null to the others.
 
@@ -70,9 +31,3 @@ def without(documents: DataFrame, key: Column, rejected: DataFrame) -> DataFrame
     """The documents whose ``key`` is not in the one column of ``rejected``."""
     name = unused_name("key", documents)
     return balanced_join(documents.withColumn(name, key), rejected.toDF(name), [name], "left_anti").drop(name)
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the stored bytes behind a table are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.joins import balanced_join, row_key
+from loanloom.llm.joins import row_key
 from loanloom.llm.license_templates import standard_templates
 from loanloom.llm.tasks import whole_text
-from loanloom.operators.skew import broadcast_if_small
+from loanloom.operators.skew import balanced_join, broadcast_if_small
 from loanloom.sources.scratch import materialize
 
 # The lengths of segments. A template uses the longest one that it can fill.

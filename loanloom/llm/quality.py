@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.joins import balanced_join, row_key, without
+from loanloom.llm.joins import row_key, without
 from loanloom.llm.learning import usable_labels
 from loanloom.llm.tasks import map_texts
 from loanloom.llm.text_classifier import fit_text_classifier
+from loanloom.operators.skew import balanced_join
 from loanloom.sources.scratch import materialize
 
 # The fewest and the most labelled documents that a prior can be worth.

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.llm.joins import annotate, balanced_join
+from loanloom.llm.joins import annotate
 from loanloom.llm.secret_rules import STANDARD_RULES, SecretRule
 from loanloom.llm.tasks import map_texts, whole_text
+from loanloom.operators.skew import balanced_join
 from loanloom.sources.files import list_names, move, unique_name
 from loanloom.sources.scratch import materialize, scratch_path, small_table
 

@@ -12,8 +12,10 @@ from xxhash import xxh64_intdigest
 
 from loanloom.llm.components import connected_components
 from loanloom.llm.hamming_balls import link_fingerprints
-from loanloom.llm.joins import annotate, balanced_join, row_key, unused_name
+from loanloom.llm.joins import annotate, row_key
 from loanloom.llm.tasks import map_texts
+from loanloom.operators.columns import unused_name
+from loanloom.operators.skew import balanced_join
 from loanloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
