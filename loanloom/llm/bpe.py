@@ -101,7 +101,7 @@ def _splitter() -> regex.Pattern:
 
 
 def encode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """``doc_id`` and the array ``token_ids`` of every row, without a shuffle.
+    """``doc_id`` and the array ``token_ids`` of every row, in one pass over the texts.
 
     A null or empty text has no ids, and a long one is never truncated. Repeated rows and null ids are
     encoded like any other row; other columns are ignored; an empty table gives no rows.

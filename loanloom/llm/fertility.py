@@ -177,7 +177,7 @@ def apply_quality_rules(
 
     A null or empty text has zeros and fails the base rules. A null language is a language of its own.
     A value on the end of a band is inside it. Repeated rows all count, null ids are judged like any
-    other, other columns are ignored, and an empty table gives no rows. No text is shuffled.
+    other, other columns are ignored, and an empty table gives no rows. The texts are read once.
     """
     measured = materialize(measure_fertility(documents, vocabularies, lang))
     return apply_bands(measured, fit_bands(measured, fence, min_documents))

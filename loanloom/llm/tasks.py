@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanloom.session import stored_bytes
 from loanloom.sources.files import write_bytes
 from loanloom.sources.scratch import scratch_path
 
 CHUNK_BYTES = 4 << 20
+SMALL_FILE_BYTES_PER_TASK = 2 << 20
+SMALL_FILE_TASKS = 32
 LIBRARY = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
 
@@ -73,7 +76,16 @@ def map_texts(
 
     sent = table.select(whole_text().cast("binary"), *carry, *inputs)
     numbered = sent.toDF(*(f"column_{at}" for at in range(len(sent.columns))))
-    return numbered.mapInArrow(run, StructType(carried.fields + added.fields))
+    return _spread(numbered, table).mapInArrow(run, StructType(carried.fields + added.fields))
+
+
+def _spread(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal out the rows of a small single file, which is often one row group and would keep one core busy."""
+    spark = source.sparkSession
+    tasks = stored_bytes(source) // SMALL_FILE_BYTES_PER_TASK
+    if not 1 < tasks <= SMALL_FILE_TASKS or len(source.inputFiles()) != 1:
+        return rows
+    return rows.repartition(min(tasks, spark.sparkContext.defaultParallelism))
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -68,7 +68,7 @@ class LongestMatchAutomaton:
 
 
 def count_tokens(documents: DataFrame, pieces: WordPieces) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown`` of every row, without a shuffle.
+    """``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown`` of every row, in one pass over the texts.
 
     Words lie between ASCII white space and may have any length. One that the pieces cannot spell
     counts as a single, unknown token. A null or empty text has zeros; repeated rows and null ids are
