@@ -8,7 +8,7 @@ the language, the script and the length, so the accepted bands are taken from th
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -23,8 +23,8 @@ from sentencepiece import SentencePieceProcessor
 
 from loanloom.errors import VocabularyError
 from loanloom.llm.tasks import map_texts
-from loanloom.llm.vocabularies import SPLIT_TEMPLATE, UNICODE_CLASSES, parse_ranks
-from loanloom.llm.words import Words, segment_sums, share, tally
+from loanloom.llm.vocabularies import parse_ranks
+from loanloom.llm.words import Words, share, tally
 from loanloom.operators.skew import balanced_join
 from loanloom.sources.scratch import materialize
 
@@ -42,6 +42,8 @@ MARGINS = {"chars_per_token": (0.2, 0.5), "fallback_share": (math.inf, 0.05), "t
 HISTOGRAM_DECIMALS = 2
 # Merging takes more than linear time in a word's length, so longer words are encoded in parts.
 LONGEST_PART = 512
+# How byte-level vocabularies split a word and the space before it, ahead of any merge.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
 
 _GROUP = ["script", "length_class", "lang"]
 _SCHEMA = (
@@ -65,8 +67,8 @@ class _SentencePieces:
         tokens = range(self._model.get_piece_size())
         return np.array([self._model.is_byte(token) or self._model.is_unknown(token) for token in tokens])
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return self._model.encode(words, num_threads=1)
+    def encode(self, words: list[str]) -> pa.ListArray:
+        return pa.array(self._model.encode(words, num_threads=1), pa.list_(pa.int32()))
 
 
 @dataclass(frozen=True)
@@ -75,20 +77,27 @@ class _ByteRanks:
 
     content: bytes
 
+    @cached_property
+    def _tokens(self) -> list[bytes]:
+        ranks = parse_ranks(self.content)
+        return sorted(ranks, key=ranks.get)
+
     @cached_property
     def _model(self) -> tiktoken.Encoding:
-        pattern = SPLIT_TEMPLATE.format(**UNICODE_CLASSES)
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=parse_ranks(self.content), special_tokens={})
+        ranks = {token: rank for rank, token in enumerate(self._tokens)}
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _starts_word(self) -> np.ndarray:
+        return np.array([token.startswith(b" ") for token in self._tokens])
 
     @cached_property
     def is_fallback(self) -> np.ndarray:
-        partial = np.zeros(self._model.n_vocab, bool)
-        for token, rank in parse_ranks(self.content).items():
-            partial[rank] = token.decode(errors="ignore").encode() != token
-        return partial
+        return np.array([token.decode(errors="ignore").encode() != token for token in self._tokens])
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [self._model.encode_ordinary(" " + word) for word in words]
+    def encode(self, words: list[str]) -> pa.ListArray:
+        tokens = self._model.encode_to_numpy(" ".join(["", *words])).astype(np.int32)
+        return pa.ListArray.from_arrays(np.append(np.flatnonzero(self._starts_word[tokens]), len(tokens)), tokens)
 
 
 _VOCABULARY_KINDS = {".model": _SentencePieces, ".tiktoken": _ByteRanks}
@@ -105,11 +114,10 @@ def measure_fertility(documents: DataFrame, vocabularies: Sequence[Path | str],
 
     def measure(texts: list[bytes]) -> list[Sequence]:
         words = Words(texts)
-        characters = words.totals(words.lengths)
         symbols = [len(text) - len(text.translate(None, SYMBOLS)) for text in texts]
-        counts = [words.counts, characters, symbols, [*map(_repeated_lines, texts)], words.repeated_words(REPEAT_WINDOW)]
-        measures = np.stack([_token_measures(words, characters, model) for model in models.value], axis=-1)
-        return [*counts, _main_scripts(words), *measures.tolist()]
+        repeats = [*map(_repeated_lines, texts)], words.repeated_words(REPEAT_WINDOW)
+        measures = np.stack(list(_token_measures(words, models.value)), axis=-1).tolist()
+        return [words.counts, words.totals(words.lengths), symbols, *repeats, _main_scripts(words), *measures]
 
     language = F.coalesce((F.col(lang) if isinstance(lang, str) else lang).cast("string"), F.lit(""))
     measured = map_texts(documents, measure, _SCHEMA, ["doc_id", language.alias("lang")])
@@ -211,21 +219,22 @@ def _main_scripts(words: Words) -> np.ndarray:
     return names[characters.reshape(-1, len(names)).argmax(axis=1)]
 
 
-def _token_measures(words: Words, characters: np.ndarray, model: _SentencePieces | _ByteRanks) -> np.ndarray:
-    """The measures of ``MARGINS`` for each text. Each distinct word is encoded once, on its own."""
-    by_word = _encode_distinct(words, model).take(words.codes)
-    tokens, bounds = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[words.bounds]
-    totals = np.diff(bounds)
-    owners, _, counts = tally(np.repeat(np.arange(len(totals)), totals), tokens)
-    frequencies = counts / totals[owners]
-    entropy = np.bincount(owners, frequencies * np.log2(1 / frequencies), len(totals))
-    return np.stack([share(characters, totals), share(segment_sums(model.is_fallback[tokens], bounds), totals), entropy])
-
-
-def _encode_distinct(words: Words, model: _SentencePieces | _ByteRanks) -> pa.ListArray:
-    encoded = model.encode(pc.utf8_slice_codeunits(words.distinct, 0, LONGEST_PART).to_numpy(False).tolist())
-    for at in np.flatnonzero(pc.utf8_length(words.distinct).to_numpy() > LONGEST_PART):
-        word = words.distinct[at].as_py()
-        later_parts = [word[start : start + LONGEST_PART] for start in range(LONGEST_PART, len(word), LONGEST_PART)]
-        encoded[at].extend(token for part in model.encode(later_parts) for token in part)
-    return pa.array(encoded, pa.list_(pa.int32()))
+def _parts(words: Words) -> tuple[list[str], np.ndarray]:
+    """The distinct words in parts of at most ``LONGEST_PART`` characters, and the place of each word's first part."""
+    parts, lengths = words.distinct.to_numpy(False).tolist(), pc.utf8_length(words.distinct).to_numpy()
+    for at in np.flatnonzero(lengths > LONGEST_PART)[::-1]:
+        parts[at : at + 1] = [parts[at][start : start + LONGEST_PART] for start in range(0, lengths[at], LONGEST_PART)]
+    return parts, np.concatenate([[0], np.cumsum(-(-lengths // LONGEST_PART))])
+
+
+def _token_measures(words: Words, models: Sequence[_SentencePieces | _ByteRanks]) -> Iterator[list[np.ndarray]]:
+    """For each model, the measures of ``MARGINS`` of each text. Each distinct word is encoded once, on its own."""
+    characters, (parts, first_parts) = words.totals(words.lengths), _parts(words)
+    for model in models:
+        by_part = model.encode(parts)
+        by_word = pa.ListArray.from_arrays(by_part.offsets.take(first_parts), by_part.values).take(words.codes)
+        totals = np.diff(by_word.offsets.to_numpy()[words.bounds])
+        owners, tokens, counts = tally(np.repeat(np.arange(len(totals)), totals), by_word.values.to_numpy())
+        frequencies = counts / totals[owners]
+        of_token = (model.is_fallback[tokens], np.log2(1 / frequencies))
+        yield [share(characters, totals), *(np.bincount(owners, frequencies * own, len(totals)) for own in of_token)]

@@ -5,7 +5,6 @@ import re
 import struct
 
 import pyarrow.parquet as pq
-import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
