@@ -20,6 +20,7 @@ from loanloom.plans import datasets, features, ingest, promotion, scoring, train
 from loanloom.queries.catalog import run_query
 from loanloom.session import start_session
 from loanloom.sources.feature_store import FeatureStore
+from loanloom.sources.plain import PlainTable
 from loanloom.sources.stored import StoredTable
 from loanloom.streaming import jobs as streams
 
@@ -39,6 +40,7 @@ JOBS = (
     features.append_shards,
     features.refresh_features,
     datasets.compact_table,
+    datasets.export_table,
     datasets.narrow_table,
     datasets.sample_table,
     datasets.split_history,
@@ -145,4 +147,4 @@ def _report(result: object) -> None:
     elif isinstance(result, FeatureStore):
         print(result.table.folder)
     else:
-        print(result.folder if isinstance(result, StoredTable) else result)
+        print(result.folder if isinstance(result, StoredTable | PlainTable) else result)

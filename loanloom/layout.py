@@ -32,7 +32,7 @@ class HistoryLayout:
         sequence: the loan's number within its client; higher is more recent.
         flags: attributes whose 0 and 1 are swapped, so that 1 comes to mean overdue.
         dropped: columns that a delivery must have but that carry no signal.
-        ignored: bookkeeping and label columns, which the library's own jobs may have added.
+        ignored: columns that a delivery may have, and that say nothing about the loan.
         payment_marker: the part of a name that marks a monthly payment status.
     """
 
@@ -40,7 +40,7 @@ class HistoryLayout:
     sequence: str = "rn"
     flags: tuple[str, ...] = OVERDUE_FLAGS
     dropped: tuple[str, ...] = ("pre_loans_total_overdue",)
-    ignored: tuple[str, ...] = ("shard", "delivery", "update_id", "side", "flag")
+    ignored: tuple[str, ...] = ("shard",)
     payment_marker: str = "enc_paym"
 
     def check(self, history: DataFrame, source: str = "the loan history") -> None:

@@ -7,13 +7,15 @@ Every model that they return is an ordinary ``GBTClassificationModel``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,12 @@ from loanloom.errors import TrainingError
 from loanloom.functions.sql import quoted
 from loanloom.operators.labels import CLASSES, class_counts, class_weight
 from loanloom.operators.sampling import DEFAULT_SEED
-from loanloom.operators.skew import take_census
-from loanloom.session import task_count
 from loanloom.sources.files import unique_name
-from loanloom.sources.scratch import cached, checkpoint_folder
+from loanloom.sources.scratch import cached, checkpoint_folder, checkpointed
 
-# The fewest examples that are worth a task, and the most that one should hold in memory.
-EXAMPLES_PER_TASK = (15_000, 250_000)
+# Feature cells that are worth a second task, and the most that one task should hold in memory.
+CELLS_PER_TASK = (250_000, 20_000_000)
+ROUNDS_PER_CHECKPOINT = 10
 _GBT_MODEL = "org.apache.spark.ml.classification.GBTClassificationModel"
 _TREE_MODEL = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
 
@@ -40,34 +41,32 @@ class TreeSettings:
         depth: the most splits on a path.
         rounds: the most trees.
         learning_rate: the weight of every tree after the first.
-        leaf_penalty: the fewest rows in a leaf. MLlib cannot shrink the values of small leaves with
-            an L2 penalty, so such leaves are not made.
-        min_leaf_share: the least share of the class-weighted rows in a leaf.
-        split_candidates: how many features, drawn at random, each split chooses from.
+        leaf_penalty: the fewest distinct rows in a leaf. MLlib cannot shrink the values of small leaves
+            with an L2 penalty, so such leaves are not made.
+        min_leaf_share: the least share of the class-weighted rows in a leaf; by default there is none.
         patience: with held-out rows, the rounds without a better AUC after which training stops.
-        seed: fixes every random choice.
+        seed: fixes the sample from which MLlib takes its split points, and so the bins of every round.
     """
 
     depth: int = 5
     rounds: int = 10
     learning_rate: float = 0.2
     leaf_penalty: float = 13.0
-    min_leaf_share: float = 0.01
-    split_candidates: int = 64
+    min_leaf_share: float = 0.0
     patience: int = 500
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if min(self.depth, self.rounds, self.patience, self.split_candidates) < 1 or not 0 < self.learning_rate <= 1:
+        if min(self.depth, self.rounds, self.patience) < 1 or not 0 < self.learning_rate <= 1:
             raise TrainingError(f"counts must be positive and the learning rate in (0, 1]: {self}")
 
     def tree_params(self) -> dict[str, object]:
-        """The parameters that MLlib's tree learners have in common."""
+        """The parameters that MLlib's tree learners have in common. Every split chooses from all features."""
         return {
             "maxDepth": self.depth,
             "minInstancesPerNode": max(1, math.ceil(self.leaf_penalty)),
             "minWeightFractionPerNode": self.min_leaf_share,
-            "featureSubsetStrategy": str(self.split_candidates),
+            "seed": self.seed,
             "weightCol": "class_weight",
         }
 
@@ -76,17 +75,60 @@ TABLE_SETTINGS = TreeSettings()
 HISTORY_SETTINGS = TreeSettings(depth=8, patience=5)
 
 
+class Step(NamedTuple):
+    """What one boosting round adds to a model."""
+
+    tree: DecisionTreeRegressionModel
+    weight: float
+
+
+class Margins:
+    """Examples with the ``margin`` that the steps so far give them.
+
+    A new step only adds its own tree. The rows are checkpointed every few rounds, so a late round
+    costs what an early one does, and a lost executor costs at most those few rounds.
+    """
+
+    def __init__(self, examples: DataFrame, model: GBTClassificationModel | None = None):
+        self.rows = examples.withColumn("margin", F.lit(0.0)) if model is None else with_margin(model, examples)
+        self.rounds = 0 if model is None else model.getNumTrees
+        self._saved_rounds = 0
+
+    def save(self) -> None:
+        """Checkpoint the rows as they are now."""
+        self.rows, self._saved_rounds = checkpointed(self.rows), self.rounds
+
+    def add(self, steps: Sequence[Step]) -> DataFrame:
+        """Take up to ``ROUNDS_PER_CHECKPOINT`` steps. Returns the rows with ``margins``, an entry for each step."""
+        if self.rounds - self._saved_rounds >= ROUNDS_PER_CHECKPOINT:
+            self.save()
+        rows, terms = self.rows, ["margin"]
+        others = [quoted(name) for name in rows.columns if name != "margin"]
+        for number, (tree, weight) in enumerate(steps):
+            rows = tree.transform(rows).withColumnRenamed(tree.getPredictionCol(), f"tree_{number}")
+            terms.append(f"{weight!r}D * tree_{number}")
+        sums = list(accumulate(terms, lambda total, term: f"{total} + {term}"))
+        self.rows, self.rounds = rows.selectExpr(*others, f"{sums[-1]} AS margin"), self.rounds + len(steps)
+        return rows.selectExpr(*others, f"array({', '.join(sums[1:])}) AS margins")
+
+
 def balance(examples: DataFrame) -> DataFrame:
-    """Add ``class_weight`` and spread the examples over the tasks that will pass over them again and again."""
+    """Add ``class_weight``, and give every example a place that follows from the data alone.
+
+    MLlib samples its split points task by task, so the model would change with any other placement.
+    Copies of an example become one row of their total weight, which also spreads a repeated id.
+    """
     counts = class_counts(examples)
     if set(counts) != set(CLASSES):
         raise TrainingError(f"training needs rows of both classes, 0 and 1, but the row counts by flag are {counts}")
-    weighted = examples.select("id", "flag", "features", class_weight(counts).alias("class_weight"))
-    tasks = task_count(examples.sparkSession, sum(counts.values()), *EXAMPLES_PER_TASK)
-    if take_census(weighted, "id").hot_keys:
-        return weighted.repartition(tasks)
-    # A fixed place for every row makes MLlib's own sampling, and so the model, repeatable.
-    return weighted.repartition(tasks, "id").sortWithinPartitions("id", "flag")
+    cells = sum(counts.values()) * len(examples.first().features)
+    few, many = CELLS_PER_TASK
+    tasks = math.ceil(max(1, math.sqrt(cells / few), cells / many))
+    distinct = examples.groupBy("id", "flag", F.xxhash64("features").alias("content")).agg(
+        F.first("features").alias("features"), (F.count("*") * class_weight(counts)).alias("class_weight")
+    )
+    placed = distinct.repartition(tasks, "id", "content").sortWithinPartitions("id", "flag", "content")
+    return placed.select("flag", "features", "class_weight")
 
 
 def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
@@ -94,51 +136,53 @@ def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationM
     # MLlib cuts the lineage of a long run only if it finds a checkpoint folder set.
     checkpoint_folder(examples.sparkSession)
     classifier = GBTClassifier(
-        labelCol="flag",
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate,
-        seed=settings.seed,
-        **settings.tree_params(),
+        labelCol="flag", maxIter=settings.rounds, stepSize=settings.learning_rate, **settings.tree_params()
     )
     with cached(balance(examples)) as rows:
         return classifier.fit(rows)
 
 
-def continue_trees(
-    model: GBTClassificationModel, examples: DataFrame, settings: TreeSettings
-) -> GBTClassificationModel:
-    """Grow a fitted model to ``settings.rounds`` rounds without fitting its trees again.
+def further_steps(model: GBTClassificationModel, examples: DataFrame, settings: TreeSettings) -> Iterator[Step]:
+    """The rounds after those of a fitted model, up to ``settings.rounds``. Each is fitted when it is asked for.
 
-    ``GBTClassifier`` cannot start from a model, so this takes the step that it would have taken
-    next: one regression tree on the negative gradient of the log loss.
+    ``GBTClassifier`` cannot start from a model, so this takes the step that it would have taken next:
+    one regression tree on the negative gradient of the log loss. With the same rows in the same places
+    and the same seed, that tree has the bins of the first round.
     """
-    trees, weights = model.trees, model.treeWeights
+    learner = DecisionTreeRegressor(labelCol="gradient", **settings.tree_params())
     sign = 2 * F.col("flag") - 1
     gradient = 4 * sign / (1 + F.exp(2 * sign * F.col("margin")))
-    with cached(balance(examples)) as rows:
-        for number in range(len(trees), settings.rounds):
-            learner = RandomForestRegressor(
-                labelCol="gradient", numTrees=1, bootstrap=False, seed=settings.seed + number, **settings.tree_params()
-            )
-            trees += learner.fit(with_margin(model, rows).withColumn("gradient", gradient)).trees
-            weights += [settings.learning_rate]
-            model = _ensemble(trees, weights)
-    return model
+    margins = Margins(balance(examples), model)
+    margins.save()
+    while margins.rounds < settings.rounds:
+        step = Step(learner.fit(margins.rows.withColumn("gradient", gradient)), settings.learning_rate)
+        yield step
+        margins.add([step])
+
+
+def continue_trees(
+    model: GBTClassificationModel, examples: DataFrame, settings: TreeSettings
+) -> GBTClassificationModel:
+    """Grow a fitted model to ``settings.rounds`` rounds without fitting its trees again."""
+    return ensemble([*steps_of(model), *further_steps(model, examples, settings)])
+
+
+def steps_of(model: GBTClassificationModel) -> list[Step]:
+    """The rounds of a model."""
+    return [Step(*step) for step in zip(model.trees, model.treeWeights, strict=True)]
 
 
 def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
     """The model as it stood after ``rounds`` rounds."""
-    if rounds >= model.getNumTrees:
-        return model
-    return _ensemble(model.trees[:rounds], model.treeWeights[:rounds])
+    return model if rounds >= model.getNumTrees else ensemble(steps_of(model)[:rounds])
 
 
-def _ensemble(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTClassificationModel:
-    """Call the model's public JVM constructor, which has no Python counterpart."""
+def ensemble(steps: Sequence[Step]) -> GBTClassificationModel:
+    """The model of these rounds, from its public JVM constructor, which has no Python counterpart."""
     gateway = SparkSession.active().sparkContext._gateway
-    java_trees = gateway.new_array(getattr(gateway.jvm, _TREE_MODEL), len(trees))
-    java_weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for number, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+    java_trees = gateway.new_array(getattr(gateway.jvm, _TREE_MODEL), len(steps))
+    java_weights = gateway.new_array(gateway.jvm.double, len(steps))
+    for number, (tree, weight) in enumerate(steps):
         java_trees[number], java_weights[number] = tree._java_obj, float(weight)
     return GBTClassificationModel(getattr(gateway.jvm, _GBT_MODEL)(unique_name("trees"), java_trees, java_weights))
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import name_at
 from loanloom.models.bundle import Bundle
-from loanloom.operators.skew import broadcast_if_small
-from loanloom.sources.scratch import scratch_path, small_table
+from loanloom.operators.skew import balanced_join
+from loanloom.sources.scratch import checkpointed, scratch_path, small_table
 
 
 def path_credits(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
@@ -47,22 +47,20 @@ def contributions(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
     A tree without any split gives a row whose feature is null.
     """
-    reached = model.transform(rows, {model.leafCol: "leaves"}).select(
-        "id",
-        vector_to_array(F.col("probability"))[1].alias("score"),
-        vector_to_array(F.col("features")).alias("values"),
-        vector_to_array(F.col("leaves")).alias("leaves"),
-    )
-    return (
-        reached.select("*", F.posexplode_outer("leaves").alias("tree", "leaf"))
-        .join(broadcast_if_small(path_credits(rows.sparkSession, model)), ["tree", "leaf"], "left")
-        .groupBy("id", "position")
-        .agg(
-            F.max("score").alias("score"),
-            F.max(F.get("values", "position")).alias("feature_value"),
-            F.sum("credit").alias("contribution"),
+    reached = checkpointed(
+        model.transform(rows, {model.leafCol: "leaves"}).select(
+            "id",
+            vector_to_array(F.col("probability"))[1].alias("score"),
+            vector_to_array(F.col("features")).alias("values"),
+            vector_to_array(F.col("leaves")).alias("leaves"),
         )
     )
+    leaves = reached.select("id", F.posexplode_outer("leaves").alias("tree", "leaf"))
+    credited = balanced_join(leaves, path_credits(rows.sparkSession, model), ["tree", "leaf"], "left")
+    sums = credited.groupBy("id", "position").agg(F.sum("credit").alias("contribution"))
+    return sums.join(reached.hint("merge"), "id").select(
+        "id", "position", "score", F.get("values", "position").alias("feature_value"), "contribution"
+    )
 
 
 def top_reasons(bundle: Bundle, history: DataFrame, count: int = 4) -> DataFrame:

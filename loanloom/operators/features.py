@@ -15,15 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import ratio_or_zero
-from loanloom.functions.sql import quoted
+from loanloom.functions.sql import column, name_at, quoted
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
+from loanloom.operators.columns import KEY_AND_LABEL, columns_except, forbid_columns, require_columns, rewrite
 from loanloom.operators.labels import join_labels
+from loanloom.operators.narrowing import narrowest_type
+from loanloom.operators.profiling import value_range
 from loanloom.operators.totals import client_totals
 from loanloom.operators.vocabulary import Vocabulary, fit_vocabulary
 
 # Endings of the two features of a term.
 SHARE_SUFFIX = "_x"
 COUNT_SUFFIX = "_y"
+FURTHER_LABELS = "further_labels"
 
 
 def summary_features(layout: HistoryLayout = STANDARD_LAYOUT) -> dict[str, Column]:
@@ -57,20 +61,33 @@ def feature_names(vocabulary: Vocabulary, layout: HistoryLayout = STANDARD_LAYOU
     return [*share_names(vocabulary), *counts, *summary_features(layout)]
 
 
+def depth_features() -> dict[str, Column]:
+    """``count_of_loans``, the highest ``rn``, and ``weight``, the recency-weighted mean of the recency weights."""
+    return {
+        "count_of_loans": F.coalesce("rn_max", F.lit(0)),
+        "weight": ratio_or_zero("rn_square_sum", F.col("rn_max") * F.col("rn_sum")),
+    }
+
+
+def label_totals(totals: DataFrame, labels: DataFrame) -> DataFrame:
+    """``join_labels`` for client totals. Further label columns travel in a struct, apart from those of the totals."""
+    require_columns(labels, KEY_AND_LABEL, "the label table")
+    further = [column(name) for name in columns_except(labels, KEY_AND_LABEL)]
+    packed = [F.struct(*further).alias(FURTHER_LABELS)] if further else []
+    return join_labels(totals, labels.select(*KEY_AND_LABEL, *packed))
+
+
 def wide_features(
     totals: DataFrame, vocabulary: Vocabulary, layout: HistoryLayout = STANDARD_LAYOUT, with_depth: bool = False
 ) -> DataFrame:
-    """One column per feature: ``id``, shares, counts, summary features and, if the totals have it, ``flag``.
+    """One column per feature: ``id``, shares, counts, summary features and what ``label_totals`` has added.
 
-    ``with_depth`` adds ``count_of_loans``, the highest ``rn``, before the shares, and ``weight``,
-    the recency-weighted mean of the recency weights, after them.
+    ``with_depth`` adds ``count_of_loans`` before the shares, and ``weight`` after them.
     """
-    summaries = summary_features(layout)
-    depth = {
-        "count_of_loans": F.coalesce("rn_max", F.lit(0)),
-        "weight": ratio_or_zero("rn_square_sum", F.col("rn_max") * F.col("rn_sum")),
-    }
+    summaries, depth = summary_features(layout), depth_features() if with_depth else {}
     slots, indicators = vocabulary.column_order(), vocabulary.indicators
+    further = [f"{FURTHER_LABELS}.*"] if FURTHER_LABELS in totals.columns else []
+    forbid_columns(totals.select(*further), [*feature_names(vocabulary, layout), *depth], "the label table")
 
     def spread(array: str, suffix: str) -> list[str]:
         return [f"coalesce(get({array}, {slot}), 0) AS {quoted(indicators[slot] + suffix)}" for slot in slots]
@@ -82,10 +99,40 @@ def wide_features(
         *(["weight"] if with_depth else []),
         *spread("term_rows", COUNT_SUFFIX),
         *map(quoted, summaries),
+        *further,
         *(["flag"] if "flag" in totals.columns else []),
     )
 
 
+def long_features(
+    totals: DataFrame, vocabulary: Vocabulary, layout: HistoryLayout = STANDARD_LAYOUT, with_depth: bool = False
+) -> DataFrame:
+    """The non-zero cells of ``wide_features`` as ``id``, ``feature`` and ``feature_value``, without the wide table."""
+    depth = depth_features() if with_depth else {}
+    values = F.concat(share_array(), F.col("term_rows").cast("array<double>"))
+    slots = F.size("term_rows")
+    # Totals that were stored under a smaller vocabulary have shorter arrays.
+    cells = totals.select(
+        "id",
+        slots.alias("slots"),
+        F.posexplode_outer(F.concat(values, F.array(*summary_features(layout).values(), *depth.values()))),
+    ).where(F.col("col") != 0)
+    arrays_before = (F.col("pos") >= F.col("slots")).cast("int") + (F.col("pos") >= 2 * F.col("slots")).cast("int")
+    position = F.col("pos") + arrays_before * (len(vocabulary) - F.col("slots"))
+    feature = name_at([*feature_names(vocabulary, layout), *depth], position)
+    return cells.select("id", feature.alias("feature"), F.col("col").alias("feature_value"))
+
+
+def narrowed_features(totals: DataFrame, vocabulary: Vocabulary, layout: HistoryLayout = STANDARD_LAYOUT) -> DataFrame:
+    """``wide_features`` with depth, each in the narrowest type for its values. The ``totals`` are read twice."""
+    value = F.col("feature_value")
+    ranges = long_features(totals, vocabulary, layout, with_depth=True).groupBy("feature").agg(*value_range(value))
+    types = dict(ranges.select("feature", narrowest_type()).collect())
+    wide = wide_features(totals, vocabulary, layout, with_depth=True)
+    names = set(wide.columns).intersection([*feature_names(vocabulary, layout), *depth_features()])
+    return rewrite(wide, {name: f"CAST({{0}} AS {types.get(name, 'tinyint')})" for name in names})
+
+
 def join_blocks(blocks: Sequence[DataFrame]) -> DataFrame:
     """Join tables of one row per client. A name that two sides share ends in ``_x`` and ``_y``, left to right."""
 
@@ -102,13 +149,14 @@ def client_features(
     labels: DataFrame | None = None,
     vocabulary: Vocabulary | None = None,
     layout: HistoryLayout = STANDARD_LAYOUT,
+    size_limit: int | None = None,
 ) -> DataFrame:
     """Collapse a loan history into one wide row per client, or with ``labels`` one per usable label row.
 
     Pass the training ``vocabulary`` to give new clients exactly the training columns. Without one,
-    it is fitted on ``history``.
+    it is fitted on ``history``, under the ``size_limit``.
     """
     if vocabulary is None:
-        vocabulary = fit_vocabulary(layout.loans(history))
+        vocabulary = fit_vocabulary(layout.loans(history), size_limit)
     totals = client_totals(history, vocabulary, layout)
-    return wide_features(totals if labels is None else join_labels(totals, labels), vocabulary, layout)
+    return wide_features(totals if labels is None else label_totals(totals, labels), vocabulary, layout)

@@ -8,7 +8,9 @@ then run ``running_totals`` over those, so that a large group is never sorted in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,15 +91,35 @@ def auc_and_loss(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.groupBy(*keys).agg(_auc(), _balanced(mean_loss("defaults", score), mean_loss("repaid", 1 - score)))
 
 
+def _quantile_points() -> Column:
+    ranks = ", ".join(f"{(point + 0.5) / SKETCH_POINTS}D" for point in range(SKETCH_POINTS))
+    return F.expr(f"percentile_approx(score, array({ranks}), {SKETCH_ACCURACY})").alias("points")
+
+
+def sketch_auc_and_loss(cases: DataFrame, key: str) -> list[dict[str, float | None]]:
+    """For each of a few values of ``key``, the ``balanced_log_loss`` and the ``auc`` of ``approx_roc_auc``.
+
+    This is one aggregation of sums and mergeable sketches. Every value needs cases of both classes.
+    """
+    loss = F.avg(case_loss(F.col("flag"), F.col("score"))).alias("loss")
+    classes = sorted(cases.groupBy(key, "flag").agg(loss, _quantile_points()).collect())
+    return [
+        {
+            key: repaid[key],
+            "auc": float(1 + np.sign(np.subtract.outer(defaults.points, repaid.points)).mean()) / 2,
+            "balanced_log_loss": (repaid.loss + defaults.loss) / 2,
+        }
+        for repaid, defaults in batched(classes, 2)
+    ]
+
+
 def approx_roc_auc(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``cases``, ``defaults`` and an ``auc_estimate`` within 0.003, without shuffling the cases.
 
     Each class is replaced by evenly spaced quantiles of its scores. Their error is one of rank, so
     the bound also holds where scores are tied or crowded into a narrow range.
     """
-    ranks = [(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)]
-    quantiles = F.expr(f"percentile_approx(score, array({', '.join(f'{r}D' for r in ranks)}), {SKETCH_ACCURACY})")
-    classes = cases.groupBy(*keys, "flag").agg(F.count("*").alias("size"), quantiles.alias("points"))
+    classes = cases.groupBy(*keys, "flag").agg(F.count("*").alias("size"), _quantile_points())
     flag, size = F.col("flag"), F.col("size")
     levels = (
         classes.withColumn("score", F.explode("points"))

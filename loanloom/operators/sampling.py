@@ -1,8 +1,8 @@
 """Stratified samples, hold-outs and folds with exact sizes.
 
-All of them take a table with one row per ``id`` and order each class by a seeded hash of that id.
-The outcome therefore depends on the seed and the ids alone: not on row order, on sharding, or on
-which tasks had to be run again.
+All of them order each class by a seeded hash of the ``id``. The outcome therefore depends on the seed
+and the rows alone: not on their order, on sharding, or on which tasks had to be run again. Hold-outs
+and folds are meant for tables with one row per id.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.sql import column
 from loanloom.operators.labels import by_class, class_counts
-from loanloom.operators.running import with_rank
+from loanloom.operators.running import running_totals, with_rank
 
 DEFAULT_SEED = 42
 # The number of rows in a validation sample.
@@ -22,6 +23,7 @@ VALIDATION_ROWS = 30_000
 MAX_HASH = 2**63 - 1
 
 Counts = Mapping[int, int]
+Cutoffs = dict[int, tuple[int, int | None]]
 
 
 def random_order(seed: int) -> Column:
@@ -43,19 +45,33 @@ def validation_quotas(counts: Counts) -> dict[int, int]:
 def is_drawn(table: DataFrame, quotas_for: Callable[[Counts], Counts], seed: int = DEFAULT_SEED) -> Column:
     """A condition on ``id`` and ``flag`` that exactly each class's quota of the table's rows meets.
 
-    Only the last drawn hash of each class has to be found, so applying the draw needs no join.
+    Only the last drawn hash of each class has to be found, so applying the draw needs no join. The
+    rows of a repeated id stay together, and are not drawn if they would overfill the quota.
     """
+    return _is_drawn_whole(_cutoffs(table, quotas_for, seed), seed)
+
+
+def _is_drawn_whole(cutoffs: Cutoffs, seed: int) -> Column:
+    limits = {flag: last if rows is None else last - 1 for flag, (last, rows) in cutoffs.items()}
+    return F.coalesce(random_order(seed) <= by_class(limits), F.lit(False))
+
+
+def _cutoffs(table: DataFrame, quotas_for: Callable[[Counts], Counts], seed: int) -> Cutoffs:
+    """For each class with a quota, the last drawn hash, and how many of its rows fit in if not all do."""
     counts = class_counts(table)
     quotas = quotas_for(counts)
-    cutoffs = {flag: MAX_HASH for flag, quota in quotas.items() if quota >= counts[flag]}
+    cutoffs = {flag: (MAX_HASH, None) for flag, quota in quotas.items() if quota >= counts[flag]}
     partial = {flag: quota for flag, quota in quotas.items() if 0 < quota < counts[flag]}
-    order = random_order(seed)
-    if partial:
-        bounds = {flag: _hash_bound(quota, counts[flag]) for flag, quota in partial.items()}
-        candidates = table.where(order <= by_class(bounds)).select("flag", order.alias("order"))
-        ranked = with_rank(candidates, ["flag"], F.col("order"))
-        cutoffs.update(ranked.where(F.col("rank") == by_class(partial)).select("flag", "order").collect())
-    return F.coalesce(order <= by_class(cutoffs), F.lit(False))
+    order, room = random_order(seed), by_class(partial) - (F.col("count_so_far") - F.col("count"))
+    # The bound presumes distinct ids. A class that falls short under it is ranked whole.
+    for bound in (_hash_bound, lambda quota, count: MAX_HASH):
+        bounds = {flag: bound(quota, counts[flag]) for flag, quota in partial.items() if flag not in cutoffs}
+        if bounds:
+            ids = table.where(order <= by_class(bounds)).groupBy("flag", order.alias("order")).count()
+            last = running_totals(ids, ["flag"], "order", ["count"]).where(room.between(1, F.col("count")))
+            found = last.select("flag", "order", F.when(room < F.col("count"), room)).collect()
+            cutoffs.update({flag: (value, rows) for flag, value, rows in found})
+    return cutoffs
 
 
 def _hash_bound(quota: int, count: int) -> int:
@@ -68,8 +84,17 @@ def _hash_bound(quota: int, count: int) -> int:
 
 
 def stratified_sample(table: DataFrame, size: int = VALIDATION_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw up to ``size`` whole rows in the proportions of the classes. Rows without a flag are left out."""
-    return table.where(is_drawn(table, lambda counts: proportional_quotas(counts, size), seed))
+    """Draw up to ``size`` whole rows in the proportions of the classes. Rows without a flag are left out.
+
+    Ids may repeat: the last one drawn in a class gives only as many of its rows as the quota has room for.
+    """
+    cutoffs = _cutoffs(table, lambda counts: proportional_quotas(counts, size), seed)
+    sample = table.where(_is_drawn_whole(cutoffs, seed))
+    for flag, (last, rows) in cutoffs.items():
+        if rows is not None:
+            on_the_edge = table.where((F.col("flag") == flag) & (random_order(seed) == last))
+            sample = sample.union(on_the_edge.orderBy(F.xxhash64(F.lit(seed), *map(column, table.columns))).limit(rows))
+    return sample
 
 
 def with_holdout(table: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
-from loanloom.operators.features import share_array, share_names
+from loanloom.operators.columns import union_by_name
+from loanloom.operators.features import COUNT_SUFFIX, SHARE_SUFFIX, share_array, share_names, summary_features
 from loanloom.operators.labels import class_counts, client_labels
 from loanloom.operators.metrics import auc_of_levels
+from loanloom.operators.profiling import value_range
 from loanloom.operators.shares import category_shares
 from loanloom.operators.totals import client_totals
-from loanloom.operators.vocabulary import fit_vocabulary
+from loanloom.operators.vocabulary import Vocabulary, fit_vocabulary
 from loanloom.sources.scratch import checkpointed, materialize, small_table
 
 TERM = ["attribute", "code"]
+# A matrix of doubles with this many rows and columns takes 128 MB.
+MATRIX_SIZE_LIMIT = 4_096
 PAIR_SCHEMA = "feature_a string, feature_b string, correlation double"
 
 
@@ -62,14 +66,48 @@ def feature_aucs(history: DataFrame, labels: DataFrame, layout: HistoryLayout =
     return auc_of_levels(levels, [*TERM, "measure"]).groupBy(*TERM).pivot("measure", measures).max("auc")
 
 
-def correlated_shares(history: DataFrame, threshold: float = 0.7, layout: HistoryLayout = STANDARD_LAYOUT) -> DataFrame:
+def profile_features(history: DataFrame, layout: HistoryLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Each history ``feature`` with its ``nonzero_clients``, range and ``has_fraction`` over all clients.
+
+    It works on the long form, so it needs no vocabulary. Clients without a value enter only as a 0
+    in the range.
+    """
+    loans = layout.loans(history)
+    payments_only = Vocabulary(tuple(layout.payments(loans)), (), "bigint", ())
+    summaries = summary_features(layout)
+    clients = materialize(client_totals(history, payments_only, layout).withColumns(summaries).select(*summaries))
+    of_term = {SHARE_SUFFIX: F.col("share"), COUNT_SUFFIX: F.col("loan_rows").cast("double")}
+    terms = category_shares(loans, layout.attributes(history)).withColumns(of_term)
+    cells = union_by_name(
+        [terms.unpivot(TERM, list(of_term), "name", "value"), clients.unpivot([], list(summaries), "name", "value")]
+    )
+    value = F.col("value")
+    profile = cells.groupBy(*TERM, "name").agg(
+        F.count("*").alias("holders"), F.count_if(value != 0).alias("nonzero_clients"), *value_range(value)
+    )
+    absent = F.when(F.col("holders") < clients.count(), 0.0)
+    return profile.select(
+        F.concat(F.concat_ws("_", *TERM), "name").alias("feature"),
+        "nonzero_clients",
+        F.least("min_value", absent).alias("min_value"),
+        F.greatest("max_value", absent).alias("max_value"),
+        "has_fraction",
+    )
+
+
+def correlated_shares(
+    history: DataFrame,
+    threshold: float = 0.7,
+    layout: HistoryLayout = STANDARD_LAYOUT,
+    size_limit: int = MATRIX_SIZE_LIMIT,
+) -> DataFrame:
     """The pairs of share features whose Pearson correlation over all clients is at least ``threshold`` in size.
 
-    Tasks sum up one matrix of products each; its size is bounded by the vocabulary's limit. A
-    constant feature is in no pair.
+    Tasks sum up one matrix of products each, with a row and a column for each of at most
+    ``size_limit`` values. A constant feature is in no pair.
     """
     spark = history.sparkSession
-    vocabulary = fit_vocabulary(layout.loans(history))
+    vocabulary = fit_vocabulary(layout.loans(history), size_limit)
     shares = checkpointed(client_totals(history, vocabulary, layout).select(share_array().alias("shares")))
     if len(vocabulary) < 2 or shares.count() < 2:
         return small_table(spark, [], PAIR_SCHEMA)

@@ -16,7 +16,9 @@ from loanloom.operators.codes import common_code_type, count_codes
 from loanloom.operators.columns import columns_except, numeric_columns
 from loanloom.sources.scratch import small_table
 
-DEFAULT_SIZE_LIMIT = 4_096
+SIZE_LIMIT_SETTING = "spark.loanloom.vocabularyLimit"
+# Far more values than binned attributes have: it is there to catch a column of amounts or identifiers.
+DEFAULT_SIZE_LIMIT = 1_000_000
 
 
 class Term(NamedTuple):
@@ -43,15 +45,8 @@ class Vocabulary:
     text_attributes: tuple[str, ...]
     code_type: str
     terms: tuple[Term, ...]
-    size_limit: int = DEFAULT_SIZE_LIMIT
 
     def __post_init__(self) -> None:
-        if len(self.terms) > self.size_limit:
-            widest, _ = Counter(term.attribute for term in self.terms).most_common(1)[0]
-            raise VocabularyError(
-                f"more than {self.size_limit} category values, many of them in {widest}: "
-                "bin or drop that attribute, raise the limit, or use the long form of the features"
-            )
         # Spark matches column names without regard to case.
         uses = Counter(name.lower() for name in self.indicators)
         clashing = [name for name in self.indicators if uses[name.lower()] > 1]
@@ -115,23 +110,30 @@ class Vocabulary:
             text_attributes=tuple(saved["text_attributes"]),
             code_type=saved["code_type"],
             terms=tuple(Term(*term) for term in saved["terms"]),
-            size_limit=saved["size_limit"],
         )
 
 
-def fit_vocabulary(loans: DataFrame, size_limit: int = DEFAULT_SIZE_LIMIT) -> Vocabulary:
-    """Collect every non-null value, however rare, of every column of ``loans`` but ``id`` and ``rn``.
+def observed_codes(loans: DataFrame) -> DataFrame:
+    """``attribute``, ``code`` and ``loan_rows`` of every non-null value in every column but ``id`` and ``rn``."""
+    return count_codes(loans, columns_except(loans, ["id", "rn"])).where(F.col("code").isNotNull())
 
-    Fails rather than drop values if there are more than ``size_limit``, or if two names clash.
+
+def fit_vocabulary(loans: DataFrame, size_limit: int | None = None) -> Vocabulary:
+    """Collect the ``observed_codes``, however rare.
+
+    Fails rather than drop values if two names clash, or if there are more than ``size_limit``. That
+    is by default the session's ``spark.loanloom.vocabularyLimit``.
     """
-    attributes = columns_except(loans, ["id", "rn"])
-    numeric = set(numeric_columns(loans))
-    counts = count_codes(loans, attributes).where(F.col("code").isNotNull())
-    found = Vocabulary(
-        attributes=tuple(attributes),
-        text_attributes=tuple(name for name in attributes if name not in numeric),
-        code_type=common_code_type(loans, attributes),
-        terms=tuple(Term(*row) for row in counts.limit(size_limit + 1).collect()),
-        size_limit=size_limit,
-    )
+    if size_limit is None:
+        size_limit = int(loans.sparkSession.conf.get(SIZE_LIMIT_SETTING, str(DEFAULT_SIZE_LIMIT)))
+    terms = tuple(Term(*row) for row in observed_codes(loans).limit(size_limit + 1).collect())
+    if len(terms) > size_limit:
+        widest, _ = Counter(term.attribute for term in terms).most_common(1)[0]
+        raise VocabularyError(
+            f"more than {size_limit} category values, many of them in {widest}: bin or drop that attribute, "
+            f"raise size_limit or {SIZE_LIMIT_SETTING}, or use the long form of the features"
+        )
+    attributes, numeric = columns_except(loans, ["id", "rn"]), set(numeric_columns(loans))
+    text_attributes = tuple(name for name in attributes if name not in numeric)
+    found = Vocabulary(tuple(attributes), text_attributes, common_code_type(loans, attributes), terms)
     return replace(found, terms=tuple(found.terms[slot] for slot in found.column_order()))

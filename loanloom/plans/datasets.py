@@ -6,40 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import finite_or_zero, quoted
-from loanloom.operators.columns import feature_columns, require_numeric
+from loanloom.operators.columns import feature_columns, forbid_columns, require_numeric
 from loanloom.operators.labels import class_counts, class_weight, client_labels, labelled_rows
 from loanloom.operators.narrowing import narrow_types
 from loanloom.operators.sampling import DEFAULT_SEED, VALIDATION_ROWS, stratified_sample, with_holdout
 from loanloom.operators.skew import join_lookup
-from loanloom.sources.deliveries import read_shards
+from loanloom.sources.deliveries import BOOKKEEPING, read_shards
 from loanloom.sources.label_files import read_labels
+from loanloom.sources.plain import PlainTable, write_table
 from loanloom.sources.scratch import materialize
-from loanloom.sources.stored import StoredTable, read_table, write_table
+from loanloom.sources.stored import StoredTable, read_table
 
 
-def compact_table(spark: SparkSession, table: str) -> str:
-    """Fold any upserts of a stored table into one plain Parquet folder, and return that folder for other tools."""
+def compact_table(spark: SparkSession, table: str) -> StoredTable:
+    """Fold the upserts of a keyed table into its base, so that reading it is a plain scan again."""
     stored = StoredTable(spark, table)
     stored.compact()
-    return stored.location
+    return stored
 
 
-def narrow_table(spark: SparkSession, table: str, output: str) -> StoredTable:
+def export_table(spark: SparkSession, table: str, output: str) -> PlainTable:
+    """Publish the current rows of a keyed table as plain Parquet, for other tools."""
+    stored = StoredTable(spark, table)
+    return write_table(stored.read(), output, stored.notes)
+
+
+def narrow_table(spark: SparkSession, table: str, output: str) -> PlainTable:
     """Rewrite a model table with the narrowest column types that its values allow."""
     return write_table(narrow_types(read_table(spark, table)), output)
 
 
 def sample_table(
     spark: SparkSession, table: str, output: str, size: int = VALIDATION_ROWS, seed: int = DEFAULT_SEED
-) -> StoredTable:
+) -> PlainTable:
     """Store a sample of a model table that keeps the class proportions."""
     return write_table(stratified_sample(read_table(spark, table), size, seed), output)
 
 
-def export_training_matrix(spark: SparkSession, table: str, output: str) -> StoredTable:
+def export_training_matrix(spark: SparkSession, table: str, output: str) -> PlainTable:
     """Store the labelled rows of a model table as zero-filled doubles with their ``class_weight``.
 
-    An outside trainer reads the plain Parquet at the table's ``location``. The note ``features``
+    An outside trainer reads ``output`` as plain Parquet. The note ``features`` in its ``_table.json``
     lists the feature names in order.
     """
     rows = labelled_rows(read_table(spark, table))
@@ -57,9 +64,10 @@ def split_history(
     One pass writes both sides, and they are committed together. Returns each client's ``flag``,
     ``loan_rows`` and ``held_out``.
     """
-    history = read_shards(spark, shards)
+    history, added = read_shards(spark, shards), ["flag", "side"]
+    forbid_columns(history, added, "the loan history")
     sizes = history.groupBy("id").agg(F.count("*").alias("loan_rows"))
     clients = with_holdout(materialize(client_labels(read_labels(spark, labels)).join(sizes, "id")), seed)
     side = F.when(F.col("held_out"), "validation").otherwise("training").alias("side")
-    write_table(join_lookup(history, clients.select("id", "flag", side), "id"), output, partition_by=["side"])
+    write_table(join_lookup(history, clients.select("id", "flag", side), "id"), output, {BOOKKEEPING: added}, ["side"])
     return clients

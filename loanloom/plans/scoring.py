@@ -10,11 +10,12 @@ from loanloom.models.bundle import Bundle
 from loanloom.models.reasons import top_reasons
 from loanloom.operators.columns import KEY_AND_LABEL, cast_key_label
 from loanloom.sources.deliveries import read_shards
+from loanloom.sources.plain import PlainTable, write_table
 from loanloom.sources.saved_models import SavedModel, load_model
-from loanloom.sources.stored import StoredTable, read_table, write_table
+from loanloom.sources.stored import read_table
 
 
-def score_history(spark: SparkSession, model: str, shards: list[str], output: str) -> StoredTable:
+def score_history(spark: SparkSession, model: str, shards: list[str], output: str) -> PlainTable:
     """Score clients from their raw loans with a saved bundle, replacing any earlier scores in ``output``."""
     saved = load_model(spark, model)
     bundle = Bundle.from_model(saved.model)
@@ -22,7 +23,7 @@ def score_history(spark: SparkSession, model: str, shards: list[str], output: st
     return write_table(with_model_identity(scores, saved), output)
 
 
-def score_table(spark: SparkSession, model: str, table: str, output: str) -> StoredTable:
+def score_table(spark: SparkSession, model: str, table: str, output: str) -> PlainTable:
     """Score the rows of a model table with a saved model, replacing any earlier scores in ``output``."""
     saved = load_model(spark, model)
     rows = cast_key_label(read_table(spark, table))
@@ -30,7 +31,7 @@ def score_table(spark: SparkSession, model: str, table: str, output: str) -> Sto
     return write_table(with_model_identity(scores, saved), output)
 
 
-def explain_history(spark: SparkSession, model: str, shards: list[str], output: str, reasons: int = 4) -> StoredTable:
+def explain_history(spark: SparkSession, model: str, shards: list[str], output: str, reasons: int = 4) -> PlainTable:
     """Store for each client the history features that raised its default score most."""
     saved = load_model(spark, model)
     bundle = Bundle.from_model(saved.model)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.errors import LoanloomError
 from loanloom.queries import datasets, deliveries, evaluation, features, steps, streams, training
-from loanloom.sources.stored import write_table
+from loanloom.sources.plain import write_table
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loanloom.operators import drift, narrowing, profiling, sampling, screening
 from loanloom.operators.columns import feature_cells, feature_columns, union_by_name
-from loanloom.operators.features import client_features
 from loanloom.plans import datasets as jobs
 from loanloom.queries.tables import Tables
 
@@ -38,15 +37,8 @@ def overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparsity, range, fractions and 16-bit overflow of every history feature."""
-    features = client_features(Tables(spark, data_dir).read("loan_history"))
-    return profiling.profile_columns(features, feature_columns(features)).select(
-        F.col("column_name").alias("feature"),
-        F.col("nonzero_cells").alias("nonzero_clients"),
-        "min_value",
-        "max_value",
-        "has_fraction",
-        profiling.overflows().alias("overflows"),
-    )
+    profile = screening.profile_features(Tables(spark, data_dir).read("loan_history"))
+    return profile.withColumn("overflows", profiling.exceeds())
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,4 +131,4 @@ def refresh_changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.append_shards(spark, shards, folder)
     store = jobs.refresh_features(spark, shards, tables.path("loan_feed"), folder)
     touched = tables.read("loan_feed").where(names_a_loan()).select("id").distinct()
-    return nonzero_features(store.features(touched))
+    return store.nonzero_features(touched)

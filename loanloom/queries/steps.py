@@ -12,7 +12,7 @@ from loanloom.operators.vocabulary import fit_vocabulary
 from loanloom.queries.tables import Tables
 from loanloom.sources.deliveries import read_shards
 from loanloom.sources.label_files import read_labels
-from loanloom.sources.stored import write_table
+from loanloom.sources.plain import write_table
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.layout import STANDARD_LAYOUT
 from loanloom.models.bundle import Bundle
-from loanloom.operators.columns import nonzero_features
-from loanloom.operators.vocabulary import fit_vocabulary
+from loanloom.operators.vocabulary import observed_codes
 from loanloom.queries.tables import Tables
 from loanloom.queries.training import saved_bundle
 from loanloom.sources.feature_store import FeatureStore
@@ -41,7 +41,7 @@ def _backfill(table: DataFrame, start: Callable[[DataFrame, str], StreamingQuery
 def stream_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's non-zero features, after the history has arrived a few shards at a time."""
     store = _backfill(Tables(spark, data_dir).read("loan_history"), clients.maintain_features, F.col("shard"))
-    return nonzero_features(FeatureStore(spark, store).features())
+    return FeatureStore(spark, store).nonzero_features()
 
 
 def stream_rescore_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def stream_feed_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unseen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in the feed that the training history never had."""
     tables = Tables(spark, data_dir)
-    watch = partial(feed.watch_unseen_codes, vocabulary=fit_vocabulary(tables.loans()))
+    loans = tables.loans()
+    watch = partial(feed.watch_unseen_codes, known=observed_codes(loans), attributes=STANDARD_LAYOUT.attributes(loans))
     return read_table(spark, _backfill(tables.read("loan_feed"), watch))
 
 

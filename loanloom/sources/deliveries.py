@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,28 +15,67 @@ from loanloom.errors import StorageError
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
 from loanloom.operators.columns import union_by_name
 from loanloom.session import concurrently
-from loanloom.sources.files import list_names
-from loanloom.sources.stored import StoredTable, read_table
+from loanloom.sources.files import canonical, data_files, list_names, parquet_columns
+from loanloom.sources.stored import PANDAS_INDEX, open_table, read_table
+
+# The note in which a job lists the columns that it has added to a history.
+BOOKKEEPING = "bookkeeping"
 
 
 def read_shards(spark: SparkSession, paths: Sequence[str], layout: HistoryLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Read Parquet files, folders or stored tables as one history, after checking the columns of each.
+    """Read Parquet files, folders or the library's tables as one history, after checking the columns of every file.
 
-    Shards with the same schema share one scan, so the plan grows with the number of schemas and
-    not of shards. Columns are matched by name and differing integer widths are widened.
+    Files with the same schema share one scan, so the plan grows with the number of schemas and not of
+    shards. Columns are matched by name and differing number types are widened. The columns that one of
+    the library's jobs noted as its ``bookkeeping`` are left out, as they are no attributes.
     """
     if not paths:
         raise StorageError("no history shards were given")
-    scans = defaultdict(dict)
-    for path, shard in zip(paths, concurrently(spark, partial(read_table, spark), paths)):
-        layout.check(shard, path)
-        scans[path if StoredTable(spark, path).exists else shard.schema][path] = shard
-    return union_by_name([_scan_together(alike) for alike in scans.values()])
+    alike: dict[_Scan, list[str]] = defaultdict(list)
+    for found in concurrently(spark, partial(_find_shards, spark), paths):
+        for scan, name in found:
+            alike[scan].append(name)
+    tables = [scan.read(spark, names) for scan, names in alike.items()]
+    for table, names in zip(tables, alike.values(), strict=True):
+        layout.check(table, names[0])
+    return union_by_name(tables)
+
+
+class _Scan(NamedTuple):
+    """What shards must share to be read together.
+
+    ``columns`` is the schema in their footers, and None for one of the library's tables. ``base`` is
+    that table, or the folder below which subfolders hold the values of further columns.
+    """
+
+    columns: str | None
+    base: str | None
+    bookkeeping: tuple[str, ...]
+
+    def read(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        reader = spark.read.option("basePath", self.base) if self.base else spark.read
+        rows = reader.parquet(*names) if self.columns else read_table(spark, self.base)
+        return rows.drop(PANDAS_INDEX, *self.bookkeeping)
+
+
+def _find_shards(spark: SparkSession, path: str) -> list[tuple[_Scan, str]]:
+    """The library's table at ``path``, or else every file there, each with the scan that can read it."""
+    folder = canonical(spark, path)
+    parent, _, name = folder.rpartition("/")
+    table = open_table(spark, folder)
+    owner = open_table(spark, parent) if "=" in name and not table.exists else table
+    bookkeeping = tuple(owner.notes.get(BOOKKEEPING, ()))
+    if table.exists:
+        return [(_Scan(None, folder, bookkeeping), path)]
 
+    def base_of(file: str) -> str | None:
+        below = file.partition(f"{urlsplit(folder).path}/")[2]
+        return folder if "=" in below.rpartition("/")[0] else None
 
-def _scan_together(shards: Mapping[str, DataFrame]) -> DataFrame:
-    first, *others = shards.values()
-    return first.sparkSession.read.schema(first.schema).parquet(*shards) if others else first
+    files = data_files(spark, path)
+    if not files:
+        raise StorageError(f"{path} holds no Parquet file")
+    return [(_Scan(parquet_columns(spark, file), base_of(file), bookkeeping), file) for file in files]
 
 
 def write_shards(table: DataFrame, folder: str, by: str = "shard") -> list[str]:

@@ -8,8 +8,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.errors import StorageError
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
-from loanloom.operators.features import wide_features
+from loanloom.operators.features import long_features, wide_features
 from loanloom.operators.totals import add_totals, client_totals
 from loanloom.operators.vocabulary import Vocabulary, fit_vocabulary
 from loanloom.session import concurrently
@@ -22,19 +23,23 @@ class FeatureStore:
     """One row per client, holding the numerators and denominators of its features.
 
     Storing those client totals instead of their quotients lets new loans be added without reading
-    old ones. The vocabulary is committed together with the rows; a new value takes the next slot,
-    and is 0 for every client whose row was written before it.
+    old ones. The vocabulary and the layout are committed together with the rows; a new value takes the
+    next slot, and is 0 for every client whose row was written before it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        layout: HistoryLayout = STANDARD_LAYOUT,
+        layout: HistoryLayout | None = None,
         before_commit: Callable[[Record], None] | None = None,
     ):
+        """Without a ``layout``, the store keeps the one that it was started with, or takes the standard one."""
         self.table = StoredTable(spark, folder, ["id"], before_commit)
-        self.layout = layout
+        stored = HistoryLayout.from_json(self.table.notes["layout"]) if self.table.exists else None
+        if stored and layout and stored != layout:
+            raise StorageError(f"{folder} was built with another layout: {stored.to_json()}")
+        self.layout = stored or layout or STANDARD_LAYOUT
 
     def totals(self, clients: DataFrame | None = None) -> DataFrame:
         """The totals of all or some clients, with ``deliveries``: how many additions each row is made of."""
@@ -44,6 +49,10 @@ class FeatureStore:
         """The wide features of all or some clients, equal to those built from all the loans at once."""
         return wide_features(self.totals(clients), self._vocabulary(), self.layout)
 
+    def nonzero_features(self, clients: DataFrame | None = None) -> DataFrame:
+        """The same features in long form, which suits any number of values."""
+        return long_features(self.totals(clients), self._vocabulary(), self.layout)
+
     def add_loans(self, history: DataFrame, notes: Record) -> None:
         """Add further loans to their clients' rows, in one commit that also carries ``notes``."""
         vocabulary = self._extended_by([history])[0]
@@ -61,7 +70,10 @@ class FeatureStore:
         """Rebuild the ``clients`` (distinct ids) from ``history``, all their loans. One without any is deleted."""
         held = self.totals(clients).select(F.posexplode("term_rows").alias("slot", "rows"))
         vocabulary = self._extended_by([history])[0].reduced(dict(held.groupBy("slot").sum("rows").collect()))
-        self.table.upsert(self._totals_of(history, vocabulary), clients, {"vocabulary": vocabulary.to_json()})
+        self.table.upsert(self._totals_of(history, vocabulary), clients, self._notes(vocabulary))
+
+    def _notes(self, vocabulary: Vocabulary) -> Record:
+        return {"vocabulary": vocabulary.to_json(), "layout": self.layout.to_json()}
 
     def _vocabulary(self) -> Vocabulary:
         return Vocabulary.from_json(self.table.notes["vocabulary"])
@@ -74,7 +86,7 @@ class FeatureStore:
 
     def _add_totals(self, totals: DataFrame, clients: DataFrame, vocabulary: Vocabulary, notes: Record) -> None:
         rows = add_totals(totals, self.totals(clients)) if self.table.exists else totals
-        self.table.upsert(rows, notes={**notes, "vocabulary": vocabulary.to_json()})
+        self.table.upsert(rows, notes=notes | self._notes(vocabulary))
 
     def _totals_of(self, history: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return client_totals(history, vocabulary, self.layout).withColumn("deliveries", F.lit(1).cast("bigint"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -52,6 +54,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise StorageError(f"{target} was written by another job in the meantime")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. This is only for one that the running process made itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The sorted paths of the files that Spark's readers find at or under ``path``."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
+    return sorted(map(unquote, found))
+
+
+def parquet_columns(spark: SparkSession, path: str) -> str:
+    """The schema in a Parquet file's footer, as text. Reading it needs no Spark job."""
+    hadoop = getattr(spark._jvm, "org.apache.parquet.hadoop")
+    file = hadoop.util.HadoopInputFile.fromPath(_locate(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(hadoop.ParquetFileReader.open(file)) as reader:
+        return reader.getFileMetaData().getSchema().toString()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file that is not blank, without any byte order mark. The file may be compressed."""
+    file_system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, io = codecs(spark._jsc.hadoopConfiguration()).getCodec(location), spark._jvm.java.io
+    with closing(file_system.open(location)) as stream:
+        reader = io.BufferedReader(io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        return next((line for line in iter(reader.readLine, None) if line.strip()), "").removeprefix("\ufeff")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside ``parent`` that is removed again when the application ends."""
     folder = f"{parent.rstrip('/')}/{unique_name('loanloom')}"

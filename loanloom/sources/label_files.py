@@ -1,25 +1,84 @@
-"""Label files: CSV with the header ``id,flag``."""
+"""Label files: CSV with a header that names ``id``, ``flag`` and any further columns, in any order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+from collections import defaultdict
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from loanloom.errors import StorageError
+from loanloom.functions.sql import column
+from loanloom.operators.columns import columns_except, require_columns, union_by_name
 from loanloom.operators.skew import broadcast_if_small
+from loanloom.session import concurrently
+from loanloom.sources.files import data_files, first_line
 from loanloom.sources.scratch import materialize
 
-LABEL_SCHEMA = "id bigint, flag tinyint"
+LABEL_TYPES = {"id": "bigint", "flag": "tinyint"}
+# How exports spell a missing value, besides leaving the field empty.
+MISSING_SPELLINGS = ("", "NA", "N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
 UTC_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Read clean label files. A wrong header or a malformed line fails the job that reads it."""
-    return spark.read.csv(path, schema=LABEL_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
+    """Read clean label files, matching columns by each file's own header. A nameless column is left out.
+
+    ``id`` and ``flag`` are declared as whole numbers, which may be written like ``1.0``. A further
+    column is bigint or double if all its values are, and else text. A file without ``id`` or ``flag``
+    is named at once, and a malformed line fails the job that reads it.
+    """
+    names, alike = data_files(spark, path), defaultdict(list)
+    for name, header in zip(names, concurrently(spark, partial(first_line, spark), names), strict=True):
+        if header:
+            alike[header].append(name)
+    if not alike:
+        raise StorageError(f"{path} holds no label file")
+    return _with_inferred_types(union_by_name([_read_alike(spark, *group) for group in alike.items()]))
+
+
+def _read_alike(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
+    """The files that have this header, with ``id`` and ``flag`` as numbers and the other fields as text."""
+    names = [name.strip() for name in next(csv.reader([header]))]
+    schema = StructType([StructField(name or f"_unnamed_{at}", StringType()) for at, name in enumerate(names)])
+    fields = spark.read.csv(files, schema=schema, header=True, escape='"', mode="FAILFAST")
+    require_columns(fields, LABEL_TYPES, files[0])
+
+    def parsed(name: str) -> Column:
+        text = F.when(~F.trim(column(name)).isin(*MISSING_SPELLINGS), column(name))
+        if name not in LABEL_TYPES:
+            return text.alias(name)
+        complaint = F.concat("_metadata.file_path", F.lit(f" has the unusable {name} "), text)
+        number = F.coalesce(_whole_number(text, LABEL_TYPES[name]), F.raise_error(complaint))
+        return F.when(text.isNotNull(), number).alias(name)
+
+    return fields.select(*map(parsed, dict.fromkeys([*LABEL_TYPES, *filter(None, names)])))
+
+
+def _whole_number(text: Column, kind: str) -> Column:
+    return F.regexp_replace(text, r"\.0*\s*$", "").try_cast(kind)
+
+
+def _with_inferred_types(labels: DataFrame) -> DataFrame:
+    further = columns_except(labels, LABEL_TYPES)
+    if not further:
+        return labels
+
+    def narrowest(name: str) -> Column:
+        filled = F.count(column(name))
+        fits = (F.when(F.count(column(name).try_cast(kind)) == filled, kind) for kind in ("bigint", "double"))
+        return F.coalesce(*fits, F.lit("string"))
+
+    kinds = labels.agg(*map(narrowest, further)).first()
+    return labels.select(*LABEL_TYPES, *(column(name).cast(kind) for name, kind in zip(further, kinds, strict=True)))
 
 
 def write_labels(labels: DataFrame, path: str) -> str:
-    """Write ``id`` and ``flag`` as new CSV files that ``read_labels`` accepts, and return the path."""
-    labels.select("id", "flag").write.csv(path, header=True)
+    """Write all columns as new CSV files that ``read_labels`` accepts, and return the path."""
+    labels.write.csv(path, header=True, escape='"')
     return path
 
 

@@ -1,36 +1,43 @@
-"""Parquet tables that change all at once or not at all.
+"""Keyed Parquet tables that take upserts, all at once or not at all.
 
-Every change writes new Parquet files into a folder of their own and then commits by appending one
-record to ``_commits``. A job that stops before that leaves the previous table in force, and no
-change removes a file that a reader might be using. A table has one writer at a time.
+Every change writes new files into a folder of its own, split by a bucket of the key, and commits by
+appending one record to ``_commits``. A job that stops before that leaves the previous table in force,
+and no change removes a file that a reader might be using. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loanloom.errors import StorageError
-from loanloom.operators.skew import broadcast_if_small
+from loanloom.functions.sql import column
+from loanloom.operators.skew import balanced_join
 from loanloom.sources.files import Journal, Record, list_names, unique_name
+from loanloom.sources.plain import PlainTable
+from loanloom.sources.scratch import small_table
 
 # The row numbers that pandas writes beside the data. They must not be mistaken for a feature.
 PANDAS_INDEX = "__index_level_0__"
+BUCKETS_SETTING = "spark.loanloom.tableBuckets"
+DEFAULT_BUCKETS = 8
 MAX_LAYERS = 16
 LAYER = StructField("_layer", IntegerType())
+BUCKET = "_bucket"
 
 
 class StoredTable:
-    """A table in ``folder``: a base, and on top of it one layer for each upsert by ``keys``.
+    """A table in ``folder``. Each bucket has a base, and on top of it a layer for each upsert that touched it.
 
-    A commit can carry ``notes``, such as the deliveries already loaded. They change together with
-    the rows, which is what lets a restarted job tell what is left to do.
+    The number of buckets is taken from ``spark.loanloom.tableBuckets`` when the table is started.
 
-    ``before_commit`` is called with the notes once a change's files are written. It can veto the
-    change by raising.
+    A commit can carry ``notes``, such as the deliveries already loaded. They change together with
+    the rows, which is what lets a restarted job tell what is left to do. ``before_commit`` is called
+    with them once a change's files are written, and can veto the change by raising.
     """
 
     def __init__(
@@ -56,70 +63,58 @@ class StoredTable:
         """The notes in force."""
         return self._state["notes"] if self.exists else {}
 
-    @property
-    def location(self) -> str:
-        """The plain Parquet folder that holds the whole table, for readers outside this library."""
-        base, *upserts = self._state["layers"]
-        if upserts:
-            raise StorageError(f"{self.folder} has upserts on top of its base; compact it first")
-        return self._path(base["rows"])
-
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: those of each layer whose key no later layer replaces or deletes.
-
-        With ``keys``, a table of distinct keys, the other rows are discarded before anything else.
-        """
-        base, *upserts = self._state["layers"]
-        schema = self._schema
-        rows = self._scan([base["rows"]], schema)
-        if upserts:
-            upserted = self._scan([layer["rows"] for layer in upserts], [*schema, LAYER])
-            rows = rows.withColumn(LAYER.name, F.lit(0)).unionByName(upserted)
-        if keys is not None:
-            rows = rows.join(broadcast_if_small(keys), self.keys, "left_semi")
-        if upserts:
-            # Too many to broadcast, these keys stay unaggregated so that Spark can split a skewed join.
-            changes = self._scan([name for layer in upserts for name in layer.values()], [*self._key_schema, LAYER])
-            is_later = [*(rows[key] == changes[key] for key in self.keys), rows[LAYER.name] < changes[LAYER.name]]
-            rows = rows.join(broadcast_if_small(changes), is_later, "left_anti")
-        return rows if rows.columns == schema.names else rows.to(schema)
-
-    def replace(self, rows: DataFrame, notes: Record | None = None, partition_by: Sequence[str] = ()) -> None:
+        """The current rows. With ``keys``, a table of distinct keys, only theirs, read from only their buckets."""
+        if keys is None:
+            return self._read(range(self._state["buckets"]))
+        keys = keys.to(self._key_schema)
+        touched = keys.select(self._bucket(self._state)).distinct().collect()
+        return self._read({bucket for (bucket,) in touched}, keys)
+
+    def replace(self, rows: DataFrame, notes: Record | None = None) -> None:
         """Make ``rows`` the whole table, and ``notes`` all its notes."""
-        self._commit([{"rows": self._write(rows, partition_by)}], rows.schema, notes or {})
+        if not self.keys:
+            raise StorageError(f"{self.folder} was opened without the keys to store rows by")
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        state = {"keys": self.keys, "buckets": buckets, "layer": 0, "notes": notes or {}}
+        self._commit(state, [self._write(rows, "base", state)], rows.schema)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, notes: Record | None = None) -> None:
         """Remove the keys in ``deleted``, then put ``rows`` in place of all rows with their keys.
 
-        Only the change is written, until ``MAX_LAYERS`` have piled up and are compacted. A null key
+        Only the change is written, until a bucket has ``MAX_LAYERS`` and is compacted. A null key
         matches nothing, and a new column is null in earlier rows. ``notes`` join the earlier ones.
         """
-        if not self.keys:
-            raise StorageError(f"{self.folder} was opened without the keys to upsert by")
         if not self.exists:
             self.replace(rows, notes)
             return
-        if len(self._state["layers"]) >= MAX_LAYERS:
-            self.compact()
-        layers = self._state["layers"]
-        number = {LAYER.name: F.lit(len(layers))}
         known = self._schema
         schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
-        layer = {"rows": self._write(rows.to(schema).withColumns(number))}
+        state = self._state | {"layer": self._state["layer"] + 1, "notes": self.notes | (notes or {})}
+        number = {LAYER.name: F.lit(state["layer"])}
+        parts = [*state["parts"], self._write(rows.to(schema).withColumns(number), "rows", state)]
         if deleted is not None:
-            layer["deleted"] = self._write(deleted.to(self._key_schema).withColumns(number))
-        self._commit([*layers, layer], schema, self.notes | (notes or {}))
-
-    def compact(self) -> None:
-        """Fold the upserts into a new base, which makes reading a plain scan again."""
-        if len(self._state["layers"]) > 1:
-            self.replace(self.read(), self.notes)
+            parts.append(self._write(deleted.to(self._key_schema).withColumns(number), "deleted", state))
+        self._commit(state, parts, schema)
+        layers = Counter(bucket for part in parts for bucket in part["buckets"])
+        self.compact([bucket for bucket, count in layers.items() if count > MAX_LAYERS])
+
+    def compact(self, buckets: Collection[int] | None = None) -> None:
+        """Fold the upserts of some or all buckets into a new base, which makes reading them a plain scan again."""
+        state = self._state
+        due = {bucket for part in state["parts"] if part["kind"] != "base" for bucket in part["buckets"]}
+        due = due if buckets is None else due.intersection(buckets)
+        if due:
+            others = [part | {"buckets": sorted(set(part["buckets"]) - due)} for part in state["parts"]]
+            self._commit(state, [*others, self._write(self._read(due), "base", state)], self._schema)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped jobs, for the owner's retention policy to clear."""
-        used = {name for layer in self._state["layers"] for name in layer.values()}
-        names = list_names(self.spark, self.folder)
-        return [self._path(name) for name in names if name.startswith("data-") and name not in used]
+        used = {part["name"]: part for part in self._state["parts"]}
+        unused = [name for name in list_names(self.spark, self.folder) if name.startswith("data-") and name not in used]
+        for name, part in used.items():
+            unused += [f"{name}/{BUCKET}={bucket}" for bucket in part["written"] if bucket not in part["buckets"]]
+        return [f"{self.folder}/{name}" for name in unused]
 
     @property
     def _state(self) -> Record:
@@ -135,35 +130,59 @@ class StoredTable:
     def _key_schema(self) -> StructType:
         return StructType([field for field in self._schema if field.name in self.keys])
 
-    def _scan(self, names: Iterable[str], fields: Iterable[StructField]) -> DataFrame:
-        return self.spark.read.schema(StructType(list(fields))).parquet(*map(self._path, names))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+    def _bucket(self, state: Record) -> Column:
+        return F.pmod(F.xxhash64(*map(column, self.keys)), F.lit(state["buckets"])).alias(BUCKET)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _read(self, buckets: Collection[int], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of each layer whose key no later layer replaces or deletes."""
+        schema = self._schema
+        base, upserted, deleted = (self._paths(kind, buckets) for kind in ("base", "rows", "deleted"))
+        rows = stored = self._scan(base + upserted, [*schema, LAYER])
+        if keys is not None:
+            rows = balanced_join(rows, keys, self.keys, "left_semi")
+        if upserted or deleted:
+            changes = self._scan(upserted + deleted, [*self._key_schema, LAYER])
+            latest = changes.groupBy(*self.keys).agg(F.max(LAYER.name).alias("_latest"))
+            rows = balanced_join(rows, latest, self.keys, "left", key_source=stored)
+            rows = rows.where(F.col("_latest").isNull() | (F.col(LAYER.name) == F.col("_latest")))
+        return rows.to(schema)
+
+    def _paths(self, kind: str, buckets: Collection[int]) -> list[str]:
+        names = []
+        for part in self._state["parts"]:
+            chosen = [bucket for bucket in part["buckets"] if part["kind"] == kind and bucket in buckets]
+            names += [part["name"]] if chosen == part["written"] else [f"{part['name']}/{BUCKET}={b}" for b in chosen]
+        return [f"{self.folder}/{name}" for name in names]
+
+    def _scan(self, paths: Sequence[str], fields: Iterable[StructField]) -> DataFrame:
+        schema = StructType(list(fields))
+        if not paths:
+            return small_table(self.spark, [], schema.toDDL())
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, kind: str, state: Record) -> Record:
         name = unique_name("data")
-        rows.write.parquet(self._path(name), partitionBy=list(partition_by) or None)
-        return name
-
-    def _commit(self, layers: list[Record], schema: StructType, notes: Record) -> None:
+        # Rebalancing gives few files for each bucket, and splits one that a hot or null key has swollen.
+        bucketed = rows.select("*", self._bucket(state)).hint("rebalance", BUCKET)
+        bucketed.write.parquet(f"{self.folder}/{name}", partitionBy=BUCKET)
+        entries = list_names(self.spark, f"{self.folder}/{name}")
+        written = sorted(int(entry.removeprefix(f"{BUCKET}=")) for entry in entries if entry.startswith(BUCKET))
+        return {"name": name, "kind": kind, "written": written, "buckets": written}
+
+    def _commit(self, state: Record, parts: list[Record], schema: StructType) -> None:
         if self._before_commit:
-            self._before_commit(notes)
-        self._journal.append(
-            {"layers": layers, "keys": self.keys, "notes": notes, "schema": schema.toNullable().jsonValue()}
-        )
+            self._before_commit(state["notes"])
+        in_use = [part for part in parts if part["buckets"]]
+        self._journal.append(state | {"parts": in_use, "schema": schema.toNullable().jsonValue()})
 
 
-def write_table(
-    rows: DataFrame, folder: str, notes: Record | None = None, partition_by: Sequence[str] = ()
-) -> StoredTable:
-    """Store ``rows`` as Parquet in ``folder``, replacing any earlier table there."""
-    table = StoredTable(rows.sparkSession, folder)
-    table.replace(rows, notes, partition_by)
-    return table
+def open_table(spark: SparkSession, path: str) -> StoredTable | PlainTable:
+    """The table that a job of this library has put at ``path``. Unless there is one, it does not ``exist``."""
+    stored = StoredTable(spark, path)
+    return stored if stored.exists else PlainTable(spark, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table, or a plain Parquet file or folder."""
-    table = StoredTable(spark, path)
+    """Read a table of this library, or any Parquet file or folder."""
+    table = open_table(spark, path)
     return table.read() if table.exists else spark.read.parquet(path).drop(PANDAS_INDEX)

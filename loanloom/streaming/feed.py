@@ -1,11 +1,13 @@
 """Streams over the loan feed.
 
 Messages come weeks late and more than once, and none may be lost. So these queries set no
-watermark: they remember each ``update_id`` in Spark's state store and correct stored rows at any age.
+watermark: they remember each ``update_id`` and correct stored rows at any age.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +17,11 @@ from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
 from loanloom.operators.codes import explode_codes
 from loanloom.operators.columns import invert_flags
 from loanloom.operators.feed import LOAN_KEY, is_withdrawal, names_a_loan, winning_updates
-from loanloom.operators.vocabulary import Vocabulary
-from loanloom.sources.scratch import small_table
+from loanloom.operators.skew import broadcast_if_small
+from loanloom.sources.files import Record
+from loanloom.sources.scratch import materialize
 from loanloom.sources.stored import StoredTable
-from loanloom.streaming.runner import first_deliveries, start_merges
+from loanloom.streaming.runner import first_deliveries, merge_into, not_seen_before, start_commits, start_merges
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 TERM = ["attribute", "code"]
@@ -27,15 +30,17 @@ TERM = ["attribute", "code"]
 def maintain_current_loans(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep each reported loan's winning update, and the number of its ``updates``.
 
-    A withdrawn loan keeps its row, so that an older update arriving later cannot revive it.
+    A withdrawn loan keeps its row, so that an older update arriving later cannot revive it. Of the
+    other messages only the ids are remembered.
     """
-    updates = first_deliveries(feed.where(names_a_loan()), ["update_id"])
-    return start_merges(
-        updates.withColumns({"withdrawn": is_withdrawal(), "updates": F.lit(1)}),
-        StoredTable(feed.sparkSession, output, LOAN_KEY),
-        lambda rows: winning_updates(rows, summed=["updates"]),
-        interval,
-    )
+    table = StoredTable(feed.sparkSession, output, LOAN_KEY)
+    seen = StoredTable(feed.sparkSession, f"{output}/_seen", ["update_id"])
+
+    def add_batch(batch: DataFrame, notes: Record) -> None:
+        updates = not_seen_before(seen, batch, notes).withColumns({"withdrawn": is_withdrawal(), "updates": F.lit(1)})
+        merge_into(table, updates, lambda rows: winning_updates(rows, summed=["updates"]), notes)
+
+    return start_commits(feed.where(names_a_loan()), table, add_batch, interval)
 
 
 def maintain_daily_quality(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -63,25 +68,23 @@ def maintain_daily_quality(feed: DataFrame, output: str, interval: str | None =
 def watch_unseen_codes(
     feed: DataFrame,
     output: str,
-    vocabulary: Vocabulary,
+    known: DataFrame,
+    attributes: Sequence[str],
     interval: str | None = None,
     layout: HistoryLayout = STANDARD_LAYOUT,
 ) -> StreamingQuery:
-    """Keep the values that the feed has and the vocabulary lacks, with how often and when they came.
+    """Keep the values of the ``attributes`` that the feed has and ``known`` lacks, with how often and when they came.
 
-    Known values are dropped before any shuffle, so only the rare unseen ones take up state. The
-    vocabulary that is broadcast for this has a checked size.
+    ``known`` is a table of any size with ``attribute`` and ``code``. Its values are dropped before the
+    stream keeps any state, so only the rare unseen ones take some up.
     """
-    attributes = [name for name in vocabulary.attributes if name in feed.columns]
+    attributes = [name for name in attributes if name in feed.columns]
     reports = invert_flags(feed.where(F.col("id").isNotNull() & ~is_withdrawal()), layout.flags)
-    positions = {name: position for position, name in enumerate(attributes)}
-    known = [(positions.get(term.attribute), term.code) for term in vocabulary.terms]
-    known_cells = small_table(feed.sparkSession, known, f"position int, code {vocabulary.code_type}")
     unseen = (
-        explode_codes(reports, attributes, ["update_id", "received_at"], vocabulary.code_type)
+        explode_codes(reports, attributes, ["update_id", "received_at"], dict(known.dtypes)["code"])
         .where(F.col("code").isNotNull())
-        .join(F.broadcast(known_cells), ["position", "code"], "left_anti")
         .select("update_id", name_at(attributes, "position").alias("attribute"), "code", "received_at")
+        .join(broadcast_if_small(materialize(known.select(*TERM))), TERM, "left_anti")
     )
     sightings = first_deliveries(unseen, ["update_id", *TERM]).withColumns(
         {"updates": F.lit(1), "first_received_at": F.col("received_at"), "last_received_at": F.col("received_at")}

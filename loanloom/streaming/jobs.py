@@ -57,7 +57,10 @@ def stream_feed_quality(spark: SparkSession, arrivals: Arrivals, output: str) ->
 
 def stream_unseen_codes(spark: SparkSession, arrivals: Arrivals, vocabulary: str, output: str) -> StreamingQuery:
     """Watch the loan feed for values that a saved vocabulary lacks."""
-    return feed.watch_unseen_codes(arrivals.read(spark), output, load_vocabulary(spark, vocabulary), arrivals.interval)
+    saved = load_vocabulary(spark, vocabulary)
+    return feed.watch_unseen_codes(
+        arrivals.read(spark), output, saved.to_table(spark), saved.attributes, arrivals.interval
+    )
 
 
 def stream_model_quality(spark: SparkSession, arrivals: Arrivals, labels: str, output: str) -> StreamingQuery:

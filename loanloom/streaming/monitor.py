@@ -10,7 +10,7 @@ from loanloom.functions.scores import case_loss, is_probability, period_start
 from loanloom.operators.labels import client_labels
 from loanloom.operators.skew import join_lookup
 from loanloom.sources.files import Record
-from loanloom.sources.scratch import materialize
+from loanloom.sources.scratch import scratch_path
 from loanloom.sources.stored import StoredTable
 from loanloom.streaming.runner import merge_into, start_commits
 
@@ -21,14 +21,16 @@ SUMS = ["scorings", "invalid_scores", "score_sum", "cases", "defaults", "loss_su
 def monitor_models(scores: DataFrame, output: str, labels: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each model's weekly counts, ``mean_score`` and ``log_loss``, correcting a week for late scores.
 
-    The stored sums are the only state. The labels are joined batch by batch and not in the
-    streaming plan, where a client with very many scores could not be split off.
+    The stored sums are the only state. Each batch reads the labels in its clients' buckets. They are
+    not joined in the streaming plan, where a client with very many scores could not be split off.
     """
-    outcomes = materialize(client_labels(labels))
+    outcomes = StoredTable(scores.sparkSession, scratch_path(scores.sparkSession, "labels"), ["id"])
+    outcomes.replace(client_labels(labels))
     table = StoredTable(scores.sparkSession, output, WEEK_KEY)
 
     def add_batch(batch: DataFrame, notes: Record) -> None:
-        merge_into(table, _tallies(join_lookup(batch, outcomes, "id", "left")), _sum_by_week, notes)
+        theirs = outcomes.read(batch.select("id").distinct())
+        merge_into(table, _tallies(join_lookup(batch, theirs, "id", "left")), _sum_by_week, notes)
 
     return start_commits(scores, table, add_batch, interval)
 

@@ -89,6 +89,19 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def not_seen_before(seen: StoredTable, batch: DataFrame, notes: Record) -> DataFrame:
+    """``first_deliveries`` for a batch of wide rows, which would fill the state store: only their keys are kept.
+
+    ``seen`` holds the batch that first brought each key, so a repeated batch gets the same rows again.
+    """
+    rows = checkpointed(batch.dropDuplicates(seen.keys))
+    if seen.exists:
+        earlier = seen.read(rows.select(*seen.keys)).where(F.col("batch") < notes["batch"])
+        rows = checkpointed(rows.join(earlier, seen.keys, "left_anti"))
+    seen.upsert(rows.select(*seen.keys, F.lit(notes["batch"]).cast("bigint").alias("batch")))
+    return rows
+
+
 def deliver_in_batches(table: DataFrame, inbox: str, batch: Column) -> Iterator[str]:
     """Backfill a stream from a table: each step puts the rows of the next ``batch`` number into ``inbox``."""
     staged = write_shards(table.withColumn("batch", batch), scratch_path(table.sparkSession, "backfill"), by="batch")

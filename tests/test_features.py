@@ -144,7 +144,28 @@ def test_required_columns_are_checked(history):
 
 def test_shuffles_do_not_grow_with_the_columns(spark, history, small_dir):
     full = client_features(spark.read.parquet(f"{small_dir}/loan_history.parquet"))
-    assert plan_of(full).count("Exchange") == plan_of(client_features(history, layout=LAYOUT)).count("Exchange") == 2
+    assert plan_of(full).count("Exchange") == plan_of(client_features(history, layout=LAYOUT)).count("Exchange") == 1
+
+
+def test_the_history_is_scanned_once_and_meets_the_labels_in_a_join_that_can_spill(spark, small_dir):
+    history, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("loan_history", "default_labels"))
+    plan = plan_of(client_features(history, labels))
+    assert (plan.count("FileScan"), plan.count("SortMergeJoin")) == (2, 1)
+    assert "HashJoin" not in plan and "Broadcast" not in plan
+
+
+def test_every_column_without_a_role_is_an_attribute(history):
+    names = ["side", "delivery", "update_id"]
+    wide = client_features(history.withColumns(dict.fromkeys([*names, "shard"], F.lit(1))), layout=LAYOUT)
+    assert set(wide.columns) - {"id", *FEATURES} == {f"{name}_1_{ending}" for name in names for ending in "xy"}
+
+
+def test_further_label_columns_stay_unless_they_clash(spark, history, vocabulary):
+    labels = make(spark, "flag int, loan_rows string, id int", (1, "own", 2))
+    wide = client_features(history, labels, vocabulary, LAYOUT)
+    assert rows_of(wide.select("id", *wide.columns[-2:])) == [(2, "own", 1)]
+    with pytest.raises(SchemaError, match="clash.*Total_Weight"):
+        client_features(history, labels.withColumnRenamed("loan_rows", "Total_Weight"), vocabulary, LAYOUT)
 
 
 def test_the_sums_of_indicators_stay_small_enough_to_be_fused(spark, small_dir, capsys):

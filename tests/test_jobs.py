@@ -1,18 +1,25 @@
 """What the data jobs leave in storage, and what happens when they are stopped or repeated."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.errors import SchemaError
+from loanloom.errors import SchemaError, StorageError
+from loanloom.layout import HistoryLayout
 from loanloom.operators.features import client_features
 from loanloom.operators.feed import apply_updates, winning_updates
 from loanloom.plans import datasets, features, ingest
+from loanloom.queries import deliveries_sql
 from loanloom.queries.tables import Tables
+from loanloom.sources.deliveries import read_shards
 from loanloom.sources.feature_store import FeatureStore
 from loanloom.sources.files import canonical
 from loanloom.sources.label_files import write_labels
-from loanloom.sources.stored import StoredTable, read_table, write_table
-from tests.support import assert_same_rows, rows_of
+from loanloom.sources.plain import write_table
+from loanloom.sources.stored import read_table
+from tests.support import assert_same_rows, make, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -46,22 +53,27 @@ def test_validation_loses_and_changes_no_row(spark, tables, folder):
     assert faulty.where("id IS NULL AND rn IS NULL").first().reasons.startswith("null_id,bad_rn")
 
 
-def test_applying_the_feed_twice_changes_nothing(spark, tables, folder):
+def test_the_feed_gives_the_same_history_and_quarantine_in_any_parts_and_twice(spark, odd_dir, tables, folder):
     table = ingest.start_history_table(spark, [tables.path("loan_history")], folder("history")).folder
-    once = ingest.upsert_history(spark, tables.path("loan_feed"), table, folder("keyless")).read()
-    twice = ingest.upsert_history(spark, tables.path("loan_feed"), table, folder("keyless")).read()
-    assert_same_rows(twice, once)
-    assert_same_rows(spark.read.parquet(datasets.compact_table(spark, table)), once)
-    assert_same_rows(read_table(spark, folder("keyless")), tables.read("loan_feed").where("id IS NULL OR rn IS NULL"))
+    feed = tables.read("loan_feed")
+    for part in ("update_id % 2 = 0", "reported_at IS NOT NULL", "reported_at IS NULL", "update_id % 2 = 0"):
+        ingest.upsert_history(spark, write_table(feed.where(part), folder("part")).folder, table, folder("keyless"))
+    expected = run_sql(odd_dir, deliveries_sql.UPSERTED_HISTORY)
+    assert_same_rows(read_table(spark, table), expected)
+    assert_same_rows(read_table(spark, folder("keyless")), feed.where("id IS NULL OR rn IS NULL").distinct())
+    datasets.compact_table(spark, table)
+    assert_same_rows(spark.read.parquet(datasets.export_table(spark, table, folder("plain")).folder), expected)
+    assert "update_id" not in read_shards(spark, [table, folder("plain")]).columns
 
 
 def test_the_feature_table_ignores_sharding_and_is_reused_only_for_the_same_inputs(spark, tables, folder):
+    def build(shards):
+        return sorted(features.build_feature_table(spark, shards, labels, output, reuse=True).read().inputFiles())
+
     shards, labels, output = tables.shards(), tables.label_csv(), folder("features")
-    built = features.build_feature_table(spark, shards, labels, output, reuse=True)
-    assert features.build_feature_table(spark, shards, labels, output, reuse=True).location == built.location
-    unsharded = features.build_feature_table(spark, [tables.path("loan_history")], labels, output, reuse=True)
-    assert unsharded.location != built.location
-    assert_same_rows(unsharded.read(), built.read())
+    files, rows = build(shards), pq.read_table(output)
+    assert build(shards) == files != build([tables.path("loan_history")])
+    assert_same_rows(spark.read.parquet(output), rows)
 
 
 def test_a_missing_column_fails_before_anything_is_written(spark, tables, folder):
@@ -70,7 +82,7 @@ def test_a_missing_column_fails_before_anything_is_written(spark, tables, folder
         features.build_feature_table(spark, [tables.path("loan_history"), short], tables.label_csv(), folder("out"))
     with pytest.raises(SchemaError, match="is_zero_loans90"):
         ingest.union_deliveries(spark, {"whole": tables.path("loan_history"), "short": short}, folder("out"))
-    assert not StoredTable(spark, folder("out")).exists
+    assert not Path(folder("out")).exists()
 
 
 def test_shards_loaded_across_a_stop_equal_one_build(spark, tables, folder):
@@ -93,11 +105,23 @@ def test_a_repeated_refresh_equals_a_full_rebuild(spark, tables, folder):
     for _ in range(2):
         after = features.refresh_features(spark, history, tables.path("loan_feed"), folder("store")).features()
     merged = apply_updates(tables.read("loan_history"), winning_updates(tables.read("loan_feed")))
-    assert_same_rows(after, client_features(merged))
+    assert_same_rows(after, client_features(merged.drop("update_id")))
     assert "loan_status_77_x" in set(before.columns) - set(after.columns)
     assert "loan_status_60_x" in set(after.columns) - set(before.columns)
 
 
+def test_a_refresh_uses_the_layout_of_its_store(spark, folder):
+    layout = HistoryLayout(key="client", sequence="n", flags=("clean",), dropped=())
+    loan, message = "client long, n long, clean long", "update_id long, reported_at date, received_at date, withdrawn boolean"
+    history = write_table(make(spark, loan, (1, 1, 1), (2, 1, 1)), folder("history")).folder
+    feed = write_table(make(spark, f"{loan}, {message}", (1, 2, 0, 9, None, None, False)), folder("feed")).folder
+    features.append_shards(spark, [history], folder("store"), layout)
+    refreshed = features.refresh_features(spark, [history], feed, folder("store")).features()
+    assert rows_of(refreshed.select("id", "clean_0_y", "clean_1_y")) == [(1, 1, 1), (2, 1, 0)]
+    with pytest.raises(StorageError, match="another layout"):
+        features.append_shards(spark, [history], folder("store"))
+
+
 def test_a_saved_vocabulary_fixes_the_columns_of_new_clients(spark, tables, folder):
     features.save_vocabulary(spark, [tables.path("loan_history")], folder("vocabulary"))
     encoded = features.encode_clients(spark, [tables.path("applicant_history")], folder("vocabulary"), folder("out"))
@@ -108,16 +132,19 @@ def test_a_saved_vocabulary_fixes_the_columns_of_new_clients(spark, tables, fold
 def test_a_split_keeps_each_client_whole_on_one_side(spark, tables, folder):
     labels = write_labels(tables.read("default_labels"), folder("labels"))
     clients = datasets.split_history(spark, tables.shards(), labels, folder("split"))
-    location = StoredTable(spark, folder("split")).location
+    location = folder("split")
+    assert not {"flag", "side"} & set(read_shards(spark, [location, f"{location}/side=training"]).columns)
     for side, held_out in {"training": False, "validation": True}.items():
         written = spark.read.parquet(f"{location}/side={side}").groupBy("id", "flag").count()
         assert rows_of(written) == rows_of(clients.where(F.col("held_out") == held_out).drop("held_out"))
 
 
 def test_the_exported_matrix_is_plain_parquet_with_its_feature_names(spark, tables, folder):
-    exported = datasets.export_training_matrix(spark, tables.path("application_facts"), folder("matrix"))
+    for _ in range(2):
+        exported = datasets.export_training_matrix(spark, tables.path("application_facts"), folder("matrix"))
     names = tables.read("application_facts").columns[1:-1]
-    assert StoredTable(spark, folder("matrix")).notes == {"features": names}
-    assert spark.read.parquet(exported.location).columns == ["id", *names, "flag", "class_weight"]
+    assert exported.notes == {"features": names}
+    assert spark.read.parquet(folder("matrix")).columns == ["id", *names, "flag", "class_weight"]
+    assert pq.read_table(folder("matrix")).num_rows == tables.read("application_facts").where("flag IN (0, 1)").count()
     with pytest.raises(SchemaError, match="flag"):
         datasets.export_training_matrix(spark, tables.path("loan_history"), folder("matrix"))

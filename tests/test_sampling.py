@@ -36,6 +36,14 @@ def test_a_sample_meets_its_quotas_exactly(spark, repaid, defaults, size, expect
     assert class_counts(sample) == expected
 
 
+@pytest.mark.parametrize("ids", ["id DIV 7", "id % 2"])
+def test_quotas_are_exact_where_ids_repeat(spark, ids):
+    table = labelled(spark, 9_000, 1_000).selectExpr(f"{ids} AS id", "extra", "flag")
+    sample = sampling.stratified_sample(table, 100)
+    assert class_counts(sample) == {0: 90, 1: 10}
+    assert rows_of(sampling.stratified_sample(table.repartition(3), 100)) == rows_of(sample)
+
+
 @given(st.dictionaries(st.integers(0, 3), st.integers(1, 10**15), min_size=1), st.integers(0, 10**6))
 def test_quotas_fall_short_by_less_than_a_row_per_class(counts, size):
     quotas = sampling.proportional_quotas(counts, size)

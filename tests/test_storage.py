@@ -1,23 +1,27 @@
 """Stored tables, deliveries, label files and scratch space."""
 
+import gzip
 import os
 from contextlib import suppress
 from datetime import datetime
+from math import inf
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loanloom.errors import SchemaError, StorageError
 from loanloom.layout import HistoryLayout
-from loanloom.sources import stored
+from loanloom.sources import plain, stored
 from loanloom.sources.deliveries import fingerprint_files, read_shards
 from loanloom.sources.label_files import read_label_lines, read_labels
+from loanloom.sources.plain import PlainTable, write_table
 from loanloom.sources.scratch import CHECKPOINT_SETTING, checkpoint_folder
-from loanloom.sources.stored import StoredTable, read_table, write_table
-from tests.support import make, plan_of, rows_of, setting
+from loanloom.sources.stored import StoredTable, read_table
+from tests.support import largest_task, make, plan_of, rows_of, setting
 
 SCHEMA = "value string, key int"
 BARE_LAYOUT = HistoryLayout(flags=(), dropped=())
@@ -27,13 +31,47 @@ def stop(notes):
     raise InterruptedError
 
 
-def test_replacing_leaves_one_table_and_removes_no_file(spark, folder):
-    first = write_table(make(spark, SCHEMA, ("old", 1)), folder("t"), {"a": 1})
-    reader, old_files = first.read(), first.location
-    second = write_table(make(spark, "other double", (2.0,)), folder("t"))
-    assert rows_of(read_table(spark, folder("t"))) == rows_of(spark.read.parquet(second.location)) == [(2.0,)]
-    assert (second.notes, second.unused_folders()) == ({}, [old_files])
-    assert rows_of(reader) == [("old", 1)]
+def seen_by_other_tools(spark, path):
+    rows = rows_of(spark.read.parquet(path))
+    assert sorted(pd.read_parquet(path).itertuples(index=False, name=None)) == rows == rows_of(read_table(spark, path))
+    return rows
+
+
+def test_a_new_release_is_all_that_any_reader_finds(spark, folder):
+    write_table(make(spark, SCHEMA, ("old", 1)), folder("t"), {"a": 1})
+    second = write_table(read_table(spark, folder("t")).selectExpr("key * 2D AS other"), folder("t"))
+    assert seen_by_other_tools(spark, folder("t")) == [(2.0,)]
+    assert (second.notes, second.unused_folders()) == ({}, [])
+
+
+def test_a_stopped_release_is_never_seen_and_a_rerun_completes_it(spark, folder):
+    write_table(make(spark, SCHEMA, ("old", 1)), folder("t"))
+    with pytest.raises(InterruptedError):
+        PlainTable(spark, folder("t"), stop).replace(make(spark, SCHEMA, ("new", 1)))
+    with pytest.raises(PySparkException):
+        write_table(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(1)), folder("t"))
+    assert seen_by_other_tools(spark, folder("t")) == [("old", 1)]
+    write_table(make(spark, SCHEMA, ("new", 1)), folder("t"))
+    assert seen_by_other_tools(spark, folder("t")) == [("new", 1)]
+
+
+def test_a_release_of_an_earlier_run_is_set_aside_and_not_removed(spark, folder, monkeypatch):
+    write_table(make(spark, SCHEMA, ("old", 1)), folder("t"))
+    monkeypatch.setattr(plain, "_own_releases", set())
+    (set_aside,) = write_table(make(spark, SCHEMA, ("new", 1)), folder("t")).unused_folders()
+    assert seen_by_other_tools(spark, folder("t")) == [("new", 1)]
+    assert rows_of(read_table(spark, set_aside)) == [("old", 1)]
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_folder_with_other_files_is_refused_and_left_alone(spark, folder, published):
+    rows = make(spark, SCHEMA, ("old", 1))
+    if published:
+        write_table(rows, folder("t"))
+    rows.write.mode("append").parquet(folder("t"))
+    with pytest.raises(StorageError, match="no job of this library published"):
+        write_table(rows, folder("t"))
+    assert spark.read.parquet(folder("t")).count() == 1 + published
 
 
 def test_upserts_insert_replace_and_delete(spark, folder):
@@ -54,40 +92,70 @@ def test_an_upsert_may_bring_a_new_column(spark, folder):
     assert rows_of(table.read()) == [(None, 2, 0.5), ("a", 1, None)]
 
 
-def test_piled_up_upserts_are_compacted(spark, folder, monkeypatch):
+def test_a_one_key_batch_reads_and_compacts_one_bucket(spark, folder, monkeypatch):
+    def buckets_of(files):
+        return {path.split("/")[-2] for path in files}
+
     monkeypatch.setattr(stored, "MAX_LAYERS", 2)
-    table = StoredTable(spark, folder("t"), ["key"])
+    table, key = StoredTable(spark, folder("t"), ["key"]), make(spark, "key bigint", (7,))
+    table.replace(make(spark, SCHEMA, *(("first", number) for number in range(100))))
+    before = set(table.read().inputFiles())
     for step in range(4):
-        table.upsert(make(spark, SCHEMA, (f"v{step}", 0), ("x", step + 1)), notes={"step": step})
-    assert rows_of(table.read()) == [("v3", 0), ("x", 1), ("x", 2), ("x", 3), ("x", 4)]
-    assert table.notes == {"step": 3}
-    assert len(table.unused_folders()) == 4
+        table.upsert(make(spark, SCHEMA, (f"v{step}", 7)), notes={"step": step})
+        assert len(buckets_of(table.read(key).inputFiles())) == 1
+    assert len(buckets_of(before)) == stored.DEFAULT_BUCKETS
+    assert len(buckets_of(before ^ set(table.read().inputFiles()))) == 1
+    assert rows_of(table.read()) == [*(("first", number) for number in range(100) if number != 7), ("v3", 7)]
+    assert "Join" not in plan_of(table.read())
+    assert (table.notes, len(table.unused_folders())) == ({"step": 3}, 6)
+
+
+@pytest.mark.usefixtures("hot_keys", "plain_shuffles")
+def test_hot_and_null_keys_are_split_when_upserts_are_applied(spark, folder):
+    table = StoredTable(spark, folder("t"), ["id", "rn"])
+    keys = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", 100), setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
+        table.replace(spark.range(3_000).selectExpr(f"{keys} AS id", f"{keys} AS rn"))
+        table.upsert(make(spark, "id int, rn int", (-1, 1)), deleted=make(spark, "id int, rn int", (1, 1), (4, 4)))
+        assert table.read().count() == 2_999
+        assert largest_task(table.read()) < 1_000
 
 
 def test_a_stop_leaves_the_old_table(spark, folder):
-    write_table(make(spark, SCHEMA, ("old", 1)), folder("t"))
+    StoredTable(spark, folder("t"), ["key"]).replace(make(spark, SCHEMA, ("old", 1)))
     with pytest.raises(InterruptedError):
         StoredTable(spark, folder("t"), ["key"], stop).upsert(make(spark, SCHEMA, ("new", 1)))
-    with pytest.raises(PySparkException):
-        write_table(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(1)), folder("t"))
     assert rows_of(read_table(spark, folder("t"))) == [("old", 1)]
 
 
 def test_a_table_that_was_never_committed_cannot_be_read(spark, folder):
     with suppress(InterruptedError):
-        StoredTable(spark, folder("t"), before_commit=stop).replace(make(spark, SCHEMA, ("new", 1)))
+        StoredTable(spark, folder("t"), ["key"], stop).replace(make(spark, SCHEMA, ("new", 1)))
     with pytest.raises(StorageError, match="no complete table"):
         StoredTable(spark, folder("t")).read()
 
 
 def test_the_second_of_two_writers_fails(spark, folder):
-    first, second = StoredTable(spark, folder("t")), StoredTable(spark, folder("t"))
+    first, second = StoredTable(spark, folder("t"), ["key"]), StoredTable(spark, folder("t"), ["key"])
     first.replace(make(spark, SCHEMA, ("first", 1)))
     with pytest.raises(StorageError, match="another job"):
         second.replace(make(spark, SCHEMA, ("second", 1)))
     assert rows_of(read_table(spark, folder("t"))) == [("first", 1)]
 
 
+def test_a_folder_of_unlike_files_keeps_all_columns_and_names_a_short_file(spark, tmp_path):
+    shards = tmp_path / "my shards"
+    (shards / "kind=4").mkdir(parents=True)
+    pd.DataFrame({"id": [1], "rn": [1]}).to_parquet(shards / "a.parquet")
+    pd.DataFrame({"role": [3.0], "rn": [1], "id": [2]}).to_parquet(shards / "b.parquet")
+    pd.DataFrame({"rn": [1], "id": [3]}).to_parquet(shards / "kind=4" / "c.parquet")
+    history = read_shards(spark, [str(shards)], BARE_LAYOUT).select("id", "role", "kind")
+    assert rows_of(history) == [(1, None, None), (2, 3.0, None), (3, None, 4)]
+    pd.DataFrame({"id": [4]}).to_parquet(shards / "short.parquet")
+    with pytest.raises(SchemaError, match="short.parquet lacks required columns: rn"):
+        read_shards(spark, [str(shards)], BARE_LAYOUT)
+
+
 def test_shards_are_matched_by_name_and_scanned_by_schema(spark, folder):
     make(spark, "id bigint, rn bigint, c bigint", (1, 1, 2**40)).write.parquet(folder("a"))
     make(spark, "id bigint, rn bigint, c bigint", (2, 1, 5)).write.parquet(folder("b"))
@@ -101,7 +169,7 @@ def test_shards_are_matched_by_name_and_scanned_by_schema(spark, folder):
 def test_a_shard_without_a_required_column_is_named(spark, folder):
     make(spark, "id bigint, rn bigint", (1, 1)).write.parquet(folder("whole"))
     make(spark, "id bigint", (2,)).write.parquet(folder("short"))
-    with pytest.raises(SchemaError, match="short lacks required columns: rn"):
+    with pytest.raises(SchemaError, match="short/.* lacks required columns: rn"):
         read_shards(spark, [folder("whole"), folder("short")], BARE_LAYOUT)
 
 
@@ -113,7 +181,20 @@ def test_a_fingerprint_follows_the_files(spark, tmp_path):
     assert fingerprint_files(spark, [str(tmp_path)]) != before
 
 
-@pytest.mark.parametrize("text", ["flag,id\n1,0\n", "id,flag\n1,yes\n"])
+def test_labels_load_in_any_column_order_with_further_columns_and_decimal_flags(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"\ufeffflag,id,ratio\n1.0,{2**63 - 1},-inf\n,2,3\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b',"id",note,flag,cards\r\n0,3.0,"a, ""b""",0,NA\r\n1,4,,NaN,7\r\n'))
+    labels = read_labels(spark, str(tmp_path))
+    assert labels.schema.simpleString() == "struct<id:bigint,flag:tinyint,ratio:double,note:string,cards:bigint>"
+    assert rows_of(labels) == [
+        (2, None, 3.0, None, None),
+        (3, 0, None, 'a, "b"', None),
+        (4, None, None, None, 7),
+        (2**63 - 1, 1, -inf, None, None),
+    ]
+
+
+@pytest.mark.parametrize("text", ["id,outcome\n1,0\n", "id,flag\n1,yes\n", "id,flag\n1,0.5\n", "id,flag\n1,0,0\n"])
 def test_the_strict_label_reader_refuses_a_wrong_file(spark, tmp_path, text):
     (tmp_path / "labels.csv").write_text(text)
     with pytest.raises(Exception, match="labels.csv"):

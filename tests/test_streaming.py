@@ -13,7 +13,7 @@ from loanloom.queries import streams_sql
 from loanloom.queries.tables import Tables
 from loanloom.sources.feature_store import FeatureStore
 from loanloom.sources.files import Journal
-from loanloom.sources.stored import read_table, write_table
+from loanloom.sources.stored import StoredTable, read_table
 from loanloom.streaming import clients, feed, monitor
 from loanloom.streaming.runner import deliver_in_batches, read_inbox
 from tests.support import assert_same_rows, run_sql
@@ -25,9 +25,11 @@ def run_with_crash(request, spark, folder, monkeypatch):
     append = Journal.append
 
     def crash(journal, record):
-        if request.param == "after the commit":
+        is_output = journal._folder == f"{folder('output')}/_commits"
+        if request.param == "after the commit" or not is_output:
             append(journal, record)
-        raise InterruptedError
+        if is_output:
+            raise InterruptedError
 
     def run(table, start):
         def catch_up():
@@ -59,6 +61,14 @@ def test_counts_kept_in_the_state_store(spark, odd_dir, run_with_crash):
     assert_same_rows(read_table(spark, output), run_sql(odd_dir, streams_sql.FEED_DAILY_QUALITY))
 
 
+def test_messages_remembered_by_their_ids_alone(spark, odd_dir, run_with_crash):
+    output = run_with_crash(Tables(spark, odd_dir).read("loan_feed"), feed.maintain_current_loans)
+    expected = run_sql(odd_dir, streams_sql.CURRENT_LOANS)
+    assert_same_rows(read_table(spark, output).select(*expected.column_names), expected)
+    assert read_table(spark, f"{output}/_seen").columns == ["update_id", "batch"]
+    assert not Path(output, "_stream", "state").exists()
+
+
 def test_the_feature_store(spark, odd_dir, run_with_crash):
     output = run_with_crash(Tables(spark, odd_dir).read("loan_history"), clients.maintain_features)
     stored = nonzero_features(FeatureStore(spark, output).features())
@@ -83,6 +93,6 @@ def test_a_file_with_an_old_date_is_not_ignored(spark, odd_dir, folder):
 def test_a_table_without_its_checkpoint_is_refused(spark, odd_dir, folder):
     updates = Tables(spark, odd_dir).read("loan_feed")
     updates.write.parquet(folder("inbox"))
-    write_table(spark.range(1), folder("out"), {"batch": 5})
+    StoredTable(spark, folder("out"), ["id"]).replace(spark.range(1), {"batch": 5})
     with pytest.raises(StreamingQueryException, match="is at batch 5"):
         count_days(updates, folder)

@@ -1,7 +1,10 @@
 """Models of the stored model table, checked by accuracy, exact round trips and brute force."""
 
 import re
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +12,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from loanloom.errors import StorageError, TrainingError
-from loanloom.models import curves, importance, validation
+from loanloom.models import boosting, curves, importance, validation
 from loanloom.models.boosting import TreeSettings, first_rounds, fit_trees, with_score
 from loanloom.models.stages import table_examples
 from loanloom.operators.sampling import holdout_sides, with_holdout
@@ -56,13 +59,30 @@ def test_the_model_does_not_depend_on_row_order(examples, trees):
 
 
 def test_the_curve_describes_the_model_cut_off_at_each_round(examples, trees, monkeypatch):
-    monkeypatch.setattr(curves, "ROUNDS_PER_SCAN", 3)
+    for module in (boosting, curves):
+        monkeypatch.setattr(module, "ROUNDS_PER_CHECKPOINT", 3)
     curve = sorted(curves.quality_by_round(trees, examples).collect())
     assert [point.round_no for point in curve] == [1, 2, 3, 4]
     for point in curve:
         scored = to_pandas(scores_of(first_rounds(trees, point.round_no), examples))
         assert point.auc == pytest.approx(pairwise_auc(scored.flag, scored.score))
         assert point.balanced_log_loss == pytest.approx(balanced_loss(scored.flag, scored.score))
+    thinned = [pytest.approx(curve[at].asDict(), abs=0.003) for at in (0, 2, 3)]
+    assert curves.training_curve(trees, examples, every=3) == thinned
+
+
+def test_later_legs_have_the_bins_of_the_first_on_a_table_that_mllib_samples(spark, data_root, monkeypatch):
+    large = materialize(table_examples(spark.read.parquet(f"{data_root}/sf0.1/application_facts.parquet")))
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
+    continued = boosting.continue_trees(fit_trees(large, replace(QUICK, rounds=1)), large, QUICK)
+    assert_same_rows(scores_of(continued, large), scores_of(fit_trees(large, QUICK), large))
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(data_root):
+    command = [sys.executable, "-m", "tests.score_digests", f"{data_root}/sf0.1/application_facts.parquet"]
+    runs = [subprocess.Popen([*command, cores], stdout=subprocess.PIPE, cwd=Path(__file__).parents[1]) for cores in "24"]
+    on_two, on_four = (run.communicate(timeout=600)[0].split() for run in runs)
+    assert on_two == on_four and len(set(on_two)) == 2
 
 
 def test_a_long_run_stops_when_patience_runs_out(examples, monkeypatch):
