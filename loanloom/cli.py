@@ -34,6 +34,8 @@ JOBS = (
     ingest.start_label_table,
     ingest.merge_labels,
     features.build_feature_table,
+    features.republish_feature_table,
+    features.reconcile_tables,
     features.save_vocabulary,
     features.encode_clients,
     features.encode_loans,
@@ -46,6 +48,7 @@ JOBS = (
     datasets.split_history,
     datasets.export_training_matrix,
     training.train_from_table,
+    training.train_long_run,
     training.resume_training,
     training.train_from_history,
     training.train_from_shards,
@@ -55,6 +58,7 @@ JOBS = (
     scoring.score_history,
     scoring.score_table,
     scoring.explain_history,
+    scoring.export_trees,
     streams.stream_features,
     streams.stream_scores,
     streams.stream_loans,

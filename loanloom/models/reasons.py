@@ -14,29 +14,23 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import name_at
 from loanloom.models.bundle import Bundle
+from loanloom.models.nodes import saved_nodes
 from loanloom.operators.skew import balanced_join
-from loanloom.sources.scratch import checkpointed, scratch_path, small_table
+from loanloom.sources.scratch import checkpointed, small_table
 
 
 def path_credits(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
-    """For each ``tree`` and ``leaf``, the log-odds ``credit`` of the feature ``position`` of each split above it.
-
-    Python sees a tree's nodes only in the saved model. They are numbered depth first, which is also
-    the order in which MLlib numbers the leaves.
-    """
-    folder = scratch_path(spark, "trees")
-    model.save(folder)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
+    """For each ``tree`` and ``leaf``, the log-odds ``credit`` of the feature ``position`` of each split above it."""
     credits = []
-    for tree, weight in enumerate(model.treeWeights):
-        pending, leaf = [(nodes[tree, 0], [])], 0
+    for tree, (nodes, weight) in enumerate(zip(saved_nodes(spark, model), model.treeWeights, strict=True)):
+        pending, leaf = [(nodes[0], [])], 0
         while pending:
             node, path = pending.pop()
             if node.leftChild < 0:
                 credits += [(tree, leaf, *split) for split in path]
                 leaf += 1
                 continue
-            for child in (nodes[tree, node.rightChild], nodes[tree, node.leftChild]):
+            for child in (nodes[node.rightChild], nodes[node.leftChild]):
                 credit = 2 * weight * (child.prediction - node.prediction)
                 pending.append((child, [*path, (node.split.featureIndex, credit)]))
     return small_table(spark, credits, "tree int, leaf double, position int, credit double")

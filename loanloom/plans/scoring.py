@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.errors import StorageError
 from loanloom.models.boosting import with_score
 from loanloom.models.bundle import Bundle
+from loanloom.models.nodes import node_table
 from loanloom.models.reasons import top_reasons
+from loanloom.models.stages import table_examples
 from loanloom.operators.columns import KEY_AND_LABEL, cast_key_label
 from loanloom.sources.deliveries import read_shards
 from loanloom.sources.plain import PlainTable, write_table
@@ -39,6 +43,16 @@ def explain_history(spark: SparkSession, model: str, shards: list[str], output:
     return write_table(with_model_identity(explained, saved), output)
 
 
+def export_trees(spark: SparkSession, model: str, table: str, output: str) -> PlainTable:
+    """Publish the nodes of a table model's trees, with how many labelled rows of ``table`` reach each."""
+    saved = load_model(spark, model)
+    *stages, trees = saved.model.stages
+    if "features" not in saved.metadata or not isinstance(trees, GBTClassificationModel):
+        raise StorageError(f"{model} holds no trees that were trained on a model table")
+    nodes = node_table(trees, saved.metadata["features"], table_examples(read_table(spark, table), stages))
+    return write_table(with_model_identity(nodes, saved), output)
+
+
 def with_model_identity(scores: DataFrame, saved: SavedModel) -> DataFrame:
     """Add ``model_name`` and ``model_version``, so that a stored score can be traced to its model."""
     return scores.withColumns({"model_name": F.lit(saved.card.name), "model_version": F.lit(saved.card.version)})

@@ -12,11 +12,13 @@ from loanloom.layout import STANDARD_LAYOUT
 from loanloom.operators import history, shares
 from loanloom.operators.columns import nonzero_features
 from loanloom.operators.features import client_features, summary_features
-from loanloom.operators.feed import names_a_loan
+from loanloom.operators.feed import apply_updates, names_a_loan, winning_updates
 from loanloom.plans import features as jobs
 from loanloom.queries.tables import Tables
 from loanloom.sources.files import Record
 from loanloom.sources.label_files import read_labels
+from loanloom.sources.plain import write_table
+from loanloom.sources.scratch import materialize
 
 
 def entity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +134,45 @@ def refresh_changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     store = jobs.refresh_features(spark, shards, tables.path("loan_feed"), folder)
     touched = tables.read("loan_feed").where(names_a_loan()).select("id").distinct()
     return store.nonzero_features(touched)
+
+
+def republish_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A restart drill for publishing: what a plain Parquet reader finds of each feature after each of two releases.
+
+    The second release has the loan feed and the later labels. It is stopped once when it is written
+    but not yet in place, and then run again.
+    """
+    tables = Tables(spark, data_dir)
+    shards, labels, output = [tables.path("loan_history")], tables.label_csv(), tables.scratch("features")
+    inputs = (shards, tables.path("loan_feed"), labels, tables.path("label_lines"))
+
+    def stop(notes: Record) -> None:
+        raise InterruptedError
+
+    jobs.build_feature_table(spark, shards, labels, output)
+    first = _describe_release(spark.read.parquet(output), 1)
+    with suppress(InterruptedError):
+        jobs.republish_feature_table(spark, *inputs, output, before_commit=stop)
+    jobs.republish_feature_table(spark, *inputs, output)
+    return first.union(_describe_release(spark.read.parquet(output), 2))
+
+
+def _describe_release(table: DataFrame, number: int) -> DataFrame:
+    sizes = table.selectExpr("count(*) AS table_rows", "count_if(flag = 1) AS default_rows").first().asDict()
+    cells = nonzero_features(table, with_types=True).withColumn("release_no", F.lit(number))
+    return materialize(
+        cells.groupBy("release_no", "feature", "stored_type").agg(
+            *(F.lit(rows).cast("bigint").alias(name) for name, rows in sizes.items()),
+            F.count("*").alias("nonzero_rows"),
+            F.sum("feature_value").alias("value_sum"),
+        )
+    )
+
+
+def reconcile_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clients, columns and values of the feature table the loan feed changes."""
+    tables = Tables(spark, data_dir)
+    loans, winners = tables.read("loan_history"), materialize(winning_updates(tables.read("loan_feed")))
+    updated = materialize(apply_updates(loans, winners.drop("update_id")))
+    old, new = (write_table(client_features(own), tables.scratch("features")).folder for own in (loans, updated))
+    return jobs.reconcile_tables(spark, old, new, tables.scratch("differences"))

@@ -1,6 +1,7 @@
 """The results of the feature queries, stated in DuckDB's SQL."""
 
 from loanloom.layout import OVERDUE_FLAGS
+from loanloom.queries.deliveries_sql import MERGED_LABELS
 from loanloom.queries.shared_sql import MERGED_HISTORY, ORDERED_ATTRIBUTES, cells_of, features_of, positions_of
 
 _FEATURES = features_of("loan_history")
@@ -11,15 +12,17 @@ SELECT id, flag, feature, feature_value
 FROM features JOIN default_labels USING (id) WHERE flag IN (0, 1) AND feature_value <> 0
 """
 
-NARROWED_FEATURE_TABLE = f"""
-WITH {_FEATURES},
+
+def _narrowed_table(features: str, labels: str) -> str:
+    return f"""
+WITH {features},
 labelled AS (
     SELECT id, flag, feature, feature_value
     FROM (
         SELECT id, feature, feature_value FROM features
         UNION ALL SELECT id, 'count_of_loans', count_of_loans FROM clients
         UNION ALL SELECT id, 'weight', weight FROM clients
-    ) JOIN default_labels USING (id)
+    ) JOIN {labels} USING (id)
     WHERE flag IN (0, 1) AND feature_value <> 0
 ),
 stored_types AS (
@@ -36,6 +39,43 @@ SELECT id, flag, feature, if(stored_type = 'float', feature_value::FLOAT::DOUBLE
 FROM labelled JOIN stored_types USING (feature)
 """
 
+
+def _release(number: int, history: str, labels: str) -> str:
+    return f"""
+SELECT {number} AS release_no, feature, stored_type, table_rows, default_rows,
+       count(*) AS nonzero_rows, sum(feature_value) AS value_sum
+FROM ({_narrowed_table(features_of(history), labels)}),
+     (SELECT count(*) AS table_rows, count(*) FILTER (flag = 1) AS default_rows
+      FROM {labels} SEMI JOIN {history} USING (id) WHERE flag IN (0, 1))
+GROUP BY ALL"""
+
+
+NARROWED_FEATURE_TABLE = _narrowed_table(_FEATURES, "default_labels")
+
+PUBLISHED_RELEASES = f"""
+WITH {MERGED_HISTORY}, merged_labels AS (SELECT id, flag FROM ({MERGED_LABELS}))
+{_release(1, "loan_history", "default_labels")} UNION ALL {_release(2, "merged_history", "merged_labels")}
+"""
+
+FEATURE_CHANGES = f"""
+WITH {MERGED_HISTORY},
+compared AS MATERIALIZED (
+    SELECT id, feature, earlier.feature_value AS was, later.feature_value AS becomes
+    FROM (WITH {_FEATURES} FROM features) earlier
+    FULL JOIN (WITH {features_of("merged_history")} FROM features) later USING (id, feature)
+),
+sides AS (SELECT id, count(was) > 0 AS in_old, count(becomes) > 0 AS in_new FROM compared GROUP BY id)
+SELECT feature,
+       CASE WHEN count(was) = 0 THEN 'new_only' WHEN count(becomes) = 0 THEN 'old_only' ELSE 'both' END AS presence,
+       (SELECT count(*) FROM sides WHERE in_old AND in_new) AS shared_clients,
+       (SELECT count(*) FROM sides WHERE NOT in_old) AS added_clients,
+       (SELECT count(*) FROM sides WHERE NOT in_new) AS removed_clients,
+       count(*) FILTER (gap > 1e-6) AS changed_clients, coalesce(max(gap) FILTER (gap > 1e-6), 0) AS max_change
+FROM (SELECT feature, was, becomes, if(in_old AND in_new, abs(coalesce(was, 0) - coalesce(becomes, 0)), 0) AS gap
+      FROM compared JOIN sides USING (id))
+GROUP BY feature
+"""
+
 CATEGORY_VOCABULARY = f"""
 WITH {cells_of("loan_history")}, {positions_of("loan_history")}
 SELECT attribute, code, attribute || '_' || code AS indicator,

@@ -21,7 +21,7 @@ from loanloom.plans.features import build_feature_table
 from loanloom.queries.deliveries import merged_label_table
 from loanloom.queries.tables import Tables
 from loanloom.session import concurrently
-from loanloom.sources.saved_models import ModelCard, load_model, save_model
+from loanloom.sources.saved_models import ModelCard, load_model, read_metadata, save_model
 from loanloom.sources.scratch import materialize, small_table
 from loanloom.sources.stored import read_table
 
@@ -120,6 +120,26 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", "flag", *broken, *unbroken)
 
 
+def train_long_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss and AUC on the training rows that a run of 200 boosting rounds reports, every 30 rounds."""
+    tables = Tables(spark, data_dir)
+    metadata = read_metadata(spark, jobs.train_long_run(spark, tables.path(FACTS), tables.scratch("models")))
+    rows = labelled_rows(tables.read(FACTS)).count()
+    return small_table(
+        spark,
+        [(point["round_no"], rows, point["balanced_log_loss"], point["auc"]) for point in metadata["training_curve"]],
+        "round_no int, train_rows bigint, train_loss double, train_auc double",
+    )
+
+
+def export_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of a newly trained table model, as exported for a system outside the cluster."""
+    tables = Tables(spark, data_dir)
+    model = jobs.train_from_table(spark, tables.path(FACTS), tables.scratch("models"))
+    exported = scoring.export_trees(spark, model, tables.path(FACTS), tables.scratch("nodes"))
+    return exported.read().drop("model_name", "model_version")
+
+
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and AUC on the training and held-out rows of the model table, after each of 20 boosting rounds."""
     examples = with_holdout(materialize(table_examples(Tables(spark, data_dir).read(FACTS))))

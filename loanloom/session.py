@@ -57,7 +57,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def stored_bytes(table: DataFrame) -> int:
-    """The size that the optimiser takes a table to have. For a scan it follows from the files; if unknown it is huge."""
+    """The size that the optimiser takes a table to have. It follows from the files, and is huge if unknown."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from loanloom.operators.skew import HOT_KEY_SETTING
 from loanloom.session import apply_defaults
 from tests.odd_tables import write_odd_tables
-from tests.support import PLANS, local_session, run_query, setting
+from tests.support import PLANS, local_session, plan_of, run_query, setting
 
 FEW_ROWS = 25
 QUERIES_AT_ONCE = 4

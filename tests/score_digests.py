@@ -1,4 +1,4 @@
-"""Trains on a model table, as it is and with a hot id, in a session of its own; prints a digest of the scores of each."""
+"""Trains in a session of its own, on a table as it is and with a hot id, and prints digests of the scores."""
 
 import sys
 

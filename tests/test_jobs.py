@@ -112,7 +112,8 @@ def test_a_repeated_refresh_equals_a_full_rebuild(spark, tables, folder):
 
 def test_a_refresh_uses_the_layout_of_its_store(spark, folder):
     layout = HistoryLayout(key="client", sequence="n", flags=("clean",), dropped=())
-    loan, message = "client long, n long, clean long", "update_id long, reported_at date, received_at date, withdrawn boolean"
+    loan = "client long, n long, clean long"
+    message = "update_id long, reported_at date, received_at date, withdrawn boolean"
     history = write_table(make(spark, loan, (1, 1, 1), (2, 1, 1)), folder("history")).folder
     feed = write_table(make(spark, f"{loan}, {message}", (1, 2, 0, 9, None, None, False)), folder("feed")).folder
     features.append_shards(spark, [history], folder("store"), layout)
@@ -148,3 +149,19 @@ def test_the_exported_matrix_is_plain_parquet_with_its_feature_names(spark, tabl
     assert pq.read_table(folder("matrix")).num_rows == tables.read("application_facts").where("flag IN (0, 1)").count()
     with pytest.raises(SchemaError, match="flag"):
         datasets.export_training_matrix(spark, tables.path("loan_history"), folder("matrix"))
+
+
+def test_reconciling_lists_changed_cells_and_clients_and_needs_unique_ids(spark, folder):
+    old = make(spark, "id long, a double, gone int", (1, 1.0, 0), (2, None, 3), (3, 1.0, 0))
+    new = make(spark, "a float, id int", (1.25, 1), (2.0, 2), (0.0, 4))
+    paths = [write_table(table, folder(name)).folder for name, table in {"old": old, "new": new}.items()]
+    report = features.reconcile_tables(spark, *paths, folder("found"), tolerance=0.25)
+    assert rows_of(report) == [("a", "both", 2, 1, 1, 1, 0.0), ("gone", "old_only", 2, 1, 1, 1, 3.0)]
+    assert rows_of(spark.read.parquet(folder("found"))) == [
+        (2, "changed", "a", None, 2.0),
+        (2, "changed", "gone", 3.0, 0.0),
+        (3, "removed", None, None, None),
+        (4, "added", None, None, None),
+    ]
+    with pytest.raises(SchemaError, match="repeated"):
+        features.reconcile_tables(spark, paths[0], write_table(new.union(new), paths[1]).folder, folder("found"))

@@ -114,7 +114,10 @@ def test_a_one_key_batch_reads_and_compacts_one_bucket(spark, folder, monkeypatc
 def test_hot_and_null_keys_are_split_when_upserts_are_applied(spark, folder):
     table = StoredTable(spark, folder("t"), ["id", "rn"])
     keys = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"
-    with setting(spark, "spark.sql.files.maxRecordsPerFile", 100), setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
+    with (
+        setting(spark, "spark.sql.files.maxRecordsPerFile", 100),
+        setting(spark, "spark.sql.files.maxPartitionBytes", 4096),
+    ):
         table.replace(spark.range(3_000).selectExpr(f"{keys} AS id", f"{keys} AS rn"))
         table.upsert(make(spark, "id int, rn int", (-1, 1)), deleted=make(spark, "id int, rn int", (1, 1), (4, 4)))
         assert table.read().count() == 2_999
@@ -183,7 +186,8 @@ def test_a_fingerprint_follows_the_files(spark, tmp_path):
 
 def test_labels_load_in_any_column_order_with_further_columns_and_decimal_flags(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"\ufeffflag,id,ratio\n1.0,{2**63 - 1},-inf\n,2,3\n")
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b',"id",note,flag,cards\r\n0,3.0,"a, ""b""",0,NA\r\n1,4,,NaN,7\r\n'))
+    with_index = b',"id",note,flag,cards\r\n0,3.0,"a, ""b""",0,NA\r\n1,4,,NaN,7\r\n'
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(with_index))
     labels = read_labels(spark, str(tmp_path))
     assert labels.schema.simpleString() == "struct<id:bigint,flag:tinyint,ratio:double,note:string,cards:bigint>"
     assert rows_of(labels) == [

@@ -1,8 +1,10 @@
 """Models of the stored model table, checked by accuracy, exact round trips and brute force."""
 
+import json
 import re
 import subprocess
 import sys
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -80,7 +82,8 @@ def test_later_legs_have_the_bins_of_the_first_on_a_table_that_mllib_samples(spa
 
 def test_the_model_does_not_depend_on_the_number_of_cores(data_root):
     command = [sys.executable, "-m", "tests.score_digests", f"{data_root}/sf0.1/application_facts.parquet"]
-    runs = [subprocess.Popen([*command, cores], stdout=subprocess.PIPE, cwd=Path(__file__).parents[1]) for cores in "24"]
+    top_folder = Path(__file__).parents[1]
+    runs = [subprocess.Popen([*command, cores], stdout=subprocess.PIPE, cwd=top_folder) for cores in "24"]
     on_two, on_four = (run.communicate(timeout=600)[0].split() for run in runs)
     assert on_two == on_four and len(set(on_two)) == 2
 
@@ -107,6 +110,34 @@ def test_a_resumed_run_equals_an_unbroken_one_without_refitting(spark, facts, ex
     assert saved_models.read_metadata(spark, stopped)["rounds_fitted"] == 2
 
 
+def test_a_long_run_reports_on_its_way_and_the_interval_changes_no_tree(spark, facts, examples, trees, tmp_path):
+    for every, reported in {3: [1, 3, 4], 2: [1, 2, 4]}.items():
+        models = tmp_path / str(every)
+        saved = saved_models.load_model(spark, jobs.train_long_run(spark, facts, str(models), every, QUICK))
+        assert_same_rows(scores_of(saved.model.stages[-1], examples), scores_of(trees, examples))
+        reports = [json.loads(path.read_text()) for path in sorted(models.glob("_progress/*/*.json"))]
+        assert reports == saved.metadata["training_curve"] and [point["round_no"] for point in reports] == reported
+    scored = to_pandas(scores_of(trees, examples))
+    assert reports[-1]["balanced_log_loss"] == pytest.approx(balanced_loss(scored.flag, scored.score))
+    assert reports[-1]["auc"] == pytest.approx(pairwise_auc(scored.flag, scored.score), abs=0.003)
+
+
+def test_exported_nodes_reproduce_every_score_and_count(spark, facts, examples, trees, folder):
+    model = jobs.train_from_table(spark, facts, folder("models"), settings=QUICK)
+    nodes = {row[:2]: row for row in scoring.export_trees(spark, model, facts, folder("nodes")).read().collect()}
+    names, visits = saved_models.read_metadata(spark, model)["features"], Counter()
+    for example in with_score(trees, examples).collect():
+        cells, log_odds = dict(zip(names, example.features.toArray(), strict=True)), 0
+        for tree in range(1, QUICK.rounds + 1):
+            path = [nodes[tree, 1]]
+            while (node := path[-1]).feature:
+                path.append(nodes[tree, node.left_node if cells[node.feature] <= node.threshold else node.right_node])
+            visits.update(node[:2] for node in path)
+            log_odds += path[-1].leaf_value
+        assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(example.score)
+    assert visits == {key: node.train_rows for key, node in nodes.items()}
+
+
 def test_a_validation_table_in_any_column_order_picks_the_round_to_keep(spark, facts, medium_dir, folder):
     other = spark.read.parquet(f"{medium_dir}/application_facts.parquet")
     other.select(other.columns[::-1]).write.parquet(folder("validation"))

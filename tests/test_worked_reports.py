@@ -119,11 +119,13 @@ def test_score_stability(spark):
 
 def test_auc_by_history_length(spark, loans, outcomes):
     scores = make(spark, SCORES, *((1, client, JANUARY, score) for client, score in enumerate([0.9, 0.3, 0.6, 0.1], 1)))
-    assert_close(model_reports.auc_by_history_length(scores, outcomes, loans), (1, "1-2", 2, 1, 1.0), (1, "3-5", 2, 1, 0.0))
+    bands = model_reports.auc_by_history_length(scores, outcomes, loans)
+    assert_close(bands, (1, "1-2", 2, 1, 1.0), (1, "3-5", 2, 1, 0.0))
 
 
 def test_version_comparison(spark, outcomes):
-    models = make(spark, "model_id long, name string, version int, created_at date", (8, "m", 1, None), (7, "m", 2, None))
+    schema = "model_id long, name string, version int, created_at date"
+    models = make(spark, schema, (8, "m", 1, None), (7, "m", 2, None))
     earlier = [(8, 1, JANUARY, 0.2), (8, 3, JANUARY, 0.5), (8, 4, JANUARY, 0.5)]
     later = [(7, 1, JANUARY, 0.1), (7, 1, FEBRUARY, 0.8), (7, 3, JANUARY, 0.3)]
     compared = model_reports.compare_versions(models, make(spark, SCORES, *earlier, *later), outcomes)
