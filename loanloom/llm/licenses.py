@@ -112,9 +112,11 @@ def _bands(settings: LicenseSettings) -> Column:
 def _segments(known: DataFrame) -> DataFrame:
     """The ``members`` of each template's segments. The last one is moved back to end with the template."""
     length, scale = F.size("shingles"), F.col("scale")
-    scaled = known.withColumn("scale", F.array_max(F.filter(F.lit(list(SEGMENT_SHINGLES)), lambda size: size <= length)))
+    fitting = F.filter(F.lit(list(SEGMENT_SHINGLES)), lambda size: size <= length)
+    scaled = known.withColumn("scale", F.array_max(fitting))
     starts = scaled.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, scale)))
-    return starts.select("template", scale, F.slice("shingles", F.least("start", length - scale) + 1, scale).alias("members"))
+    members = F.slice("shingles", F.least("start", length - scale) + 1, scale)
+    return starts.select("template", scale, members.alias("members"))
 
 
 def _windows(hits: DataFrame, settings: LicenseSettings) -> DataFrame:

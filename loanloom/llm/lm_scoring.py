@@ -102,9 +102,10 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     # The row numbers are stored before they are used, so a repeated task cannot change them.
     rows = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = balanced_join(rows.select("row", F.explode("rare_words").alias("word")), model.unigrams.counts, ["word"], "left")
-    log_probability = F.log10(model.unigrams.probability(F.coalesce("count", F.lit(0))))
-    rare_sums = rare.groupBy("row").agg(F.count("count").alias("rare_known"), F.sum(log_probability).alias("rare_score"))
+    rare = rows.select("row", F.explode("rare_words").alias("word"))
+    counted = balanced_join(rare, model.unigrams.counts, ["word"], "left")
+    rare_score = F.sum(F.log10(model.unigrams.probability(F.coalesce("count", F.lit(0)))))
+    rare_sums = counted.groupBy("row").agg(F.count("count").alias("rare_known"), rare_score.alias("rare_score"))
 
     base_score = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
     score = base_score + F.col("gain")
@@ -135,7 +136,8 @@ def _next_level(training: DataFrame, vocabulary: pa.Array, levels: Sequence[Leve
         *_, grams = symbols.grams(shorter)
         return np.unique(symbols.extensions(grams)[1], return_counts=True)
 
-    counts = map_texts(training, count_extensions, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    partial_counts = map_texts(training, count_extensions, "key long, count long")
+    counts = partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
     frequent = counts.where(F.col("count") >= least).toArrow().sort_by("key")
     return Level(frequent["key"].to_numpy(), frequent["count"].to_numpy())
 

@@ -39,7 +39,7 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
 
 
 def site() -> tuple[Column, Column]:
-    """The host and the path of a document. It has no URL, so these are its source and that source's language section."""
+    """The host and the path of a document. It has no URL, so these are its source and its language."""
     return F.col("source"), F.col("lang")
 
 

@@ -38,9 +38,8 @@ def text_features(texts: list[bytes]) -> np.ndarray:
         words.repeated_words(REPEAT_WINDOW),
     ]
     by_octet = [octets[:, list(kind.encode())].sum(axis=1) for kind in CHARACTER_KINDS]
-    return np.column_stack(
-        [np.log1p(words.counts), *share(np.array(by_word), words.counts), *share(np.array(by_octet), octets.sum(axis=1))]
-    )
+    shares = [*share(np.array(by_word), words.counts), *share(np.array(by_octet), octets.sum(axis=1))]
+    return np.column_stack([np.log1p(words.counts), *shares])
 
 
 @dataclass(frozen=True)
@@ -62,16 +61,17 @@ class TextClassifier:
 
 
 def fit_text_classifier(documents: DataFrame, labels: DataFrame, max_examples: int) -> TextClassifier:
-    """Fit on at most ``max_examples`` documents that have one of the usable ``labels``. With none, all odds are even."""
+    """Fit on at most ``max_examples`` documents with usable ``labels``. With none, all odds are even."""
     labelled = documents.select("doc_id", "text").join(sample_labels(documents, labels, max_examples), "doc_id")
-    measured = map_texts(labelled, lambda texts: [list(text_features(texts))], "features array<double>", ["doc_id", "label"])
+    schema = "features array<double>"
+    measured = map_texts(labelled, lambda texts: [list(text_features(texts))], schema, ["doc_id", "label"])
     examples = measured.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
     if examples.num_rows == 0:
         return TextClassifier(0.0, [], [], 0.0)
 
     features, outcomes = np.stack(examples["features"].to_numpy()).T, examples["label"].to_numpy()
     knots = [np.unique(np.quantile(values, KNOT_QUANTILES)) for values in features]
-    hats = [np.interp(values, own, hat) for values, own in zip(features, knots, strict=True) for hat in np.eye(len(own))]
+    hats = [np.interp(features[at], own, hat) for at, own in enumerate(knots) for hat in np.eye(len(own))]
     intercept, weights = fit_logistic(np.column_stack(hats), outcomes, PENALTY)
     effects = np.split(weights, np.cumsum([len(own) for own in knots])[:-1])
     base_log_odds = np.log((outcomes.sum() + 1) / ((1 - outcomes).sum() + 1))

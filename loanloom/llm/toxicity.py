@@ -48,7 +48,9 @@ class ToxicitySettings:
     label: str = "toxic"
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> DataFrame:
     """``doc_id``, ``score``, ``predicted``, ``evidence`` and ``terms`` of every row, learning from ``labels``.
 
     Each neighbour votes with its cosine, that is 1 minus its distance, and ``score`` is the calibrated
@@ -173,7 +175,8 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Table:
 
     toxic = F.col("toxic")
     best = counts.where(qualifies(toxic) & (F.col("term") != "")).orderBy(association(toxic).desc(), "term")
-    return best.limit(settings.max_terms).select("term", qualifies(toxic - 1).alias("is_firm")).toArrow().sort_by("term")
+    selected = best.limit(settings.max_terms).select("term", qualifies(toxic - 1).alias("is_firm"))
+    return selected.toArrow().sort_by("term")
 
 
 def _times_log(count: Column) -> Column:

@@ -35,7 +35,8 @@ def base_counts(text):
 
 def test_the_base_rules_and_the_measures_on_odd_rows(spark, vocabularies):
     on_the_limit = f"{prose(1, 15)} {' '.join(map(str, range(70)))} {prose(1, 15)}"
-    rows = [*ODD_ROWS, (1, on_the_limit), (2, "a <b>\n \n \na <b>\na <b>\r\n" * 4), (3, prose(3, 19)), (4, prose(4, 20))]
+    repeated_lines = "a <b>\n \n \na <b>\na <b>\r\n" * 4
+    rows = [*ODD_ROWS, (1, on_the_limit), (2, repeated_lines), (3, prose(3, 19)), (4, prose(4, 20))]
     judged = apply_quality_rules(documents_of(spark, rows), vocabularies)
     counts = [(doc_id, *base_counts(text or "")) for doc_id, text in rows]
     assert base_counts(on_the_limit)[-2:] == (30, False)
