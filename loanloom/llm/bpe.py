@@ -4,65 +4,55 @@ from __future__ import annotations
 
 import json
 import re
-import sys
-from array import array
 from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from loanloom.errors import VocabularyError
 from loanloom.llm.bpe_automaton import MergeAutomaton, compile_merges
+from loanloom.llm.bpe_words import character_kinds, code_points, word_starts
 from loanloom.llm.tasks import map_texts
-from loanloom.llm.vocabularies import SPLIT_TEMPLATE, UNICODE_CLASSES, token_bytes
-
-REMEMBERED_STRETCHES = 1 << 18
-# The split pattern always cuts before such a space, so the stretches between them can be remembered.
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_CLASS_MEMBERS = {"letter": "a", "number": "0"}
+from loanloom.llm.vocabularies import token_bytes
 
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """A compiled tokenizer: its automaton, the pattern that splits texts into words, and its special tokens."""
+    """A compiled tokenizer: its automaton, the kind of every character, and its special tokens."""
 
     automaton: MergeAutomaton
-    splitter: regex.Pattern
+    kinds: np.ndarray
     special_tokens: dict[str, int]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers. A special token's string becomes that token."""
-        packed = []
-        for at, part in enumerate(self._special.split(text) if self.special_tokens else [text]):
-            if at % 2:
-                packed.append(array("i", [self.special_tokens[part]]).tobytes())
-            else:
-                first, *later = _SPACE_BEFORE_WORD.split(part)
-                packed.append(self._encode_words(first))
-                packed.extend(map(self._encode_after_space, later))
-        return b"".join(packed)
-
-    def _encode_words(self, stretch: str) -> bytes:
-        ids = array("i")
-        for word in self.splitter.findall(stretch):
-            ids.fromlist(self.automaton.encode(word.encode()))
-        return ids.tobytes()
-
-    @cached_property
-    def _encode_after_space(self):
-        return lru_cache(REMEMBERED_STRETCHES)(lambda stretch: self._encode_words(" " + stretch))
-
-    @cached_property
-    def _special(self) -> re.Pattern:
-        longest_first = sorted(self.special_tokens, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, longest_first))})")
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        """The ids of each UTF-8 text. Each distinct word passes through the automaton once."""
+        words, first_words = self.split(texts)
+        encoded = words.dictionary_encode()
+        special = pc.index_in(encoded.dictionary, pa.array(list(self.special_tokens), pa.large_binary()))
+        special_ids = pa.array([[token] for token in self.special_tokens.values()], pa.list_(pa.int32()))
+        ids = pc.coalesce(special_ids.take(special), self.automaton.encode(encoded.dictionary)).take(encoded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+    def split(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the place of each text's first. A special token's string is one word."""
+        decoded = [text.decode() for text in texts]
+        bounds = np.cumsum([0, *map(len, decoded)])
+        pattern = re.compile("|".join(map(re.escape, sorted(self.special_tokens, key=len, reverse=True))) or "(?!)")
+        specials = [at + np.array(match.span()) for at, text in zip(bounds, decoded) for match in pattern.finditer(text)]
+
+        points = code_points("".join(decoded))
+        starts = word_starts(points, self.kinds[points], np.concatenate([bounds, *specials]))
+        for start, end in specials:
+            starts[start + 1 : end] = False
+
+        content, cuts = b"".join(texts), np.flatnonzero(starts)
+        leading_bytes = np.flatnonzero(np.frombuffer(content + b" ", np.uint8) & 0xC0 != 0x80)
+        buffers = [None, pa.py_buffer(leading_bytes[cuts]), pa.py_buffer(content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, bounds)
 
 
 def read_codec(path: Path | str) -> BytePairCodec:
@@ -81,23 +71,7 @@ def read_codec(path: Path | str) -> BytePairCodec:
     labels = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-    return BytePairCodec(compile_merges(labels, merges), _splitter(), special_tokens)
-
-
-@cache
-def _splitter() -> regex.Pattern:
-    """The split pattern, with the letters and numbers that the ``tokenizers`` library knows.
-
-    ``regex`` may follow a later Unicode version, whose new letters are mere symbols to that library.
-    """
-    every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    split, classes = ByteLevel(add_prefix_space=False).pre_tokenize_str, {}
-    for name, members in UNICODE_CLASSES.items():
-        characters = "".join(regex.findall(f"{members}+", every_character))
-        runs = [characters[start:end] for _, (start, end) in split(characters)]
-        too_new = "".join(f"{run[0]}-{run[-1]}" for run in runs if len(split(_CLASS_MEMBERS[name] + run[0])) > 1)
-        classes[name] = f"[{members}--[{too_new}]]" if too_new else members
-    return regex.compile(SPLIT_TEMPLATE.format(**classes), regex.VERSION1)
+    return BytePairCodec(compile_merges(labels, merges), character_kinds(), special_tokens)
 
 
 def encode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -106,17 +80,8 @@ def encode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     A null or empty text has no ids, and a long one is never truncated. Repeated rows and null ids are
     encoded like any other row; other columns are ignored; an empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(
-        BytePairCodec(codec.automaton, codec.splitter, codec.special_tokens)
-    )
-
-    def measure(texts: list[bytes]) -> list[pa.Array]:
-        packed = [shared.value.encode(text.decode()) for text in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        bounds = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-        return [pa.ListArray.from_arrays(bounds, ids)]
-
-    return map_texts(documents, measure, "token_ids array<int>", ["doc_id"])
+    shared = documents.sparkSession.sparkContext.broadcast(codec)
+    return map_texts(documents, lambda texts: [shared.value.encode(texts)], "token_ids array<int>", ["doc_id"])
 
 
 def decode(token_ids: Column | str, codec: BytePairCodec) -> Column:

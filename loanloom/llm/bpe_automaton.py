@@ -10,62 +10,80 @@ from __future__ import annotations
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from loanloom.errors import VocabularyError
 
 Merge = tuple[int, int, int]
+# As an index it finds the last entry of each table by token, which stands for the start of a word.
 _NO_TOKEN = -1
 
 
-@dataclass(frozen=True)
 class MergeAutomaton:
-    """The transition table, with a column for each token and a row for each state.
+    """The transition table, with a column for each token and a row for each state, and a trie of the arc ``labels``.
 
     All arcs of a token lead to the same state, whose row is ``targets[token]``. A row is run-length
-    coded: it lists the columns at which its arcs stop and start again, in turn. ``labels`` are the
-    bytes on the arcs, and ``columns`` places the tokens that have an arc at all.
+    coded: it lists the ``columns`` at which its arcs stop and start again, in turn.
     """
 
-    labels: Sequence[bytes]
-    columns: dict[int, int]
-    targets: dict[int, array]
-
-    @cached_property
-    def _prefixes(self) -> dict[bytes, int]:
-        """Every prefix of a label, with the longest token that it starts with."""
-        tokens = {self.labels[token]: token for token in self.columns}
-        prefixes = {b"": _NO_TOKEN}
-        for label in tokens:
-            for end in range(1, len(label) + 1):
-                prefixes[label[:end]] = tokens.get(label[:end], prefixes[label[: end - 1]])
-        return prefixes
-
-    def encode(self, word: bytes) -> list[int]:
-        """The tokens on the accepted path that spells ``word``.
-
-        Longer labels are tried first. A prefix also has only one accepted path, so a position that
-        turned out to be a dead end is never reached again, and the time is linear in the word.
+    def __init__(self, labels: Sequence[bytes], columns: dict[int, int], targets: dict[int, array]):
+        self.labels = labels
+        tokens = range(len(labels) + 1)
+        self._lengths = np.array([*map(len, labels), 0])
+        self._columns = np.array([columns.get(token, 0) for token in tokens])
+        self._rows = np.array(tokens) * len(tokens)
+        self._runs = np.concatenate([self._rows[token] + np.array(targets[token], int) for token in sorted(targets)])
+
+        by_label = {labels[token]: token for token in targets}
+        nodes, arcs, longest = {b"": 0}, [], [_NO_TOKEN]
+        for prefix in (label[:end] for label in by_label for end in range(1, len(label) + 1)):
+            if prefix not in nodes:
+                parent, nodes[prefix] = nodes[prefix[:-1]], len(nodes)
+                arcs.append(parent << 8 | prefix[-1])
+                longest.append(by_label.get(prefix, longest[parent]))
+        self._trie, self._longest = pd.Index(arcs), np.array(longest)
+        self._shorter = np.array([*(longest[nodes.get(label[:-1], 0)] for label in labels), _NO_TOKEN])
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The tokens on the accepted path that spells each of the binary ``words``, which all advance in step.
+
+        A word takes the longest label that has an arc from its state. With none left, it takes back its
+        last token and tries a shorter one. A prefix also has only one accepted path, so a dead end is
+        never reached twice, and the time is linear in the word.
         """
-        prefixes, labels, columns, targets = self._prefixes, self.labels, self.columns, self.targets
-        path: list[int] = []
-        state, position, length = (), 0, len(word)
-        while position < length:
-            end = position + 1
-            while end < length and word[position : end + 1] in prefixes:
-                end += 1
-            token = prefixes[word[position:end]]
-            while token == _NO_TOKEN or bisect_right(state, columns[token]) % 2:
-                if token == _NO_TOKEN:
-                    token = path.pop()
-                    position -= len(labels[token])
-                    state = targets[path[-1]] if path else ()
-                token = prefixes[labels[token][:-1]]
-            path.append(token)
-            state = targets[token]
-            position += len(labels[token])
-        return path
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy())])
+        longest = self._longest_labels(np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8))
+        ending_at = np.full(len(longest), _NO_TOKEN, np.int32)
+        start, end = bounds[:-1], bounds[1:]
+        position, token = start, longest[start]
+        while (unfinished := position < end).any():
+            start, end, position, token = (values[unfinished] for values in (start, end, position, token))
+            previous = np.where(position == start, _NO_TOKEN, ending_at[position])
+            stuck, reached = token == _NO_TOKEN, position + self._lengths[token]
+            advances = ~stuck & (reached <= end) & self._has_arc(previous, token)
+            ending_at[position[stuck]] = _NO_TOKEN
+            ending_at[reached[advances]] = token[advances]
+            position = np.where(advances, reached, position - stuck * self._lengths[previous])
+            token = np.where(advances, longest[position], self._shorter[np.where(stuck, previous, token)])
+        on_path = ending_at != _NO_TOKEN
+        return pa.ListArray.from_arrays(np.cumsum(on_path)[bounds], ending_at[on_path])
+
+    def _has_arc(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._runs, self._rows[previous] + self._columns[token], "right") % 2 == 0
+
+    def _longest_labels(self, octets: np.ndarray) -> np.ndarray:
+        """The token with the longest label that starts at each position, and none after the last."""
+        deepest = np.zeros(len(octets) + 1, int)
+        starts, depth = np.arange(len(octets)), 0
+        while len(starts := starts[starts + depth < len(octets)]):
+            children = self._trie.get_indexer(deepest[starts] << 8 | octets[starts + depth]) + 1
+            starts, depth = starts[children > 0], depth + 1
+            deepest[starts] = children[children > 0]
+        return self._longest[deepest]
 
 
 def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> MergeAutomaton:

@@ -13,9 +13,6 @@ from sentencepiece import SentencePieceProcessor
 from loanloom.errors import VocabularyError
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# How byte-level vocabularies split a text before any merge, and the classes that the pattern names.
-SPLIT_TEMPLATE = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
-UNICODE_CLASSES = {"letter": r"\p{L}", "number": r"\p{N}"}
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # In tokenizer JSON files, visible Latin-1 characters stand for their own byte, and U+0100 onwards for the others.

@@ -1,8 +1,9 @@
 """The merge automaton against merging by hand, and the codec against the tokenizers library."""
 
 import sys
-from array import array
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, assert_rows, documents_of
 from tests.support import make
 
 BYTES = [bytes([byte]) for byte in range(256)]
-FRAGMENTS = ["<|endoftext|>", "<|", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", "'s", "'", "the", "é", "12", "!", "-"]
+FRAGMENTS = ["<|endoftext|>", "<|", *" \n\x1c\x85\u2003'slé1!", "re", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -42,19 +43,26 @@ def test_the_accepted_path_is_what_the_merges_give(choices, word):
     merged = word
     for left, right, joined in merges:
         merged = merged.replace(chr(left) + chr(right), chr(joined))
-    assert compile_merges(labels, merges).encode(word.encode()) == [*map(ord, merged)]
+    assert compile_merges(labels, merges).encode(pa.array([word.encode()] * 2)).to_pylist() == [[*map(ord, merged)]] * 2
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=20).map("".join))
-def test_any_text_gets_the_ids_of_the_library(codec, library, text):
-    assert array("i", codec.encode(text)).tolist() == library.encode(text, add_special_tokens=False).ids
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join), max_size=4))
+def test_any_texts_get_the_ids_of_the_library(codec, library, texts):
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert codec.encode([text.encode() for text in texts]).to_pylist() == expected
+
+
+def test_every_short_mix_of_awkward_fragments_gets_the_ids_of_the_library(codec, library):
+    texts = ["".join(fragments) for fragments in product(FRAGMENTS, repeat=4)]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode([text.encode() for text in texts]).to_pylist() == expected
 
 
 def test_every_character_is_split_as_the_library_splits_it(codec, library):
     text = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
-    expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
-    assert [match.span() for match in codec.splitter.finditer(text)] == expected
+    expected = [text[start:end].encode() for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert codec.split([text.encode()])[0].to_pylist() == expected
 
 
 def test_odd_rows_make_the_round_trip(spark, codec, library):
