@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
 
-from loanloom.sources.scratch import small_table
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TEMPLATE_SCHEMA = "license string, family string, text string"
 
@@ -85,4 +86,6 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     ]
     tagged = sorted({(name, family) for name, family, _ in rows if family != "Reserved"})
     rows += [(name, family, f"SPDX-License-Identifier: {name}") for name, family in tagged]
-    return small_table(spark, rows, TEMPLATE_SCHEMA)
+    listed = json.dumps([{"license": name, "family": family, "text": text} for name, family, text in rows])
+    templates = F.from_json(F.lit(listed), f"array<struct<{TEMPLATE_SCHEMA}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(templates))
