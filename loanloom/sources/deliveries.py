@@ -75,7 +75,8 @@ def _find_shards(spark: SparkSession, path: str) -> list[tuple[_Scan, str]]:
     files = data_files(spark, path)
     if not files:
         raise StorageError(f"{path} holds no Parquet file")
-    return [(_Scan(parquet_columns(spark, file), base_of(file), bookkeeping), file) for file in files]
+    footers = concurrently(spark, partial(parquet_columns, spark), files)
+    return [(_Scan(columns, base_of(file), bookkeeping), file) for file, columns in zip(files, footers, strict=True)]
 
 
 def write_shards(table: DataFrame, folder: str, by: str = "shard") -> list[str]:

@@ -46,6 +46,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder and its subfolders."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not taken."""
     file_system, destination = _locate(spark, target)

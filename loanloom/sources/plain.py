@@ -54,8 +54,13 @@ class PlainTable:
         release, notes = files.unique_name("release"), notes or {}
         staged = f"{self._side_folder}/{release}"
         rows.write.parquet(staged, partitionBy=list(partition_by) or None)
-        entries, schema = files.list_names(self.spark, staged), rows.schema.toNullable().jsonValue()
-        manifest = {"release": release, "entries": entries, "schema": schema, "notes": notes}
+        manifest = {
+            "release": release,
+            "entries": files.list_names(self.spark, staged),
+            "files": files.count_files(self.spark, staged) + 1,
+            "schema": rows.schema.toNullable().jsonValue(),
+            "notes": notes,
+        }
         files.write_record(self.spark, f"{staged}/{MANIFEST}", manifest)
         _own_releases.add(release)
         if self._before_commit:
@@ -84,10 +89,14 @@ class PlainTable:
         return files.read_record(self.spark, f"{self.folder}/{MANIFEST}")
 
     def _refuse_foreign_files(self) -> None:
-        own = {MANIFEST, *self._manifest()["entries"]} if self.exists else set()
-        foreign = [name for name in files.list_names(self.spark, self.folder) if name not in own]
-        if foreign:
-            raise StorageError(f"{self.folder} holds {foreign[0]}, which no job of this library published there")
+        entries = set(files.list_names(self.spark, self.folder))
+        if self.exists:
+            manifest = self._manifest()
+            has_no_more = files.count_files(self.spark, self.folder) <= manifest["files"]
+            if has_no_more and entries <= {MANIFEST, *manifest["entries"]}:
+                return
+        if entries:
+            raise StorageError(f"{self.folder} holds files that no job of this library published there")
 
 
 def write_table(

@@ -63,12 +63,12 @@ def test_a_release_of_an_earlier_run_is_set_aside_and_not_removed(spark, folder,
     assert rows_of(read_table(spark, set_aside)) == [("old", 1)]
 
 
-@pytest.mark.parametrize("published", [False, True])
-def test_a_folder_with_other_files_is_refused_and_left_alone(spark, folder, published):
+@pytest.mark.parametrize(("published", "partition_by"), [(False, []), (True, []), (True, ["key"])])
+def test_a_folder_with_other_files_is_refused_and_left_alone(spark, folder, published, partition_by):
     rows = make(spark, SCHEMA, ("old", 1))
     if published:
-        write_table(rows, folder("t"))
-    rows.write.mode("append").parquet(folder("t"))
+        write_table(rows, folder("t"), partition_by=partition_by)
+    rows.write.mode("append").partitionBy(partition_by).parquet(folder("t"))
     with pytest.raises(StorageError, match="no job of this library published"):
         write_table(rows, folder("t"))
     assert spark.read.parquet(folder("t")).count() == 1 + published
