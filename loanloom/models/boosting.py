@@ -26,8 +26,9 @@ from loanloom.operators.sampling import DEFAULT_SEED
 from loanloom.sources.files import unique_name
 from loanloom.sources.scratch import cached, checkpoint_folder, checkpointed
 
-# Feature cells that are worth a second task, and the most that one task should hold in memory.
-CELLS_PER_TASK = (250_000, 20_000_000)
+# Each task sends a histogram for every node, so tasks grow with the root of the examples until memory calls for more.
+EXAMPLES_IN_ONE_TASK = 5_000
+MAX_CELLS_PER_TASK = 20_000_000
 ROUNDS_PER_CHECKPOINT = 10
 _GBT_MODEL = "org.apache.spark.ml.classification.GBTClassificationModel"
 _TREE_MODEL = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
@@ -121,9 +122,8 @@ def balance(examples: DataFrame) -> DataFrame:
     counts = class_counts(examples)
     if set(counts) != set(CLASSES):
         raise TrainingError(f"training needs rows of both classes, 0 and 1, but the row counts by flag are {counts}")
-    cells = sum(counts.values()) * len(examples.first().features)
-    few, many = CELLS_PER_TASK
-    tasks = math.ceil(max(1, math.sqrt(cells / few), cells / many))
+    rows, width = sum(counts.values()), len(examples.first().features)
+    tasks = math.ceil(max(math.sqrt(rows / EXAMPLES_IN_ONE_TASK), rows * width / MAX_CELLS_PER_TASK))
     distinct = examples.groupBy("id", "flag", F.xxhash64("features").alias("content")).agg(
         F.first("features").alias("features"), (F.count("*") * class_weight(counts)).alias("class_weight")
     )
