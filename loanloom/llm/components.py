@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.skew import balanced_join
+from loanloom.session import task_count
 from loanloom.sources.scratch import materialize
 
+# The fewest edges that are worth a task, and the most that should share one.
+EDGES_PER_TASK = (20_000, 2_000_000)
+
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Thin out the edges that one task holds: every node keeps one, to the smallest node it reaches by them."""
@@ -25,28 +29,31 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each end of the edges ``left``-``right``. A component is named by one of its nodes.
+    """Each ``node`` of the edges ``left``-``right``, with one node of its ``component`` as that component's name.
 
     In every step each node merges into the member of its neighbourhood with the lowest hash, which
     shrinks any graph by a constant factor (Lacki, Mirrokni and Wlodarczyk, "Connected Components at
     Scale via Local Contractions", 2018). No neighbourhood is ever gathered, so hubs are harmless.
-    Every step is stored, so a lost executor costs at most that step.
+    Every step is stored, so a lost executor costs at most that step, and its tasks shrink with the graph.
     """
-    merges: list[DataFrame] = []
-    remaining = _distinct_edges(edges)
-    while not remaining.isEmpty():
-        merges.append(materialize(_lowest_neighbours(remaining, seed=len(merges))))
-        remaining = _distinct_edges(_renamed(_renamed(remaining, "left", merges[-1]), "right", merges[-1]))
-
-    components = merges.pop() if merges else remaining.toDF("node", "component")
-    for earlier in reversed(merges):
-        components = materialize(_renamed(earlier, "component", components))
+    steps: list[tuple[DataFrame, int]] = []
+    remaining = materialize(_distinct_edges(edges))
+    while size := remaining.count():
+        tasks = task_count(edges.sparkSession, size, *EDGES_PER_TASK)
+        merged = materialize(_lowest_neighbours(remaining, seed=len(steps)).coalesce(tasks))
+        contracted = _renamed(_renamed(remaining, "left", merged), "right", merged)
+        remaining = materialize(_distinct_edges(contracted).coalesce(tasks))
+        steps.append((merged, tasks))
+
+    components = steps.pop()[0] if steps else remaining.toDF("node", "component")
+    for earlier, tasks in reversed(steps):
+        components = materialize(_renamed(earlier, "component", components).coalesce(tasks))
     return components
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return materialize(ordered.where(F.col("left") != F.col("right")).distinct())
+    return ordered.where(F.col("left") != F.col("right")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.components import spanning_stars
 from loanloom.llm.tasks import ship_library
 from loanloom.operators.skew import balanced_join
+from loanloom.session import task_count
 from loanloom.sources.scratch import materialize
 
 BITS = 64
@@ -30,6 +31,8 @@ BITS = 64
 ROUTE_BITS = (12, 20, 28, 36, 44, 52, BITS)
 VARIANTS_PER_ROUTE = 1_000_000
 GROUPS_PER_FULL_ROUTE = 4
+# Each fingerprint becomes hundreds of rows, so a task gets far fewer than the size of their files suggests.
+FINGERPRINTS_PER_TASK = (5_000, 200_000)
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int, route_limit: int = VARIANTS_PER_ROUTE) -> DataFrame:
@@ -41,9 +44,10 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, route_limit: int = V
     """
     ship_library(fingerprints.sparkSession)
     reach = math.ceil(radius / 2)
-    variants = fingerprints.count() * _ball_size(BITS, reach)
-    groups = 1 + variants * GROUPS_PER_FULL_ROUTE // route_limit
-    routed = _routed_variants(fingerprints, reach, route_limit)
+    count = fingerprints.count()
+    groups = 1 + count * _ball_size(BITS, reach) * GROUPS_PER_FULL_ROUTE // route_limit
+    tasks = task_count(fingerprints.sparkSession, count, *FINGERPRINTS_PER_TASK)
+    routed = _routed_variants(fingerprints.repartition(tasks), reach, route_limit)
     grouped = routed.select("fingerprint", "flips", "depth", F.pmod(F.xxhash64("route"), F.lit(groups)).alias("group"))
     return grouped.groupBy("group").applyInArrow(lambda rows: _collide(rows, reach, radius), "left long, right long")
 
