@@ -4,7 +4,9 @@ import hashlib
 import re
 import struct
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -26,7 +28,6 @@ REPORTS = (
     queries.benchmark_overlap,
     queries.language_model_scores,
     queries.toxicity_scores,
-    corpus_pipeline.run,
 )
 # Each base kind of secret: its pattern, the group that is measured, and that group's least length.
 SECRETS = {
@@ -54,10 +55,13 @@ def secrets_in(text):
     return ",".join(span for _, span in sorted(found, key=lambda entry: entry[0]))
 
 
-def test_empty_tables_give_empty_reports(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("rows", [0, 2])
+def test_empty_and_all_null_tables_give_a_row_for_each_row(spark, small_dir, tmp_path, rows):
     for name in ("documents", "labels", "benchmark"):
-        pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
-    assert concurrently(spark, lambda report: report(spark, str(tmp_path)).collect(), REPORTS) == [[]] * len(REPORTS)
+        schema = pq.read_schema(f"{small_dir}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist([{}] * rows, schema), tmp_path / f"{name}.parquet")
+    sizes = concurrently(spark, lambda job: len(job(spark, str(tmp_path)).collect()), [corpus_pipeline.run, *REPORTS])
+    assert sizes == [0] + [rows] * len(REPORTS)
 
 
 def test_benchmark_overlap_equals_its_statement(spark, medium_dir):
