@@ -20,6 +20,7 @@ from loanloom.models.stages import table_examples
 from loanloom.operators.sampling import holdout_sides, with_holdout
 from loanloom.plans import scoring
 from loanloom.plans import training as jobs
+from loanloom.queries.training import fit_staged_model
 from loanloom.sources import saved_models
 from loanloom.sources.scratch import materialize
 from tests.support import assert_same_rows, balanced_loss, pairwise_auc, to_pandas
@@ -147,6 +148,15 @@ def test_a_validation_table_in_any_column_order_picks_the_round_to_keep(spark, f
     assert pairwise_auc(scored.flag, scored.score) == pytest.approx(max(aucs))
 
 
+def test_the_saved_chain_narrows_before_it_scores(spark, tmp_path):
+    # The two values are the same 32-bit float, so only a chain without narrowing can tell the classes apart.
+    facts = spark.range(100).selectExpr("id", "0.5D + id % 2 * 1e-12 AS amount", "tinyint(id % 2) AS flag")
+    facts.write.parquet(str(tmp_path / "application_facts.parquet"))
+    assert to_pandas(fit_staged_model(spark, str(tmp_path))).score.nunique() == 1
+    unnarrowed = table_examples(facts)
+    assert to_pandas(scores_of(fit_trees(unnarrowed, QUICK), unnarrowed)).score.nunique() == 2
+
+
 def test_a_half_saved_model_is_not_listed_loaded_or_promoted(spark, facts, tmp_path, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
