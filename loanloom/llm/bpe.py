@@ -10,13 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.errors import VocabularyError
 from loanloom.llm.bpe_automaton import MergeAutomaton, compile_merges
 from loanloom.llm.bpe_words import character_kinds, code_points, word_starts
-from loanloom.llm.tasks import map_texts
+from loanloom.llm.tasks import map_texts, ship_library
 from loanloom.llm.vocabularies import token_bytes
 
 
@@ -37,12 +37,17 @@ class BytePairCodec:
         ids = pc.coalesce(special_ids.take(special), self.automaton.encode(encoded.dictionary)).take(encoded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text that each list of ids spells."""
+        spelled = (self.automaton.spell(row.values) for row in rows.fill_null([]))
+        return pa.array([text.decode(errors="replace").encode() for text in spelled], pa.string())
+
     def split(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and the place of each text's first. A special token's string is one word."""
         decoded = [text.decode() for text in texts]
         bounds = np.cumsum([0, *map(len, decoded)])
         pattern = re.compile("|".join(map(re.escape, sorted(self.special_tokens, key=len, reverse=True))) or "(?!)")
-        specials = [at + np.array(match.span()) for at, text in zip(bounds, decoded) for match in pattern.finditer(text)]
+        specials = [bounds[at] + match.span() for at, text in enumerate(decoded) for match in pattern.finditer(text)]
 
         points = code_points("".join(decoded))
         starts = word_starts(points, self.kinds[points], np.concatenate([bounds, *specials]))
@@ -89,17 +94,27 @@ def decode(token_ids: Column | str, codec: BytePairCodec) -> Column:
 
     Null and unknown ids spell nothing, as does a null array. Bytes that are not UTF-8 become U+FFFD.
     """
-    labels = pa.array([*codec.automaton.labels, b""], pa.binary())
-    silent = len(labels) - 1
+    spark = SparkSession.active()
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(codec)
 
     @F.arrow_udf("string")
     def spell(rows: pa.Array) -> pa.Array:
-        texts = []
-        for row in rows.fill_null([]):
-            ids = row.values.fill_null(silent).to_numpy()
-            arcs = labels.take(np.where((ids < 0) | (ids > silent), silent, ids))
-            spelled = pc.binary_join(pa.ListArray.from_arrays([0, len(arcs)], arcs), b"")[0].as_py()
-            texts.append(spelled.decode(errors="replace").encode())
-        return pa.array(texts, pa.string())
+        return shared.value.decode(rows)
 
     return spell(token_ids)
+
+
+def round_trip(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, which needs one Python worker for a task where the two need one each.
+
+    Gives ``doc_id``, ``token_ids``, the ``decoded`` text, and ``packed_ids``: the ids as token files hold
+    them, in little-endian unsigned 32-bit integers. Odd rows are treated as in ``encode``.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(codec)
+
+    def measure(texts: list[bytes]) -> tuple:
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids), [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
+
+    return map_texts(documents, measure, "token_ids array<int>, decoded string, packed_ids binary", ["doc_id"])

@@ -31,7 +31,7 @@ class MergeAutomaton:
     """
 
     def __init__(self, labels: Sequence[bytes], columns: dict[int, int], targets: dict[int, array]):
-        self.labels = labels
+        self._labels = pa.array([*labels, b""], pa.binary())
         tokens = range(len(labels) + 1)
         self._lengths = np.array([*map(len, labels), 0])
         self._columns = np.array([columns.get(token, 0) for token in tokens])
@@ -72,6 +72,12 @@ class MergeAutomaton:
         on_path = ending_at != _NO_TOKEN
         return pa.ListArray.from_arrays(np.cumsum(on_path)[bounds], ending_at[on_path])
 
+    def spell(self, path: pa.Array) -> bytes:
+        """The labels on the arcs of a path, one after the other. A null or unknown token has none."""
+        tokens, silent = path.fill_null(_NO_TOKEN).to_numpy(), len(self._labels) - 1
+        labels = self._labels.take(np.where((tokens < 0) | (tokens > silent), silent, tokens))
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(labels)], labels), b"")[0].as_py()
+
     def _has_arc(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._runs, self._rows[previous] + self._columns[token], "right") % 2 == 0
 

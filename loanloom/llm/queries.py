@@ -7,9 +7,6 @@ for each document. Bulky outputs appear as SHA-256 digests, so that two runs are
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,17 +98,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_round_trip(documents: DataFrame) -> DataFrame:
     """Each document's ``token_ids`` and their number, and digests of the ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows], pa.string())
-
-    codec = bpe.read_codec(tokenizer_path(BYTE_PAIR_TOKENIZER))
-    return bpe.encode(documents, codec).select(
+    return bpe.round_trip(documents, bpe.read_codec(tokenizer_path(BYTE_PAIR_TOKENIZER))).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", codec), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -1,5 +1,6 @@
 """The merge automaton against merging by hand, and the codec against the tokenizers library."""
 
+import struct
 import sys
 from itertools import product
 
@@ -70,6 +71,8 @@ def test_odd_rows_make_the_round_trip(spark, codec, library):
     encoded = bpe.encode(documents_of(spark, rows), codec)
     expected = [(doc_id, library.encode(text or "").ids, text or "") for doc_id, text in rows]
     assert_rows(encoded.withColumn("text", bpe.decode("token_ids", codec)), expected)
+    packed = [(*row, struct.pack(f"<{len(row[1])}I", *row[1])) for row in expected]
+    assert_rows(bpe.round_trip(documents_of(spark, rows), codec), packed)
 
 
 def test_broken_ids_decode_as_in_the_library(spark, codec, library):
