@@ -129,6 +129,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within the session's broadcast limit."""
+    return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
 ) -> DataFrame:
@@ -140,7 +145,7 @@ def balanced_join(
     repeated for each salt. The result is the same on every route.
     """
     keys, spark = list(keys), rows.sparkSession
-    if stored_bytes(lookup) <= spark._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     # Equal numbers of different widths hash differently, so both sides are hashed in the types that they meet in.
     common = rows.select(*keys).union(lookup.select(*keys)).schema
