@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.errors import StorageError
-from loanloom.sources.files import make_temporary_folder, unique_name
+from loanloom.sources.files import make_temporary_folder, remove, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _own_folders: dict[str, str] = {}
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -47,7 +49,15 @@ def materialize(table: DataFrame) -> DataFrame:
     """
     path = scratch_path(table.sparkSession, "table")
     table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    _own_tables[stored] = path
+    return stored
+
+
+def release(table: DataFrame) -> None:
+    """Free the files of a table that ``materialize`` returned, once nothing reads it. Any other is left alone."""
+    if path := _own_tables.pop(table, None):
+        remove(table.sparkSession, path)
 
 
 def checkpointed(table: DataFrame) -> DataFrame:
