@@ -4,6 +4,9 @@ Texts are compared by the exact cosine of their TF-IDF vectors. A few words make
 all words the cosine would measure its topic instead. So the vectors span only the terms that the
 labels tie to toxicity, as is usual for nearest-neighbour text classifiers (Yang and Pedersen, "A
 Comparative Study on Feature Selection in Text Categorization", 1997).
+
+A cosine cannot tell one stray term in a long text from a text that is full of it. So the vote is
+calibrated together with the number of terms that it rests on and the length of the text.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from loanloom.sources.scratch import materialize
 
 # Quotation marks, dashes and the like beyond ASCII, which are trimmed from the ends of a word.
 PUNCTUATION = "¡¿«»‹›“”„‘’‚…–—"
-CALIBRATION_PENALTY = 0.01
+CALIBRATION_PENALTY = 0.1
+CALIBRATION_INPUTS = 4
 _VERDICT = "score double, evidence array<struct<doc_id long, label int, similarity double>>, terms array<string>"
 
 
@@ -70,7 +74,7 @@ def score_toxicity(
 
     def term_counts(table: DataFrame, *carry: str) -> DataFrame:
         content = F.xxhash64(whole_text()).alias("content")
-        schema = "terms array<int>, counts array<int>"
+        schema = "terms array<int>, counts array<int>, n_words long"
         return map_texts(table, lambda texts: _count_terms(texts, vocabulary), schema, [*carry, content])
 
     vectors = materialize(term_counts(documents, "doc_id"))
@@ -79,11 +83,11 @@ def score_toxicity(
     shared, verdict_type = documents.sparkSession.sparkContext.broadcast(jury), StructType.fromDDL(_VERDICT)
 
     @F.arrow_udf(verdict_type)
-    def judge(contents: pa.Array, found: pa.Array, counts: pa.Array) -> pa.Array:
-        verdicts = map(shared.value.judge, contents.to_pylist(), found.to_numpy(False), counts.to_numpy(False))
+    def judge(contents: pa.Array, found: pa.Array, counts: pa.Array, lengths: pa.Array) -> pa.Array:
+        verdicts = map(shared.value.judge, *(values.to_numpy(False) for values in (contents, found, counts, lengths)))
         return pa.array(verdicts, to_arrow_type(verdict_type))
 
-    judged = vectors.select("doc_id", judge("content", "terms", "counts").alias("verdict"))
+    judged = vectors.select("doc_id", judge("content", "terms", "counts", "n_words").alias("verdict"))
     predicted = (F.col("verdict.score") >= 0.5).cast("int").alias("predicted")
     return judged.select("doc_id", "verdict.score", predicted, "verdict.evidence", "verdict.terms")
 
@@ -99,18 +103,20 @@ class _Jury:
         self._index = BlockMaxIndex([self._vector(*example) for example in counted], len(idf))
 
         # Each example is voted on without itself, and without terms that were selected only because of it.
-        is_firm, votes = terms["is_firm"].to_numpy(), []
+        is_firm, lengths = terms["is_firm"].to_numpy(), examples["n_words"].to_numpy()
+        votes = np.zeros((len(counted), CALIBRATION_INPUTS))
         for number, (found, counts) in enumerate(counted):
             fair = is_firm[found] | (self._labels[number] == 0)
-            votes.append(self._vote(*self._neighbours(found[fair], counts[fair], number)))
-        self._intercept, (self._slope,) = fit_logistic(np.reshape(votes, (-1, 1)), self._labels, CALIBRATION_PENALTY)
+            numbers, cosines = self._neighbours(found[fair], counts[fair], number)
+            votes[number] = self._vote(numbers, cosines, counts[fair].sum(), lengths[number])
+        self._intercept, self._slopes = _calibrate(votes, self._labels)
 
-    def judge(self, content: int, found: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple], list[str]]:
-        """The score of a text with this hash and these term counts, its nearest examples and its terms."""
+    def judge(self, content: int, found: np.ndarray, counts: np.ndarray, n_words: int) -> tuple[float, list, list]:
+        """The score of a text with this hash, these term counts and this length, its nearest examples and its terms."""
         if not self._ids:
             return 0.0, [], []
         numbers, cosines = self._neighbours(found, counts, self._numbers.get(content))
-        score = sigmoid(self._intercept + self._slope * self._vote(numbers, cosines))
+        score = sigmoid(self._intercept + self._slopes @ self._vote(numbers, cosines, counts.sum(), n_words))
         nearest = zip(numbers[: self._settings.evidence], cosines, strict=False)
         evidence = [(self._ids[number], self._labels[number], cosine) for number, cosine in nearest]
         return score, evidence, [self._terms[term] for term in found]
@@ -122,9 +128,26 @@ class _Jury:
     def _neighbours(self, found: np.ndarray, counts: np.ndarray, own: int | None) -> tuple[np.ndarray, np.ndarray]:
         return self._index.nearest(self._vector(found, counts), self._settings.neighbours, own)
 
-    def _vote(self, numbers: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of the votes, with one abstention so that a few distant neighbours count for little."""
-        return cosines @ self._labels[numbers] / (1 + cosines.sum())
+    def _vote(self, numbers: np.ndarray, cosines: np.ndarray, occurrences: int, n_words: int) -> np.ndarray:
+        """Whether any vote is toxic and, if so, the toxic share and how much of the text it rests on.
+
+        One vote abstains, so that a few distant neighbours count for little.
+        """
+        toxic_share = cosines @ self._labels[numbers] / (1 + cosines.sum())
+        if not toxic_share:
+            return np.zeros(CALIBRATION_INPUTS)
+        return np.array([1, toxic_share, np.log(occurrences), -np.log1p(n_words)])
+
+
+def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """A logistic fit in which more toxic votes, more terms or a shorter text can never lower the score."""
+    is_used = np.ones(CALIBRATION_INPUTS, bool)
+    while True:
+        intercept, slopes = fit_logistic(votes * is_used, labels, CALIBRATION_PENALTY)
+        backward = is_used[1:] & (slopes[1:] < 0)
+        if not backward.any():
+            return intercept, slopes
+        is_used[1:] &= ~backward
 
 
 def _examples(labelled: DataFrame) -> DataFrame:
@@ -140,12 +163,12 @@ def _split(texts: list[bytes]) -> tuple[Words, pa.Array]:
     return words, pc.utf8_lower(pc.utf8_trim(words.distinct, PUNCTUATION))
 
 
-def _count_terms(texts: list[bytes], vocabulary: pa.Array) -> list[pa.ListArray]:
+def _count_terms(texts: list[bytes], vocabulary: pa.Array) -> tuple:
     words, spelled = _split(texts)
     numbers = pc.index_in(spelled, vocabulary).fill_null(-1).to_numpy()[words.codes]
     owners, terms, counts = tally(words.owners[numbers >= 0], numbers[numbers >= 0])
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (terms, counts)]
+    return *(pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (terms, counts)), words.counts
 
 
 def _count_examples(texts: list[bytes], labels: pa.Array) -> tuple:

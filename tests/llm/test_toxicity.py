@@ -66,5 +66,15 @@ def test_unlabelled_texts_are_judged_by_their_exact_nearest_examples(spark):
         assert [near.similarity for near in toxic[number].evidence] == pytest.approx(cosines[:3])
 
 
+def test_one_stray_term_in_a_long_text_is_not_toxic(spark):
+    def with_strays(number):
+        return f"{prose(number, 600)} {INSULTS[number % 3]}" if number % 40 == 1 else text_of(number)
+
+    documents = documents_of(spark, [(number, with_strays(number)) for number in range(600)])
+    labels = make(spark, LABELS, *((number, int(number % 4 == 0)) for number in range(400)))
+    toxic = score_toxicity(documents, labels).where("predicted = 1")
+    assert {row.doc_id for row in toxic.collect()} == set(range(0, 600, 4))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     assert_rows(score_toxicity(documents_of(spark, [(1, "blorf")]), make(spark, LABELS)), [(1, 0.0, 0, [], [])])
