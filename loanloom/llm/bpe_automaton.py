@@ -21,6 +21,8 @@ from loanloom.errors import VocabularyError
 Merge = tuple[int, int, int]
 # As an index it finds the last entry of each table by token, which stands for the start of a word.
 _NO_TOKEN = -1
+# A step over arrays costs about as much as this many steps of single words.
+FEWEST_WORDS_IN_STEP = 24
 
 
 class MergeAutomaton:
@@ -53,14 +55,14 @@ class MergeAutomaton:
 
         A word takes the longest label that has an arc from its state. With none left, it takes back its
         last token and tries a shorter one. A prefix also has only one accepted path, so a dead end is
-        never reached twice, and the time is linear in the word.
+        never reached twice, and the time is linear in the word. The last few words go on one by one.
         """
         bounds = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy())])
         longest = self._longest_labels(np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8))
         ending_at = np.full(len(longest), _NO_TOKEN, np.int32)
         start, end = bounds[:-1], bounds[1:]
         position, token = start, longest[start]
-        while (unfinished := position < end).any():
+        while np.count_nonzero(unfinished := position < end) >= FEWEST_WORDS_IN_STEP:
             start, end, position, token = (values[unfinished] for values in (start, end, position, token))
             previous = np.where(position == start, _NO_TOKEN, ending_at[position])
             stuck, reached = token == _NO_TOKEN, position + self._lengths[token]
@@ -69,6 +71,8 @@ class MergeAutomaton:
             ending_at[reached[advances]] = token[advances]
             position = np.where(advances, reached, position - stuck * self._lengths[previous])
             token = np.where(advances, longest[position], self._shorter[np.where(stuck, previous, token)])
+        for state in np.column_stack([start, end, position, token])[unfinished].tolist():
+            self._finish_word(memoryview(longest), memoryview(ending_at), *state)
         on_path = ending_at != _NO_TOKEN
         return pa.ListArray.from_arrays(np.cumsum(on_path)[bounds], ending_at[on_path])
 
@@ -78,6 +82,23 @@ class MergeAutomaton:
         labels = self._labels.take(np.where((tokens < 0) | (tokens > silent), silent, tokens))
         return pc.binary_join(pa.ListArray.from_arrays([0, len(labels)], labels), b"")[0].as_py()
 
+    def _finish_word(
+        self, longest: memoryview, ending_at: memoryview, start: int, end: int, position: int, token: int
+    ) -> None:
+        """Take the remaining steps of ``encode`` for one word, which is about to try ``token`` at ``position``."""
+        tables = (self._lengths, self._shorter, self._rows, self._columns, self._runs)
+        lengths, shorter, rows, columns, runs = map(memoryview, tables)
+        while position < end:
+            previous, reached = _NO_TOKEN if position == start else ending_at[position], position + lengths[token]
+            if token == _NO_TOKEN:
+                ending_at[position] = _NO_TOKEN
+                position, token = position - lengths[previous], shorter[previous]
+            elif reached <= end and bisect_right(runs, rows[previous] + columns[token]) % 2 == 0:
+                ending_at[reached] = token
+                position, token = reached, longest[reached]
+            else:
+                token = shorter[token]
+
     def _has_arc(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._runs, self._rows[previous] + self._columns[token], "right") % 2 == 0
 

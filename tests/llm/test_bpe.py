@@ -1,5 +1,6 @@
 """The merge automaton against merging by hand, and the codec against the tokenizers library."""
 
+import random
 import struct
 import sys
 from itertools import product
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from loanloom.errors import VocabularyError
 from loanloom.llm import bpe
-from loanloom.llm.bpe_automaton import compile_merges
+from loanloom.llm.bpe_automaton import FEWEST_WORDS_IN_STEP, compile_merges
 from loanloom.llm.vocabularies import tokenizer_path
 from tests.llm.corpus import ODD_ROWS, assert_rows, documents_of
 from tests.support import make
@@ -44,7 +45,9 @@ def test_the_accepted_path_is_what_the_merges_give(choices, word):
     merged = word
     for left, right, joined in merges:
         merged = merged.replace(chr(left) + chr(right), chr(joined))
-    assert compile_merges(labels, merges).encode(pa.array([word.encode()] * 2)).to_pylist() == [[*map(ord, merged)]] * 2
+    automaton = compile_merges(labels, merges)
+    for copies in (2, FEWEST_WORDS_IN_STEP):
+        assert automaton.encode(pa.array([word.encode()] * copies)).to_pylist() == [[*map(ord, merged)]] * copies
 
 
 @settings(max_examples=500, deadline=None)
@@ -60,6 +63,11 @@ def test_every_short_mix_of_awkward_fragments_gets_the_ids_of_the_library(codec,
     assert codec.encode([text.encode() for text in texts]).to_pylist() == expected
 
 
+def test_words_that_outlast_the_others_get_the_ids_of_the_library(codec, library):
+    text = " ".join("".join(random.Random(length).choices("acgt", k=length)) for length in (*range(1, 200), 200_000))
+    assert codec.encode([text.encode()]).to_pylist() == [library.encode(text).ids]
+
+
 def test_every_character_is_split_as_the_library_splits_it(codec, library):
     text = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
     expected = [text[start:end].encode() for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
