@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.joins import annotate
 from loanloom.llm.secret_rules import STANDARD_RULES, SecretRule
+from loanloom.llm.sieve import sieve
 from loanloom.llm.tasks import map_texts, whole_text
 from loanloom.operators.skew import balanced_join
 from loanloom.sources.files import list_names, move, unique_name
@@ -105,8 +106,8 @@ def _update_ledger(
     """Scan what is unseen. Returns the address of every row, and the findings of each blob that has any."""
     ledger = ledger or BlobLedger(versions.sparkSession)
     current = F.lit([rule.version for rule in rules]).cast("array<long>")
-    address = [_blob().alias("blob"), F.xxhash64(*location).alias("holder")]
-    addresses = materialize(versions.select(*address, F.struct(*location).alias("location")))
+    holder = F.xxhash64(*location).alias("holder")
+    addresses = materialize(versions.select(_blob().alias("blob"), holder, F.struct(*location).alias("location")))
 
     # Each unseen blob is fetched from just one of its holders, so its copies never meet in a task.
     claims = addresses.drop("location").unionByName(ledger.entries().drop("findings"), allowMissingColumns=True)
@@ -114,12 +115,26 @@ def _update_ledger(
     blobs = claims.groupBy("blob").agg(F.min("holder").alias("holder"), missing.alias("rules"))
     unseen = materialize(blobs.where(F.col("holder").isNotNull() & (F.size("rules") > 0)))
     if not unseen.isEmpty():
-        texts = balanced_join(versions.select(*address, "text"), unseen, ["blob", "holder"], key_source=addresses)
+        texts = _due_texts(versions.select(holder, "text"), addresses.drop("location"), unseen, current)
         scanned = map_texts(texts, lambda *chunk: [_scan(rules, *chunk)], _FINDINGS, ["blob", "rules"], ["rules"])
         ledger.append(scanned)
     return addresses, materialize(_current_findings(ledger.entries(), current, [rule.kind for rule in rules]))
 
 
+def _due_texts(texts: DataFrame, addresses: DataFrame, unseen: DataFrame, current: Column) -> DataFrame:
+    """The ``text`` of each ``unseen`` blob, with the ``rules`` that it misses.
+
+    A text that certainly misses all rules is scanned where it is read, and one that certainly misses
+    none is dropped there. Only the rest are joined to their blob's entry.
+    """
+    address, new = ["blob", "holder"], unseen.where(F.col("rules") == current)
+    others = materialize(balanced_join(addresses, new, address, "left_anti").select("holder"))
+    wholly_due, undecided = sieve(texts, F.col("holder"), others)
+    possible = sieve(undecided, F.col("holder"), unseen.select("holder")).possible
+    joined = balanced_join(possible.withColumn("blob", _blob()), unseen, address, key_source=addresses)
+    return joined.unionByName(wholly_due.withColumns({"blob": _blob(), "rules": current}))
+
+
 def _scan(rules: Sequence[SecretRule], texts: list[bytes], missing: pa.ListArray) -> list[list[tuple]]:
     """Run each rule over the texts that miss it. RE2 finds those with a match, and ``re`` the positions."""
     findings: list[list[tuple]] = [[] for _ in texts]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from loanloom.llm import secret_scan
 from loanloom.llm.secret_rules import BASE_RULES, FORMAT_RULES
 from loanloom.llm.secret_scan import BlobLedger, redact_secrets, scan_secrets
+from loanloom.llm.sieve import DEFAULT_BYTES, SIZE_SETTING
 from tests.llm.corpus import ODD_ROWS, assert_rows, documents_of
-from tests.support import make
+from tests.support import make, setting
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "X" * 16
 # Each text with its findings as kind, start and end, and with its redacted form.
@@ -79,3 +80,13 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, folder, monkeypat
     assert scan(history, BASE_RULES) == (3 * 3, {("a.cfg", 1), ("copy.cfg", 2), ("a.cfg", 3)})
     stricter = [*BASE_RULES[:2], replace(BASE_RULES[2], min_length=40)]
     assert scan(history, stricter) == (3 * 3 + 3, {("a.cfg", 3)})
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("sieve_bytes", [1, DEFAULT_BYTES])
+def test_each_blob_is_scanned_once_however_full_the_sieve(spark, sieve_bytes):
+    versions = spark.range(30_000).selectExpr("id AS doc_id", "concat('token=madeup', id % 20000) AS text")
+    ledger = BlobLedger(spark)
+    with setting(spark, SIZE_SETTING, sieve_bytes):
+        assert scan_secrets(versions, ledger).where(F.size("findings") == 1).count() == 30_000
+    assert ledger.entries().count() == 20_000
