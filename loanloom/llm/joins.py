@@ -1,12 +1,17 @@
-"""Bringing results back to the rows they belong to, whatever their ids and other columns."""
+"""Bringing results back to the rows they belong to, whatever their ids and other columns.
+
+Results that are too many to broadcast are joined only to the documents that pass a sieve of their
+keys. So give results for the exceptions alone, and the other texts are never shuffled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.llm.sieve import sieve
 from loanloom.operators.columns import unused_name
-from loanloom.operators.skew import balanced_join
+from loanloom.operators.skew import balanced_join, fits_broadcast
 
 
 def row_key(*inputs: Column | str) -> Column:
@@ -23,11 +28,22 @@ def annotate(documents: DataFrame, key: Column, notes: DataFrame) -> tuple[DataF
     Returns the documents with all their columns, and the unused name that the added column got.
     """
     key_name, note_name = unused_name("key", documents), unused_name("note", documents)
-    joined = balanced_join(documents.withColumn(key_name, key), notes.toDF(key_name, note_name), [key_name], "left")
-    return joined.drop(key_name), note_name
+    return _join_back(documents, key, notes.toDF(key_name, note_name), "left"), note_name
 
 
 def without(documents: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not in the one column of ``rejected``."""
-    name = unused_name("key", documents)
-    return balanced_join(documents.withColumn(name, key), rejected.toDF(name), [name], "left_anti").drop(name)
+    return _join_back(documents, key, rejected.toDF(unused_name("key", documents)), "left_anti")
+
+
+def _join_back(documents: DataFrame, key: Column, results: DataFrame, how: str) -> DataFrame:
+    """A left or anti join of ``key`` to the first column of ``results``."""
+    name, added = results.columns[0], results.schema.fields[1:]
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return balanced_join(rows.withColumn(name, key), results, [name], how).drop(name)
+
+    if fits_broadcast(results):
+        return joined(documents)
+    absent, possible = sieve(documents, key, results.select(name))
+    return joined(possible).union(absent.select("*", *(F.lit(None).cast(field.dataType) for field in added)))

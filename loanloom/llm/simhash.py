@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from loanloom.llm.components import connected_components
 from loanloom.llm.hamming_balls import link_fingerprints
-from loanloom.llm.joins import annotate, row_key
+from loanloom.llm.joins import annotate, row_key, without
 from loanloom.llm.tasks import map_texts
 from loanloom.operators.columns import unused_name
 from loanloom.operators.skew import balanced_join
@@ -68,17 +68,18 @@ def drop_near_duplicates(
     ties, and of rows with the same id and text any one stays.
     """
     rows = _with_components(documents, [row_key().alias("key")], shingle_words, max_distance)
-    rank = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key", "copies")
-    candidates = rows.groupBy("component", "key").agg(F.count("*").alias("copies"))
-    kept = materialize(candidates.groupBy("component").agg(F.min(rank).alias("best")).select("best.key", "best.copies"))
+    rank = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
+    best = rows.groupBy("component").agg(F.min(rank)["key"].alias("key")).select("key", F.lit(True).alias("is_best"))
+    keys = rows.groupBy("key").count().join(best, "key", "left")
+    surplus = materialize(keys.where(F.col("is_best").isNull() | (F.col("count") > 1)).select("key", "is_best"))
 
-    noted, copies = annotate(documents, row_key(), kept)
-    single = noted.where(F.col(copies) == 1).drop(copies)
-    if kept.where(F.col("copies") > 1).isEmpty():
+    single = without(documents, row_key(), surplus.select("key"))
+    if surplus.where("is_best").isEmpty():
         return single
+    noted, is_best = annotate(documents, row_key(), materialize(surplus.where("is_best")))
     key = unused_name("key", noted)
-    repeated = noted.where(F.col(copies) > 1).withColumn(key, row_key()).dropDuplicates([key])
-    return single.union(repeated.drop(key, copies))
+    repeated = noted.where(F.col(is_best)).withColumn(key, row_key()).dropDuplicates([key])
+    return single.union(repeated.drop(key, is_best))
 
 
 def _with_components(

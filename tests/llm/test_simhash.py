@@ -73,7 +73,9 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     assert_rows(found.groupBy("component").agg(F.min("node"), F.count("*")).drop("component"), [(0, 41), (-1, 301)])
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("routes", ["spark", "at_scale"])
+def test_exactly_one_row_of_each_group_stays(spark, request, routes):
+    request.getfixturevalue(routes)
     documents = documents_of(spark, [*ODD_ROWS, *COPIES, (None, prose(50))])
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
