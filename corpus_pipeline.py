@@ -15,7 +15,7 @@ from loanloom.llm.quality import drop_low_quality
 from loanloom.llm.queries import read, site, with_round_trip
 from loanloom.llm.secret_scan import redact_secrets
 from loanloom.llm.simhash import drop_near_duplicates
-from loanloom.sources.scratch import materialize
+from loanloom.sources.scratch import materialize, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back.
+
+    It is freed when the next one is complete, so that folder never holds more than two copies of the corpus.
+    """
     docs = read(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(consumed)
     return docs
