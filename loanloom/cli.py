@@ -36,6 +36,7 @@ JOBS = (
     features.build_feature_table,
     features.republish_feature_table,
     features.reconcile_tables,
+    features.find_redundant_features,
     features.save_vocabulary,
     features.encode_clients,
     features.encode_loans,

@@ -23,6 +23,7 @@ from loanloom.sources.scratch import checkpointed, materialize, small_table
 TERM = ["attribute", "code"]
 # A matrix of doubles with this many rows and columns takes 128 MB.
 MATRIX_SIZE_LIMIT = 4_096
+STRONG_CORRELATION = 0.7
 PAIR_SCHEMA = "feature_a string, feature_b string, correlation double"
 
 
@@ -97,7 +98,7 @@ def profile_features(history: DataFrame, layout: HistoryLayout = STANDARD_LAYOUT
 
 def correlated_shares(
     history: DataFrame,
-    threshold: float = 0.7,
+    threshold: float = STRONG_CORRELATION,
     layout: HistoryLayout = STANDARD_LAYOUT,
     size_limit: int = MATRIX_SIZE_LIMIT,
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from loanloom.cli import JOBS, main
-from loanloom.queries import deliveries_sql, streams_sql
+from loanloom.queries import datasets_sql, deliveries_sql, streams_sql
 from loanloom.sources.saved_models import read_metadata
 from loanloom.sources.stored import read_table
 from tests.support import assert_same_rows, run_sql
@@ -52,6 +52,14 @@ def test_a_query_is_run_by_name(spark, odd_dir, folder):
     assert_same_rows(read_table(spark, folder("out")), run_sql(odd_dir, deliveries_sql.CLASS_BALANCE))
 
 
+def test_the_correlation_matrix_is_as_large_as_the_limit_allows(spark, small_dir, folder, capsys):
+    options = {"shards": f"{small_dir}/loan_history.parquet", "output": folder("out")}
+    assert run("find-redundant-features", size_limit=10, **options) == 1
+    assert "limit" in capsys.readouterr().err
+    assert run("find-redundant-features", size_limit=5_000, **options) == 0
+    assert_same_rows(read_table(spark, folder("out")), run_sql(small_dir, datasets_sql.CORRELATED_SHARES))
+
+
 def test_a_mistake_gives_a_message_and_no_traceback(odd_dir, folder, capsys):
     history = f"{odd_dir}/loan_history.parquet"
     assert run("save-vocabulary", shards=history, output=folder("out"), layout='{"key": "client"}') == 1
