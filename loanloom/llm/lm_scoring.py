@@ -1,33 +1,42 @@
 """Fitting a variable-order language model to a corpus, and scoring texts with it.
 
 The root of the model is a smoothed distribution over the whole vocabulary, which grows with the corpus
-and stays a table. Contexts are grown one length at a time from exact counts. Like any probabilistic
-suffix tree it considers only grams with a least share of the tokens. So each level has at most
-``1 / min_share`` grams, and the tree can be broadcast. Words below that share are scored by a join.
+and stays a table. Contexts are grown one length at a time from exact counts, and are a table too. Only
+the words and grams with a least share of the tokens are broadcast, at most ``1 / min_share`` of each
+length. All others are scored by joins, so that share changes the plan and never a score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.llm.suffix_tree import ABSENT, END, END_SYMBOL, START, Level, SuffixTree, Symbols, grow_tree
+from loanloom.llm.grams import END, START, KeyFilter, Tokens, count_grams
+from loanloom.llm.suffix_tree import grow_tree
 from loanloom.llm.tasks import map_texts
-from loanloom.llm.words import Words, segment_sums
-from loanloom.operators.skew import balanced_join
-from loanloom.sources.scratch import materialize
+from loanloom.llm.words import Words
+from loanloom.operators.skew import balanced_join, hot_key_rows
+from loanloom.sources.scratch import materialize, release
+
+ABSENT = -1
+# How often a key that is just hot should show among the rows in which hot keys are sought.
+HOT_KEY_SIGHTINGS = 1_000
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A context has at most ``max_depth`` words. A gram needs ``min_share`` of the tokens and ``min_count``.
+    """A context has at most ``max_depth`` words. A gram needs ``min_count`` occurrences in any corpus.
 
+    With ``min_share`` of the tokens it is broadcast, and below that share it is joined.
     ``pseudo_count`` smooths the root; ``smoothing`` and ``min_divergence`` are those of ``grow_tree``.
     """
 
@@ -57,12 +66,29 @@ class Unigrams:
         return (count + self.pseudo_count) / (self.tokens + self.pseudo_count * (self.distinct + 1))
 
 
+@dataclass(frozen=True)
+class CommonPart:
+    """What every task gets of a model, whatever the size of the corpus.
+
+    ``words`` and ``grams`` are the common rows of the root and the tree. ``in_tree`` knows the keys of the
+    whole tree, whose grams have up to ``longest`` tokens.
+    """
+
+    words: pa.Table
+    end_score: float
+    knows_end: bool
+    grams: pa.Table
+    in_tree: KeyFilter
+    longest: int
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The root distribution and the tree above it."""
+    """The root distribution, the part of the model that is broadcast, and the table with the rest of the tree."""
 
     unigrams: Unigrams
-    tree: SuffixTree
+    common: CommonPart
+    rare_grams: DataFrame
 
 
 def fit_language_model(training: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
@@ -70,20 +96,48 @@ def fit_language_model(training: DataFrame, settings: TreeSettings = TreeSetting
 
     The tokens of a text are its words between ASCII white space, with A-Z in lower case, and an end mark.
     """
+    with _freeing_shuffles(training.sparkSession):
+        return _fit(training, settings)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files when the step ends, rather than at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _fit(training: DataFrame, settings: TreeSettings) -> LanguageModel:
     partial_counts = map_texts(training, _count_words, "word string, count long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     ends = F.when(F.col("word") == END, F.col("count"))
     tokens, distinct, texts = (total or 0 for total in counts.agg(F.sum("count"), F.count("*"), F.sum(ends)).first())
     unigrams = Unigrams(counts, tokens, distinct, settings.pseudo_count)
 
-    least = max(settings.min_count, math.ceil(settings.min_share * tokens))
-    frequent = counts.where((F.col("count") >= least) & (F.col("word") != END)).toArrow().sort_by("word")
-    vocabulary = pa.array([END, START, *frequent["word"].to_pylist()], pa.large_string())
-    levels = [Level(np.arange(len(vocabulary)), np.array([texts, texts, *frequent["count"].to_pylist()]))]
-    while len(levels) <= settings.max_depth and len(levels[-1].keys):
-        levels.append(_next_level(training, vocabulary, levels, least))
-    root = unigrams.probability(levels[0].counts)
-    return LanguageModel(unigrams, grow_tree(vocabulary, root, levels, settings.smoothing, settings.min_divergence))
+    starts = counts.where(F.col("word") == END).withColumn("word", F.lit(START))
+    frequent = counts.union(starts).where(F.col("count") >= settings.min_count)
+    root = unigrams.probability(F.col("count"))
+    levels = [materialize(frequent.select(F.xxhash64("word").alias("key"), "count", root.alias("probability")))]
+    while len(levels) <= settings.max_depth and not levels[-1].isEmpty():
+        levels.append(count_grams(training, len(levels) + 1, levels[-1], settings.min_count, tokens))
+    tree = grow_tree(levels[0], levels[1:], settings.smoothing, settings.min_divergence)
+    for level in levels:
+        release(level)
+
+    is_common = F.col("count") >= max(settings.min_count, math.ceil(settings.min_share * tokens))
+    common = CommonPart(
+        words=counts.where(is_common).select("word", F.log10(root).alias("score")).toArrow().combine_chunks(),
+        end_score=math.log10(unigrams.probability(texts)),
+        knows_end=texts > 0,
+        grams=tree.where(is_common).drop("count").toArrow().combine_chunks(),
+        in_tree=KeyFilter(tree),
+        longest=len(levels),
+    )
+    return LanguageModel(unigrams, common, tree.where(~is_common).drop("count"))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,27 +150,30 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is its end mark. Repeated rows and null ids are scored like any other row, other
     columns are ignored, and an empty table gives no rows. A model without training texts scores 0.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model.tree)
-    schema = "n_tokens long, n_known long, base_score double, gain double, depths long, rare_words array<string>"
+    shared = documents.sparkSession.sparkContext.broadcast(model.common)
+    schema = (
+        "n_tokens long, n_known long, base_score double, gain double, depths long, "
+        "rare_words array<string>, rare_keys array<long>"
+    )
     walked = map_texts(documents, lambda texts: _walk(shared.value, texts), schema, ["doc_id"])
     # The row numbers are stored before they are used, so a repeated task cannot change them.
     rows = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = rows.select("row", F.explode("rare_words").alias("word"))
-    counted = balanced_join(rare, model.unigrams.counts, ["word"], "left")
-    rare_score = F.sum(F.log10(model.unigrams.probability(F.coalesce("count", F.lit(0)))))
-    rare_sums = counted.groupBy("row").agg(F.count("count").alias("rare_known"), rare_score.alias("rare_score"))
+    # One join after the other, so that the disk never holds the shuffles of both.
+    with _freeing_shuffles(documents.sparkSession):
+        rare_sums = materialize(_sum_rare_words(rows, model.unigrams))
+        gram_sums = materialize(_sum_rare_grams(rows, model.rare_grams))
 
     base_score = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
-    score = base_score + F.col("gain")
-    return rows.join(rare_sums, "row", "left").select(
+    score = base_score + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
+    return rows.join(rare_sums, "row", "left").join(gram_sums, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         base_score.alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-        (F.col("depths") / F.col("n_tokens")).alias("mean_depth"),
+        ((F.col("depths") + F.coalesce("rare_depths", F.lit(0))) / F.col("n_tokens")).alias("mean_depth"),
     )
 
 
@@ -126,35 +183,63 @@ def _count_words(texts: list[bytes]) -> tuple:
     return spelled, np.append(np.bincount(words.codes), len(texts))
 
 
-def _next_level(training: DataFrame, vocabulary: pa.Array, levels: Sequence[Level], least: int) -> Level:
-    """The grams one symbol longer that occur at least ``least`` times."""
-    shared = training.sparkSession.sparkContext.broadcast((vocabulary, list(levels)))
+def _sum_rare_words(rows: DataFrame, unigrams: Unigrams) -> DataFrame:
+    """Each ``row`` with the ``rare_score`` of its ``rare_words``, of which ``rare_known`` were seen in training."""
+    rare = rows.select("row", F.explode("rare_words").alias("word"))
+    counted = balanced_join(rare, unigrams.counts, ["word"], "left")
+    rare_score = F.sum(F.log10(unigrams.probability(F.coalesce("count", F.lit(0)))))
+    return counted.groupBy("row").agg(F.count("count").alias("rare_known"), rare_score.alias("rare_score"))
+
+
+def _sum_rare_grams(rows: DataFrame, rare_grams: DataFrame) -> DataFrame:
+    """Each ``row`` with the ``rare_gain`` and ``rare_depths`` of all its ``rare_keys`` that are in the tree."""
+    keys = rows.select("row", F.explode("rare_keys").alias("key"))
+    # Counting every key would cost as much as the join. The salts change no result, so an estimate chooses them.
+    stride = max(1, hot_key_rows(rows.sparkSession) // HOT_KEY_SIGHTINGS)
+    sighted = keys.where(F.xxhash64("row") % stride == 0)
+    estimate = sighted.select(F.explode(F.array_repeat("key", stride)).alias("key"))
+    found = balanced_join(keys, rare_grams, ["key"], key_source=estimate)
+    return found.groupBy("row").agg(F.sum("gain").alias("rare_gain"), F.sum("depth").alias("rare_depths"))
+
+
+def _walk(common: CommonPart, texts: list[bytes]) -> tuple:
+    """Each text's sums over its common words and grams, its other words, and its other grams that the tree may have."""
+    chunk = Tokens(texts)
+    words = chunk.words
+    spelled = words.distinct.cast(pa.string())
+    of_words = _places(spelled, common.words["word"])[words.codes]
+    is_rare = of_words == ABSENT
+    n_rare, root_scores = words.totals(is_rare), common.words["score"].to_numpy()[of_words[~is_rare]]
+
+    owners, keys = _possible_grams(chunk, common)
+    of_grams = _places(pa.array(keys), common.grams["key"])
+    is_common = of_grams != ABSENT
+    gains, depths = (
+        np.bincount(owners[is_common], common.grams[name].to_numpy()[of_grams[is_common]], len(texts))
+        for name in ("gain", "depth")
+    )
+    n_rare_keys = np.bincount(owners[~is_common], minlength=len(texts))
+    return (
+        words.counts + 1,
+        words.counts - n_rare + common.knows_end,
+        np.bincount(words.owners[~is_rare], root_scores, len(texts)) + common.end_score,
+        gains,
+        depths.astype(np.int64),
+        pa.ListArray.from_arrays(np.cumsum([0, *n_rare]), spelled.take(words.codes[is_rare])),
+        pa.ListArray.from_arrays(np.cumsum([0, *n_rare_keys]), keys[~is_common]),
+    )
 
-    def count_extensions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words, shorter = shared.value
-        symbols = Symbols(texts, words)
-        *_, grams = symbols.grams(shorter)
-        return np.unique(symbols.extensions(grams)[1], return_counts=True)
 
-    partial_counts = map_texts(training, count_extensions, "key long, count long")
-    counts = partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
-    frequent = counts.where(F.col("count") >= least).toArrow().sort_by("key")
-    return Level(frequent["key"].to_numpy(), frequent["count"].to_numpy())
+def _possible_grams(chunk: Tokens, common: CommonPart) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the key of each occurrence of a gram that may be in the tree, in the order of the texts."""
+    found = []
+    for length, keys in enumerate(chunk.grams(common.longest), start=1):
+        ends = np.flatnonzero(common.in_tree.may_have(keys) & (chunk.places >= length - 1))
+        found.append((chunk.owners[ends], keys[ends]))
+    owners, keys = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(owners, kind="stable")
+    return owners[order], keys[order]
 
 
-def _walk(tree: SuffixTree, texts: list[bytes]) -> tuple:
-    """Each text's sums over the tokens that the tree has, and its words that the tree lacks."""
-    symbols = Symbols(texts, tree.vocabulary)
-    words, is_rare = symbols.words, symbols.of_words == ABSENT
-    log_root = np.log10(tree.root)
-    base_scores = np.bincount(words.owners[~is_rare], log_root[symbols.of_words[~is_rare]], len(texts))
-    n_rare, knows_end = words.totals(is_rare), tree.levels[0].counts[END_SYMBOL] > 0
-    depths, ratios = tree.walk(symbols)
-    return (
-        words.counts + 1,
-        words.counts - n_rare + knows_end,
-        base_scores + log_root[END_SYMBOL],
-        np.add.reduceat(ratios, symbols.bounds[:-1]),
-        segment_sums(depths, symbols.bounds),
-        pa.ListArray.from_arrays(np.cumsum([0, *n_rare]), words.distinct.take(words.codes[is_rare]).cast(pa.string())),
-    )
+def _places(values: pa.Array, among: pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(values, among).fill_null(ABSENT).to_numpy()

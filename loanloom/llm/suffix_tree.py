@@ -1,122 +1,74 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-The tree is held level by level in arrays. A gram of one symbol is numbered by its place in the
-vocabulary. A longer one has a key made of the number of its prefix and its last symbol, and is
-numbered by the place of that key in its level.
+The tree is a table of what each occurrence of a gram adds to a text: a ``gain`` in log10 probability
+over the root, and a ``depth``. A retained context adds the ratio to its suffix that it gives unlisted
+tokens, and the length by which it exceeds its longest retained suffix. A gram that continues it adds the
+difference to its own ratio. So the sums are those of predicting from the longest retained contexts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.llm.words import Words
+from loanloom.operators.skew import balanced_join
+from loanloom.sources.scratch import materialize, release, small_table
 
-# The marks before and after a text. As white space they are no word, and they are symbols 0 and 1.
-END, START = "\n", " "
-END_SYMBOL, START_SYMBOL = 0, 1
-ABSENT = -1
 
+def grow_tree(words: DataFrame, levels: Sequence[DataFrame], smoothing: float, min_divergence: float) -> DataFrame:
+    """``key``, ``count``, ``gain`` and ``depth`` of the retained contexts and of the grams that continue them.
 
-@dataclass(frozen=True)
-class Level:
-    """The frequent grams of one length: their sorted keys, and their counts."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-
-class Symbols:
-    """A chunk of texts as one sequence of symbols, each text between its marks. Rare words are ``ABSENT``."""
-
-    def __init__(self, texts: list[bytes], vocabulary: pa.Array):
-        self.words = Words(map(bytes.lower, texts))
-        self.of_words = _places(self.words.distinct, vocabulary)[self.words.codes]
-        self.bounds = self.words.bounds + 2 * np.arange(len(texts) + 1)
-        self.sequence = np.full(self.bounds[-1], END_SYMBOL)
-        self.sequence[self.bounds[:-1]] = START_SYMBOL
-        self.sequence[np.arange(len(self.of_words)) + 2 * self.words.owners + 1] = self.of_words
-
-    def extensions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The end positions and keys of the grams one symbol longer whose prefix and suffix are both frequent."""
-        ends = np.flatnonzero((grams[:-1] != ABSENT) & (grams[1:] != ABSENT) & (self.sequence[1:] != START_SYMBOL)) + 1
-        return ends, grams[ends - 1] << 32 | self.sequence[ends]
-
-    def grams(self, levels: Sequence[Level]) -> Iterator[np.ndarray]:
-        """For each level, the number of the gram that ends at each position."""
-        grams = self.sequence
-        yield grams
-        for level in levels[1:]:
-            ends, keys = self.extensions(grams)
-            grams = np.full(len(grams), ABSENT)
-            grams[ends] = _places(pa.array(keys), pa.array(level.keys))
-            yield grams
-
-
-@dataclass(frozen=True)
-class Contexts:
-    """How the contexts of one length differ from their suffixes, as log10 ratios of probabilities.
-
-    ``listed`` has the ratio for each gram that continues a context, and ``others`` the one that a
-    context gives all remaining symbols. Both are 0 unless the context is ``retained``.
-    """
-
-    retained: np.ndarray
-    listed: np.ndarray
-    others: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The frequent words with their ``root`` probabilities, and the grams and contexts of each length."""
-
-    vocabulary: pa.Array
-    root: np.ndarray
-    levels: Sequence[Level]
-    contexts: Sequence[Contexts]
-
-    def walk(self, symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
-        """For each position, the length of its longest retained context, and that context's log10 ratio to the root."""
-        depths, ratios = np.zeros(len(symbols.sequence), np.int64), np.zeros(len(symbols.sequence))
-        grams = list(symbols.grams(self.levels))
-        for depth, contexts in enumerate(self.contexts, start=1):
-            before = np.flatnonzero(grams[depth - 1][:-1] != ABSENT)
-            before = before[contexts.retained[grams[depth - 1][before]]]
-            context, gram = grams[depth - 1][before], grams[depth][before + 1]
-            ratios[before + 1] += np.where(gram == ABSENT, contexts.others[context], contexts.listed[gram])
-            depths[before + 1] = depth
-        return depths, ratios
-
-
-def grow_tree(
-    vocabulary: pa.Array, root: np.ndarray, levels: Sequence[Level], smoothing: float, min_divergence: float
-) -> SuffixTree:
-    """Estimate each context's next-symbol distribution, and retain it if that differs enough from its suffix's.
+    ``words`` has the ``key``, ``count`` and root ``probability`` of single tokens, and ``levels`` the
+    tables of ``count_grams`` from two tokens on, which list the tokens that follow each context.
 
     The counts are smoothed with ``smoothing`` observations drawn from the suffix's distribution. What
-    the listed symbols leave is shared among the others as the suffix shares it. A context is retained
-    if its count times its Kullback-Leibler divergence is ``min_divergence`` nats for each listed symbol.
+    the listed tokens leave is shared among the others as the suffix shares it. A context is retained
+    if its count times its Kullback-Leibler divergence is ``min_divergence`` nats for each listed token.
     """
-    contexts, probabilities, suffixes = [], root, None
-    for depth in range(1, len(levels)):
-        seen, level = levels[depth - 1].counts, levels[depth]
-        context, symbol = level.keys >> 32, level.keys & 0xFFFFFFFF
-        suffixes = symbol if depth == 1 else np.searchsorted(levels[depth - 1].keys, suffixes[context] << 32 | symbol)
-        inherited = probabilities[suffixes]
-        own = (level.counts + smoothing * inherited) / (seen[context] + smoothing)
-
-        own_rest, inherited_rest = (1 - np.bincount(context, listed, len(seen)) for listed in (own, inherited))
-        ratio, rest_ratio = own / inherited, np.maximum(own_rest, 1e-15) / np.maximum(inherited_rest, 1e-15)
-        divergence = np.bincount(context, own * np.log(ratio), len(seen)) + own_rest * np.log(rest_ratio)
-        retained = seen * divergence > min_divergence * np.bincount(context, minlength=len(seen))
-        contexts.append(Contexts(retained, np.log10(ratio) * retained[context], np.log10(rest_ratio) * retained))
-        probabilities = np.where(retained[context], own, inherited)
-    return SuffixTree(vocabulary, root, levels, contexts)
-
-
-def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
-    return pc.index_in(values, among).fill_null(ABSENT).to_numpy().astype(np.int64)
+    tree, stored = small_table(words.sparkSession, [], "key long, count long, gain double, depth long"), []
+    shorter = words.withColumn("depth", F.lit(0))
+    for depth, level in enumerate(levels, start=1):
+        suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited", "depth AS inherited_depth")
+        linked = materialize(balanced_join(level, suffixes, ["suffix"]))
+        listed = linked.withColumn("smoothed", F.col("count") + smoothing * F.col("inherited"))
+        contexts = materialize(_retained_contexts(listed, shorter, smoothing, min_divergence))
+
+        own, is_retained = F.col("smoothed") / (F.col("seen") + smoothing), F.col("seen").isNotNull()
+        estimated = balanced_join(listed, contexts, ["prefix"], "left").select(
+            "key",
+            "count",
+            F.coalesce(own, "inherited").alias("probability"),
+            F.when(is_retained, depth).otherwise(F.col("inherited_depth")).alias("depth"),
+            (F.log10(own / F.col("inherited")) - F.col("others")).alias("gain"),
+        )
+        shorter = materialize(estimated)
+        tree = tree.union(contexts.select("prefix", "seen", "others", depth - F.col("suffix_depth")))
+        tree = tree.union(shorter.where(F.col("gain").isNotNull()).select("key", "count", "gain", F.lit(0)))
+        release(linked)
+        stored += [contexts, shorter]
+
+    tree = materialize(tree.groupBy("key", "count").agg(*(F.sum(name).alias(name) for name in ("gain", "depth"))))
+    for table in stored:
+        release(table)
+    return tree
+
+
+def _retained_contexts(listed: DataFrame, shorter: DataFrame, smoothing: float, min_divergence: float) -> DataFrame:
+    """Each retained ``prefix``, how often it was ``seen``, its log10 ratio for ``others`` and its ``suffix_depth``."""
+    sums = listed.groupBy("prefix").agg(
+        *(F.sum(name).alias(name) for name in ("count", "smoothed", "inherited")),
+        F.sum(F.col("smoothed") * F.log(F.col("smoothed") / F.col("inherited"))).alias("information"),
+        F.count("*").alias("listed"),
+        F.max("inherited_depth").alias("suffix_depth"),
+    )
+    contexts = sums.join(shorter.selectExpr("key AS prefix", "count AS seen"), "prefix")
+
+    seen, total = F.col("seen"), F.col("seen") + smoothing
+    inherited_rest = F.greatest(1 - F.col("inherited"), F.lit(1e-15))
+    own_rest = (seen - F.col("count") + smoothing * inherited_rest) / total
+    rest_ratio = own_rest / inherited_rest
+    divergence = (F.col("information") - F.col("smoothed") * F.log(total)) / total + own_rest * F.log(rest_ratio)
+    retained = contexts.where(seen * divergence > min_divergence * F.col("listed"))
+    return retained.select("prefix", "seen", F.log10(rest_ratio).alias("others"), "suffix_depth")

@@ -8,7 +8,9 @@ from functools import cache
 import pytest
 
 from loanloom.llm.lm_scoring import TreeSettings, fit_language_model, score_texts
-from tests.llm.corpus import ODD_ROWS, WORD, documents_of
+from loanloom.llm.sieve import SIZE_SETTING
+from tests.llm.corpus import ODD_ROWS, WORD, documents_of, prose
+from tests.support import setting
 
 SETTINGS = TreeSettings()
 START, END, UNSEEN = " ", "\n", "\t"
@@ -71,6 +73,29 @@ def test_scores_equal_those_of_the_whole_model(spark):
     assert by_id[2].score > by_id[3].score + 1
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_grams_below_the_broadcast_share_keep_their_contexts(spark):
+    passage = "quiet herons wade upstream"
+    training = [*map(phrased, range(100)), *[passage, prose(0, 3_000)] * SETTINGS.min_count]
+    scored = [passage, "quiet herons wade rain", phrased(1_000), prose(0, 40), prose(1, 40), ""]
+    # The smallest filters, so that they also let keys through that the tree lacks.
+    with setting(spark, SIZE_SETTING, 1):
+        model = fit_language_model(documents_of(spark, enumerate(training)), TreeSettings(min_share=0.01))
+    found = score_texts(documents_of(spark, enumerate(scored)), model).orderBy("doc_id").collect()
+
+    after, grams = whole_model(training)
+
+    def depth(context):
+        return depth(context[1:]) if context and after(context) is after(context[1:]) else len(context)
+
+    for row, text in zip(found, scored, strict=True):
+        tokens = [START, *(token if grams[token,] else UNSEEN for token in tokens_of(text))]
+        contexts = [tuple(tokens[max(0, at - 3) : at]) for at in range(1, len(tokens))]
+        score = sum(math.log10(after(context)[token]) for context, token in zip(contexts, tokens[1:], strict=True))
+        assert (row.score, row.mean_depth) == pytest.approx((score, sum(map(depth, contexts)) / len(contexts)))
+    assert found[0].mean_depth >= 1 and found[0].score > found[0].base_score + 5
+
+
 def test_a_model_without_training_texts_scores_zero(spark):
     model = fit_language_model(documents_of(spark, []))
     assert score_texts(documents_of(spark, [(1, "a b")]), model).first()[:5] == (1, 3, 0, 0.0, 0.0)
