@@ -134,28 +134,29 @@ def fit_bands(measured: DataFrame, fence: float = 3.0, min_documents: int = 20)
     """The accepted band of each measure, by script, language and power of two of the length.
 
     A band reaches ``fence`` interquartile ranges beyond the quartiles of all rows that pass the base
-    rules. A language with fewer than ``min_documents`` of them takes the band of its script, and a
-    script with fewer has none. The quartiles come from histograms, so no group is gathered.
+    rules. It needs ``min_documents`` of them, so a group takes the first that has enough of: itself, its
+    script at its length, its language at the nearest length, its script at the nearest length, its script
+    at all lengths, and the whole corpus. The quartiles come from histograms, so no group is gathered.
     """
     values = measured.where(~F.col("base_failed")).select(*_GROUP, F.posexplode(_flat_measures()))
     rounded = F.round("col.value", HISTOGRAM_DECIMALS).alias("value")
-    histograms = values.groupBy(*_GROUP, "pos", "col.below", "col.above", rounded).count()
-
-    by_script = ["script", "length_class", "pos", "below", "above"]
-    quartiles = histograms.groupingSets([by_script, [*by_script, "lang"]], *by_script, "lang").agg(
-        F.percentile("value", [0.25, 0.75], F.col("count")).alias("quartiles"), F.sum("count").alias("documents")
+    histograms = values.groupBy(*_GROUP, "pos", "col.name", "col.below", "col.above", rounded).count()
+    histograms = histograms.withColumn("classes", F.col("length_class") * F.col("count"))
+
+    measure = ["pos", "name", "below", "above"]
+    pools = [[*measure, *_GROUP[:size]] for size in range(len(_GROUP) + 1)]
+    quartiles = histograms.groupingSets(pools, *measure, *_GROUP).agg(
+        F.percentile("value", [0.25, 0.75], F.col("count")).alias("quartiles"),
+        F.sum("count").alias("documents"),
+        (F.sum("classes") / F.sum("count")).alias("mean_class"),
     )
     first, third = F.col("quartiles")[0], F.col("quartiles")[1]
     reach = fence * (third - first)
-    band = F.struct(
-        "pos", (first - F.greatest(reach, "below")).alias("low"), (third + F.greatest(reach, "above")).alias("high")
-    )
-    enough = F.min("documents") >= min_documents
-    bands = materialize(quartiles.groupBy(*_GROUP).agg(F.when(enough, F.sort_array(F.collect_list(band))).alias("own")))
-
-    scripts = bands.where(F.col("lang").isNull()).select("script", "length_class", F.col("own").alias("of_script"))
-    languages = balanced_join(bands.where(F.col("lang").isNotNull()), scripts, ["script", "length_class"])
-    return materialize(languages.select(*_GROUP, F.coalesce("own", "of_script").alias("bands")))
+    low, high = first - F.greatest(reach, "below"), third + F.greatest(reach, "above")
+    band = F.struct("pos", "name", low.alias("low"), high.alias("high"))
+    enough = quartiles.where(F.col("documents") >= min_documents)
+    fitted = materialize(enough.groupBy(*_GROUP, "mean_class").agg(F.sort_array(F.collect_list(band)).alias("bands")))
+    return materialize(_closest_bands(measured.select(*_GROUP).distinct(), fitted))
 
 
 def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
@@ -182,6 +183,7 @@ def apply_quality_rules(
 
     Words lie between ASCII white space. ``base_failed`` marks a text of under 20 words, or one with
     over 30% of its words in repeated 8-word windows. ``kept`` needs the base rules and every band.
+    Every row has bands, unless fewer than ``min_documents`` rows of the whole corpus pass the base rules.
 
     A null or empty text has zeros and fails the base rules. A null language is a language of its own.
     A value on the end of a band is inside it. Repeated rows all count, null ids are judged like any
@@ -191,6 +193,26 @@ def apply_quality_rules(
     return apply_bands(measured, fit_bands(measured, fence, min_documents))
 
 
+def _closest_bands(groups: DataFrame, fitted: DataFrame) -> DataFrame:
+    """The ``bands`` that suit each group best. In ``fitted``, a null script, length or language stands for all."""
+    offers = fitted.withColumnsRenamed({"length_class": "of_class", "lang": "of_lang", "script": "of_script"})
+    scripts = F.when(F.col("of_script").isNull(), F.lit(["Other", *SCRIPTS])).otherwise(F.array("of_script"))
+    offers = offers.withColumn("script", F.explode(scripts))
+    mixed, pooled = F.col("of_lang").isNull(), F.col("of_class").isNull()
+    of_language = groups.join(offers.where(~mixed).withColumn("lang", F.col("of_lang")), ["script", "lang"])
+    candidates = of_language.unionByName(groups.join(F.broadcast(offers.where(mixed)), "script"))
+
+    halvings = F.col("mean_class") - F.col("length_class")
+    preference = F.struct(F.col("of_script").isNull(), pooled, halvings != 0, mixed, F.abs(halvings), halvings)
+
+    def for_length(band: Column) -> Column:
+        # Halving a text can cost it a bit of entropy, which a band of longer texts must not hold against it.
+        allowance = F.when(band["name"] == "token_entropy", F.greatest(halvings, F.lit(0))).otherwise(0)
+        return band.withField("low", band["low"] - allowance)
+
+    return candidates.groupBy(*_GROUP).agg(F.min_by(F.transform("bands", for_length), preference).alias("bands"))
+
+
 def _flat_measures() -> Column:
     """One array of all measures under all vocabularies, each with its name and margins."""
 

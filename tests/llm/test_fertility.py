@@ -67,3 +67,28 @@ def test_each_language_and_script_is_judged_by_its_own_band(spark, vocabularies)
     assert set(rejected) == {300, 301, 302}
     assert "chars_per_token" in rejected[300] and "token_entropy" in rejected[301] and "fallback_share" in rejected[302]
     assert_rows(judged.groupBy("script").count(), [("Latin", 88), ("Georgian", 25)])
+
+
+def garbled(seed, length):
+    # Made-up junk: every word ends in a run of symbols.
+    draw = random.Random(seed)
+    return " ".join(word + "".join(draw.choices("*$%#", k=3)) for word in prose(seed, length).split())
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_a_text_of_a_rare_length_is_judged_by_the_nearest_band_of_its_language(spark, vocabularies):
+    rows = [(number, prose(number), "en") for number in range(90)]
+    rows += [(number, prose(number).translate(ACCENTED), "xx") for number in range(100, 125)]
+    rows += [(200, prose(200, 5_000), "en"), (201, prose(201, 5_000).translate(ACCENTED), "xx")]
+    rows += [(202, prose(202, 30), "en"), (300, garbled(300, 5_000), "en"), (301, garbled(301, 5_000), "rare")]
+    judged = apply_quality_rules(make(spark, "doc_id long, text string, lang string", *rows), vocabularies)
+    rejected = judged.where("NOT kept").select("doc_id", "base_failed", "out_of_band")
+    assert_rows(rejected, [(doc_id, False, ["chars_per_token", "token_entropy"]) for doc_id in (300, 301)])
+
+
+def test_without_a_full_length_class_the_script_and_then_the_corpus_is_pooled(spark, vocabularies):
+    rows = [(number, prose(number, 60 << number % 3)) for number in range(90, 135)]
+    # Made-up junk, in the script of the corpus and in one that no other text has.
+    rows += [(300, garbled(300, 120)), (301, garbled(301, 120).translate(GEORGIAN))]
+    judged = apply_quality_rules(documents_of(spark, rows), vocabularies)
+    assert_rows(judged.where("NOT kept").select("doc_id", "base_failed"), [(300, False), (301, False)])
