@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.joins import row_key
@@ -64,8 +64,8 @@ def scan_licenses(
     ``templates`` has the columns of ``standard_templates``, the default. Words are runs of letters and
     digits in lower case. ``matches`` lists every verified template's ``license`` and ``containment``,
     and the words from its first shared shingle to its last (``start`` from 0, ``end`` exclusive).
-    Licenses of one family are worded alike, so ``licenses`` has only the best match of each: the one
-    with the highest containment, and then the most shared shingles.
+    Licenses of one family are worded alike, so of those that rest on the same passage ``licenses`` has
+    only the best: the one with the highest containment there, and then the most shared shingles.
 
     Licenses that tie are all listed. A null or empty text has no match, and a template with a null
     license or fewer words than a shingle never matches. Repeated rows and null ids are scanned like any
@@ -81,9 +81,9 @@ def scan_licenses(
     placed = texts.select("key", F.posexplode_outer("shingles").alias("position", "shingle"))
     hits = materialize(placed.join(broadcast_if_small(vocabulary), "shingle", "left_semi"))
 
-    matches = _verify(materialize(_retrieve(hits, known, settings)), hits, known, settings)
+    matches = materialize(_verify(materialize(_retrieve(hits, known, settings)), hits, known, settings))
     rows = materialize(documents.select(row_key().alias("key")))
-    return balanced_join(rows, materialize(_summarise(matches)), ["key"], "left").select(
+    return balanced_join(rows, materialize(_summarise(matches, settings)), ["key"], "left").select(
         "key.doc_id", *(F.coalesce(name, F.array()).alias(name) for name in ("licenses", "matches"))
     )
 
@@ -142,27 +142,60 @@ def _retrieve(hits: DataFrame, known: DataFrame, settings: LicenseSettings) -> D
 
 
 def _verify(candidates: DataFrame, hits: DataFrame, known: DataFrame, settings: LicenseSettings) -> DataFrame:
-    """The candidates whose text really contains enough of the template's shingles."""
-    distinct = F.array_distinct("shingles")
-    wanted = materialize(known.select("template", F.size(distinct).alias("size"), F.explode(distinct).alias("shingle")))
+    """The candidates whose text really contains enough of the template's shingles.
+
+    ``hits`` has each shared shingle's ``position`` in the text, and its ``first`` and ``last`` in the template.
+    """
+    size = F.size(F.array_distinct("shingles")).alias("size")
+    placed = known.select("template", size, F.posexplode("shingles").alias("place", "shingle"))
+    places = F.min("place").alias("first"), F.max("place").alias("last")
+    wanted = materialize(placed.groupBy("template", "size", "shingle").agg(*places))
     shared = balanced_join(balanced_join(hits, candidates, ["key"]), wanted, ["template", "shingle"])
     matches = shared.groupBy("key", "template", "size").agg(
         F.size(F.collect_set("shingle")).alias("shared"),
         F.min("position").alias("start"),
         (F.max("position") + settings.shingle_words).alias("end"),
+        F.collect_set(F.struct("position", "shingle", "first", "last")).alias("hits"),
     )
     contained = matches.withColumn("containment", F.col("shared") / F.col("size"))
     return contained.where(F.col("containment") >= settings.min_containment)
 
 
-def _summarise(matches: DataFrame) -> DataFrame:
-    """Each ``key`` with its ``matches`` in order, and the ``licenses`` that no match of their family beats."""
-    rank = F.struct("containment", "shared").alias("rank")
-    match = F.struct("template.license", "containment", "start", "end").alias("match")
-    gathered = matches.groupBy("key").agg(F.collect_list(F.struct("template.family", rank, match)).alias("found"))
+def _passages(matches: DataFrame, settings: LicenseSettings) -> DataFrame:
+    """Each ``position`` that a match rests on, with the number and the ``rank`` of its ``passage``.
+
+    A passage ends where the text goes back in the template, or leaves it for more than the template's
+    length. A match rests on each passage that contains enough of the template by itself. Without such a
+    passage, all its pieces count as one, which ranks below any that is whole.
+    """
+    of_match = Window.partitionBy("key", "template")
+    in_order = of_match.orderBy("position")
+    goes_back = F.col("last") <= F.lag("first").over(in_order)
+    leaves = F.col("position") - F.lag("position").over(in_order) > F.col("size") + settings.shingle_words
+    hits = matches.repartition("key").select("key", "template", "size", "shared", F.inline("hits"))
+    numbered = hits.withColumn("is_new", goes_back | leaves).withColumn("passage", F.count_if("is_new").over(in_order))
+    pieces = numbered.groupBy("key", "template", "size", "shared", "passage").agg(
+        F.size(F.collect_set("shingle")).alias("own"), F.collect_list("position").alias("positions")
+    )
+
+    is_whole = F.col("own") / F.col("size") >= settings.min_containment
+    shared = F.when(is_whole, F.col("own")).otherwise(F.col("shared"))
+    supporting = pieces.withColumn("has_whole", F.max(is_whole).over(of_match)).where(is_whole | ~F.col("has_whole"))
+    return supporting.select(
+        "key",
+        "template",
+        F.when(is_whole, F.col("passage")).alias("passage"),
+        F.struct(is_whole, shared / F.col("size"), shared).alias("rank"),
+        F.explode("positions").alias("position"),
+    )
+
 
-    def is_best(own: Column) -> Column:
-        return ~F.exists("found", lambda other: (other["family"] == own["family"]) & (other["rank"] > own["rank"]))
+def _summarise(matches: DataFrame, settings: LicenseSettings) -> DataFrame:
+    """Each ``key`` with its ``matches`` in order, and the ``licenses`` that are their family's best in some passage."""
+    rivals = Window.partitionBy("key", "template.family", "position")
+    compared = _passages(matches, settings).withColumn("is_best", F.col("rank") == F.max("rank").over(rivals))
+    best = compared.groupBy("key", "template", "passage").agg(F.bool_and("is_best").alias("is_best")).where("is_best")
+    licenses = best.groupBy("key").agg(F.sort_array(F.collect_set("template.license")).alias("licenses"))
 
-    licenses = F.sort_array(F.array_distinct(F.filter("found", is_best)["match"]["license"]))
-    return gathered.select("key", licenses.alias("licenses"), F.sort_array("found.match").alias("matches"))
+    match = F.struct("template.license", "containment", "start", "end")
+    return licenses.join(matches.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches")), "key")
