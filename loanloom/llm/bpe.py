@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from loanloom.errors import VocabularyError
 from loanloom.llm.bpe_automaton import MergeAutomaton, compile_merges
 from loanloom.llm.bpe_words import character_kinds, code_points, word_starts
-from loanloom.llm.tasks import map_texts, ship_library
+from loanloom.llm.tasks import map_texts
 from loanloom.llm.vocabularies import token_bytes
+from loanloom.sources.library import ship_library
 
 
 @dataclass(frozen=True)

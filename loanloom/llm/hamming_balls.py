@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.components import spanning_stars
-from loanloom.llm.tasks import ship_library
 from loanloom.operators.skew import balanced_join
 from loanloom.session import task_count
+from loanloom.sources.library import ship_library
 from loanloom.sources.scratch import materialize
 
 BITS = 64
