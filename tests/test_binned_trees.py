@@ -1,13 +1,15 @@
 """Large tables are binned before training, which must give the trees that MLlib grows."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
 
-from loanloom.models import binned, boosting
+from loanloom.models import binned, boosting, curves
 from loanloom.models.boosting import TreeSettings, fit_trees, with_score
 from loanloom.sources.scratch import materialize
 from tests.support import assert_same_rows
@@ -61,3 +63,15 @@ def test_a_continued_run_with_shuffled_histograms_gives_the_same_trees(examples,
 def test_too_few_examples_for_a_split_give_trees_of_one_leaf(examples):
     model = fit_trees(examples.where("id < 200"), replace(SETTINGS, rounds=2))
     assert [tree.numNodes for tree in model.trees] == [1, 1]
+
+
+def test_a_long_run_reports_from_its_own_margins_and_leaves_no_checkpoint(spark, examples, expected):
+    checkpoints = Path(urlsplit(spark.sparkContext.getCheckpointDir()).path)
+    earlier, reports = set(checkpoints.iterdir()), []
+    model, curve = curves.fit_with_reports(examples, SETTINGS, 3, reports.append)
+    assert set(checkpoints.iterdir()) <= earlier
+    assert_same_scores(model, expected, examples)
+    assert reports == curve
+    for point, other in zip(curve, curves.training_curve(expected, examples, 3), strict=True):
+        assert point == pytest.approx(other, abs=0.003)
+        assert point["balanced_log_loss"] == pytest.approx(other["balanced_log_loss"])
