@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import name_at
 from loanloom.models.bundle import Bundle
 from loanloom.models.nodes import saved_nodes
-from loanloom.operators.skew import balanced_join
-from loanloom.sources.scratch import checkpointed, small_table
+from loanloom.sources.scratch import small_table
 
 
 def path_credits(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
@@ -41,20 +40,17 @@ def contributions(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
     A tree without any split gives a row whose feature is null.
     """
-    reached = checkpointed(
-        model.transform(rows, {model.leafCol: "leaves"}).select(
-            "id",
-            vector_to_array(F.col("probability"))[1].alias("score"),
-            vector_to_array(F.col("features")).alias("values"),
-            vector_to_array(F.col("leaves")).alias("leaves"),
-        )
-    )
-    leaves = reached.select("id", F.posexplode_outer("leaves").alias("tree", "leaf"))
-    credited = balanced_join(leaves, path_credits(rows.sparkSession, model), ["tree", "leaf"], "left")
-    sums = credited.groupBy("id", "position").agg(F.sum("credit").alias("contribution"))
-    return sums.join(reached.hint("merge"), "id").select(
-        "id", "position", "score", F.get("values", "position").alias("feature_value"), "contribution"
+    reached = model.transform(rows, {model.leafCol: "leaves"}).select(
+        "id",
+        vector_to_array(F.col("probability"))[1].alias("score"),
+        vector_to_array(F.col("features")).alias("values"),
+        vector_to_array(F.col("leaves")).alias("leaves"),
     )
+    leaves = reached.select("id", "score", "values", F.posexplode_outer("leaves").alias("tree", "leaf"))
+    # The credits grow only with the model, which every task has anyway. So no vector is stored or shuffled.
+    credited = leaves.join(F.broadcast(path_credits(rows.sparkSession, model)), ["tree", "leaf"], "left")
+    value = F.get("values", "position").alias("feature_value")
+    return credited.groupBy("id", "position", "score", value).agg(F.sum("credit").alias("contribution"))
 
 
 def top_reasons(bundle: Bundle, history: DataFrame, count: int = 4) -> DataFrame:
