@@ -48,9 +48,11 @@ def differences(old: DataFrame, new: DataFrame, tolerance: float = DEFAULT_TOLER
 
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     positions = F.filter(F.transform("old", lambda _, position: position), has_changed)
-    listed = F.when(change == "changed", positions).otherwise(F.array(F.lit(None)))
+    # Spark interprets the lambdas, so they run only for the rows that a compiled comparison finds unequal.
+    listed = F.when(F.col("old") != F.col("new"), positions)
     both = as_array(old, "old").join(as_array(new, "new"), "id", "full")
-    return both.withColumn("position", F.explode(listed)).select(
+    cells = both.withColumn("listed", listed).withColumn("position", F.explode_outer("listed"))
+    return cells.where(F.col("position").isNotNull() | (change != "changed")).select(
         "id",
         change.alias("change"),
         name_at(names, "position").alias("feature"),
