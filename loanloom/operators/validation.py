@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import column
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
-from loanloom.operators.columns import require_columns
+from loanloom.operators.columns import require_columns, unused_name
+from loanloom.operators.skew import one_row_per_key
+
+# Few enough digests for a task to count, and enough that only very many copies of a row make one hot.
+DIGESTS = 500_000
 
 
 def _any_of(conditions: list[Column]) -> Column:
@@ -35,6 +39,13 @@ def separate_faulty(history: DataFrame, layout: HistoryLayout = STANDARD_LAYOUT)
     return history.where(~faulty), history.where(faulty).withColumn("reasons", reasons)
 
 
+def _distinct_rows(history: DataFrame) -> DataFrame:
+    """``distinct``, with the rows dealt out by a digest first, so that no task holds all the rows that it reads."""
+    digest = unused_name("digest", history)
+    digested = history.withColumn(digest, F.pmod(F.xxhash64(*map(column, history.columns)), F.lit(DIGESTS)))
+    return one_row_per_key(digested, digest, lambda rows: rows.distinct()).drop(digest)
+
+
 def shard_report(history: DataFrame, layout: HistoryLayout = STANDARD_LAYOUT) -> DataFrame:
     """One row per ``shard``, counting its rows, faults, surplus copies, clients and clients shared with others."""
     layout.check(history)
@@ -45,7 +56,7 @@ def shard_report(history: DataFrame, layout: HistoryLayout = STANDARD_LAYOUT) ->
         *(F.count_if(condition).alias(f"{reason}_rows") for reason, condition in faults.items()),
         F.count_if(_any_of(list(faults.values()))).alias("quarantined_rows"),
     )
-    distinct = history.distinct().groupBy("shard").agg(F.count("*").alias("distinct_rows"))
+    distinct = _distinct_rows(history).groupBy("shard").agg(F.count("*").alias("distinct_rows"))
     client = column(layout.key)
     clients = (
         history.where(client.isNotNull())
