@@ -16,6 +16,11 @@ SCHEMA = "id long, rn long, code long, kind long"
 NUMBERS = [[1] * 1_023, [1] * 1_024, [2**19 - 1], [1 - 2**19], [2**19], [-(2**40), 3], [None], range(-70, 9)]
 
 
+@pytest.fixture(autouse=True)
+def every_history_is_large(monkeypatch):
+    monkeypatch.setattr("loanloom.operators.totals.MIN_LANE_ROWS", 0)
+
+
 @pytest.mark.parametrize("listed_keys", [1, skew.MAX_HOT_KEYS])
 def test_totals_are_exact_for_many_loans_and_for_huge_negative_or_missing_numbers(spark, monkeypatch, listed_keys):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", listed_keys)
