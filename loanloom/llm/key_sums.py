@@ -35,18 +35,21 @@ def sum_by_keys(lists: DataFrame, table: DataFrame, names: Sequence[str]) -> Dat
     """Each ``row`` with the sums, as doubles, of the columns ``names`` over the entries that its ``keys`` find.
 
     ``lists`` and ``table`` should be stored, with no ``row`` or ``key`` twice. A row that finds nothing is left
-    out. A bucket that is asked for many keys, as that of a hot key is, is repeated for as many groups as it needs.
+    out. There are so many buckets that the keys asked of an average one fill at most half a group. Only a bucket
+    with hot keys is repeated for further groups, and all such repeats come to at most about half of the table.
     """
     ship_library(lists.sparkSession)
-    buckets = max(1, math.ceil(table.count() / ENTRIES_PER_BUCKET))
+    key_bytes = lists.agg(F.sum(F.length("keys"))).first()[0] or 0
+    buckets = math.ceil(max(1, table.count() / ENTRIES_PER_BUCKET, 2 * key_bytes / KEY_BYTES_PER_GROUP))
     requests = lists.select("row", "keys").mapInArrow(
         lambda batches: _ask(batches, buckets), "block long, bucket long, owners binary, keys binary"
     )
     needed = F.ceil(F.sum(F.length("keys")) / KEY_BYTES_PER_GROUP).alias("groups")
-    groups = F.broadcast(materialize(requests.groupBy("bucket").agg(needed)))
-    asked = requests.join(groups, "bucket").withColumn("group", F.pmod(F.xxhash64("block"), "groups"))
-    entries = table.select("key", *names, F.pmod("key", F.lit(buckets)).alias("bucket")).join(groups, "bucket")
-    offered = entries.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
+    groups = materialize(requests.groupBy("bucket").agg(needed))
+    asked = requests.join(F.broadcast(groups), "bucket").withColumn("group", F.pmod(F.xxhash64("block"), "groups"))
+    entries = table.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", *names)
+    further = groups.where(F.col("groups") > 1).selectExpr("bucket", "explode(sequence(1, groups - 1)) AS `group`")
+    offered = entries.withColumn("group", F.lit(0).cast("long")).union(entries.join(F.broadcast(further), "bucket"))
     replies = asked.groupBy("bucket", "group").cogroup(offered.groupBy("bucket", "group")).applyInArrow(
         lambda some, own: _answer(some, own, names), "block long, owners binary, sums binary"
     )

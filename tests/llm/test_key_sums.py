@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from loanloom.llm import key_sums
 from tests.support import make, rows_of
@@ -22,3 +23,13 @@ def test_sums_are_exact_over_many_buckets_and_blocks_with_a_hot_key(spark, monke
     sums = key_sums.sum_by_keys(make(spark, "row long, keys binary", *packed), table, ["gain", "hits"])
     found = {row: [entries[key] for key in keys if key in entries] for row, keys in lists.items()}
     assert rows_of(sums) == [(row, sum(gains), len(gains)) for row, gains in found.items() if gains]
+
+
+def test_the_table_is_not_repeated_because_many_keys_are_asked(spark, monkeypatch):
+    monkeypatch.setattr(key_sums, "KEY_BYTES_PER_GROUP", 1_600)
+    offered, cogroup = [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda own, other: offered.append(other._df) or cogroup(own, other))
+    table = make(spark, "key long, gain double", *((key, 1.0) for key in range(100)))
+    lists = make(spark, "row long, keys binary", *((row * 5_000, np.arange(100).tobytes()) for row in range(20)))
+    assert rows_of(key_sums.sum_by_keys(lists, table, ["gain"])) == [(row * 5_000, 100.0) for row in range(20)]
+    assert [entries.count() for entries in offered] == [100]
