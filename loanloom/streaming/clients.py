@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.errors import StorageError
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
 from loanloom.models.bundle import Bundle
-from loanloom.operators.totals import add_totals
+from loanloom.operators.totals import add_totals, writing_tasks
 from loanloom.plans.scoring import with_model_identity
 from loanloom.sources.feature_store import FeatureStore
 from loanloom.sources.files import Record
@@ -44,6 +44,6 @@ def maintain_scores(history: DataFrame, output: str, saved: SavedModel, interval
         if table.exists:
             totals = add_totals(totals, table.read(layout.clients(batch)))
         scores = with_model_identity(bundle.score_totals(totals), saved)
-        table.upsert(scores, notes={**notes, "vocabulary": vocabulary})
+        table.upsert(scores, notes={**notes, "vocabulary": vocabulary}, tasks=writing_tasks(batch))
 
     return start_commits(history, table, rescore, interval)
