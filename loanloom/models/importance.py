@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorSlicer
@@ -14,7 +15,7 @@ from loanloom.models.validation import best_trial, run_trial
 from loanloom.operators.metrics import roc_auc
 from loanloom.operators.running import with_rank
 from loanloom.operators.sampling import holdout_sides, random_order
-from loanloom.sources.scratch import small_table
+from loanloom.sources.scratch import materialize, release, small_table
 
 NOT_SHUFFLED = -1
 AUC_TOLERANCE = 0.005
@@ -66,10 +67,12 @@ def backward_selection(
     ``features``, strongest first. ``chosen`` marks the last step that ``holds``.
     """
     steps, trials = [], []
-    kept = list(range(len(names)))
+    kept = held = list(range(len(names)))
+    rows = examples.select("id", "flag", "held_out", "features")
     while kept:
-        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=kept)
-        trial = run_trial(slicer.transform(examples.withColumnRenamed("features", "all_features")), settings)
+        if kept != held:
+            rows, held = _keep_features(rows, [bisect_left(held, at) for at in kept]), kept
+        trial = run_trial(rows, settings)
         trials.append(trial)
         best = best_trial(trials)
         required = None if best.auc is None else best.auc - max(tolerance, best.std_error or 0.0)
@@ -82,6 +85,15 @@ def backward_selection(
             break
         kept = sorted(at for at in ranking[: len(kept) // 2] if gains[at] > 0)
 
+    release(rows)
     chosen = len(steps) - (1 if holds else 2)
     schema = "step int, feature_count int, holdout_auc double, required_auc double, holds boolean, features string"
     return small_table(examples.sparkSession, steps, schema).withColumn("chosen", F.col("step") == chosen)
+
+
+def _keep_features(rows: DataFrame, positions: list[int]) -> DataFrame:
+    """The rows with shorter vectors, stored in their stead, so that no later pass reads a dropped feature."""
+    slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=positions)
+    shorter = materialize(slicer.transform(rows.withColumnRenamed("features", "all_features")).drop("all_features"))
+    release(rows)
+    return shorter
