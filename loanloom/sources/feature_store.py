@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.errors import StorageError
 from loanloom.layout import STANDARD_LAYOUT, HistoryLayout
 from loanloom.operators.features import long_features, wide_features
-from loanloom.operators.totals import add_totals, client_totals
+from loanloom.operators.totals import add_totals, client_totals, writing_tasks
 from loanloom.operators.vocabulary import Vocabulary, fit_vocabulary
 from loanloom.session import concurrently
 from loanloom.sources.files import Record
@@ -56,7 +56,8 @@ class FeatureStore:
     def add_loans(self, history: DataFrame, notes: Record) -> None:
         """Add further loans to their clients' rows, in one commit that also carries ``notes``."""
         vocabulary = self._extended_by([history])[0]
-        self._add_totals(self._totals_of(history, vocabulary), self.layout.clients(history), vocabulary, notes)
+        totals = self._totals_of(history, vocabulary)
+        self._add_totals(totals, self.layout.clients(history), vocabulary, notes, writing_tasks(history))
 
     def add_in_turn(self, histories: Sequence[DataFrame], notes: Sequence[Record]) -> None:
         """``add_loans`` for several deliveries, which are summed up side by side and committed one by one."""
@@ -84,9 +85,11 @@ class FeatureStore:
         stored = [self._vocabulary()] if self.table.exists else []
         return list(accumulate(stored + found, Vocabulary.extended))[len(stored) :]
 
-    def _add_totals(self, totals: DataFrame, clients: DataFrame, vocabulary: Vocabulary, notes: Record) -> None:
+    def _add_totals(
+        self, totals: DataFrame, clients: DataFrame, vocabulary: Vocabulary, notes: Record, tasks: int | None = None
+    ) -> None:
         rows = add_totals(totals, self.totals(clients)) if self.table.exists else totals
-        self.table.upsert(rows, notes=notes | self._notes(vocabulary))
+        self.table.upsert(rows, notes=notes | self._notes(vocabulary), tasks=tasks)
 
     def _totals_of(self, history: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return client_totals(history, vocabulary, self.layout).withColumn("deliveries", F.lit(1).cast("bigint"))
