@@ -61,6 +61,9 @@ class FeatureStore:
 
     def add_in_turn(self, histories: Sequence[DataFrame], notes: Sequence[Record]) -> None:
         """``add_loans`` for several deliveries, which are summed up side by side and committed one by one."""
+        if len(histories) == 1:
+            self.add_loans(*histories, *notes)
+            return
         vocabularies = self._extended_by(histories)
         deliveries = zip(histories, vocabularies)
         summed = concurrently(self.table.spark, lambda delivery: checkpointed(self._totals_of(*delivery)), deliveries)

@@ -24,3 +24,11 @@ def test_large_batches_are_stored_without_a_shuffle_by_bucket(spark, folder, his
         store.add_loans(history.where(part), {})
     assert PLANS.get() and not [plan for plan in PLANS.get() if "REBALANCE" in plan]
     assert_same_rows(store.features(), client_features(history, layout=LAYOUT))
+
+
+def test_a_single_delivery_is_stored_without_a_checkpoint(spark, folder, history, monkeypatch):
+    monkeypatch.delattr("loanloom.sources.feature_store.checkpointed")
+    store = FeatureStore(spark, folder("store"), LAYOUT)
+    store.add_in_turn([history], [{"shards": ["only"]}])
+    assert store.table.notes["shards"] == ["only"]
+    assert_same_rows(store.features(), client_features(history, layout=LAYOUT))
