@@ -67,8 +67,9 @@ class FeatureStore:
         vocabularies = self._extended_by(histories)
         deliveries = zip(histories, vocabularies)
         summed = concurrently(self.table.spark, lambda delivery: checkpointed(self._totals_of(*delivery)), deliveries)
-        for totals, vocabulary, note in zip(summed, vocabularies, notes, strict=True):
-            self._add_totals(totals, totals.select("id"), vocabulary, note)
+        writers = concurrently(self.table.spark, writing_tasks, histories)
+        for totals, vocabulary, note, tasks in zip(summed, vocabularies, notes, writers, strict=True):
+            self._add_totals(totals, totals.select("id"), vocabulary, note, tasks)
 
     def replace_clients(self, clients: DataFrame, history: DataFrame) -> None:
         """Rebuild the ``clients`` (distinct ids) from ``history``, all their loans. One without any is deleted."""

@@ -26,6 +26,16 @@ def test_large_batches_are_stored_without_a_shuffle_by_bucket(spark, folder, his
     assert_same_rows(store.features(), client_features(history, layout=LAYOUT))
 
 
+@pytest.mark.usefixtures("recorded_plans")
+def test_large_shards_are_stored_without_a_shuffle_by_bucket(spark, folder, history, monkeypatch):
+    monkeypatch.setattr("loanloom.operators.totals.LOANS_PER_WRITER", (1, 500))
+    store = FeatureStore(spark, folder("store"), LAYOUT)
+    PLANS.set([])
+    store.add_in_turn([history.where("rn <= 2"), history.where("rn > 2")], [{}, {}])
+    assert PLANS.get() and not [plan for plan in PLANS.get() if "REBALANCE" in plan]
+    assert_same_rows(store.features(), client_features(history, layout=LAYOUT))
+
+
 def test_a_single_delivery_is_stored_without_a_checkpoint(spark, folder, history, monkeypatch):
     monkeypatch.delattr("loanloom.sources.feature_store.checkpointed")
     store = FeatureStore(spark, folder("store"), LAYOUT)
