@@ -7,7 +7,8 @@ longer gram's is made of the keys of its ``prefix`` and its ``suffix``, which ar
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from itertools import repeat
 
 import numpy as np
@@ -21,13 +22,17 @@ from loanloom.llm.sieve import DEFAULT_BYTES, PAGE_BITS, SIZE_SETTING
 from loanloom.llm.tasks import map_texts
 from loanloom.llm.words import Words
 from loanloom.session import shuffle_partitions
-from loanloom.sources.scratch import materialize
+from loanloom.sources.library import ship_library
+from loanloom.sources.scratch import materialize, release
 
 # The marks after and before a text. As white space they are no word.
 END, START = "\n", " "
 TOKENS_PER_BUCKET = 500_000
 BUCKETS_PER_TASK = 4
 FILTER_BITS_PER_KEY = 16
+CELLS_PER_PAGE = PAGE_BITS // 64
+# Nearly all pairs are made of frequent words, so the filter holds back far fewer of them than of longer grams.
+PAIR_PASSES = 2
 # With this seed, a word has the same key here as from Spark's xxhash64.
 _SPARK_SEED = 42
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -61,31 +66,38 @@ class KeyFilter:
     """A Bloom filter of a stored table's ``key``, no larger than the session's sieve.
 
     It has no false negatives and only saves work: a full one lets more keys through and changes no result.
+    All bits of a key lie in one 64-bit cell, so the key is one row to shuffle and one place to look up.
     """
 
     def __init__(self, table: DataFrame):
+        ship_library(table.sparkSession)
         most = 8 * int(table.sparkSession.conf.get(SIZE_SETTING, str(DEFAULT_BYTES)))
         allowed = max(PAGE_BITS, min(2 * FILTER_BITS_PER_KEY * table.count(), most))
-        bits = 1 << allowed.bit_length() - 1
-        halves = table.select(F.explode(F.array("key", F.shiftright("key", 32))).alias("half"))
-        address = F.col("half").bitwiseAND(bits - 1)
-        placed = halves.select(F.floor(address / PAGE_BITS).alias("page"), (address % PAGE_BITS).alias("bit"))
-        filled = placed.repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit"))
-        pages = np.zeros((bits // PAGE_BITS, PAGE_BITS // 8), np.uint8)
-        for page, bitmap in filled.collect():
-            pages[page] = np.frombuffer(bitmap, np.uint8)
-        self.octets = pages.ravel()
+        size = (1 << allowed.bit_length() - 1) // 64
+        by_page = table.select("key").repartition(F.floor(F.col("key").bitwiseAND(size - 1) / CELLS_PER_PAGE))
+        pages = np.zeros((size // CELLS_PER_PAGE, CELLS_PER_PAGE), np.int64)
+        for page, cells in by_page.mapInArrow(partial(_fill_pages, size), "page long, cells binary").collect():
+            pages[page] |= np.frombuffer(cells, np.int64)
+        self.cells = pages.ravel()
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
         """False for the keys that are certainly not in the table."""
-        possible = self._is_set(keys)
-        left = np.flatnonzero(possible)
-        possible[left] = self._is_set(keys[left] >> 32)
-        return possible
+        marks = _marks(keys)
+        return self.cells.take(keys & (len(self.cells) - 1)) & marks == marks
 
-    def _is_set(self, halves: np.ndarray) -> np.ndarray:
-        octets = self.octets[(halves >> 3) & (len(self.octets) - 1)]
-        return ((octets >> (halves.astype(np.uint8) & 7)) & 1).view(bool)
+
+def _marks(keys: np.ndarray) -> np.ndarray:
+    """The bits that each key sets in its cell. Its upper bits choose them, and its lower bits the cell."""
+    return 1 << (keys >> 58 & 63) | 1 << (keys >> 52 & 63) | 1 << (keys >> 46 & 63)
+
+
+def _fill_pages(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pages = np.zeros((size // CELLS_PER_PAGE, CELLS_PER_PAGE), np.int64)
+    for batch in batches:
+        keys = batch["key"].to_numpy()
+        np.bitwise_or.at(pages.ravel(), keys & (size - 1), _marks(keys))
+    used = np.flatnonzero(pages.any(axis=1))
+    yield pa.record_batch({"page": used, "cells": pa.array([pages[page].tobytes() for page in used], pa.binary())})
 
 
 def count_grams(training: DataFrame, length: int, shorter: DataFrame, min_count: int, tokens: int) -> DataFrame:
@@ -93,31 +105,42 @@ def count_grams(training: DataFrame, length: int, shorter: DataFrame, min_count:
 
     ``shorter`` has the keys of the grams one token shorter that do. The partial counts travel in arrays,
     one for each bucket of keys. The buckets grow in number with the corpus's ``tokens``, not in size.
+    Pairs are counted in several passes, so that the disk holds the partial counts of only some keys at a time.
     """
     spark = training.sparkSession
     shared = spark.sparkContext.broadcast(KeyFilter(shorter))
-    buckets = max(BUCKETS_PER_TASK * shuffle_partitions(spark), math.ceil(tokens / TOKENS_PER_BUCKET))
+    passes = PAIR_PASSES if length == 2 else 1
+    buckets = max(BUCKETS_PER_TASK * shuffle_partitions(spark), math.ceil(tokens / passes / TOKENS_PER_BUCKET))
 
-    def count_chunk(texts: list[bytes]) -> tuple:
+    def count_chunk(turn: int, texts: list[bytes]) -> tuple:
         chunk = Tokens(texts)
         *_, parts = chunk.grams(length - 1)
         possible = shared.value.may_have(parts)
         before = np.flatnonzero(possible[:-1] & possible[1:] & (chunk.places[1:] >= length - 1))
-        prefix, suffix, count = _totals(parts[before], parts[before + 1], np.ones(len(before), np.int32))
-        bucket = (_gram_keys(prefix, suffix) % buckets).astype(np.min_scalar_type(buckets))
-        order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+        before = before[parts[before].astype(np.uint8) % passes == turn]
+        key, prefix, suffix, count = _totals(parts[before], parts[before + 1], np.ones(len(before), np.int32))
+        sizes = np.bincount(((key >> 32) + 2**31) * buckets >> 32)
         used = np.flatnonzero(sizes)
         bounds = np.cumsum([0, *sizes[used]])
-        return used, *(pa.ListArray.from_arrays(bounds, own[order]) for own in (prefix, suffix, count.astype(np.int32)))
+        return used, *(pa.ListArray.from_arrays(bounds, own) for own in (prefix, suffix, count.astype(np.int32)))
 
     def count_bucket(rows: pa.Table) -> pa.Table:
-        totals = _totals(*(pc.list_flatten(rows[name]) for name in (*_PARTS, "count")))
-        prefix, suffix, count = (own[totals[-1] >= min_count] for own in totals)
-        return pa.table({"key": _gram_keys(prefix, suffix), "prefix": prefix, "suffix": suffix, "count": count})
+        totals = _totals(*(pc.list_flatten(rows[name]).to_numpy() for name in (*_PARTS, "count")))
+        return pa.table([own[totals[-1] >= min_count] for own in totals], names=["key", *_PARTS, "count"])
+
+    def count_pass(turn: int) -> DataFrame:
+        sent = "bucket long, prefix array<long>, suffix array<long>, count array<int>"
+        by_bucket = map_texts(training, partial(count_chunk, turn), sent).groupBy("bucket")
+        return materialize(by_bucket.applyInArrow(count_bucket, "key long, prefix long, suffix long, count long"))
 
-    partial = map_texts(training, count_chunk, "bucket long, prefix array<long>, suffix array<long>, count array<int>")
-    schema = "key long, prefix long, suffix long, count long"
-    return materialize(partial.groupBy("bucket").applyInArrow(count_bucket, schema))
+    counted = [count_pass(turn) for turn in range(passes)]
+    shared.unpersist()
+    if passes == 1:
+        return counted[0]
+    whole = materialize(reduce(DataFrame.union, counted))
+    for part in counted:
+        release(part)
+    return whole
 
 
 def _gram_keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -129,8 +152,11 @@ def _gram_keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _totals(*columns: np.ndarray | pa.ChunkedArray) -> list[np.ndarray]:
-    """From prefixes, suffixes and counts, the distinct pairs and their summed counts."""
-    table = pa.table(list(columns), names=[*_PARTS, "count"])
-    summed = table.group_by(_PARTS, use_threads=False).aggregate([("count", "sum")])
-    return [summed[name].to_numpy() for name in (*_PARTS, "count_sum")]
+def _totals(prefixes: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The key, prefix, suffix and summed count of each distinct gram, in the order of the keys."""
+    keys = _gram_keys(prefixes, suffixes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    firsts = order[starts]
+    return [keys[starts], prefixes[firsts], suffixes[firsts], np.add.reduceat(counts[order], starts, dtype=np.int64)]
