@@ -1,4 +1,4 @@
-"""Counting the word grams of a corpus, however many distinct ones it has.
+"""Counting the words and word grams of a corpus, however many distinct ones it has.
 
 A gram is known by a 64-bit ``key``, so that no task needs the vocabulary. A word's key is its hash. A
 longer gram's is made of the keys of its ``prefix`` and its ``suffix``, which are both one token shorter.
@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import repeat
+from functools import cache, cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,40 +17,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from loanloom.llm.packing import deal, pack_numbers, pack_words, unpack_numbers, unpack_words
 from loanloom.llm.sieve import DEFAULT_BYTES, PAGE_BITS, SIZE_SETTING
 from loanloom.llm.tasks import map_texts
-from loanloom.llm.words import Words
+from loanloom.llm.words import segment_sums
 from loanloom.session import shuffle_partitions
 from loanloom.sources.library import ship_library
 from loanloom.sources.scratch import materialize, release
 
 # The marks after and before a text. As white space they are no word.
-END, START = "\n", " "
+END, START = "\n", "\t"
+TEXT_BYTES_PER_BUCKET = 16 << 20
 TOKENS_PER_BUCKET = 500_000
 BUCKETS_PER_TASK = 4
 FILTER_BITS_PER_KEY = 16
 CELLS_PER_PAGE = PAGE_BITS // 64
 # Nearly all pairs are made of frequent words, so the filter holds back far fewer of them than of longer grams.
 PAIR_PASSES = 2
-# With this seed, a word has the same key here as from Spark's xxhash64.
-_SPARK_SEED = 42
+# Puts A-Z in lower case, and a space for all ASCII white space.
+_NORMAL_FORM = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+# Words are hashed in step, a lane of bytes at a time. The few that outlast four lanes are hashed one by one.
+_LANE_BYTES = 8
+_STEP_BYTES = 4 * _LANE_BYTES
+_LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_LANE_BYTES + 1)], np.uint64)
+_PATTERN_BITS = 13
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PARTS = ["prefix", "suffix"]
 
 
 class Tokens:
-    """A chunk of texts as one sequence of keys, each text between its marks."""
+    """A chunk of texts as one ``sequence`` of keys. Text ``i`` has ``sizes[i]`` of them, its two marks included."""
 
     def __init__(self, texts: list[bytes]):
-        self.words = words = Words(map(bytes.lower, texts))
-        spelled = [*words.distinct.cast(pa.large_binary()).to_numpy(False), START.encode(), END.encode()]
-        keys = np.fromiter(map(xxh64_intdigest, spelled, repeat(_SPARK_SEED)), np.uint64, len(spelled)).view(np.int64)
-        bounds = words.bounds + 2 * np.arange(len(texts) + 1)
-        self.owners = np.repeat(np.arange(len(texts)), words.counts + 2)
-        self.places = np.arange(bounds[-1]) - bounds[self.owners]
-        self.sequence = np.full(bounds[-1], keys[-1])
-        self.sequence[bounds[:-1]] = keys[-2]
-        self.sequence[np.arange(len(words.codes)) + 2 * words.owners + 1] = keys[words.codes]
+        template = f" {START} %b {END} ".encode()
+        marked = [template % text.translate(_NORMAL_FORM) for text in texts]
+        self._data = b"".join([*marked, b" " * _LANE_BYTES])
+        is_space = np.frombuffer(self._data, np.uint8) == ord(" ")
+        self._edges = np.flatnonzero(np.diff(is_space, prepend=True))
+        self.bounds = np.searchsorted(self._edges, np.cumsum([0, *map(len, marked)])) // 2
+        self.sizes = np.diff(self.bounds)
+
+    @cached_property
+    def sequence(self) -> np.ndarray:
+        """The key of the token at each position."""
+        starts = self._edges[::2].copy()
+        return _span_keys(self._data, starts, self._edges[1::2] - starts)
+
+    def spelled(self) -> pa.Array:
+        """The bytes of every token that is predicted, which are all but the start marks."""
+        buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self._data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self._edges) - 1, buffers)
+        return words_and_gaps.take(2 * np.flatnonzero(self.fits(2)))
+
+    def fits(self, length: int) -> np.ndarray:
+        """Whether the gram of ``length`` that ends at each position lies within one text."""
+        fits = np.ones(self.bounds[-1], bool)
+        for place in range(length - 1):
+            fits[self.bounds[:-1][self.sizes > place] + place] = False
+        return fits
 
     def grams(self, longest: int) -> Iterator[np.ndarray]:
         """For each length, the key of the gram that ends at each position. It means nothing where no gram fits."""
@@ -62,6 +85,28 @@ class Tokens:
             yield keys
 
 
+def word_keys(words: pa.Array) -> np.ndarray:
+    """The key that each of these words has in ``Tokens``."""
+    sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+    data = pack_words(words, np.array([len(words)]))[0].as_py() + b" " * _LANE_BYTES
+    return _span_keys(data, np.cumsum(sizes + 1) - sizes - 1, sizes)
+
+
+def _span_keys(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each span of ``data``, which must go on for a lane after the last one."""
+    lanes = np.ndarray(len(data) - _LANE_BYTES + 1, "<u8", data, strides=(1,))
+    keys = _gram_keys(lanes[starts] & _LANE_MASKS.take(sizes, mode="clip"), sizes)
+    longer = np.flatnonzero(sizes > _LANE_BYTES)
+    for done in range(_LANE_BYTES, _STEP_BYTES, _LANE_BYTES):
+        left = sizes[longer] - done
+        lane = lanes[starts[longer] + done] & _LANE_MASKS.take(left, mode="clip")
+        keys[longer] = _gram_keys(keys[longer].view(np.uint64) ^ lane, left)
+        longer = longer[left > _LANE_BYTES]
+    spans = zip(starts[longer].tolist(), sizes[longer].tolist(), strict=True)
+    keys[longer] = np.fromiter((xxh64_intdigest(data[at : at + size]) for at, size in spans), np.uint64).view(np.int64)
+    return keys
+
+
 class KeyFilter:
     """A Bloom filter of a stored table's ``key``, no larger than the session's sieve.
 
@@ -88,7 +133,15 @@ class KeyFilter:
 
 def _marks(keys: np.ndarray) -> np.ndarray:
     """The bits that each key sets in its cell. Its upper bits choose them, and its lower bits the cell."""
-    return 1 << (keys >> 58 & 63) | 1 << (keys >> 52 & 63) | 1 << (keys >> 46 & 63)
+    return _patterns().take((keys.view(np.uint64) >> 64 - _PATTERN_BITS).view(np.int64))
+
+
+@cache
+def _patterns() -> np.ndarray:
+    """Cells with up to three scattered bits, the same in every process."""
+    numbers = np.arange(1 << _PATTERN_BITS)
+    mixed = _gram_keys(numbers, numbers)
+    return 1 << (mixed >> 58 & 63) | 1 << (mixed >> 52 & 63) | 1 << (mixed >> 46 & 63)
 
 
 def _fill_pages(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,11 +153,35 @@ def _fill_pages(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
     yield pa.record_batch({"page": used, "cells": pa.array([pages[page].tobytes() for page in used], pa.binary())})
 
 
+def count_words(training: DataFrame) -> DataFrame:
+    """The stored ``word``, ``key`` and ``count`` of every word, told apart by its spelling, and of the end mark.
+
+    The partial counts travel packed, one row for each chunk and bucket. The buckets grow in number with the texts.
+    """
+    size = training.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    buckets = max(BUCKETS_PER_TASK * shuffle_partitions(training.sparkSession), math.ceil(size / TEXT_BYTES_PER_BUCKET))
+
+    def count_chunk(texts: list[bytes]) -> tuple:
+        encoded = Tokens(texts).spelled().dictionary_encode()
+        order, used, sizes = deal(word_keys(encoded.dictionary), buckets)
+        counts = np.bincount(encoded.indices.to_numpy()).astype(np.int32)
+        return used, pack_words(encoded.dictionary.take(order), sizes), pack_numbers(counts[order], sizes)
+
+    def count_bucket(rows: pa.Table) -> pa.Table:
+        encoded = unpack_words(rows["words"]).dictionary_encode()
+        words, counts = encoded.dictionary, np.zeros(len(encoded.dictionary), np.int64)
+        np.add.at(counts, encoded.indices.to_numpy(), unpack_numbers(rows["counts"], np.int32).astype(np.int64))
+        return pa.table({"word": words.cast(pa.string()), "key": word_keys(words), "count": counts})
+
+    by_bucket = map_texts(training, count_chunk, "bucket long, words binary, counts binary").groupBy("bucket")
+    return materialize(by_bucket.applyInArrow(count_bucket, "word string, key long, count long"))
+
+
 def count_grams(training: DataFrame, length: int, shorter: DataFrame, min_count: int, tokens: int) -> DataFrame:
     """``key``, ``prefix``, ``suffix`` and ``count`` of every gram of ``length`` that occurs ``min_count`` times.
 
-    ``shorter`` has the keys of the grams one token shorter that do. The partial counts travel in arrays,
-    one for each bucket of keys. The buckets grow in number with the corpus's ``tokens``, not in size.
+    ``shorter`` has the keys of the grams one token shorter that do. The partial counts travel packed,
+    one row for each bucket of keys. The buckets grow in number with the corpus's ``tokens``, not in size.
     Pairs are counted in several passes, so that the disk holds the partial counts of only some keys at a time.
     """
     spark = training.sparkSession
@@ -116,20 +193,21 @@ def count_grams(training: DataFrame, length: int, shorter: DataFrame, min_count:
         chunk = Tokens(texts)
         *_, parts = chunk.grams(length - 1)
         possible = shared.value.may_have(parts)
-        before = np.flatnonzero(possible[:-1] & possible[1:] & (chunk.places[1:] >= length - 1))
-        before = before[parts[before].astype(np.uint8) % passes == turn]
-        key, prefix, suffix, count = _totals(parts[before], parts[before + 1], np.ones(len(before), np.int32))
+        before = np.flatnonzero(possible[:-1] & possible[1:] & chunk.fits(length)[1:])
+        if passes > 1:
+            before = before[parts[before].astype(np.uint8) % passes == turn]
+        key, prefix, suffix, count = _totals(parts[before], parts[before + 1])
         sizes = np.bincount(((key >> 32) + 2**31) * buckets >> 32)
         used = np.flatnonzero(sizes)
-        bounds = np.cumsum([0, *sizes[used]])
-        return used, *(pa.ListArray.from_arrays(bounds, own) for own in (prefix, suffix, count.astype(np.int32)))
+        return used, *(pack_numbers(own, sizes[used]) for own in (prefix, suffix, count.astype(np.int32)))
 
     def count_bucket(rows: pa.Table) -> pa.Table:
-        totals = _totals(*(pc.list_flatten(rows[name]).to_numpy() for name in (*_PARTS, "count")))
-        return pa.table([own[totals[-1] >= min_count] for own in totals], names=["key", *_PARTS, "count"])
+        prefixes, suffixes = (unpack_numbers(rows[name]) for name in _PARTS)
+        totals = _totals(prefixes, suffixes, unpack_numbers(rows["count"], np.int32), min_count)
+        return pa.table(totals, names=["key", *_PARTS, "count"])
 
     def count_pass(turn: int) -> DataFrame:
-        sent = "bucket long, prefix array<long>, suffix array<long>, count array<int>"
+        sent = "bucket long, prefix binary, suffix binary, count binary"
         by_bucket = map_texts(training, partial(count_chunk, turn), sent).groupBy("bucket")
         return materialize(by_bucket.applyInArrow(count_bucket, "key long, prefix long, suffix long, count long"))
 
@@ -152,11 +230,38 @@ def _gram_keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _totals(prefixes: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The key, prefix, suffix and summed count of each distinct gram, in the order of the keys."""
-    keys = _gram_keys(prefixes, suffixes)
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+def _totals(
+    prefixes: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None = None, least: int = 1
+) -> list[np.ndarray]:
+    """The key, prefix, suffix and summed count of each gram whose sum reaches ``least``, in the order of the keys.
+
+    Without ``counts``, every entry is one occurrence.
+    """
+    keys, order = _sort(_gram_keys(prefixes, suffixes))
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+    if counts is None:
+        sums = np.diff(starts, append=len(keys))
+    else:
+        sums = segment_sums(counts[order], np.append(starts, len(keys)))
+    if least > 1:
+        starts, sums = starts[sums >= least], sums[sums >= least]
     firsts = order[starts]
-    return [keys[starts], prefixes[firsts], suffixes[firsts], np.add.reduceat(counts[order], starts, dtype=np.int64)]
+    return [keys[starts], prefixes[firsts], suffixes[firsts], sums]
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and the place that each had.
+
+    Sorting keys that carry their places in their lowest bits is much faster than ``argsort``. The rare keys
+    that differ only in those bits are put right afterwards.
+    """
+    lowest = (1 << len(keys).bit_length()) - 1
+    order = keys & ~lowest
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= lowest
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        exact = np.argsort(keys, kind="stable")
+        return keys[exact], order[exact]
+    return keys, order

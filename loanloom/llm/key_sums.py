@@ -1,4 +1,4 @@
-"""Joining long lists of 64-bit keys to a table, and summing what each list finds.
+"""Joining long lists of 64-bit keys, or of words, to a table, and summing what each list finds.
 
 A plain join would shuffle and sort a row for every key. Here the keys of a block of rows travel packed, in one
 request for each bucket of the table, and come back as one sum for each row of the block.
@@ -7,8 +7,8 @@ request for each bucket of the table, and come back as one sum for each row of t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +16,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.llm.grams import word_keys
+from loanloom.llm.packing import deal, pack_numbers, pack_words, unpack_numbers, unpack_words, word_counts
+from loanloom.session import task_count
 from loanloom.sources.library import ship_library
 from loanloom.sources.scratch import materialize
 
 ROWS_PER_BLOCK = 4_096
 ENTRIES_PER_BUCKET = 250_000
 KEY_BYTES_PER_GROUP = 32 << 20
+# The fewest bytes of keys that are worth a Python task, and the most that should share one.
+KEY_BYTES_PER_TASK = (4 << 20, 64 << 20)
 _REQUEST = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "owners": pa.binary(), "keys": pa.binary()})
 _REPLY = pa.schema({"block": pa.int64(), "owners": pa.binary(), "sums": pa.binary()})
 
 
-def pack_keys(keys: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """The keys cut into lists of these sizes, in the form that ``sum_by_keys`` reads."""
-    return [keys[start:end].tobytes() for start, end in pairwise(np.cumsum([0, *sizes]).tolist())]
+class _Items(NamedTuple):
+    """What lists are made of: the ``column`` of the table that items must equal, and how to handle them."""
+
+    column: str
+    sizes: Callable
+    unpack: Callable
+    keys: Callable
+    pack: Callable
+
+
+_KEYS = _Items("key", lambda lists: pc.binary_length(lists).to_numpy() // 8, unpack_numbers, np.asarray, pack_numbers)
+_WORDS = _Items("word", word_counts, unpack_words, word_keys, pack_words)
 
 
 def sum_by_keys(lists: DataFrame, table: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -38,42 +52,53 @@ def sum_by_keys(lists: DataFrame, table: DataFrame, names: Sequence[str]) -> Dat
     out. There are so many buckets that the keys asked of an average one fill at most half a group. Only a bucket
     with hot keys is repeated for further groups, and all such repeats come to at most about half of the table.
     """
+    return _sum_by(_KEYS, lists, table, names)
+
+
+def sum_by_words(lists: DataFrame, table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like ``sum_by_keys``, for ``keys`` that are packed words and a table with each ``word`` and its ``key``.
+
+    The key only chooses the bucket. A word finds the entry with its spelling, even if others share that key.
+    """
+    return _sum_by(_WORDS, lists, table, names)
+
+
+def _sum_by(items: _Items, lists: DataFrame, table: DataFrame, names: Sequence[str]) -> DataFrame:
     ship_library(lists.sparkSession)
     key_bytes = lists.agg(F.sum(F.length("keys"))).first()[0] or 0
     buckets = math.ceil(max(1, table.count() / ENTRIES_PER_BUCKET, 2 * key_bytes / KEY_BYTES_PER_GROUP))
-    requests = lists.select("row", "keys").mapInArrow(
-        lambda batches: _ask(batches, buckets), "block long, bucket long, owners binary, keys binary"
+    tasks = task_count(lists.sparkSession, key_bytes, *KEY_BYTES_PER_TASK)
+    requests = lists.select("row", "keys").where(F.length("keys") > 0).coalesce(tasks).mapInArrow(
+        lambda batches: _ask(items, batches, buckets), "block long, bucket long, owners binary, keys binary"
     )
     needed = F.ceil(F.sum(F.length("keys")) / KEY_BYTES_PER_GROUP).alias("groups")
     groups = materialize(requests.groupBy("bucket").agg(needed))
     asked = requests.join(F.broadcast(groups), "bucket").withColumn("group", F.pmod(F.xxhash64("block"), "groups"))
-    entries = table.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", *names)
+    entries = table.select(F.pmod("key", F.lit(buckets)).alias("bucket"), items.column, *names)
     further = groups.where(F.col("groups") > 1).selectExpr("bucket", "explode(sequence(1, groups - 1)) AS `group`")
     offered = entries.withColumn("group", F.lit(0).cast("long")).union(entries.join(F.broadcast(further), "bucket"))
     replies = asked.groupBy("bucket", "group").cogroup(offered.groupBy("bucket", "group")).applyInArrow(
-        lambda some, own: _answer(some, own, names), "block long, owners binary, sums binary"
+        lambda some, own: _answer(items, some, own, names), "block long, owners binary, sums binary"
     )
     schema = ", ".join(["row long", *(f"{name} double" for name in names)])
     return replies.groupBy("block").applyInArrow(lambda some: _add_up(some, names), schema)
 
 
-def _ask(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _ask(items: _Items, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks, places = np.divmod(batch["row"].to_numpy(), ROWS_PER_BLOCK)
         for block in np.unique(blocks):
             lists = batch["keys"].filter(blocks == block)
-            keys = np.frombuffer(b"".join(lists.to_pylist()), np.int64)
-            owners = np.repeat(places[blocks == block].astype(np.uint16), pc.binary_length(lists).to_numpy() // 8)
-            bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-            order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
-            used = np.flatnonzero(sizes)
-            packed = (pack_keys(own[order], sizes[used]) for own in (owners, keys))
+            asked = items.unpack(lists)
+            owners = np.repeat(places[blocks == block].astype(np.uint16), items.sizes(lists))
+            order, used, sizes = deal(items.keys(asked), buckets)
+            packed = pack_numbers(owners[order], sizes), items.pack(asked.take(order), sizes)
             yield pa.record_batch([np.full(len(used), block), used, *packed], _REQUEST)
 
 
-def _answer(requests: pa.Table, entries: pa.Table, names: Sequence[str]) -> pa.Table:
-    keys = np.frombuffer(b"".join(own.as_buffer() for own in requests["keys"]), np.int64)
-    places = pc.index_in(keys, entries["key"].combine_chunks()).fill_null(-1).to_numpy()
+def _answer(items: _Items, requests: pa.Table, entries: pa.Table, names: Sequence[str]) -> pa.Table:
+    asked = pa.array(items.unpack(requests["keys"]))
+    places = pc.index_in(asked, entries[items.column].cast(asked.type).combine_chunks()).fill_null(-1).to_numpy()
     values, replies = [entries[name].to_numpy() for name in names], []
     for block, packed in zip(requests["block"].to_pylist(), requests["owners"].to_pylist(), strict=True):
         owners = np.frombuffer(packed, np.uint16)
@@ -86,8 +111,8 @@ def _answer(requests: pa.Table, entries: pa.Table, names: Sequence[str]) -> pa.T
 
 
 def _add_up(replies: pa.Table, names: Sequence[str]) -> pa.Table:
-    owners = np.frombuffer(b"".join(replies["owners"].to_pylist()), np.uint16)
-    sums = np.frombuffer(b"".join(replies["sums"].to_pylist())).reshape(-1, len(names))
+    owners = unpack_numbers(replies["owners"], np.uint16)
+    sums = unpack_numbers(replies["sums"], np.float64).reshape(-1, len(names))
     finders = np.flatnonzero(np.bincount(owners))
     totals = {name: np.bincount(owners, own)[finders].astype(np.float64) for name, own in zip(names, sums.T)}
     return pa.table({"row": replies["block"][0].as_py() * ROWS_PER_BLOCK + finders, **totals})
