@@ -37,37 +37,53 @@ PAIR_PASSES = 2
 # Puts A-Z in lower case, and a space for all ASCII white space.
 _NORMAL_FORM = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 # Words are hashed in step, a lane of bytes at a time. The few that outlast four lanes are hashed one by one.
-_LANE_BYTES = 8
-_STEP_BYTES = 4 * _LANE_BYTES
-_LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_LANE_BYTES + 1)], np.uint64)
+LANE_BYTES = 8
+_STEP_BYTES = 4 * LANE_BYTES
+_LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(LANE_BYTES + 1)], np.uint64)
+_BLANK_LANE = np.uint64(int.from_bytes(b" " * LANE_BYTES))
 _PATTERN_BITS = 13
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PARTS = ["prefix", "suffix"]
 
 
 class Tokens:
-    """A chunk of texts as one ``sequence`` of keys. Text ``i`` has ``sizes[i]`` of them, its two marks included."""
+    """A chunk of texts as one ``sequence`` of keys. Text ``i`` has ``sizes[i]`` of them, its two marks included.
+
+    ``widths`` has the bytes of each token. Two spellings of one width, up to ``LANE_BYTES``, never share a key.
+    """
 
     def __init__(self, texts: list[bytes]):
         template = f" {START} %b {END} ".encode()
         marked = [template % text.translate(_NORMAL_FORM) for text in texts]
-        self._data = b"".join([*marked, b" " * _LANE_BYTES])
+        self._data = b"".join([*marked, b" " * LANE_BYTES])
         is_space = np.frombuffer(self._data, np.uint8) == ord(" ")
         self._edges = np.flatnonzero(np.diff(is_space, prepend=True))
         self.bounds = np.searchsorted(self._edges, np.cumsum([0, *map(len, marked)])) // 2
         self.sizes = np.diff(self.bounds)
+        self.widths = self._edges[1::2] - self._edges[::2]
 
     @cached_property
     def sequence(self) -> np.ndarray:
         """The key of the token at each position."""
-        starts = self._edges[::2].copy()
-        return _span_keys(self._data, starts, self._edges[1::2] - starts)
+        return _span_keys(self._data, self._edges[::2].copy(), self.widths)
 
-    def spelled(self) -> pa.Array:
-        """The bytes of every token that is predicted, which are all but the start marks."""
+    def spelled(self, positions: np.ndarray | None = None) -> pa.Array:
+        """The bytes of the tokens at ``positions``. By default those that are predicted: all but the start marks."""
         buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self._data)]
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self._edges) - 1, buffers)
-        return words_and_gaps.take(2 * np.flatnonzero(self.fits(2)))
+        return words_and_gaps.take(2 * (np.flatnonzero(self.fits(2)) if positions is None else positions))
+
+    def tally(self) -> tuple[pa.Array, np.ndarray]:
+        """Each spelling of a predicted token, and its count. Those that fit a lane are padded and sorted as numbers."""
+        is_long = self.widths > LANE_BYTES
+        short = np.flatnonzero(self.fits(2) & ~is_long)
+        masks = _LANE_MASKS.take(self.widths.take(short))
+        padded = _lanes(self._data)[self._edges.take(2 * short)] & masks | _BLANK_LANE & ~masks
+        padded, counts = np.unique(padded.astype("<u8", copy=False), return_counts=True)
+        words = pc.ascii_rtrim(pack_numbers(padded, np.ones_like(counts)).view(pa.string()), " ")
+        encoded = self.spelled(np.flatnonzero(is_long)).dictionary_encode()
+        words = pa.concat_arrays([words.cast(pa.large_binary()), encoded.dictionary])
+        return words, np.append(counts, np.bincount(encoded.indices.to_numpy()))
 
     def fits(self, length: int) -> np.ndarray:
         """Whether the gram of ``length`` that ends at each position lies within one text."""
@@ -88,20 +104,25 @@ class Tokens:
 def word_keys(words: pa.Array) -> np.ndarray:
     """The key that each of these words has in ``Tokens``."""
     sizes = pc.binary_length(words).to_numpy().astype(np.int64)
-    data = pack_words(words, np.array([len(words)]))[0].as_py() + b" " * _LANE_BYTES
+    data = pack_words(words, np.array([len(words)]))[0].as_py() + b" " * LANE_BYTES
     return _span_keys(data, np.cumsum(sizes + 1) - sizes - 1, sizes)
 
 
+def _lanes(data: bytes) -> np.ndarray:
+    """The lane that starts at each byte, as a number."""
+    return np.ndarray(len(data) - LANE_BYTES + 1, "<u8", data, strides=(1,))
+
+
 def _span_keys(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A hash of each span of ``data``, which must go on for a lane after the last one."""
-    lanes = np.ndarray(len(data) - _LANE_BYTES + 1, "<u8", data, strides=(1,))
+    lanes = _lanes(data)
     keys = _gram_keys(lanes[starts] & _LANE_MASKS.take(sizes, mode="clip"), sizes)
-    longer = np.flatnonzero(sizes > _LANE_BYTES)
-    for done in range(_LANE_BYTES, _STEP_BYTES, _LANE_BYTES):
+    longer = np.flatnonzero(sizes > LANE_BYTES)
+    for done in range(LANE_BYTES, _STEP_BYTES, LANE_BYTES):
         left = sizes[longer] - done
         lane = lanes[starts[longer] + done] & _LANE_MASKS.take(left, mode="clip")
         keys[longer] = _gram_keys(keys[longer].view(np.uint64) ^ lane, left)
-        longer = longer[left > _LANE_BYTES]
+        longer = longer[left > LANE_BYTES]
     spans = zip(starts[longer].tolist(), sizes[longer].tolist(), strict=True)
     keys[longer] = np.fromiter((xxh64_intdigest(data[at : at + size]) for at, size in spans), np.uint64).view(np.int64)
     return keys
@@ -162,10 +183,9 @@ def count_words(training: DataFrame) -> DataFrame:
     buckets = max(BUCKETS_PER_TASK * shuffle_partitions(training.sparkSession), math.ceil(size / TEXT_BYTES_PER_BUCKET))
 
     def count_chunk(texts: list[bytes]) -> tuple:
-        encoded = Tokens(texts).spelled().dictionary_encode()
-        order, used, sizes = deal(word_keys(encoded.dictionary), buckets)
-        counts = np.bincount(encoded.indices.to_numpy()).astype(np.int32)
-        return used, pack_words(encoded.dictionary.take(order), sizes), pack_numbers(counts[order], sizes)
+        words, counts = Tokens(texts).tally()
+        order, used, sizes = deal(word_keys(words), buckets)
+        return used, pack_words(words.take(order), sizes), pack_numbers(counts[order].astype(np.int32), sizes)
 
     def count_bucket(rows: pa.Table) -> pa.Table:
         encoded = unpack_words(rows["words"]).dictionary_encode()

@@ -39,10 +39,13 @@ class _Items(NamedTuple):
     unpack: Callable
     keys: Callable
     pack: Callable
+    widths: Callable
 
 
-_KEYS = _Items("key", lambda lists: pc.binary_length(lists).to_numpy() // 8, unpack_numbers, np.asarray, pack_numbers)
-_WORDS = _Items("word", word_counts, unpack_words, word_keys, pack_words)
+_KEYS = _Items(
+    "key", lambda lists: pc.binary_length(lists).to_numpy() // 8, unpack_numbers, np.asarray, pack_numbers, lambda _: 8
+)
+_WORDS = _Items("word", word_counts, unpack_words, word_keys, pack_words, lambda own: pc.add(pc.binary_length(own), 1))
 
 
 def sum_by_keys(lists: DataFrame, table: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -68,11 +71,12 @@ def _sum_by(items: _Items, lists: DataFrame, table: DataFrame, names: Sequence[s
     key_bytes = lists.agg(F.sum(F.length("keys"))).first()[0] or 0
     buckets = math.ceil(max(1, table.count() / ENTRIES_PER_BUCKET, 2 * key_bytes / KEY_BYTES_PER_GROUP))
     tasks = task_count(lists.sparkSession, key_bytes, *KEY_BYTES_PER_TASK)
-    requests = lists.select("row", "keys").where(F.length("keys") > 0).coalesce(tasks).mapInArrow(
+    filled = lists.select("row", "keys").where(F.length("keys") > 0).coalesce(tasks)
+    loads = filled.mapInArrow(lambda batches: _weigh(items, batches, buckets), "bucket long, bytes double")
+    groups = materialize(loads.groupBy("bucket").agg(F.ceil(F.sum("bytes") / KEY_BYTES_PER_GROUP).alias("groups")))
+    requests = filled.mapInArrow(
         lambda batches: _ask(items, batches, buckets), "block long, bucket long, owners binary, keys binary"
     )
-    needed = F.ceil(F.sum(F.length("keys")) / KEY_BYTES_PER_GROUP).alias("groups")
-    groups = materialize(requests.groupBy("bucket").agg(needed))
     asked = requests.join(F.broadcast(groups), "bucket").withColumn("group", F.pmod(F.xxhash64("block"), "groups"))
     entries = table.select(F.pmod("key", F.lit(buckets)).alias("bucket"), items.column, *names)
     further = groups.where(F.col("groups") > 1).selectExpr("bucket", "explode(sequence(1, groups - 1)) AS `group`")
@@ -84,6 +88,16 @@ def _sum_by(items: _Items, lists: DataFrame, table: DataFrame, names: Sequence[s
     return replies.groupBy("block").applyInArrow(lambda some: _add_up(some, names), schema)
 
 
+def _weigh(items: _Items, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The bytes that a task will ask of each bucket, which takes neither sorting nor packing."""
+    loads = np.zeros(buckets)
+    for batch in batches:
+        asked = items.unpack(batch["keys"])
+        np.add.at(loads, items.keys(asked) % buckets, np.asarray(items.widths(asked), np.float64))
+    used = np.flatnonzero(loads)
+    yield pa.record_batch({"bucket": used, "bytes": loads[used]})
+
+
 def _ask(items: _Items, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks, places = np.divmod(batch["row"].to_numpy(), ROWS_PER_BLOCK)
