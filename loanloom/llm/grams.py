@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import cache, cached_property, partial, reduce
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,11 @@ from xxhash import xxh64_intdigest
 
 from loanloom.llm.packing import deal, pack_numbers, pack_words, unpack_numbers, unpack_words
 from loanloom.llm.sieve import DEFAULT_BYTES, PAGE_BITS, SIZE_SETTING
-from loanloom.llm.tasks import map_texts
+from loanloom.llm.tasks import map_texts, runs_of
 from loanloom.llm.words import segment_sums
 from loanloom.session import shuffle_partitions
 from loanloom.sources.library import ship_library
-from loanloom.sources.scratch import materialize, release
+from loanloom.sources.scratch import materialize
 
 # The marks after and before a text. As white space they are no word.
 END, START = "\n", "\t"
@@ -32,8 +32,8 @@ TOKENS_PER_BUCKET = 500_000
 BUCKETS_PER_TASK = 4
 FILTER_BITS_PER_KEY = 16
 CELLS_PER_PAGE = PAGE_BITS // 64
-# Nearly all pairs are made of frequent words, so the filter holds back far fewer of them than of longer grams.
-PAIR_PASSES = 2
+# The arrays of so much text stay in the processor's cache, and their memory is reused instead of mapped anew.
+PIECE_BYTES = 512 << 10
 # Puts A-Z in lower case, and a space for all ASCII white space.
 _NORMAL_FORM = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 # Words are hashed in step, a lane of bytes at a time. The few that outlast four lanes are hashed one by one.
@@ -101,6 +101,12 @@ class Tokens:
             yield keys
 
 
+def pieces(texts: list[bytes]) -> Iterator[Tokens]:
+    """The tokens of consecutive whole texts, about ``PIECE_BYTES`` and at most one longer text at a time."""
+    for start, end in runs_of(np.fromiter(map(len, texts), np.int64, len(texts)), PIECE_BYTES):
+        yield Tokens(texts[start:end])
+
+
 def word_keys(words: pa.Array) -> np.ndarray:
     """The key that each of these words has in ``Tokens``."""
     sizes = pc.binary_length(words).to_numpy().astype(np.int64)
@@ -202,21 +208,19 @@ def count_grams(training: DataFrame, length: int, shorter: DataFrame, min_count:
 
     ``shorter`` has the keys of the grams one token shorter that do. The partial counts travel packed,
     one row for each bucket of keys. The buckets grow in number with the corpus's ``tokens``, not in size.
-    Pairs are counted in several passes, so that the disk holds the partial counts of only some keys at a time.
     """
     spark = training.sparkSession
     shared = spark.sparkContext.broadcast(KeyFilter(shorter))
-    passes = PAIR_PASSES if length == 2 else 1
-    buckets = max(BUCKETS_PER_TASK * shuffle_partitions(spark), math.ceil(tokens / passes / TOKENS_PER_BUCKET))
+    buckets = max(BUCKETS_PER_TASK * shuffle_partitions(spark), math.ceil(tokens / TOKENS_PER_BUCKET))
 
-    def count_chunk(turn: int, texts: list[bytes]) -> tuple:
-        chunk = Tokens(texts)
-        *_, parts = chunk.grams(length - 1)
+    def candidates(piece: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        *_, parts = piece.grams(length - 1)
         possible = shared.value.may_have(parts)
-        before = np.flatnonzero(possible[:-1] & possible[1:] & chunk.fits(length)[1:])
-        if passes > 1:
-            before = before[parts[before].astype(np.uint8) % passes == turn]
-        key, prefix, suffix, count = _totals(parts[before], parts[before + 1])
+        before = np.flatnonzero(possible[:-1] & possible[1:] & piece.fits(length)[1:])
+        return parts.take(before), parts[1:].take(before)
+
+    def count_chunk(texts: list[bytes]) -> tuple:
+        key, prefix, suffix, count = _totals(*map(np.concatenate, zip(*map(candidates, pieces(texts)), strict=True)))
         sizes = np.bincount(((key >> 32) + 2**31) * buckets >> 32)
         used = np.flatnonzero(sizes)
         return used, *(pack_numbers(own, sizes[used]) for own in (prefix, suffix, count.astype(np.int32)))
@@ -226,19 +230,10 @@ def count_grams(training: DataFrame, length: int, shorter: DataFrame, min_count:
         totals = _totals(prefixes, suffixes, unpack_numbers(rows["count"], np.int32), min_count)
         return pa.table(totals, names=["key", *_PARTS, "count"])
 
-    def count_pass(turn: int) -> DataFrame:
-        sent = "bucket long, prefix binary, suffix binary, count binary"
-        by_bucket = map_texts(training, partial(count_chunk, turn), sent).groupBy("bucket")
-        return materialize(by_bucket.applyInArrow(count_bucket, "key long, prefix long, suffix long, count long"))
-
-    counted = [count_pass(turn) for turn in range(passes)]
+    sent = map_texts(training, count_chunk, "bucket long, prefix binary, suffix binary, count binary").groupBy("bucket")
+    counted = materialize(sent.applyInArrow(count_bucket, "key long, prefix long, suffix long, count long"))
     shared.unpersist()
-    if passes == 1:
-        return counted[0]
-    whole = materialize(reduce(DataFrame.union, counted))
-    for part in counted:
-        release(part)
-    return whole
+    return counted
 
 
 def _gram_keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
